@@ -1,9 +1,10 @@
-"""Missing values, finite values and exact means."""
+"""Missing values, finite values and exact means.
+
+These are applied to every column of wide tables, so each is built from one piece of SQL text
+rather than from many calls into the JVM.
+"""
 
-import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column of exactly this name; unlike ``col``, a dot in it does not select a field."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def is_floating(field: StructField) -> bool:
@@ -27,12 +28,12 @@ def is_floating(field: StructField) -> bool:
 
 def is_finite(name: str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(column(name).cast("double")) < math.inf
+    return F.expr(_finite_test(name))
 
 
 def finite(name: str) -> Column:
     """The value as a double if it is finite, else null."""
-    return F.when(is_finite(name), column(name).cast("double"))
+    return F.expr(f"IF({_finite_test(name)}, double({quoted(name)}), NULL)")
 
 
 def is_positive_or_nan(name: str) -> Column:
@@ -41,24 +42,23 @@ def is_positive_or_nan(name: str) -> Column:
     NaN is spelled out because Parquet statistics omit it: a pushed-down ``> 0`` would skip a row
     group that holds NaN beside nothing but zeros and refunds.
     """
-    value = column(name)
-    return value.isNotNull() & ((value > 0) | F.isnan(value))
+    value = quoted(name)
+    return F.expr(f"{value} IS NOT NULL AND ({value} > 0 OR isnan({value}))")
 
 
 def is_missing(field: StructField) -> Column:
     """Whether the value is null or NaN."""
-    value = column(field.name)
-    return value.isNull() | F.isnan(value) if is_floating(field) else value.isNull()
+    return F.expr(_missing_test(field))
 
 
 def any_missing(frame: DataFrame, names: Iterable[str]) -> Column:
     """Whether any of the named columns of ``frame`` is null or NaN."""
-    return reduce(operator.or_, (is_missing(frame.schema[name]) for name in names))
+    return F.expr(" OR ".join(_missing_test(frame.schema[name]) for name in names))
 
 
 def hundredths(name: str) -> Column:
     """A two-decimal value as a whole number, so that its sums are exact in any order."""
-    return F.rint(column(name) * 100).cast("long")
+    return F.expr(f"bigint(rint({quoted(name)} * 100))")
 
 
 def exact_mean(total_hundredths: Column, count: Column) -> Column:
@@ -74,3 +74,12 @@ def rounded_mean(total_hundredths: Column, count: Column) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division toward zero, with no detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _finite_test(name: str) -> str:
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def _missing_test(field: StructField) -> str:
+    value = quoted(field.name)
+    return f"{value} IS NULL OR isnan({value})" if is_floating(field) else f"{value} IS NULL"

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
+from tripclock.functions.numbers import quoted
 from tripclock.schemas import DROPOFF, PICKUP
 
 _SECONDS_PER_DAY = 86_400
@@ -11,10 +12,10 @@ _SECONDS_PER_DAY = 86_400
 
 def epoch_seconds(name: str) -> Column:
     """Seconds since 1970 of a timestamp whose fraction of a second is cut off."""
-    seconds = F.unix_timestamp(name)
+    seconds = f"unix_timestamp({quoted(name)})"
     # unix_timestamp cuts toward zero, which before 1970 is toward the next second.
-    moved_on = (seconds <= 0) & (F.pmod(seconds, F.lit(60)) != F.second(name))
-    return seconds - moved_on.cast("long")
+    moved_on = f"{seconds} <= 0 AND pmod({seconds}, 60) != second({quoted(name)})"
+    return F.expr(f"{seconds} - IF({moved_on}, 1, 0)")
 
 
 def time_at(seconds: int, data_type: DataType) -> Column:

@@ -12,17 +12,19 @@ which is where cells meet, so the fitted trees take raw features with no pooling
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.errors import TrainingError
-from tripclock.functions.numbers import quoted, quotient
+from tripclock.functions.numbers import quotient
 from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, TRAIN
 from tripclock.models.model import OUTPUT, DurationModel
 from tripclock.operators.quantiles import count_column_values
@@ -103,19 +105,25 @@ class Cells:
 
 def pool_trips(trips: DataFrame, features: Sequence[str], side: Column) -> dict[str, Cells]:
     """The cells of each side that has trips. The training side alone chooses the cells' values."""
-    examples = trips.select(
-        side.alias("side"), DURATION, *(F.col(name).cast("double") for name in features)
-    )
+    examples = trips.select(side.alias("side"), DURATION, *features)
     values = _cell_values(examples.filter(F.col("side") == TRAIN), features)
-    nearest = [F.expr(_nearest_sql(name, values[name])).alias(name) for name in features]
+    places = [f"{name}_place" for name in features]
+    nearest = Bucketizer(
+        inputCols=list(features),
+        outputCols=places,
+        splitsArray=[_borders(values[name]) for name in features],
+    )
+    located = {name: _value_at(place, values[name]) for name, place in zip(features, places)}
     cells = checkpointed(
-        examples.select("side", DURATION, *nearest)
-        .groupBy("side", *features)
+        nearest.transform(examples)
+        .groupBy("side", *places)
         .agg(
             F.count("*").alias("trips"),
             average_duration().alias(DURATION),
             (F.var_pop(DURATION) * F.count("*")).alias("spread"),
         )
+        .withColumns(located)
+        .drop(*places)
     )
     sides = {}
     totals = cells.groupBy("side").agg(F.count("*"), F.sum("trips"), F.sum("spread"))
@@ -167,16 +175,20 @@ def _cell_values(training: DataFrame, features: Sequence[str]) -> dict[str, list
     found = chosen.select("column_name", "value").collect()
     if not found:
         raise TrainingError("There are no training rows")
+    # A feature without a finite value is as good as constant.
     return {
-        feature: sorted(value for name, value in found if name == feature and value is not None)
+        feature: sorted(v for name, v in found if name == feature and v is not None) or [0.0]
         for feature in features
     }
 
 
-def _nearest_sql(name: str, values: Sequence[float]) -> str:
-    """A binary search for the nearest of the sorted values; like a tree, it sends ties down."""
-    if len(values) < 2:
-        return f"{values[0]!r}D" if values else "0D"
-    half = len(values) // 2
-    lower, upper = _nearest_sql(name, values[:half]), _nearest_sql(name, values[half:])
-    return f"IF({quoted(name)} <= {values[half - 1] / 2 + values[half] / 2!r}D, {lower}, {upper})"
+def _borders(values: Sequence[float]) -> list[float]:
+    """Where the nearest value changes. Like a tree, they send what lies exactly halfway down."""
+    halfway = [math.nextafter(low / 2 + high / 2, math.inf) for low, high in pairwise(values)]
+    # Bucketizer insists on two buckets, so a lone value gets one that only infinity falls into.
+    return [-math.inf, *(sorted(set(halfway)) or [sys.float_info.max]), math.inf]
+
+
+def _value_at(place: str, values: Sequence[float]) -> Column:
+    listed = ", ".join(f"{value!r}D" for value in values)
+    return F.expr(f"array({listed})[least(int({place}), {len(values) - 1})]")

@@ -2,28 +2,28 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tripclock.functions.numbers import column, finite, is_floating, is_missing
-from tripclock.operators.quantiles import QUARTILES
+from tripclock.operators.quantiles import QUARTILES, for_each_column
 
-# Every task's sketches meet in one final task; this bounds how many there are to merge.
-MAX_SKETCHES = 8192
-# A quantile's rank is off by at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 2500
+# Tasks' sketches are merged in this many groups first, so that no one task has to merge them all.
+MERGE_GROUPS = 512
+# A KLL sketch of this size is off by under 0.02% of the ranks 99 times in 100, a fifth of the 0.1%
+# that the summary promises.
+QUANTILE_SKETCH_SIZE = 16_384
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
+Facts = Callable[[StructField], dict[str, Column]]
 
-def per_column(rows: DataFrame, facts: Callable[[StructField], dict[str, Column]]) -> DataFrame:
+
+def per_column(rows: DataFrame, facts: Facts) -> DataFrame:
     """One row per column: its ``column_name`` and the aggregates that ``facts`` names for it."""
     structs = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(aggregate.alias(name) for name, aggregate in facts(field).items()),
-        )
+        F.struct(F.lit(field.name).alias("column_name"), *_named(facts(field)))
         for field in rows.schema
     ]
     return rows.agg(F.array(*structs).alias("facts")).select(F.inline("facts"))
@@ -69,35 +69,72 @@ def preview(rows: DataFrame, size: int = 5) -> list[str]:
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """The exact number of values of each column, and an estimate of how many are distinct."""
 
-    def hashed(field: StructField) -> Column:
+    def sketch(field: StructField) -> dict[str, Column]:
         # Adding zero turns -0.0 into 0.0.
         value = column(field.name) + 0.0 if is_floating(field) else column(field.name)
-        return F.when(~is_missing(field), F.xxhash64(value)).alias(field.name)
+        present = ~is_missing(field)
+        return {
+            "n": F.count_if(present),
+            "sketch": F.hll_sketch_agg(F.when(present, F.xxhash64(value)), DISTINCT_PRECISION),
+        }
 
     def facts(field: StructField) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(column(field.name), DISTINCT_PRECISION)
+        part = column(field.name)
         return {
-            "value_count": F.count(column(field.name)),
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
+            "value_count": F.coalesce(F.sum(part["n"]), F.lit(0)),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
         }
 
-    return per_column(rows.select(*map(hashed, rows.schema)).coalesce(MAX_SKETCHES), facts)
+    return per_column(_in_merge_groups(rows, sketch), facts)
 
 
 def approximate_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Summary statistics of finite values, with quartiles from sketches of a fixed size."""
+    """Summary statistics of finite values, with quartiles that are within 0.1% of their rank."""
 
-    def facts(field: StructField) -> dict[str, Column]:
+    def sketch(field: StructField) -> dict[str, Column]:
         value = column(field.name)
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
         return {
-            "value_count": F.count(value),
+            "n": F.count(value),
             "mean": F.avg(value),
-            "stddev": F.stddev_samp(value),
-            "min_value": F.min(value),
-            **{name: quartiles[place] for place, name in enumerate(QUARTILES)},
-            "max_value": F.max(value),
+            "variance": F.var_pop(value),
+            "low": F.min(value),
+            "high": F.max(value),
+            "sketch": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
         }
 
     values = rows.select(*(finite(name).alias(name) for name in names))
-    return per_column(values.coalesce(MAX_SKETCHES), facts)
+    parts = _in_merge_groups(values, sketch).unpivot([], names, "column_name", "part")
+    n, same_column = F.col("n"), Window.partitionBy("column_name")
+    mean = F.sum(n * F.col("mean")).over(same_column) / F.sum(n).over(same_column)
+    deviations = F.sum(n * (F.col("variance") + (F.col("mean") - F.col("grand_mean")) ** 2))
+    squares = F.when(F.min("low") < F.max("high"), deviations).otherwise(0.0)
+    merged = F.kll_merge_agg_double("sketch")
+    summary = (
+        parts.select("column_name", "part.*")
+        .filter(n > 0)
+        .withColumn("grand_mean", mean)
+        .groupBy("column_name")
+        .agg(
+            F.sum(n).alias("value_count"),
+            F.max("grand_mean").alias("mean"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+            F.min("low").alias("min_value"),
+            *(
+                F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)
+                for name, share in QUARTILES.items()
+            ),
+            F.max("high").alias("max_value"),
+        )
+    )
+    return for_each_column(summary, names, zeros=["value_count"])
+
+
+def _in_merge_groups(rows: DataFrame, facts: Facts) -> DataFrame:
+    """One row per group of tasks, in which each column is the struct of its aggregates."""
+    group = (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")
+    structs = (F.struct(*_named(facts(field))).alias(field.name) for field in rows.schema)
+    return rows.groupBy(group).agg(*structs).drop("_merge_group")
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]

@@ -88,45 +88,44 @@ def quality_by_vendor_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and trips that each rule set keeps, and their mean duration.
 
-    All sets are summed per trip side by side, so counting their trips takes one shuffle of ids.
+    Each row gets a bit for every set that keeps it. One shuffle then joins up the bits of each
+    trip and, apart from that, sums the rows of each combination of bits.
     """
     raw = raw_trips(spark, data_dir)
     trips, clean = derive_features(raw), is_clean()
-    memberships = {
+    rules = {
         "bronze": F.lit(True),
         "etl": clean,
         "train_all": clean & ~any_missing(trips, trips.columns),
         "train_subset": clean & ~any_missing(trips, ["trip_distance", "passenger_count"]),
     }
-    members = trips.withColumns(memberships).select("trip_id", DURATION, *memberships)
-    imputed = imputed_trips(raw).select("trip_id", DURATION, F.lit(True).alias("notebook"))
-    rule_sets = [*memberships, "notebook"]
-
-    def sums(rule_set: str) -> Column:
-        # Summed as doubles: stuck clocks give durations of decades, which could overflow a bigint.
-        duration = F.when(F.col(rule_set), hundredths(DURATION).cast("double"))
-        return F.struct(
-            F.count_if(rule_set).alias("rows"),
-            F.count(duration).alias("timed"),
-            F.sum(duration).alias("hundredths"),
-        ).alias(rule_set)
+    bits = {rule_set: 1 << place for place, rule_set in enumerate([*rules, "notebook"])}
+    kept_by = sum(F.when(rule, bits[rule_set]).otherwise(0) for rule_set, rule in rules.items())
+    members = trips.select("trip_id", DURATION, kept_by.alias("sets")).union(
+        imputed_trips(raw).select("trip_id", DURATION, F.lit(bits["notebook"]))
+    )
+    grouped = members.groupingSets([["trip_id"], ["sets"]], "trip_id", "sets").agg(
+        (F.grouping("sets") == 1).alias("is_trip"),
+        F.bit_or("sets").alias("kept_by"),
+        F.count("*").alias("rows"),
+        F.count(DURATION).alias("timed"),
+        # As doubles: stuck clocks give durations of decades, whose sum could overflow a bigint.
+        F.sum(hundredths(DURATION).cast("double")).alias("hundredths"),
+    )
 
     def totals(rule_set: str) -> Column:
-        trip = F.col(rule_set)
+        kept, is_trip = F.col("kept_by").bitwiseAND(bits[rule_set]) > 0, F.col("is_trip")
+        rows, timed, summed = (
+            F.sum(F.when(kept & ~is_trip, F.col(name))) for name in ("rows", "timed", "hundredths")
+        )
         return F.struct(
             F.lit(rule_set).alias("rule_set"),
-            F.coalesce(F.sum(trip["rows"]), F.lit(0)).alias("row_count"),
-            F.count_if(trip["rows"] > 0).alias("trip_count"),
-            exact_mean(F.sum(trip["hundredths"]), F.sum(trip["timed"])).alias("avg_duration"),
+            F.coalesce(rows, F.lit(0)).alias("row_count"),
+            F.count_if(kept & is_trip).alias("trip_count"),
+            exact_mean(summed, timed).alias("avg_duration"),
         )
 
-    return (
-        members.unionByName(imputed, allowMissingColumns=True)
-        .groupBy("trip_id")
-        .agg(*map(sums, rule_sets))
-        .agg(F.array(*map(totals, rule_sets)).alias("rule_sets"))
-        .select(F.inline("rule_sets"))
-    )
+    return grouped.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))
 
 
 _NAN_COUNTS = {
