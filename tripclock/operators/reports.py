@@ -9,6 +9,9 @@ from tripclock.schemas import DURATION
 
 # The service's two reports, and the column that each is grouped by.
 SERVICE_REPORTS = {"hour": "pickuphour", "payment": "payment_type"}
+REPORT_KEY = ("report", "group_value")
+# A group's trips, and their summed duration in hundredths of a minute.
+TOTALS = ("total_trips", "total_hundredths")
 
 
 def average_duration() -> Column:
@@ -35,24 +38,29 @@ def payment_report(silver: DataFrame) -> DataFrame:
     )
 
 
-def report_totals(silver: DataFrame, *keys: str) -> DataFrame:
-    """Exact sums by hour and payment type within ``keys``, from which both reports follow."""
-    return silver.groupBy(*keys, *SERVICE_REPORTS.values()).agg(
-        F.count("*").alias("trips"), F.sum(hundredths(DURATION)).alias("hundredths")
-    )
+def report_shares() -> dict[str, Column]:
+    """What a row adds to the totals of its hour and payment type: nothing, unless it is clean."""
+    shares = (F.lit(1).cast("long"), hundredths(DURATION))
+    return {name: F.when(is_clean(), share).otherwise(0) for name, share in zip(TOTALS, shares)}
+
+
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """The sums of the totals for each value of ``keys``. They are exact, whatever their signs."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
-def service_reports(totals: DataFrame) -> DataFrame:
-    """The hourly and the payment report in one table, from ``report_totals``."""
+def service_reports(shares: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The hourly and the payment report in one table, from ``report_shares``.
+
+    Given ``earlier`` reports, the shares are added to those. Groups left without trips disappear.
+    """
     groups = [F.col(name).cast("long").alias(report) for report, name in SERVICE_REPORTS.items()]
-    return (
-        totals.unpivot(["trips", "hundredths"], groups, "report", "group_value")
-        .groupBy("report", "group_value")
-        .agg(
-            F.sum("trips").alias("total_trips"),
-            rounded_mean(F.sum("hundredths"), F.sum("trips")).alias("avg_duration"),
-        )
-    )
+    totals = add_up(shares, *SERVICE_REPORTS.values()).unpivot(TOTALS, groups, *REPORT_KEY)
+    if earlier is not None:
+        totals = totals.unionByName(earlier.drop("avg_duration"))
+    trips, summed = map(F.col, TOTALS)
+    reports = add_up(totals, *REPORT_KEY).filter(trips > 0)
+    return reports.withColumn("avg_duration", rounded_mean(summed, trips))
 
 
 def count_anomalies(trips: DataFrame) -> DataFrame:

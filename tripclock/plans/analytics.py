@@ -7,9 +7,10 @@ from tripclock.functions.numbers import hundredths
 from tripclock.operators.cleaning import clean_trips, has_plausible_distance
 from tripclock.operators.quantiles import count_durations, mean_duration, quantile, rank_durations
 from tripclock.operators.reports import (
+    REPORT_KEY,
     hourly_report,
     payment_report,
-    report_totals,
+    report_shares,
     service_reports,
 )
 from tripclock.operators.sampling import earliest_trips
@@ -40,15 +41,15 @@ def serving_copy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows what a service that reads only the copy answers, and how far off that is.
     """
     silver = clean_trips(raw_trips(spark, data_dir))
-    whole = service_reports(report_totals(silver))
-    served = service_reports(report_totals(earliest_trips(silver, SERVING_ROWS))).toDF(
-        "report", "group_value", "serving_trips", "serving_avg_duration"
+    whole, served = (
+        service_reports(trips.withColumns(report_shares()))
+        for trips in (silver, earliest_trips(silver, SERVING_ROWS))
     )
-    figures = ("total_trips", "avg_duration", "serving_trips", "serving_avg_duration")
+    figures = {"total_trips": "serving_trips", "avg_duration": "serving_avg_duration"}
     return (
-        whole.unionByName(served, allowMissingColumns=True)
-        .groupBy("report", "group_value")
-        .agg(*(F.max(figure).alias(figure) for figure in figures))
+        whole.unionByName(served.withColumnsRenamed(figures), allowMissingColumns=True)
+        .groupBy(*REPORT_KEY)
+        .agg(*(F.max(figure).alias(figure) for figure in (*figures, *figures.values())))
         .fillna(0, ["serving_trips"])
     )
 

@@ -1,4 +1,4 @@
-"""Keeping silver and its reports current as deliveries come in, without rebuilding them.
+"""Keeping silver current as deliveries come in, without rebuilding it.
 
 Silver is stored by pickup month, in one schema for both layouts. It is kept in one of two ways:
 *loading* appends every clean delivered row, *merging* lets a trip's latest delivery replace it.
@@ -11,19 +11,20 @@ from pyspark.sql.types import StructType
 
 from tripclock.functions.times import month_start
 from tripclock.operators.cleaning import derive_features, is_clean
+from tripclock.operators.corrections import rows_of, superseding_deliveries
 from tripclock.operators.layouts import common_schema, conform
-from tripclock.operators.reports import average_duration, report_totals, service_reports
+from tripclock.operators.reports import average_duration
 from tripclock.operators.sampling import halves_by_time
 from tripclock.plans.shared_sql import (
     CLEAN_DELIVERIES_SQL,
     CLEAN_TRIPS_SQL,
+    CURRENT_ROWS_SQL,
     PICKUP_MONTH_SQL,
-    service_reports_sql,
 )
 from tripclock.schemas import CALENDAR, DELIVERIES, DURATION, PICKUP
-from tripclock.session import checkpointed, new_workspace
+from tripclock.session import new_workspace
 from tripclock.sources.inputs import raw_deliveries, raw_trips, read_deliveries, read_trips
-from tripclock.sources.tables import Table, read_table
+from tripclock.sources.tables import Table
 
 MONTH = "pickup_month"
 
@@ -41,9 +42,9 @@ class MonthlySilver:
         self._path = path
         self.table = Table(spark, path, partition_by=MONTH)
 
-    def read(self, months: set[str] | None = None) -> DataFrame:
-        """The clean trips, of all partitions or of the named ones."""
-        return self.table.read(partitions=months).filter(F.col(MONTH).isNotNull())
+    def read(self) -> DataFrame:
+        """The clean trips."""
+        return self.table.read().filter(F.col(MONTH).isNotNull())
 
     def start(self, trips: DataFrame) -> None:
         """Make the clean rows of ``trips`` the whole table, with room for deliveries' columns."""
@@ -73,24 +74,14 @@ class MonthlySilver:
     def merge(self, deliveries: DataFrame) -> None:
         """Let each trip's latest delivery replace its stored rows, unless those are as recent.
 
-        Only the months that hold a replaced row are rewritten. Finding them reads nothing but ids,
-        and only within the range of the delivered ones.
+        Only the months that hold a replaced row are rewritten. Finding them reads nothing but ids.
         """
         stored = self.table.read()
-        earliest, low, high = deliveries.agg(
-            F.min("delivered_at").cast("string"), F.min("trip_id"), F.max("trip_id")
-        ).first()
-        if earliest is None:
-            return
-        in_range = stored.filter(F.col("trip_id").between(low, high))
-        rivals = in_range.filter(F.col("delivered_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        # One row per trip, and stored apart, so that adaptive execution can split a hot trip's
-        # rows in each of the joins below.
-        winners = checkpointed(_later_deliveries(deliveries, rivals))
-        months = self.table.partitions_of(in_range.join(winners, "trip_id", "left_semi"))
+        winners = superseding_deliveries(deliveries, stored)
+        months = self.table.partitions_of(stored.join(winners, "trip_id", "left_semi"))
         kept = self.table.read(partitions=months).join(winners, "trip_id", "left_anti")
-        fresh = deliveries.join(winners, ["trip_id", "delivered_at"], "left_semi")
-        self.table.append(_filed(fresh, self._layout()).unionByName(kept), replacing=months)
+        fresh = _filed(rows_of(deliveries, winners), self._layout())
+        self.table.append(fresh.unionByName(kept), replacing=months)
 
     def _ledger(self) -> Table:
         return Table(self._spark, f"{self._path}/_deliveries")
@@ -106,19 +97,6 @@ def _filed(trips: DataFrame, layout: StructType) -> DataFrame:
     return derived.withColumn(MONTH, F.when(is_clean(), month_start(PICKUP)))
 
 
-def _later_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered trip with its latest ``delivered_at``, where that is after any stored one."""
-    held = stored.select("trip_id", F.col("delivered_at").alias("stored_at"))
-    return (
-        deliveries.select("trip_id", "delivered_at")
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy("trip_id")
-        .agg(F.max("delivered_at").alias("delivered_at"), F.max("stored_at").alias("stored_at"))
-        .filter(F.col("stored_at").isNull() | (F.col("delivered_at") > F.col("stored_at")))
-        .drop("stored_at")
-    )
-
-
 def start_monthly_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
     """Replace silver with the clean bronze trips, stored by month and ready for deliveries."""
     MonthlySilver(spark, silver_path).start(read_trips(spark, bronze_path))
@@ -134,26 +112,11 @@ def merge_deliveries(spark: SparkSession, deliveries_path: str, silver_path: str
     MonthlySilver(spark, silver_path).merge(read_deliveries(spark, deliveries_path))
 
 
-def refresh_reports(spark: SparkSession, silver_path: str, reports_path: str) -> dict:
-    """Bring the stored hourly and payment reports up to date with monthly silver.
-
-    Exact totals are kept for every month, and only those of months that changed since the last
-    refresh are counted again. The reports are their sum, and so equal a full recomputation.
-    """
-    silver = MonthlySilver(spark, silver_path)
-    totals = Table(spark, f"{reports_path}/_monthly_totals", partition_by=MONTH)
-    changed = silver.table.partitions_changed_since(totals.notes.get("silver_version", 0))
-    recounted = report_totals(silver.read(changed), MONTH)
-    totals.append(recounted, replacing=changed, notes={"silver_version": silver.table.version})
-    Table(spark, reports_path).replace(service_reports(totals.read()))
-    return {"recounted": sorted(changed)}
-
-
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean duration of each pickup month, after loading the deliveries in two runs."""
     silver = MonthlySilver(spark, f"{new_workspace(spark)}/silver")
     silver.start(raw_trips(spark, data_dir))
-    for deliveries in _two_runs(spark, data_dir):
+    for deliveries in halves_by_time(raw_deliveries(spark, data_dir), "delivered_at"):
         silver.load(deliveries)
     return (
         silver.read()
@@ -170,30 +133,13 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current clean rows of every trip, after merging the deliveries in two runs."""
     silver = MonthlySilver(spark, f"{new_workspace(spark)}/silver")
     silver.start(raw_trips(spark, data_dir))
-    for deliveries in _two_runs(spark, data_dir):
+    for deliveries in halves_by_time(raw_deliveries(spark, data_dir), "delivered_at"):
         silver.merge(deliveries)
     return silver.read().select(
         "trip_id", PICKUP, "trip_distance", "fare_amount", "payment_type", DURATION, "delivered_at"
     )
 
 
-def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly and payment reports, refreshed after each of two merges of deliveries."""
-    workspace = new_workspace(spark)
-    silver_path, reports_path = f"{workspace}/silver", f"{workspace}/reports"
-    silver = MonthlySilver(spark, silver_path)
-    silver.start(raw_trips(spark, data_dir))
-    refresh_reports(spark, silver_path, reports_path)
-    for deliveries in _two_runs(spark, data_dir):
-        silver.merge(deliveries)
-        refresh_reports(spark, silver_path, reports_path)
-    return read_table(spark, reports_path)
-
-
-def _two_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return halves_by_time(raw_deliveries(spark, data_dir), "delivered_at")
-
-
 SILVER_INCREMENTAL_LOAD_SQL = f"""
 SELECT {PICKUP_MONTH_SQL} AS pickup_month, count(*) - count(delivered_at) AS base_rows,
     count(delivered_at) AS added_rows, avg(duration_minutes) AS avg_duration
@@ -201,17 +147,8 @@ FROM (SELECT * FROM {CLEAN_TRIPS_SQL} UNION ALL BY NAME SELECT * FROM {CLEAN_DEL
 GROUP BY 1
 """
 
-_CURRENT_ROWS = f"""(
-    SELECT * FROM {CLEAN_TRIPS_SQL} WHERE trip_id NOT IN (SELECT trip_id FROM trip_deliveries)
-    UNION ALL BY NAME
-    SELECT * FROM {CLEAN_DELIVERIES_SQL} AS delivered
-    WHERE delivered_at = (
-        SELECT max(delivered_at) FROM trip_deliveries WHERE trip_id = delivered.trip_id))"""
-
 SILVER_UPSERT_SQL = f"""
 SELECT trip_id, tpep_pickup_datetime, trip_distance, fare_amount, payment_type, duration_minutes,
     delivered_at
-FROM {_CURRENT_ROWS}
+FROM {CURRENT_ROWS_SQL}
 """
-
-ANALYTICS_REFRESH_SQL = f"SELECT * FROM {service_reports_sql(_CURRENT_ROWS)}"

@@ -110,3 +110,10 @@ IMPUTED_TRIPS_SQL = f"(SELECT * FROM {_DISTINCT_FILLED_TRIPS} WHERE {IS_PLAUSIBL
 
 MODEL_READY_TRIPS_SQL = f"""(SELECT *, {SIDE_SQL} AS side FROM {CLEAN_TRIPS_SQL}
     WHERE {IS_PLAUSIBLE_SQL} AND isfinite(passenger_count))"""
+
+CURRENT_ROWS_SQL = f"""(
+    SELECT * FROM {CLEAN_TRIPS_SQL} WHERE trip_id NOT IN (SELECT trip_id FROM trip_deliveries)
+    UNION ALL BY NAME
+    SELECT * FROM {CLEAN_DELIVERIES_SQL} AS delivered
+    WHERE delivered_at = (
+        SELECT max(delivered_at) FROM trip_deliveries WHERE trip_id = delivered.trip_id))"""

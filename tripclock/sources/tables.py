@@ -115,11 +115,6 @@ class Table:
         found = rows.select(self._partition_by).distinct().select(value).collect()
         return {f"{self._partition_by}={row[0]}" for row in found}
 
-    def partitions_changed_since(self, version: int) -> set[str]:
-        """The names of the partitions that gained or lost a folder after ``version``."""
-        earlier = self._journal.record(version)["folders"] if version else []
-        return {_partition(folder) for folder in set(earlier) ^ set(self._folders())}
-
     def current_folders(self) -> list[str]:
         """The Parquet folders that make up the table, for tools that read it directly."""
         return [f"{self._data}/{folder}" for folder in self._folders()]
