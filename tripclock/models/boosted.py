@@ -3,41 +3,38 @@
 Boosting passes over its input once per level of every tree, 500 times for 100 trees, and caches
 all of it to do so. But a tree only ever compares a feature with a few dozen thresholds, and under
 squared error, trips that no threshold separates act just like one row with their mean duration
-and their number as its weight. So the trips are scanned twice, to choose each feature's values
-and to pool them into such *cells*, and the passes run over the cells, whose number does not grow
-with the trips.
-
-A trip joins the cell of the nearest values. Spark ML splits halfway between neighbouring values,
-which is where cells meet, so the fitted trees take raw features with no pooling stage before them.
+and their number as its weight. So every pipeline begins by rounding its features onto a fixed
+grid, one scan pools the trips that then look alike into *cells*, and the passes run over the
+cells, whose number the grid bounds. A model predicts one value for all trips of a cell, so the
+cells also give its exact error.
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.errors import TrainingError
-from tripclock.functions.numbers import quotient
+from tripclock.functions.numbers import quoted
+from tripclock.models.evaluation import Score, squared_error
 from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, TRAIN
 from tripclock.models.model import OUTPUT, DurationModel
-from tripclock.operators.quantiles import count_column_values
-from tripclock.operators.ranking import running_totals
 from tripclock.operators.reports import average_duration
 from tripclock.schemas import DURATION
 from tripclock.session import checkpointed
 
-VALUES_PER_FEATURE = 64
-CELLS_PER_TASK = 40_000
-# Spark ML looks for thresholds in a sample of maxBins squared rows. With this many it sees every
-# cell, so no rare value is missed; the bins that it ends up with are still only the cells' values.
-_MAX_BINS = 2**15
+# The grid: multiples of an eighth with five significant bits, up to a limit. It holds every whole
+# number up to 32, and so every hour, month and count of riders, and has 321 values in all.
+GRID_STEP = 0.125
+GRID_BITS = 5
+GRID_LIMIT = 1024.0
+_MAX_BINS = 512
+CELLS_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -66,15 +63,23 @@ SCALED_TREES = Boosting(BASIC_FEATURES, trees=100, standardise=True)
 
 @dataclass(frozen=True)
 class Cells:
-    """The pooled trips of one side. ``spread`` sums their squared distances from their cell's mean."""
-
-    frame: DataFrame
-    trips: int
-    spread: float
-
-    def fit(self, settings: Boosting, preparation: Sequence = ()) -> DurationModel:
-        """Boost trees on the cells. ``preparation`` are fitted stages that yield the vector."""
-        stages = list(preparation) or [_assembler(settings)]
+    """The trips of one side, as ``rows`` and as ``pooled`` cells.
+
+    ``variance`` is that of the trips' durations, or none if they are all equal, and ``noise`` is
+    the part of it that lies within cells, which no model can explain.
+    """
+
+    rows: DataFrame
+    pooled: DataFrame
+    size: int = 0
+    variance: float | None = None
+    noise: float = 0.0
+
+    def fit(self, settings: Boosting) -> DurationModel:
+        """Boost trees on the cells; raise a ``TrainingError`` if there are none."""
+        if not self.size:
+            raise TrainingError("There are no training rows")
+        stages = self._preparation(settings)
         regressor = GBTRegressor(
             featuresCol=stages[-1].getOutputCol(),
             labelCol=DURATION,
@@ -87,108 +92,103 @@ class Cells:
             seed=settings.seed,
             maxBins=_MAX_BINS,
         )
-        trees = regressor.fit(PipelineModel(stages).transform(self.frame))
+        trees = regressor.fit(PipelineModel(stages).transform(self.pooled))
         return DurationModel(
             PipelineModel([*stages, trees]),
             settings.features,
             {"kind": "boosted"} | {k: v for k, v in asdict(settings).items() if k != "features"},
-            metrics={"train_rows": self.trips},
+            metrics={"train_rows": self.size},
         )
 
-    def rmse_by_tree(self, model: DurationModel) -> list[float]:
-        """The RMSE over the trips after 1, 2, ... trees of a model fitted on the same pooling."""
+    def score(self, model: DurationModel) -> Score:
+        """How well a boosted model predicts these trips."""
+        if not self.size:
+            return Score()
+        missed = model.predict(self.pooled).agg(F.sum(squared_error() * F.col("trips"))).first()[0]
+        return Score.of(self.size, missed / self.size + self.noise, self.variance)
+
+    def rmse_by_tree(self, model: DurationModel) -> list[float | None]:
+        """The RMSE over these trips after 1, 2, ... trees of a boosted model."""
+        if not self.size:
+            return [None] * model.settings["trees"]
         *preparation, trees = model.pipeline.stages
-        vectors = PipelineModel(preparation).transform(self.frame)
+        vectors = PipelineModel(preparation).transform(self.pooled)
         between_cells = trees.evaluateEachIteration(vectors, "squared")
-        return [math.sqrt(error + self.spread / self.trips) for error in between_cells]
+        return [math.sqrt(error + self.noise) for error in between_cells]
+
+    def _preparation(self, settings: Boosting) -> list[Transformer]:
+        """The fitted stages that lead from raw features to the vector that the trees read."""
+        rounded = {f"_rounded_{name}": on_grid_sql(name) for name in settings.features}
+        columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in rounded.items())
+        stages = [
+            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            VectorAssembler(inputCols=list(rounded), outputCol="_features"),
+        ]
+        if not settings.standardise:
+            return stages
+        scaler = StandardScaler(
+            withMean=True, withStd=True, inputCol="_features", outputCol="_standardised"
+        )
+        return [*stages, scaler.fit(PipelineModel(stages).transform(self.rows))]
+
+
+def on_grid_sql(name: str) -> str:
+    """SQL for a column's value on the grid. Null and NaN stay, and are refused further on."""
+    value = f"double({quoted(name)})"
+    held = f"IF(abs({value}) > {GRID_LIMIT}D, signum({value}) * {GRID_LIMIT}D, {value})"
+    stepped = f"(rint({held} / {GRID_STEP}D) * {GRID_STEP}D)"
+    # Veltkamp's splitting: the rounding of a large multiple drops all but the leading bits.
+    large = f"{stepped} * {2 ** (53 - GRID_BITS) + 1}D"
+    return f"{large} - ({large} - {stepped})"
 
 
-def pool_trips(trips: DataFrame, features: Sequence[str], side: Column) -> dict[str, Cells]:
-    """The cells of each side that has trips. The training side alone chooses the cells' values."""
+def pool_trips(
+    trips: DataFrame, features: Sequence[str], side: Column, sides: Sequence[str]
+) -> list[Cells]:
+    """The cells of each of the named sides, from one scan. Features must not be null or NaN."""
     examples = trips.select(side.alias("side"), DURATION, *features)
-    values = _cell_values(examples.filter(F.col("side") == TRAIN), features)
-    places = [f"{name}_place" for name in features]
-    nearest = Bucketizer(
-        inputCols=list(features),
-        outputCols=places,
-        splitsArray=[_borders(values[name]) for name in features],
-    )
-    located = {name: _value_at(place, values[name]) for name, place in zip(features, places)}
     cells = checkpointed(
-        nearest.transform(examples)
-        .groupBy("side", *places)
-        .agg(
+        examples.groupBy("side", *(F.expr(on_grid_sql(name)).alias(name) for name in features)).agg(
             F.count("*").alias("trips"),
             average_duration().alias(DURATION),
-            (F.var_pop(DURATION) * F.count("*")).alias("spread"),
+            F.var_pop(DURATION).alias("noise"),
         )
-        .withColumns(located)
-        .drop(*places)
     )
-    sides = {}
-    totals = cells.groupBy("side").agg(F.count("*"), F.sum("trips"), F.sum("spread"))
-    for name, size, pooled, spread in totals.collect():
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("trips")) / F.sum("trips")
+
+    duration = F.col(DURATION)
+    between = F.greatest(mean(duration * duration) - mean(duration) ** 2, F.lit(0.0))
+    totals = cells.groupBy("side").agg(
+        F.count("*"),
+        F.sum("trips"),
+        F.when(F.min(duration) < F.max(duration), between).otherwise(0.0),
+        mean(F.col("noise")),
+    )
+    found = {name: figures for name, *figures in totals.collect()}
+
+    def cells_of(name: str) -> Cells:
+        rows, pooled = (frame.filter(F.col("side") == name) for frame in (examples, cells))
+        if name not in found:
+            return Cells(rows, pooled)
+        count, size, variance, noise = found[name]
         # A layout that depends only on the cells gives the same trees however trips were stored.
-        laid_out = (
-            cells.filter(F.col("side") == name)
-            .repartition(math.ceil(size / CELLS_PER_TASK), *features)
-            .sortWithinPartitions(*features)
-        )
-        sides[name] = Cells(laid_out, pooled, spread)
-    return sides
+        place = F.xxhash64(*features)
+        tasks = math.ceil(count / CELLS_PER_TASK)
+        laid_out = pooled.repartition(tasks, place).sortWithinPartitions(place)
+        return Cells(rows, laid_out, size, (variance + noise) or None, noise)
+
+    return [cells_of(name) for name in sides]
 
 
 def fit_boosted(training: DataFrame, settings: Boosting) -> DurationModel:
     """Fit on all the given rows, whose features must be neither null nor NaN."""
-    cells = pool_trips(training, settings.features, F.lit(TRAIN))[TRAIN]
-    if not settings.standardise:
-        return cells.fit(settings)
-    assembler = _assembler(settings)
-    scaler = StandardScaler(
-        withMean=True, withStd=True, inputCol=assembler.getOutputCol(), outputCol="_standardised"
-    )
-    return cells.fit(settings, [assembler, scaler.fit(assembler.transform(training))])
+    [cells] = pool_trips(training, settings.features, F.lit(TRAIN), [TRAIN])
+    return cells.fit(settings)
 
 
 def feature_importances(model: DurationModel) -> dict[str, float]:
     """Each feature's share of what the splits of a boosted model gain in squared error."""
     shares = model.pipeline.stages[-1].featureImportances.toArray().tolist()
     return dict(zip(model.features, shares))
-
-
-def _assembler(settings: Boosting) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(settings.features), outputCol="_features")
-
-
-def _cell_values(training: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Each feature's finite values if they are few, else exact quantiles at even steps."""
-    counts = count_column_values(training, features).withColumn("distinct", F.signum("n"))
-    ranked = running_totals(counts, ["column_name"], "value", ["n", "distinct"])
-
-    def quantiles_within(rows: Column) -> Column:
-        total = F.greatest("n_total", F.lit(1))
-        return quotient(rows * (2 * VALUES_PER_FEATURE) + total, total * 2)
-
-    through, before = F.col("n_through"), F.col("n_through") - F.col("n")
-    few = F.col("distinct_total") <= VALUES_PER_FEATURE
-    chosen = ranked.filter(few | (quantiles_within(through) > quantiles_within(before)))
-    found = chosen.select("column_name", "value").collect()
-    if not found:
-        raise TrainingError("There are no training rows")
-    # A feature without a finite value is as good as constant.
-    return {
-        feature: sorted(v for name, v in found if name == feature and v is not None) or [0.0]
-        for feature in features
-    }
-
-
-def _borders(values: Sequence[float]) -> list[float]:
-    """Where the nearest value changes. Like a tree, they send what lies exactly halfway down."""
-    halfway = [math.nextafter(low / 2 + high / 2, math.inf) for low, high in pairwise(values)]
-    # Bucketizer insists on two buckets, so a lone value gets one that only infinity falls into.
-    return [-math.inf, *(sorted(set(halfway)) or [sys.float_info.max]), math.inf]
-
-
-def _value_at(place: str, values: Sequence[float]) -> Column:
-    listed = ", ".join(f"{value!r}D" for value in values)
-    return F.expr(f"array({listed})[least(int({place}), {len(values) - 1})]")

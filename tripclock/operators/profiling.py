@@ -69,14 +69,14 @@ def preview(rows: DataFrame, size: int = 5) -> list[str]:
 def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """The exact number of values of each column, and an estimate of how many are distinct."""
 
-    def sketch(field: StructField) -> dict[str, Column]:
+    def hashed(field: StructField) -> Column:
         # Adding zero turns -0.0 into 0.0.
         value = column(field.name) + 0.0 if is_floating(field) else column(field.name)
-        present = ~is_missing(field)
-        return {
-            "n": F.count_if(present),
-            "sketch": F.hll_sketch_agg(F.when(present, F.xxhash64(value)), DISTINCT_PRECISION),
-        }
+        return F.when(~is_missing(field), F.xxhash64(value)).alias(field.name)
+
+    def sketch(field: StructField) -> dict[str, Column]:
+        value = column(field.name)
+        return {"n": F.count(value), "sketch": F.hll_sketch_agg(value, DISTINCT_PRECISION)}
 
     def facts(field: StructField) -> dict[str, Column]:
         part = column(field.name)
@@ -85,7 +85,7 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
             "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
         }
 
-    return per_column(_in_merge_groups(rows, sketch), facts)
+    return per_column(_in_merge_groups(rows.select(*map(hashed, rows.schema)), sketch), facts)
 
 
 def approximate_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:

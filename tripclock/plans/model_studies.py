@@ -6,24 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.models.boosted import (
-    SCALED_TREES,
-    Boosting,
-    Cells,
-    feature_importances,
-    fit_boosted,
-    pool_trips,
-)
-from tripclock.models.evaluation import Score, evaluate, squared_error
-from tripclock.models.features import (
-    BASIC_FEATURES,
-    TEST,
-    TRAIN,
-    VALIDATION,
-    held_out_rows,
-    side,
-    training_rows,
-)
+from tripclock.models.boosted import SCALED_TREES, Boosting, feature_importances, pool_trips
+from tripclock.models.evaluation import Score, squared_error
+from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, VALIDATION, side
 from tripclock.models.linear import Line, regression_moments
 from tripclock.models.model import DurationModel
 from tripclock.models.store import ModelStore
@@ -41,27 +26,34 @@ TUNING_TREES = (10, 20, 40)
 SEGMENTS = ("pickuphour", "dayof_week", "pickup_zone_id")
 
 
-def tune_trees(spark: SparkSession, trips_path: str, model_path: str, *, serve: bool = True) -> dict:
+def tune_trees(
+    spark: SparkSession, trips_path: str, model_path: str, *, serve: bool = True
+) -> dict:
     """Choose depth and number of trees on a validation side; test and save the winner.
 
     The first trees of a long fit are the trees of a shorter one, so one fit per depth gives every
     candidate's error. Ties go to fewer trees, then to less depth.
     """
     trips = model_ready_trips(read_trips(spark, trips_path))
-    sides = pool_trips(trips, BASIC_FEATURES, side(validation=True))
+    training, validation, test = pool_trips(
+        trips, BASIC_FEATURES, side(validation=True), [TRAIN, VALIDATION, TEST]
+    )
 
     def fit(depth: int, trees: int = max(TUNING_TREES)) -> DurationModel:
-        return sides[TRAIN].fit(Boosting(BASIC_FEATURES, trees=trees, max_depth=depth))
+        return training.fit(Boosting(BASIC_FEATURES, trees=trees, max_depth=depth))
 
     longest = dict(zip(TUNING_DEPTHS, side_by_side(spark, fit, TUNING_DEPTHS)))
-    curves = {depth: _curve(sides, VALIDATION, model) for depth, model in longest.items()}
+    curves = {depth: validation.rmse_by_tree(model) for depth, model in longest.items()}
     errors = {(n, depth): curves[depth][n - 1] for n in TUNING_TREES for depth in TUNING_DEPTHS}
     trees, depth = min(errors, key=lambda candidate: (errors[candidate] or 0.0, candidate))
 
     winner = longest[depth] if trees == max(TUNING_TREES) else fit(depth, trees)
-    metrics = {f"{name}_rows": _size(sides, name) for name in (TRAIN, VALIDATION, TEST)} | {
+    metrics = {
+        "train_rows": training.size,
+        "validation_rows": validation.size,
+        "test_rows": test.size,
         "validation_rmse": errors[trees, depth],
-        "test_rmse": _curve(sides, TEST, winner)[-1],
+        "test_rmse": test.score(winner).rmse,
     }
     store = ModelStore(spark, model_path)
     store.save(replace(winner, version=store.next_version(), metrics=metrics), serve=serve)
@@ -87,11 +79,11 @@ def gbt_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test RMSE after each of 100 trees, which shows where more stop helping."""
-    sides = pool_trips(model_ready_trips(raw_trips(spark, data_dir)), BASIC_FEATURES, side())
-    model = sides[TRAIN].fit(Boosting(BASIC_FEATURES, trees=CURVE_TREES))
-    errors = zip(_curve(sides, TRAIN, model), _curve(sides, TEST, model))
-    sizes = _size(sides, TRAIN), _size(sides, TEST)
-    rows = [(trees, *sizes, *rmse) for trees, rmse in enumerate(errors, 1)]
+    trips = model_ready_trips(raw_trips(spark, data_dir))
+    training, test = pool_trips(trips, BASIC_FEATURES, side(), [TRAIN, TEST])
+    model = training.fit(Boosting(BASIC_FEATURES, trees=CURVE_TREES))
+    errors = zip(training.rmse_by_tree(model), test.rmse_by_tree(model))
+    rows = [(trees, training.size, test.size, *rmse) for trees, rmse in enumerate(errors, 1)]
     ddl = "rounds int, train_rows long, test_rows long, train_rmse double, test_rmse double"
     return small_frame(spark, rows, ddl)
 
@@ -99,16 +91,14 @@ def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE and R2 of the linear model and of 100 boosted trees, on the same split."""
     trips = model_ready_trips(raw_trips(spark, data_dir))
-    sides = regression_moments(trips, side())
-    train_rows, test_rows = (sides[name].count if name in sides else 0 for name in (TRAIN, TEST))
-    linear = boosted = Score(test_rows)
-    if train_rows:
+    training, test = pool_trips(trips, BASIC_FEATURES, side(), [TRAIN, TEST])
+    linear = boosted = Score(test.size)
+    if training.size:
+        sides = regression_moments(trips, side())
         line = Line.fit(sides[TRAIN])
         log.info("Training R2 of the linear model: %s", line.score(sides[TRAIN]).r2)
-        linear = line.score(sides.get(TEST))
-        trees = fit_boosted(training_rows(trips), SCALED_TREES)
-        boosted = evaluate(trees.predict(held_out_rows(trips)))
-    rows = [("linear", train_rows, *linear), ("boosted", train_rows, *boosted)]
+        linear, boosted = line.score(sides.get(TEST)), test.score(training.fit(SCALED_TREES))
+    rows = [("linear", training.size, *linear), ("boosted", training.size, *boosted)]
     ddl = "model string, train_rows long, test_rows long, rmse double, r2 double"
     return small_frame(spark, rows, ddl)
 
@@ -143,11 +133,3 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
             rmse.alias("rmse"),
         )
     )
-
-
-def _size(sides: dict[str, Cells], name: str) -> int:
-    return sides[name].trips if name in sides else 0
-
-
-def _curve(sides: dict[str, Cells], name: str, model: DurationModel) -> list[float | None]:
-    return sides[name].rmse_by_tree(model) if name in sides else [None] * model.settings["trees"]

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import is_finite
-from tripclock.models.boosted import SCALED_TREES, SERVED_TREES, Boosting, fit_boosted
-from tripclock.models.evaluation import evaluate
+from tripclock.models.boosted import SCALED_TREES, SERVED_TREES, Boosting, fit_boosted, pool_trips
 from tripclock.models.features import (
     BASIC_FEATURES,
     SERVED_FEATURES,
+    TEST,
+    TRAIN,
     held_out_rows,
+    side,
     training_rows,
 )
 from tripclock.models.model import FIRST_VERSION, DurationModel
@@ -128,13 +130,15 @@ def _scaled_examples(silver: DataFrame) -> DataFrame:
     return silver.filter(is_clean() & is_finite("trip_distance") & is_finite("passenger_count"))
 
 
-def _train_and_serve(examples: DataFrame, settings: Boosting, model_path: str, version: str) -> dict:
-    held_out = held_out_rows(examples)
-    model = fit_boosted(training_rows(examples), settings)
-    score = evaluate(model.predict(held_out))
+def _train_and_serve(
+    examples: DataFrame, settings: Boosting, model_path: str, version: str
+) -> dict:
+    training, test = pool_trips(examples, settings.features, side(), [TRAIN, TEST])
+    model = training.fit(settings)
+    score = test.score(model)
     metrics = model.metrics | {"test_rows": score.rows, "rmse": score.rmse, "r2": score.r2}
     store = ModelStore(examples.sparkSession, model_path)
-    store.save(replace(model, version=version, metrics=metrics), check_on=held_out)
+    store.save(replace(model, version=version, metrics=metrics), check_on=test.pooled)
     log.info("Model %s: %s", version, metrics)
     return metrics
 

@@ -63,7 +63,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
         newest = Location(spark, f"{path}/*.json").last_match()
         self.number = int(newest.removesuffix(".json")) if newest else 0
         self.state = self.record(self.number) if newest else {}
@@ -75,9 +75,9 @@ class Journal:
     def commit(self, state: dict) -> None:
         """Add the next record, unless another writer has added it since this one looked."""
         if not self._location(self.number + 1).create_text(json.dumps(state, indent=1)):
-            raise ConcurrentWriteError(f"{self._path} was changed by another writer")
+            raise ConcurrentWriteError(f"{self.path} was changed by another writer")
         self.number += 1
         self.state = state
 
     def _location(self, number: int) -> Location:
-        return Location(self._spark, f"{self._path}/{number:010d}.json")
+        return Location(self._spark, f"{self.path}/{number:010d}.json")

@@ -1,5 +1,6 @@
 """Starting streams, and keeping an aggregate's stored report current."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,11 @@ from tripclock.sources.tables import Batch, Table
 MIN_STATE_PARTITIONS = 4
 MAX_STATE_PARTITIONS = 256
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 REPORT_MONTH = "report_month"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 def launch(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
     """Start the stream: at an interval such as '1 minute', or else until its input is used up."""
@@ -83,11 +86,13 @@ def _launch_aggregate(
 ) -> StreamingQuery:
     spark = report.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    state_partitions = min(max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS)
+    writer = report.writeStream.outputMode(mode).foreachBatch(store)
     # A stream copies the session's settings as it starts.
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS))
-    try:
-        writer = report.writeStream.outputMode(mode).foreachBatch(store)
-        return launch(writer, checkpoint_path, every)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            return launch(writer, checkpoint_path, every)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
