@@ -40,6 +40,7 @@ JOBS = (
     incremental.start_monthly_silver,
     incremental.load_deliveries,
     incremental.merge_deliveries,
+    analytics.publish_reports,
     stored_reports.start_reports,
     stored_reports.update_reports,
     exploration.explore_silver,
@@ -47,6 +48,7 @@ JOBS = (
     training_data.split_trips,
     training.train_served_model,
     training.train_scaled_model,
+    linear_models.train_linear_model,
     training.retrain_model,
     model_studies.tune_trees,
     store.describe_models,
@@ -54,8 +56,10 @@ JOBS = (
     scoring.estimate_trip,
     scoring.score_request_table,
     scoring.score_trip_table,
+    scoring.score_in_shadow,
     scoring.sort_request_bodies,
     scoring.import_prediction_log,
+    tables.show_table,
     tables.describe_table,
     tables.compact_table,
     trips.start_silver_stream,

@@ -21,5 +21,9 @@ class ModelNotLoadedError(TripclockError):
     """There is no saved model to score with."""
 
 
+class InvalidRequestError(TripclockError):
+    """A single request lacks a value that every estimate needs."""
+
+
 class TrainingError(TripclockError):
     """A model could not be fitted, or did not survive being saved."""

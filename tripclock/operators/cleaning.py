@@ -4,7 +4,7 @@
 which ignores fares but limits distances and wants a rider. *Model-ready* trips pass both.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
@@ -80,12 +80,12 @@ def model_ready_trips(trips: DataFrame) -> DataFrame:
     return clean_trips(trips).filter(is_plausible() & is_finite("passenger_count"))
 
 
-def imputed_trips(trips: DataFrame) -> DataFrame:
+def imputed_trips(trips: DataFrame, means: Row | None = None) -> DataFrame:
     """Imputed silver: gaps filled, then repeats removed, then only plausible rows.
 
     The order matters: filling can turn a row into a repeat, and repeats count in the means.
     """
-    return plausible_trips(fill_missing(trips).distinct())
+    return plausible_trips(fill_missing(trips, means).distinct())
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -98,9 +98,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("copies"))
 
 
-def fill_missing(rows: DataFrame) -> DataFrame:
-    """Fill gaps by column type: the finite mean, -1 or 'Unknown'. Other types keep theirs."""
-    means = _finite_means(rows)
+def fill_missing(rows: DataFrame, means: Row | None = None) -> DataFrame:
+    """Fill gaps by column type: the finite mean, -1 or 'Unknown'. Other types keep theirs.
+
+    A caller that has aggregated ``finite_means`` already passes them, and saves a scan.
+    """
+    if means is None:
+        means = rows.agg(finite_means(rows), F.count("*")).first()[0]
 
     def filled(field: StructField) -> Column:
         if isinstance(field.dataType, IntegralType):
@@ -108,7 +112,7 @@ def fill_missing(rows: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, StringType):
             filler = MISSING_TEXT
         else:
-            filler = means.get(field.name)
+            filler = means[field.name] if is_floating(field) else None
         value = column(field.name)
         if filler is None:
             return value
@@ -118,11 +122,12 @@ def fill_missing(rows: DataFrame) -> DataFrame:
     return rows.select(*map(filled, rows.schema))
 
 
-def _finite_means(rows: DataFrame) -> dict[str, float | None]:
+def finite_means(rows: DataFrame) -> Column:
+    """Aggregate: a struct with the mean of each floating column's finite values."""
+
     def mean(name: str) -> Column:
         # Held within the range, so that rounding cannot give a constant column a second value.
         value = finite(name)
         return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias(name)
 
-    means = [mean(field.name) for field in rows.schema if is_floating(field)]
-    return rows.agg(*means).first().asDict() if means else {}
+    return F.struct(*(mean(field.name) for field in rows.schema if is_floating(field)))

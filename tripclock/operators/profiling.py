@@ -46,6 +46,11 @@ def count_missing(rows: DataFrame) -> DataFrame:
     return per_column(rows, facts)
 
 
+def missing_counts(rows: DataFrame) -> Column:
+    """Aggregate: a struct with each column's number of nulls and NaN."""
+    return F.struct(*(F.count_if(is_missing(field)).alias(field.name) for field in rows.schema))
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Position, type and number of values of each column; NaN is not a value."""
 

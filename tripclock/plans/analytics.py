@@ -8,6 +8,7 @@ from tripclock.operators.cleaning import clean_trips, has_plausible_distance
 from tripclock.operators.quantiles import count_durations, mean_duration, quantile, rank_durations
 from tripclock.operators.reports import (
     REPORT_KEY,
+    SERVICE_REPORTS,
     hourly_report,
     payment_report,
     report_shares,
@@ -16,14 +17,24 @@ from tripclock.operators.reports import (
 from tripclock.operators.sampling import earliest_trips
 from tripclock.plans.shared_sql import CLEAN_TRIPS_SQL, ROUNDED_MEAN_SQL, service_reports_sql
 from tripclock.plans.silver import SERVING_ROWS, SERVING_SAMPLE_SQL
-from tripclock.schemas import DURATION
+from tripclock.schemas import DURATION, require_columns
 from tripclock.sources.inputs import raw_trips
+from tripclock.sources.tables import Table, read_table
 
 ZONE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A zone's quantile is off by at most n / ZONE_ACCURACY places.
 ZONE_ACCURACY = 250
 
 
+def publish_reports(spark: SparkSession, silver_path: str, reports_path: str) -> None:
+    """Write the hourly and the payment report of a silver or serving table, from one scan."""
+    silver = read_table(spark, silver_path)
+    needed = (DURATION, "fare_amount", "trip_distance", *SERVICE_REPORTS.values())
+    require_columns(silver, silver_path, numbers=needed)
+    reports = service_reports(silver.withColumns(report_shares()))
+    Table(spark, reports_path).replace(reports.select(*REPORT_KEY, "total_trips", "avg_duration"))
+
+
 def avg_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average trip duration for each pickup hour, in order of the hour."""
     report = hourly_report(clean_trips(raw_trips(spark, data_dir)))

@@ -1,6 +1,7 @@
 """Linear duration models and simple baselines. Each query's fits share one scan of the trips."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from tripclock.errors import TrainingError
 from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, fold, side
 from tripclock.models.linear import Line, fit_linear, regression_moments, score_error
+from tripclock.models.store import ModelStore
 from tripclock.operators.cleaning import model_ready_trips
 from tripclock.operators.moments import merged
 from tripclock.plans.shared_sql import MODEL_READY_TRIPS_SQL
 from tripclock.schemas import DURATION, PICKUP
 from tripclock.session import small_frame
-from tripclock.sources.inputs import raw_trips
+from tripclock.sources.inputs import raw_trips, read_trips
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,20 @@ MIN_BACKTEST_HISTORY = 100
 _SCORES = "train_rows long, test_rows long, rmse double, r2 double"
 
 
+def train_linear_model(
+    spark: SparkSession,
+    trips_path: str,
+    model_path: str,
+    *,
+    version: str = "linear",
+    serve: bool = False,
+) -> dict:
+    """Fit the linear model, test it, and save it beside the served one or in its place."""
+    model = fit_linear(model_ready_trips(read_trips(spark, trips_path)))
+    ModelStore(spark, model_path).save(replace(model, version=version), serve=serve)
+    return model.metrics
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's weights, for raw and for standardised features, and its training fit."""
     trips = model_ready_trips(raw_trips(spark, data_dir))

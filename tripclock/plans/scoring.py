@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.errors import InvalidRequestError
 from tripclock.models.boosted import SERVED_TREES, fit_boosted
 from tripclock.models.evaluation import evaluate
 from tripclock.models.features import training_rows
@@ -60,7 +61,7 @@ def estimate_trip(
     scored = score(ModelStore(spark, model_path).load(), spark.range(1).select(*fields))
     answer = scored.select(estimate(), "model_version").first()
     if answer is None:
-        raise ValueError("A trip needs a finite distance, riders, an hour, a weekday and a month")
+        raise InvalidRequestError("A trip needs a finite distance, riders, hour, weekday and month")
     return answer.asDict()
 
 
@@ -108,10 +109,19 @@ def score_side_by_side(store: ModelStore, versions: list[str], requests: DataFra
     return scored
 
 
+def score_in_shadow(
+    spark: SparkSession, requests_path: str, model_path: str, scored_path: str, versions: list[str]
+) -> None:
+    """Write each distinct request with the predictions of several saved models; log none."""
+    requests = read_requests(spark, requests_path).select("request_id", *REQUEST_FIELDS).distinct()
+    scored = score_side_by_side(ModelStore(spark, model_path), versions, requests)
+    Table(spark, scored_path).replace(scored)
+
+
 def sort_request_bodies(
     spark: SparkSession, bodies_path: str, requests_path: str, quarantine_path: str
 ) -> None:
-    """Write valid request bodies as typed requests, and the others to a quarantine with a reason."""
+    """Write valid request bodies as typed requests, and the rest to a quarantine with a reason."""
     invalid = F.col("error").isNotNull()
     validated = validate_bodies(read_table(spark, bodies_path))
     with cached(validated.withColumn("body", F.when(invalid, F.col("body")))) as calls:
@@ -120,7 +130,7 @@ def sort_request_bodies(
 
 
 def serve_first_model(spark: SparkSession, data_dir: str) -> str:
-    """Fit the served trees on a data folder's trips, save them in a new store and return its path."""
+    """Fit the served trees on a data folder's trips, save them in a new store, return its path."""
     model_path = f"{new_workspace(spark)}/models"
     model, _ = fit_served_trees(raw_trips(spark, data_dir))
     ModelStore(spark, model_path).save(model)
@@ -145,7 +155,7 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered trips with their real duration and the prediction of a model that never saw them."""
+    """Delivered trips with their real duration and what a model that never saw them predicts."""
     model_path, scored_path = serve_first_model(spark, data_dir), f"{new_workspace(spark)}/scored"
     score_trip_table(spark, RawTables(data_dir).deliveries, model_path, scored_path)
     return read_table(spark, scored_path)

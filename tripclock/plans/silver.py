@@ -11,10 +11,11 @@ from tripclock.operators.cleaning import (
     count_copies,
     derive_features,
     fill_missing,
+    finite_means,
     imputed_trips,
     plausible_trips,
 )
-from tripclock.operators.profiling import count_missing
+from tripclock.operators.profiling import missing_counts
 from tripclock.operators.quantiles import exact_summary
 from tripclock.operators.sampling import earliest_trips, stratified_rows
 from tripclock.plans.shared_sql import (
@@ -53,22 +54,22 @@ def build_silver(
 
 
 def build_imputed_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, *, profile: bool = True
+    spark: SparkSession, bronze_path: str, silver_path: str, *, summary: bool = True
 ) -> dict:
     """Replace silver with bronze trips of any layout, filled, de-duplicated and filtered.
 
-    With ``profile``, report the input's rows and gaps and the output's summary statistics.
+    Reports the input's rows and gaps, which the scan for the means counts on its way, and with
+    ``summary`` the output's summary statistics.
     """
     bronze = read_trips(spark, bronze_path)
-    silver = Table(spark, silver_path).replace(imputed_trips(bronze)).read()
-    if not profile:
-        return {}
-    missing, summary = count_missing(bronze), exact_summary(silver, SUMMARY_COLUMNS)
-    report = {
-        "bronze_rows": bronze.count(),
-        "missing_values": {row.column_name: row.missing_count for row in missing.collect()},
-        "summary": [row.asDict() for row in summary.collect()],
-    }
+    size, missing, means = bronze.agg(
+        F.count("*"), missing_counts(bronze), finite_means(bronze)
+    ).first()
+    silver = Table(spark, silver_path).replace(imputed_trips(bronze, means)).read()
+    report = {"bronze_rows": size, "missing_values": missing.asDict()}
+    if summary:
+        statistics = exact_summary(silver, SUMMARY_COLUMNS)
+        report["summary"] = [row.asDict() for row in statistics.collect()]
     log.info("Imputed silver: %s", report)
     return report
 
@@ -127,7 +128,7 @@ def silver_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_notebook_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed silver table of the deliveries, whose unknown rider counts become -1 and go."""
     silver_path = f"{new_workspace(spark)}/silver"
-    build_imputed_silver(spark, RawTables(data_dir).deliveries, silver_path, profile=False)
+    build_imputed_silver(spark, RawTables(data_dir).deliveries, silver_path, summary=False)
     return read_table(spark, silver_path)
 
 

@@ -173,6 +173,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def show_table(spark: SparkSession, table_path: str, *, rows: int = 50) -> None:
+    """Print the schema and the first rows of a table."""
+    table = read_table(spark, table_path)
+    table.printSchema()
+    table.show(rows)
+
+
 def describe_table(spark: SparkSession, table_path: str) -> dict:
     """Tell a table's version, notes, current folders and the folders it no longer needs."""
     table = Table(spark, table_path)

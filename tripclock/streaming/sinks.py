@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,18 @@ def launch_batches(
     checkpoint_path: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle`` under a name that is the same if a restart repeats it."""
+    """Hand each micro-batch to ``handle`` under a name that is the same if a restart repeats it.
+
+    The name holds the stream's id, which lasts as long as its checkpoint. A stream that starts
+    afresh counts its batches from 0 again, and must not be taken for one that repeats them.
+    """
+    stream_id = Future()
     writer = rows.writeStream.foreachBatch(
-        lambda arrived, number: handle(arrived, Batch(checkpoint_path, number))
+        lambda arrived, number: handle(arrived, Batch(stream_id.result(), number))
     )
-    return launch(writer, checkpoint_path, every)
+    query = launch(writer, checkpoint_path, every)
+    stream_id.set_result(query.id)
+    return query
 
 
 def launch_whole_report(
