@@ -4,15 +4,19 @@ import json
 import math
 import random
 import uuid
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripclock.models.linear import Line
+from tripclock.models.model import DurationModel
 from tripclock.schemas import (
     DELIVERIES,
     DROPOFF,
@@ -141,7 +145,7 @@ def odd_trips() -> list[dict]:
         {PICKUP: datetime(1970, 1, 1)},
         {PICKUP: None, DROPOFF: None},
     ]
-    notes = ("café", "café", "CAFÉ", "café ", "two\nlines", "x" * 20_000)
+    notes = ("café", "cafe\u0301", "CAFÉ", "café ", "two\nlines", "x" * 20_000)
     twins = [
         *(trip(-7, meter_note=note) for note in (*notes, None, "Unknown")),
         *(trip(-8, tip_amount=tip) for tip in (None, NAN, NAN, 0.0, -0.0)),
@@ -192,6 +196,12 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
+def paced_model(pace: float, version: str = "v1.0") -> DurationModel:
+    """A model that predicts ``pace`` minutes a mile, and takes no time to fit."""
+    model = Line(np.array([pace], dtype=float), 0.0).as_model(["trip_distance"], {})
+    return replace(model, version=version)
+
+
 def arrow_table(rows: list[dict], layout: StructType) -> pa.Table:
     """The rows in the given layout."""
     return pa.Table.from_pylist(rows, to_arrow_schema(layout))

@@ -1,7 +1,7 @@
 """Running queries, comparing their rows, and stopping jobs halfway."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -19,14 +19,15 @@ from tripclock.catalog import QUERIES
 from tripclock.sources.files import Journal
 
 
-def start_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
-    """Run queries several at a time, as on small tables each mostly waits. Results are Arrow."""
+def start_all(spark: SparkSession, work: Callable, items: Iterable) -> dict[object, Future]:
+    """Run ``work`` for several items at a time, as on small tables Spark mostly waits."""
+    with ThreadPoolExecutor(8) as pool:
+        return {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
 
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+def start_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run the named queries; their results are Arrow tables."""
+    return start_all(spark, lambda name: QUERIES[name](spark, data_dir).toArrow(), names)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -47,6 +48,11 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return table.to_pylist() if isinstance(table, pa.Table) else table
 
 
+def values_of(name: str, rows: DataFrame) -> list:
+    """The values of a column without nulls, repeats included, in ascending order."""
+    return sorted(rows.select(name).toArrow()[name].to_pylist())
+
+
 def by(key: str, result: DataFrame | pa.Table) -> dict[object, dict]:
     """The rows by their value of a column in which none comes twice."""
     rows = rows_of(result)
@@ -112,3 +118,10 @@ def stopped_before_commit(folder: str) -> Iterator[None]:
         patch.setattr(Journal, "commit", die)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+def forget_last_batch(checkpoint_path: str) -> None:
+    """Leave a test's checkpoint as if its stream had died just after storing its last batch."""
+    last = max(Path(checkpoint_path).glob("commits/[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
