@@ -10,7 +10,7 @@ from tripclock.schemas import DURATION
 
 
 class Score(NamedTuple):
-    """``rmse`` needs a row, and ``r2``, taken against the rows' own mean, two distinct durations."""
+    """``rmse`` needs a row, and ``r2``, against the rows' own mean, two distinct durations."""
 
     rows: int = 0
     rmse: float | None = None

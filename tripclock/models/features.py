@@ -26,7 +26,8 @@ def side(*, validation: bool = False) -> Column:
     bucket = percent_bucket("trip_id")
     if not validation:
         return F.when(bucket < TEST_FROM, TRAIN).otherwise(TEST)
-    return F.when(bucket < VALIDATION_FROM, TRAIN).when(bucket < TEST_FROM, VALIDATION).otherwise(TEST)
+    held_out = F.when(bucket < TEST_FROM, VALIDATION).otherwise(TEST)
+    return F.when(bucket < VALIDATION_FROM, TRAIN).otherwise(held_out)
 
 
 def fold() -> Column:

@@ -1,4 +1,4 @@
-"""Watching the prediction service: what it logs, how well calibrated it is, and what it is asked."""
+"""Watching the prediction service: what it logs, how well it is calibrated, what it is asked."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -103,7 +103,8 @@ SELECT trip_id, {SIDE_SQL} AS side, count(*) AS row_count FROM {CLEAN_TRIPS_SQL}
 
 _Z_SCORES = ", ".join(
     f"""coalesce(({name} - (SELECT avg({name}) FROM training)) / (
-        SELECT stddev_samp({name}) FROM training HAVING min({name}) < max({name})), 0) AS z_{name}"""
+        SELECT stddev_samp({name}) FROM training HAVING min({name}) < max({name})
+    ), 0) AS z_{name}"""
     for name in BASIC_FEATURES
 )
 SCALED_FEATURES_SQL = f"""

@@ -88,7 +88,7 @@ class DriftWatch:
         findings.append(rows, batch=batch, notes={"retraining_due": due, "retrained_at": tried})
 
     def _measure(self, baseline: DataFrame, trips: DataFrame, requests: DataFrame) -> DataFrame:
-        """One row per feed and signal that has values, saying how far they are from the baseline."""
+        """One row per feed and signal that has values: how far they are from the baseline."""
 
         def labelled(feed: str, counts: DataFrame) -> DataFrame:
             return counts.withColumn("column_name", F.concat(F.lit(f"{feed}."), "column_name"))

@@ -91,6 +91,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's reply to every raw call: 200 with an estimate, or 422."""
     model_path, workspace = serve_first_model(spark, data_dir), new_workspace(spark)
+    source = RawTables(data_dir).request_bodies
     outputs = (f"{workspace}/{name}" for name in ("replies", "log", "checkpoint"))
-    start_service(spark, RawTables(data_dir).request_bodies, model_path, *outputs).awaitTermination()
+    start_service(spark, source, model_path, *outputs).awaitTermination()
     return read_table(spark, f"{workspace}/replies").drop("error")
