@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -17,7 +18,14 @@ from tripclock.models.boosted import (
     pool_trips,
 )
 from tripclock.models.evaluation import evaluate
-from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, side
+from tripclock.models.features import (
+    BASIC_FEATURES,
+    TEST,
+    TRAIN,
+    held_out_rows,
+    side,
+    training_rows,
+)
 from tripclock.models.model import OUTPUT
 from tripclock.models.store import ModelStore
 from tripclock.operators.cleaning import model_ready_trips
@@ -31,11 +39,15 @@ SMALL = Boosting(BASIC_FEATURES, trees=2, max_depth=3)
 
 
 @pytest.fixture(scope="module")
-def cells(spark):
+def trips(spark):
     usual = usual_trips(600)
     slower = [row | {"trip_distance": usual[0]["trip_distance"]} for row in usual[:200]]
     flood = [trip(n, seconds=500 + n) for n in range(400)]
-    trips = model_ready_trips(frame(spark, usual + slower + flood + odd_trips()))
+    return model_ready_trips(frame(spark, usual + slower + flood + odd_trips()))
+
+
+@pytest.fixture(scope="module")
+def cells(trips):
     return pool_trips(trips, BASIC_FEATURES, side(), [TRAIN, TEST])
 
 
@@ -54,24 +66,34 @@ def test_the_grid_is_small_and_keeps_codes_and_order(spark):
     assert len({value for value in rounded.values() if value > 0}) == 160
 
 
-def test_trees_on_cells_are_the_trees_on_rows(cells, model):
+def test_trees_on_cells_are_the_trees_on_rows(trips, cells, model):
     training, _ = cells
-    assert training.pooled.count() < training.size - 300
+    assert training.count < training.size - 300
     *preparation, pooled_trees = model.pipeline.stages
-    vectors = PipelineModel(preparation).transform(training.rows).coalesce(1)
+    vectors = PipelineModel(preparation).transform(training_rows(trips)).coalesce(1)
     stock = GBTRegressor(featuresCol="_features", labelCol=DURATION, maxBins=512)
     row_trees = stock.setMaxIter(SMALL.trees).setMaxDepth(SMALL.max_depth).fit(vectors)
     both = row_trees.transform(pooled_trees.transform(vectors))
     assert both.agg(F.max(F.abs(both[OUTPUT] - both.prediction))).first()[0] < 1e-9
 
 
-def test_errors_on_cells_are_the_errors_on_rows(cells, model):
+def test_errors_on_cells_are_the_errors_on_rows(trips, cells, model):
     _, test = cells
-    on_rows = evaluate(model.predict(test.rows))
+    on_rows = evaluate(model.predict(held_out_rows(trips)))
     assert test.score(model) == pytest.approx(on_rows)
     assert test.rmse_by_tree(model)[-1] == pytest.approx(on_rows.rmse)
 
 
+def test_scaling_from_cells_is_standard_scaling_of_the_training_rows(trips, cells, model):
+    scaled = cells[0].fit(Boosting(BASIC_FEATURES, trees=1, max_depth=1, standardise=True))
+    plain, standardised = (
+        PipelineModel(fitted.pipeline.stages[:-1]).transform(trips) for fitted in (model, scaled)
+    )
+    scaler = StandardScaler(withMean=True, inputCol="_features", outputCol="z")
+    expected = scaler.fit(training_rows(plain)).transform(plain).select("z").collect()
+    assert np.allclose(standardised.select("_features").collect(), expected, atol=1e-9)
+
+
 def test_equal_trips_give_a_model_of_their_duration(spark):
     trips = model_ready_trips(frame(spark, [trip()] * 3))
     model = fit_boosted(trips, Boosting(BASIC_FEATURES, trees=2, standardise=True))

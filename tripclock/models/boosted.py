@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,12 @@ from tripclock.session import checkpointed
 GRID_STEP = 0.125
 GRID_BITS = 5
 GRID_LIMIT = 1024.0
-_MAX_BINS = 512
-CELLS_PER_TASK = 30_000
+# A bin for each value of the grid that is not negative.
+_MAX_BINS = 161
+# In every pass each task sends a block to each other one, which costs about as much as this many
+# cells do. So the best number of tasks grows with the square root of the cells.
+CELLS_PER_BLOCK = 15_000
+_VECTOR = "_features"
 
 
 @dataclass(frozen=True)
@@ -63,14 +67,14 @@ SCALED_TREES = Boosting(BASIC_FEATURES, trees=100, standardise=True)
 
 @dataclass(frozen=True)
 class Cells:
-    """The trips of one side, as ``rows`` and as ``pooled`` cells.
+    """The ``size`` trips of one side, ``pooled`` into ``count`` cells.
 
     ``variance`` is that of the trips' durations, or none if they are all equal, and ``noise`` is
     the part of it that lies within cells, which no model can explain.
     """
 
-    rows: DataFrame
     pooled: DataFrame
+    count: int = 0
     size: int = 0
     variance: float | None = None
     noise: float = 0.0
@@ -81,7 +85,7 @@ class Cells:
             raise TrainingError("There are no training rows")
         stages = self._preparation(settings)
         regressor = GBTRegressor(
-            featuresCol=stages[-1].getOutputCol(),
+            featuresCol=_VECTOR,
             labelCol=DURATION,
             weightCol="trips",
             predictionCol=OUTPUT,
@@ -92,7 +96,12 @@ class Cells:
             seed=settings.seed,
             maxBins=_MAX_BINS,
         )
-        trees = regressor.fit(PipelineModel(stages).transform(self.pooled))
+        # A layout that depends only on the cells gives the same trees however trips were stored.
+        place = F.xxhash64(*settings.features)
+        tasks = math.ceil(math.sqrt(self.count / CELLS_PER_BLOCK))
+        laid_out = self.pooled.repartition(tasks, place).sortWithinPartitions(place)
+        vectors = PipelineModel(stages).transform(laid_out).select(_VECTOR, DURATION, "trips")
+        trees = regressor.fit(checkpointed(vectors))
         return DurationModel(
             PipelineModel([*stages, trees]),
             settings.features,
@@ -116,20 +125,32 @@ class Cells:
         between_cells = trees.evaluateEachIteration(vectors, "squared")
         return [math.sqrt(error + self.noise) for error in between_cells]
 
+    def scales(self, features: Sequence[str]) -> list[list[float | None]]:
+        """Each feature's mean and sample deviation over the trips; a constant one has no deviation.
+
+        ``StandardScaler`` takes no weights, and would have to scan the trips once more.
+        """
+
+        def scale(name: str) -> Column:
+            variance = F.nullifzero(_variance(name)) * (self.size / max(self.size - 1, 1))
+            return F.array(_mean(F.col(name)), F.sqrt(variance))
+
+        return list(self.pooled.agg(*map(scale, features)).first())
+
     def _preparation(self, settings: Boosting) -> list[Transformer]:
         """The fitted stages that lead from raw features to the vector that the trees read."""
-        rounded = {f"_rounded_{name}": on_grid_sql(name) for name in settings.features}
-        columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in rounded.items())
-        stages = [
+        values = [on_grid_sql(name) for name in settings.features]
+        if settings.standardise:
+            values = [
+                f"({value} - {mean!r}D) / {deviation!r}D" if deviation else f"({value}) * 0D"
+                for value, (mean, deviation) in zip(values, self.scales(settings.features))
+            ]
+        inputs = {f"_input_{name}": value for name, value in zip(settings.features, values)}
+        columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
+        return [
             SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(rounded), outputCol="_features"),
+            VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR),
         ]
-        if not settings.standardise:
-            return stages
-        scaler = StandardScaler(
-            withMean=True, withStd=True, inputCol="_features", outputCol="_standardised"
-        )
-        return [*stages, scaler.fit(PipelineModel(stages).transform(self.rows))]
 
 
 def on_grid_sql(name: str) -> str:
@@ -154,32 +175,26 @@ def pool_trips(
             F.var_pop(DURATION).alias("noise"),
         )
     )
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("trips")) / F.sum("trips")
-
-    duration = F.col(DURATION)
-    between = F.greatest(mean(duration * duration) - mean(duration) ** 2, F.lit(0.0))
     totals = cells.groupBy("side").agg(
-        F.count("*"),
-        F.sum("trips"),
-        F.when(F.min(duration) < F.max(duration), between).otherwise(0.0),
-        mean(F.col("noise")),
+        F.count("*"), F.sum("trips"), _variance(DURATION), _mean(F.col("noise"))
     )
-    found = {name: figures for name, *figures in totals.collect()}
+    found = {
+        name: (count, size, (between + noise) or None, noise)
+        for name, count, size, between, noise in totals.collect()
+    }
+    return [Cells(cells.filter(F.col("side") == name), *found.get(name, ())) for name in sides]
+
+
+def _mean(value: Column) -> Column:
+    """Aggregate of cells: the mean over their trips."""
+    return F.sum(value * F.col("trips")) / F.sum("trips")
 
-    def cells_of(name: str) -> Cells:
-        rows, pooled = (frame.filter(F.col("side") == name) for frame in (examples, cells))
-        if name not in found:
-            return Cells(rows, pooled)
-        count, size, variance, noise = found[name]
-        # A layout that depends only on the cells gives the same trees however trips were stored.
-        place = F.xxhash64(*features)
-        tasks = math.ceil(count / CELLS_PER_TASK)
-        laid_out = pooled.repartition(tasks, place).sortWithinPartitions(place)
-        return Cells(rows, laid_out, size, (variance + noise) or None, noise)
 
-    return [cells_of(name) for name in sides]
+def _variance(name: str) -> Column:
+    """Aggregate of cells: the population variance between them, exactly 0 if they are all equal."""
+    value = F.col(name)
+    variance = F.greatest(_mean(value * value) - _mean(value) ** 2, F.lit(0.0))
+    return F.when(F.min(value) < F.max(value), variance).otherwise(0.0)
 
 
 def fit_boosted(training: DataFrame, settings: Boosting) -> DurationModel:
