@@ -11,6 +11,7 @@ from tripclock.errors import SchemaError
 from tripclock.plans.incremental import MonthlySilver
 from tripclock.plans.stored_reports import StoredReports
 from tripclock.schemas import DELIVERIES
+from tripclock.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -54,11 +55,12 @@ def test_each_delivery_is_loaded_once(spark, tmp_path, silver):
 
 
 @pytest.mark.parametrize("days", [(1, 2, 2), (2, 1)], ids=["in order, twice", "overtaken"])
-def test_the_latest_delivery_of_a_trip_wins(spark, silver, days):
+def test_the_latest_delivery_of_a_trip_wins(spark, tmp_path, silver, days):
     [march] = march_folders(silver)
     for day in days:
         silver.merge(deliveries(spark, day))
-    assert sorted(silver.read().select("trip_id", "duration_minutes").collect()) == CURRENT
+    stored = read_table(spark, str(tmp_path))
+    assert sorted(stored.select("trip_id", "duration_minutes").collect()) == CURRENT
     assert march_folders(silver) == [march]
 
 
@@ -67,7 +69,8 @@ def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, tmp_path, silve
         silver.merge(deliveries(spark, 1, 2))
     silver = MonthlySilver(spark, str(tmp_path))
     assert values_of("trip_id", silver.read()) == [1, 1, 2, 3, 4]
-    silver.merge(deliveries(spark, 1, 2))
+    for day in (1, 2):
+        silver.merge(deliveries(spark, day))
     assert sorted(silver.read().select("trip_id", "duration_minutes").collect()) == CURRENT
 
 

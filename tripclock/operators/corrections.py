@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.session import materialized
 
+def superseding_deliveries(deliveries: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Each delivered ``trip_id`` with its latest ``delivered_at``, unless a known one is as late.
 
-def superseding_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered ``trip_id`` with its latest ``delivered_at``, unless a stored row is as late.
-
-    Only stored rows that came no earlier than the first of these deliveries can be as late, and
-    unless deliveries are replayed there are none, so Parquet's statistics skip the whole table.
-    The result is written out: joins with it stand alone, and can be split where a trip is hot.
+    Only known rows that came no earlier than the first of these deliveries can be as late, and
+    unless deliveries are replayed there are none, so Parquet's statistics skip them all. Write the
+    result out before joining it: such a join stands alone, and can be split where a trip is hot.
     """
-    earliest = deliveries.agg(F.min("delivered_at").cast("string")).first()[0]
-    delivered_at, stored_at = F.col("delivered_at"), F.col("stored_at")
-    since = F.lit(earliest).cast(stored.schema["delivered_at"].dataType)
-    rivals = stored.filter(delivered_at >= since).select("trip_id", delivered_at.alias("stored_at"))
-    return materialized(
+    delivered_at, known_at = F.col("delivered_at"), F.col("known_at")
+    latest = F.max(delivered_at).alias("delivered_at")
+    if known is None:
+        return deliveries.groupBy("trip_id").agg(latest)
+    earliest = deliveries.agg(F.min(delivered_at).cast("string")).first()[0]
+    since = F.lit(earliest).cast(known.schema["delivered_at"].dataType)
+    rivals = known.filter(delivered_at >= since).select("trip_id", delivered_at.alias("known_at"))
+    return (
         deliveries.select("trip_id", "delivered_at")
         .unionByName(rivals, allowMissingColumns=True)
         .groupBy("trip_id")
-        .agg(F.max(delivered_at).alias("delivered_at"), F.max(stored_at).alias("stored_at"))
-        .filter(stored_at.isNull() | (delivered_at > stored_at))
-        .drop("stored_at")
+        .agg(latest, F.max(known_at).alias("known_at"))
+        .filter(known_at.isNull() | (delivered_at > known_at))
+        .drop("known_at")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripclock.functions.times import month_start
-from tripclock.operators.cleaning import derive_features, is_clean
+from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.corrections import rows_of, superseding_deliveries
 from tripclock.operators.layouts import common_schema, conform
 from tripclock.operators.reports import average_duration
@@ -32,9 +32,9 @@ MONTH = "pickup_month"
 class MonthlySilver:
     """A silver table by pickup month that takes deliveries.
 
-    A delivered row that fails cleaning still supersedes its trip's older rows. Merging therefore
-    keeps it, filed under no month, where it stops a replayed older delivery from bringing the
-    trip back. ``read`` leaves those rows out.
+    It holds clean trips only, and is read like any other table. What it has taken in is recorded
+    in tables beside it. Those are written first, but a write counts only once the rows' commit
+    names it, so that they agree wherever a run stops.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,12 +44,11 @@ class MonthlySilver:
 
     def read(self) -> DataFrame:
         """The clean trips."""
-        return self.table.read().filter(F.col(MONTH).isNotNull())
+        return self.table.read()
 
     def start(self, trips: DataFrame) -> None:
         """Make the clean rows of ``trips`` the whole table, with room for deliveries' columns."""
-        filed = _filed(trips, common_schema(trips.schema, DELIVERIES))
-        self.table.replace(filed.filter(is_clean()))
+        self.table.replace(_filed(trips, common_schema(trips.schema, DELIVERIES)))
 
     def loaded_deliveries(self) -> DataFrame | None:
         """The ``delivered_at`` of every delivery that has been loaded, if any has."""
@@ -57,17 +56,13 @@ class MonthlySilver:
         return self._ledger().read(version=version) if version else None
 
     def load(self, deliveries: DataFrame) -> None:
-        """Append the clean rows of the deliveries that are not loaded yet. No old file is touched.
-
-        The ledger of deliveries is written first, but counts only once the rows' commit names its
-        version. So the two agree wherever a load stops.
-        """
+        """Append the clean rows of the deliveries that are not loaded yet; touch no old file."""
         layout, loaded = self._layout(), self.loaded_deliveries()
         known = deliveries.select("delivered_at")
         if loaded is not None:
             known = known.union(loaded)
             deliveries = deliveries.join(loaded, "delivered_at", "left_anti")
-        fresh = _filed(deliveries, layout).filter(is_clean())
+        fresh = _filed(deliveries, layout)
         ledger = self._ledger().replace(known.distinct())
         self.table.append(fresh, notes={"ledger_version": ledger.version})
 
@@ -76,12 +71,23 @@ class MonthlySilver:
 
         Only the months that hold a replaced row are rewritten. Finding them reads nothing but ids.
         """
-        stored = self.table.read()
-        winners = superseding_deliveries(deliveries, stored)
-        months = self.table.partitions_of(stored.join(winners, "trip_id", "left_semi"))
+        layout, number = self._layout(), self.table.notes.get("merges", 0) + 1
+        winners = self._record_winners(deliveries, number)
+        months = self.table.partitions_of(self.read().join(winners, "trip_id", "left_semi"))
         kept = self.table.read(partitions=months).join(winners, "trip_id", "left_anti")
-        fresh = _filed(rows_of(deliveries, winners), self._layout())
-        self.table.append(fresh.unionByName(kept), replacing=months)
+        fresh = _filed(rows_of(deliveries, winners), layout)
+        self.table.append(fresh.unionByName(kept), replacing=months, notes={"merges": number})
+
+    def _record_winners(self, deliveries: DataFrame, number: int) -> DataFrame:
+        """Store and return each trip's superseding delivery, in place of a stopped merge's.
+
+        Silver itself could not tell that a trip was withdrawn, and a replay would bring it back.
+        """
+        record = Table(self._spark, f"{self._path}/_merges", partition_by="merge")
+        known = record.read().filter(F.col("merge") < number) if number > 1 else None
+        winners = superseding_deliveries(deliveries, known).withColumn("merge", F.lit(number))
+        own = [f"merge={number}"]
+        return record.append(winners, replacing=own).read(partitions=own).drop("merge")
 
     def _ledger(self) -> Table:
         return Table(self._spark, f"{self._path}/_deliveries")
@@ -92,9 +98,8 @@ class MonthlySilver:
 
 
 def _filed(trips: DataFrame, layout: StructType) -> DataFrame:
-    """Raw trips as the table stores them; those that fail cleaning have no month."""
-    derived = derive_features(conform(trips, layout))
-    return derived.withColumn(MONTH, F.when(is_clean(), month_start(PICKUP)))
+    """The clean ones among raw trips, as the table stores them."""
+    return clean_trips(conform(trips, layout)).withColumn(MONTH, month_start(PICKUP))
 
 
 def start_monthly_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:

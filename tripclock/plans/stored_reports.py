@@ -15,7 +15,7 @@ from tripclock.operators.reports import (
 )
 from tripclock.operators.sampling import halves_by_time
 from tripclock.plans.shared_sql import CURRENT_ROWS_SQL, service_reports_sql
-from tripclock.session import new_workspace
+from tripclock.session import materialized, new_workspace
 from tripclock.sources.inputs import raw_deliveries, raw_trips, read_deliveries, read_trips
 from tripclock.sources.tables import Table
 
@@ -49,7 +49,7 @@ class StoredReports:
     def update(self, deliveries: DataFrame) -> None:
         """Book whole deliveries. Those that are booked already, or overtaken, change nothing."""
         ledger = self._ledger.read().drop("booking")
-        winners = superseding_deliveries(deliveries, ledger)
+        winners = materialized(superseding_deliveries(deliveries, ledger))
         taken_back = (
             ledger.drop("delivered_at")
             .join(winners, "trip_id")
