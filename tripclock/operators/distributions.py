@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import hundredths, is_finite, quotient
-from tripclock.operators.quantiles import (
-    count_column_values,
-    count_durations,
-    quantile,
-    rank_durations,
-    rank_values,
-)
+from tripclock.operators.quantiles import count_durations, quantile, rank_durations
 from tripclock.schemas import DURATION
 from tripclock.session import checkpointed, small_frame
 
@@ -110,15 +104,16 @@ def above_fence(value: Column, fence: Column | float) -> Column:
     return value > fence + FENCE_TOLERANCE
 
 
-def hourly_duration_boxes(trips: DataFrame) -> DataFrame:
-    """Box-plot statistics of clean trips' durations, one row per pickup hour."""
-    counts = checkpointed(count_durations(trips, ["pickuphour"]))
-    return _boxes(counts, rank_durations(counts, ["pickuphour"]), "pickuphour")
+def duration_boxes(trips: DataFrame, key: str | None = None) -> DataFrame:
+    """Box-plot statistics of clean trips' durations: of all, or per value of a calendar column."""
+    if key is None:
+        return duration_boxes(trips.withColumn("_all", F.lit(True)), "_all").drop("_all")
+    counts = checkpointed(count_durations(trips, [key]))
+    return _boxes(counts, rank_durations(counts, [key]), key)
 
 
-def column_boxes(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Box-plot statistics of the finite values of each column that has any."""
-    ranked = rank_values(count_column_values(rows, names), ["column_name"])
+def column_boxes(ranked: DataFrame) -> DataFrame:
+    """Box-plot statistics of each column in which ``rank_columns`` has found finite values."""
     return _boxes(ranked.select("column_name", "value", "n"), ranked, "column_name")
 
 
@@ -138,7 +133,7 @@ def _boxes(counts: DataFrame, ranked: DataFrame, key: str) -> DataFrame:
     value = F.col("value")
     low, high = below_fence(value, F.col("fence_low")), above_fence(value, F.col("fence_high"))
     inside = F.when(~low & ~high, value)
-    # The key is an hour of the day or a column name, so there are only a handful of boxes.
+    # The key is a calendar field or a column name, so there are only a handful of boxes.
     return (
         counts.join(F.broadcast(boxes), key)
         .groupBy(*boxes.columns)

@@ -48,6 +48,12 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running_totals(counts, keys, "value", ["n"])
 
 
+def rank_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Ranked counts of several columns, with the sum of each one's values as ``amount_total``."""
+    counts = count_column_values(rows, names).withColumn("amount", F.col("value") * F.col("n"))
+    return running_totals(counts, ["column_name"], "value", ["n", "amount"])
+
+
 def rank_durations(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rank counts of clean durations with a plain window.
 
@@ -86,9 +92,12 @@ def for_each_column(results: DataFrame, names: Sequence[str], zeros: Sequence[st
 
 def exact_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each column's finite values."""
+    return summarise(rank_columns(rows, names), names)
+
+
+def summarise(ranked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``exact_summary`` of columns that ``rank_columns`` has ranked."""
     value, n = F.col("value"), F.col("n")
-    counts = count_column_values(rows, names).withColumn("amount", value * n)
-    ranked = running_totals(counts, ["column_name"], "value", ["n", "amount"])
     mean = F.try_divide("amount_total", "n_total")
     squares = F.when(F.min(value) < F.max(value), F.sum(n * (value - mean) ** 2)).otherwise(0.0)
     summary = ranked.groupBy("column_name").agg(

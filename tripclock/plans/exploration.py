@@ -1,6 +1,7 @@
 """Exploring silver: summaries, and the numbers behind each chart, over all of its rows."""
 
 import logging
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,11 @@ from tripclock.operators.distributions import (
     below_fence,
     column_boxes,
     distance_duration_cells,
-    hourly_duration_boxes,
+    duration_boxes,
 )
 from tripclock.operators.moments import pairwise_correlations
 from tripclock.operators.profiling import approximate_summary
-from tripclock.operators.quantiles import exact_summary
+from tripclock.operators.quantiles import exact_summary, rank_columns, summarise
 from tripclock.operators.reports import count_anomalies
 from tripclock.operators.sampling import sample_trips
 from tripclock.plans.shared_sql import (
@@ -37,7 +38,7 @@ from tripclock.plans.silver import SUMMARY_COLUMNS
 from tripclock.schemas import DURATION, require_columns
 from tripclock.session import new_workspace, side_by_side
 from tripclock.sources.inputs import raw_trips
-from tripclock.sources.tables import Table, read_table
+from tripclock.sources.tables import Table, read_table, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -54,22 +55,29 @@ def explore_silver(spark: SparkSession, silver_path: str, report_path: str) -> d
     silver = read_table(spark, silver_path)
     require_columns(silver, silver_path, numbers=EXPLORED)
     kept = silver.filter(is_clean())
-    durations = DurationDistribution(kept)
-    tables = {
-        "summary": lambda: exact_summary(kept, RULED),
-        "duration_histogram": durations.histogram,
-        "duration_density": durations.density,
-        "distance_duration_grid": lambda: distance_duration_cells(kept),
-        "duration_box_by_hour": lambda: hourly_duration_boxes(kept),
-        "boxes": lambda: column_boxes(kept, [DURATION, "trip_distance"]),
-        "correlations": lambda: pairwise_correlations(kept, EXPLORED),
-        "anomalies": lambda: count_anomalies(silver),
-    }
-
-    def write(name: str) -> None:
-        Table(spark, f"{report_path}/{name}").replace(tables[name]())
-
-    side_by_side(spark, write, list(tables))
+
+    def summaries() -> dict[str, DataFrame]:
+        ranked = rank_columns(kept, RULED)
+        boxed = ranked.filter(F.col("column_name").isin(DURATION, "trip_distance"))
+        return {"summary": summarise(ranked, RULED), "boxes": column_boxes(boxed)}
+
+    def curves() -> dict[str, DataFrame]:
+        counted = DurationDistribution(kept)
+        return {"duration_histogram": counted.histogram(), "duration_density": counted.density()}
+
+    scans = (
+        summaries,
+        curves,
+        lambda: {"distance_duration_grid": distance_duration_cells(kept)},
+        lambda: {"duration_box_by_hour": duration_boxes(kept, "pickuphour")},
+        lambda: {"correlations": pairwise_correlations(kept, EXPLORED)},
+        lambda: {"anomalies": count_anomalies(silver)},
+    )
+
+    def write(scan: Callable[[], dict[str, DataFrame]]) -> None:
+        replace_tables(spark, {f"{report_path}/{name}": rows for name, rows in scan().items()})
+
+    side_by_side(spark, write, scans)
     anomalies = read_table(spark, f"{report_path}/anomalies").first().asDict()
     log.info("Anomalies in silver: %s", anomalies)
     return anomalies
@@ -119,19 +127,18 @@ def distance_duration_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of duration for each pickup hour."""
-    return hourly_duration_boxes(clean_trips(raw_trips(spark, data_dir))).drop(*_FENCES)
+    return duration_boxes(clean_trips(raw_trips(spark, data_dir)), "pickuphour").drop(*_FENCES)
 
 
 def duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of duration over all clean trips."""
-    boxes = column_boxes(clean_trips(raw_trips(spark, data_dir)), [DURATION])
-    return boxes.drop("column_name", *_FENCES)
+    return duration_boxes(clean_trips(raw_trips(spark, data_dir))).drop(*_FENCES)
 
 
 def distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips whose distance lies outside the box-plot fences; logs the box itself."""
     clean = clean_trips(raw_trips(spark, data_dir))
-    box = column_boxes(clean, ["trip_distance"]).first()
+    box = column_boxes(rank_columns(clean, ["trip_distance"])).first()
     log.info("Distances: %s", box)
     # As constants, the fences reach the Parquet scan.
     low, high = (F.lit(box[fence] if box else None).cast("double") for fence in _FENCES)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def score(model: DurationModel, requests: DataFrame) -> DataFrame:
     return scored.withColumn("model_version", F.lit(model.version))
 
 
+def log_predictions(model: DurationModel, requests: DataFrame, log_path: str, batch: Batch) -> int:
+    """Append a prediction for each scorable request to the log, once; return how many."""
+    prediction_log = PredictionLog(requests.sparkSession, log_path)
+    return prediction_log.append(scorable(requests), partial(score, model), batch)
+
+
 def estimate_trip(
     spark: SparkSession,
     model_path: str,
@@ -73,7 +80,8 @@ def score_request_table(
     The log takes each ``batch_name`` once, so a finished or interrupted run can be repeated.
     """
     model, requests = ModelStore(spark, model_path).load(), read_requests(spark, requests_path)
-    logged = PredictionLog(spark, log_path).append(score(model, requests), Batch(batch_name))
+    model.require_features(requests)
+    logged = log_predictions(model, requests, log_path, Batch(batch_name))
     report = {"logged": logged, "unusable": requests.filter(~is_scorable(requests)).count()}
     log.info("Requests of %s: %s", batch_name, report)
     return report

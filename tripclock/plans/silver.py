@@ -29,9 +29,9 @@ from tripclock.plans.shared_sql import (
     derived_sql,
 )
 from tripclock.schemas import CALENDAR, DROPOFF, DURATION, PICKUP
-from tripclock.session import new_workspace, side_by_side
+from tripclock.session import new_workspace
 from tripclock.sources.inputs import RawTables, raw_deliveries, raw_trips, read_trips
-from tripclock.sources.tables import Table, read_table
+from tripclock.sources.tables import Table, read_table, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -80,8 +80,7 @@ def quarantine_trips(
     """Replace silver with the clean trips and the quarantine with all others, flagged by rule."""
     bronze, flags = read_trips(spark, bronze_path), broken_rules()
     rejected = derive_features(bronze).withColumns(flags).filter(F.greatest(*flags))
-    outputs = {silver_path: clean_trips(bronze), quarantine_path: rejected}
-    side_by_side(spark, lambda path: Table(spark, path).replace(outputs[path]), list(outputs))
+    replace_tables(spark, {silver_path: clean_trips(bronze), quarantine_path: rejected})
 
 
 def publish_stratified_copy(

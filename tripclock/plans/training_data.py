@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import any_missing
@@ -28,15 +28,18 @@ def build_training_table(spark: SparkSession, trips_path: str, training_path: st
     The feature names are kept in the vector column's metadata and in the table's notes.
     """
     clean = clean_trips(read_trips(spark, trips_path))
-    gaps = any_missing(clean, BASIC_FEATURES)
-    counts = clean.agg(F.count_if(~gaps).alias("rows"), F.count_if(gaps).alias("dropped_rows"))
+    gaps, counts = any_missing(clean, BASIC_FEATURES), Observation()
+    # The write has no shuffle, so Spark counts a task that had to be repeated only once.
+    counted = clean.observe(
+        counts, F.count_if(~gaps).alias("rows"), F.count_if(gaps).alias("dropped_rows")
+    )
     names = {"feature_names": list(BASIC_FEATURES)}
-    report = names | counts.first().asDict()
     vector = F.array(*(F.col(name).cast("double") for name in BASIC_FEATURES))
-    examples = clean.filter(~gaps).select(
+    examples = counted.filter(~gaps).select(
         "trip_id", vector.alias("features", metadata=names), F.col(DURATION).alias("label")
     )
-    Table(spark, training_path).replace(examples, notes=report)
+    Table(spark, training_path).replace(examples, notes=names)
+    report = names | counts.get
     log.info("Training table: %s", report)
     return report
 

@@ -1,5 +1,7 @@
 """The append-only log of every prediction that the service made."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,9 @@ from tripclock.sources.tables import Batch, Table
 
 LOG_SCHEMA = StructType([*PREDICTIONS, *(f for f in REQUESTS if f.name not in PREDICTIONS.names)])
 
+# Adds ``predicted_duration`` and ``model_version`` to every row that it is given.
+Scorer = Callable[[DataFrame], DataFrame]
+
 _HISTORY = Batch("imported history")
 
 
@@ -38,16 +43,18 @@ class PredictionLog:
         rows = in_schema(history, LOG_SCHEMA)
         self._table.append(rows, batch=_HISTORY, notes={"last_id": last_id})
 
-    def append(self, scored: DataFrame, batch: Batch) -> int:
-        """Log scored requests under the next ids, in order of receipt; return how many.
+    def append(self, requests: DataFrame, score: Scorer, batch: Batch) -> int:
+        """Score requests and log them under the next ids, in order of receipt; return how many.
 
-        The log is created if need be. A batch that it has already adds nothing.
+        Numbering reads its input twice, so it comes before the scoring. The log is created if need
+        be. A batch that it has already adds nothing.
         """
         if self._table.has(batch):
             return 0
         last_id = self._table.notes.get("last_id", 0)
         receipt = ["requested_at", "request_id"]
-        numbered, count = number_rows(in_schema(scored, LOG_SCHEMA), receipt, "id")
-        rows = numbered.withColumns({"id": F.col("id") + last_id, "logged_at": F.now()})
-        self._table.append(rows, batch=batch, notes={"last_id": last_id + count})
+        numbered, count = number_rows(requests.select(REQUESTS.names), receipt, "id")
+        rows = score(numbered).withColumns({"id": F.col("id") + last_id, "logged_at": F.now()})
+        notes = {"last_id": last_id + count}
+        self._table.append(in_schema(rows, LOG_SCHEMA), batch=batch, notes=notes)
         return count

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripclock.errors import MissingInputError, SchemaError
 from tripclock.functions.numbers import column
+from tripclock.session import side_by_side
 from tripclock.sources.files import Journal, Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -173,6 +174,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace the table at each path. They are written side by side, and each commits by itself."""
+    side_by_side(spark, lambda path: Table(spark, path).replace(tables[path]), list(tables))
+
+
 def show_table(spark: SparkSession, table_path: str, *, rows: int = 50) -> None:
     """Print the schema and the first rows of a table."""
     table = read_table(spark, table_path)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.models.store import ModelStore, ServedModel
 from tripclock.operators.requests import validate_bodies
-from tripclock.plans.scoring import PREDICTED, estimate, score, serve_first_model
+from tripclock.plans.scoring import PREDICTED, estimate, log_predictions, score, serve_first_model
 from tripclock.schemas import REQUEST_BODIES, REQUESTS
 from tripclock.session import cached, new_workspace
 from tripclock.sources.inputs import RawTables, read_arriving
@@ -36,14 +36,14 @@ def start_scoring(
     """
     served = ServedModel(spark, model_path)
 
-    def log_predictions(requests: DataFrame, batch: Batch) -> None:
+    def score_batch(requests: DataFrame, batch: Batch) -> None:
         if follow_promotions:
             served.refresh()
-        PredictionLog(spark, log_path).append(score(served.model, requests), batch)
+        log_predictions(served.model, requests, log_path, batch)
 
     arriving = read_arriving(spark, requests_path, REQUESTS)
     served.model.require_features(arriving)
-    return launch_batches(arriving, log_predictions, checkpoint_path, every)
+    return launch_batches(arriving, score_batch, checkpoint_path, every)
 
 
 def start_service(
@@ -65,9 +65,9 @@ def start_service(
 
     def answer(arrived: DataFrame, batch: Batch) -> None:
         with cached(validate_bodies(arrived).drop("body")) as calls:
-            scored = score(model, calls.filter(F.col("error").isNull()))
-            PredictionLog(spark, log_path).append(scored, batch)
-            answers = scored.select(
+            valid = calls.filter(F.col("error").isNull())
+            log_predictions(model, valid, log_path, batch)
+            answers = score(model, valid).select(
                 "request_id", F.lit(ANSWERED).alias("status"), "trip_distance", estimate(), "error"
             )
             refusals = calls.filter(F.col("error").isNotNull()).select(
