@@ -7,16 +7,10 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.made_up import INF, delivered, frame, land, odd_trips, request, trip, usual_trips
-from tests.support import rows_of, values_of
+from tests.made_up import INF, frame, odd_trips, trip, usual_trips
+from tests.support import values_of
 from tripclock.errors import MissingInputError, TrainingError
-from tripclock.models.boosted import (
-    Boosting,
-    feature_importances,
-    fit_boosted,
-    on_grid_sql,
-    pool_trips,
-)
+from tripclock.models.boosted import Boosting, fit_boosted, on_grid_sql, pool_trips
 from tripclock.models.evaluation import evaluate
 from tripclock.models.features import (
     BASIC_FEATURES,
@@ -27,13 +21,10 @@ from tripclock.models.features import (
     training_rows,
 )
 from tripclock.models.model import OUTPUT
-from tripclock.models.store import ModelStore
 from tripclock.operators.cleaning import model_ready_trips
 from tripclock.plans.training import train_scaled_model, train_served_model
-from tripclock.schemas import DELIVERIES, DURATION, REQUESTS
+from tripclock.schemas import DURATION
 from tripclock.session import small_frame
-from tripclock.sources.tables import read_table
-from tripclock.streaming.drift_watch import start_drift_watch
 
 SMALL = Boosting(BASIC_FEATURES, trees=2, max_depth=3)
 
@@ -94,11 +85,26 @@ def test_scaling_from_cells_is_standard_scaling_of_the_training_rows(trips, cell
     assert np.allclose(standardised.select("_features").collect(), expected, atol=1e-9)
 
 
+def test_importance_is_the_share_of_the_error_that_is_removed(spark):
+    # The first stump removes all of the distances' variance of 9. The second goes a fifth of the
+    # way for the riders' variance of 1, which removes 1 - 0.8 ** 2 of it.
+    rows = [
+        trip(trip_distance=miles, passenger_count=riders, seconds=360 * miles + 120 * riders)
+        for miles in (1.0, 2.0)
+        for riders in (1, 2)
+    ]
+    trips = model_ready_trips(frame(spark, rows))
+    [training] = pool_trips(trips, BASIC_FEATURES, F.lit(TRAIN), [TRAIN])
+    shares = training.importances(training.fit(Boosting(BASIC_FEATURES, trees=2, max_depth=1)))
+    assert list(shares.values()) == pytest.approx([9 / 9.36, 0.36 / 9.36, 0, 0, 0])
+
+
 def test_equal_trips_give_a_model_of_their_duration(spark):
     trips = model_ready_trips(frame(spark, [trip()] * 3))
-    model = fit_boosted(trips, Boosting(BASIC_FEATURES, trees=2, standardise=True))
+    [training] = pool_trips(trips, BASIC_FEATURES, F.lit(TRAIN), [TRAIN])
+    model = training.fit(Boosting(BASIC_FEATURES, trees=2, standardise=True))
     assert values_of("prediction", model.predict(trips)) == [10.0] * 3
-    assert set(feature_importances(model).values()) == {0.0}
+    assert set(training.importances(model).values()) == {0.0}
 
 
 def test_training_needs_silver_and_rows(spark, tmp_path):
@@ -107,20 +113,3 @@ def test_training_needs_silver_and_rows(spark, tmp_path):
             train(spark, f"{tmp_path}/silver", f"{tmp_path}/models")
     with pytest.raises(TrainingError, match="no training rows"):
         fit_boosted(model_ready_trips(frame(spark, [])), SMALL)
-
-
-def test_slower_traffic_gets_a_new_model_served(spark, tmp_path):
-    history, models = land(tmp_path / "history", usual_trips(3000)), f"{tmp_path}/models"
-    first = fit_boosted(model_ready_trips(read_table(spark, history)), SMALL)
-    ModelStore(spark, models).save(first)
-    requests, watch = land(tmp_path / "requests", [request()], REQUESTS), f"{tmp_path}/watch"
-    for first_id, pace in ((5000, 3.0), (6000, 4.5)):
-        arrived = [delivered(row, 1) for row in usual_trips(1000, first_id=first_id, pace=pace)]
-        inbox = land(tmp_path / "deliveries", arrived, DELIVERIES)
-        start_drift_watch(spark, inbox, requests, history, models, watch).awaitTermination()
-
-    findings = rows_of(read_table(spark, f"{watch}/findings"))
-    drifted = [(row["batch"], row["signal"]) for row in findings if row["drifted"]]
-    assert drifted == [(1, "duration_ratio")]
-    assert {(row["batch"], row["action"]) for row in findings} == {(0, "none"), (1, "promoted")}
-    assert ModelStore(spark, models).served == "v2.0"

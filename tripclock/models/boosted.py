@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -37,7 +38,7 @@ GRID_LIMIT = 1024.0
 _MAX_BINS = 161
 # In every pass each task sends a block to each other one, which costs about as much as this many
 # cells do. So the best number of tasks grows with the square root of the cells.
-CELLS_PER_BLOCK = 15_000
+CELLS_PER_BLOCK = 4_000
 _VECTOR = "_features"
 
 
@@ -125,6 +126,17 @@ class Cells:
         between_cells = trees.evaluateEachIteration(vectors, "squared")
         return [math.sqrt(error + self.noise) for error in between_cells]
 
+    def importances(self, model: DurationModel) -> dict[str, float]:
+        """Each feature's share of the squared error that the trees remove from these trips.
+
+        Spark's figure for the ensemble ignores the step, and so overrates all trees but the first.
+        Here each tree's own shares count by how much that tree really lowers the error.
+        """
+        errors = np.array([self.variance or 0.0, *np.square(self.rmse_by_tree(model))])
+        shares = [tree.featureImportances.toArray() for tree in model.pipeline.stages[-1].trees]
+        removed = np.maximum(-np.diff(errors), 0) @ np.array(shares)
+        return dict(zip(model.features, (removed / (removed.sum() or 1)).tolist()))
+
     def scales(self, features: Sequence[str]) -> list[list[float | None]]:
         """Each feature's mean and sample deviation over the trips; a constant one has no deviation.
 
@@ -201,9 +213,3 @@ def fit_boosted(training: DataFrame, settings: Boosting) -> DurationModel:
     """Fit on all the given rows, whose features must be neither null nor NaN."""
     [cells] = pool_trips(training, settings.features, F.lit(TRAIN), [TRAIN])
     return cells.fit(settings)
-
-
-def feature_importances(model: DurationModel) -> dict[str, float]:
-    """Each feature's share of what the splits of a boosted model gain in squared error."""
-    shares = model.pipeline.stages[-1].featureImportances.toArray().tolist()
-    return dict(zip(model.features, shares))

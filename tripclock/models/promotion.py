@@ -15,15 +15,19 @@ from tripclock.models.store import ModelStore
 log = logging.getLogger(__name__)
 
 
+def refit(model: DurationModel, trips: DataFrame) -> DurationModel:
+    """Trees with the settings of ``model``, fitted on the training side of ``trips``."""
+    return fit_boosted(training_rows(trips), Boosting.of(model))
+
+
 def challenge(
-    store: ModelStore, current: DurationModel, all_trips: DataFrame, new_trips: DataFrame
+    store: ModelStore, current: DurationModel, candidate: DurationModel, new_trips: DataFrame
 ) -> tuple[DurationModel, DurationModel]:
-    """Refit ``current`` on the training side of ``all_trips``, and save that as the next version.
+    """Save the candidate as the next version, and serve it if it beats the current model.
 
-    The candidate is served if its RMSE on the test side of ``new_trips`` is the lower one. Both
-    models are returned, and both have that RMSE among their stored metrics as ``new_rmse``.
+    What counts is the RMSE on the test side of ``new_trips``. Both models are returned, and both
+    have that RMSE among their stored metrics as ``new_rmse``.
     """
-    candidate = fit_boosted(training_rows(all_trips), Boosting.of(current))
     both = candidate.predict(current.predict(held_out_rows(new_trips), "current"), "candidate")
     errors = (F.sqrt(F.avg(squared_error(name))) for name in ("current", "candidate"))
     rows, current_rmse, candidate_rmse = both.agg(F.count("*"), *errors).first()

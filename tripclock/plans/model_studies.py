@@ -6,14 +6,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.models.boosted import SCALED_TREES, Boosting, feature_importances, pool_trips
+from tripclock.models.boosted import SCALED_TREES, SERVED_TREES, Boosting, pool_trips
 from tripclock.models.evaluation import Score, squared_error
-from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, VALIDATION, side
+from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, VALIDATION, side, training_rows
 from tripclock.models.linear import Line, regression_moments
 from tripclock.models.model import DurationModel
 from tripclock.models.store import ModelStore
-from tripclock.operators.cleaning import model_ready_trips
-from tripclock.plans.training import fit_served_trees
+from tripclock.operators.cleaning import clean_trips, model_ready_trips
+from tripclock.plans.training import fit_served_trees, served_examples
 from tripclock.schemas import DURATION
 from tripclock.session import new_workspace, side_by_side, small_frame
 from tripclock.sources.inputs import RawTables, raw_trips, read_trips
@@ -105,11 +105,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features, ranked by how much the served model relies on them."""
-    model, _ = fit_served_trees(raw_trips(spark, data_dir))
-    shares = feature_importances(model)
+    examples = training_rows(served_examples(clean_trips(raw_trips(spark, data_dir))))
+    [training] = pool_trips(examples, SERVED_TREES.features, F.lit(TRAIN), [TRAIN])
+    shares = training.importances(training.fit(SERVED_TREES))
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
-    train_rows = model.metrics["train_rows"]
-    rows = [(name, train_rows, shares[name], rank) for rank, name in enumerate(ranking, 1)]
+    rows = [(name, training.size, shares[name], rank) for rank, name in enumerate(ranking, 1)]
     ddl = "feature string, train_rows long, importance double, importance_rank int"
     return small_frame(spark, rows, ddl)
 

@@ -18,7 +18,7 @@ from tripclock.models.features import (
     training_rows,
 )
 from tripclock.models.model import FIRST_VERSION, DurationModel
-from tripclock.models.promotion import challenge
+from tripclock.models.promotion import challenge, refit
 from tripclock.models.store import ModelStore
 from tripclock.operators.cleaning import (
     clean_trips,
@@ -29,8 +29,8 @@ from tripclock.operators.cleaning import (
 )
 from tripclock.operators.requests import with_default_payment
 from tripclock.schemas import DURATION, require_columns
-from tripclock.session import new_workspace, small_frame
-from tripclock.sources.inputs import RawTables, raw_trips, read_trips
+from tripclock.session import new_workspace, side_by_side, small_frame
+from tripclock.sources.inputs import raw_deliveries, raw_trips, read_trips
 from tripclock.sources.tables import Table, read_table
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def train_served_model(
 ) -> dict:
     """Fit ten boosted trees on the silver rows without gaps, test them, and serve them."""
     silver = _read_silver(spark, silver_path)
-    return _train_and_serve(_served_examples(silver), SERVED_TREES, model_path, version)
+    return _train_and_serve(served_examples(silver), SERVED_TREES, model_path, version)
 
 
 def train_scaled_model(
@@ -62,13 +62,15 @@ def retrain_model(
 ) -> dict:
     """Refit the served model on earlier and new trips; serve that if it is better on the new."""
     store = ModelStore(spark, model_path)
+    current = store.load()
     earlier = retraining_examples(read_trips(spark, earlier_trips_path))
     new = retraining_examples(read_trips(spark, new_trips_path))
-    current, candidate = challenge(store, store.load(), earlier.union(new), new)
-    return {
-        role: {"version": model.version, "served": model.version == store.served} | model.metrics
-        for role, model in (("current", current), ("candidate", candidate))
-    }
+    return _contest(store, current, refit(current, earlier.union(new)), new)
+
+
+def served_examples(silver: DataFrame) -> DataFrame:
+    """The silver rows that the served model learns from and is tested on: those without gaps."""
+    return complete_rows(silver.filter(F.col(DURATION) > 0))
 
 
 def retraining_examples(trips: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def retraining_examples(trips: DataFrame) -> DataFrame:
 
 def fit_served_trees(trips: DataFrame) -> tuple[DurationModel, DataFrame]:
     """The trees that ``train_served_model`` would fit for these raw trips, and their test rows."""
-    examples = _served_examples(clean_trips(trips))
+    examples = served_examples(clean_trips(trips))
     return fit_boosted(training_rows(examples), SERVED_TREES), held_out_rows(examples)
 
 
@@ -90,7 +92,7 @@ def gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path, model_path = f"{workspace}/silver", f"{workspace}/models"
     silver = Table(spark, silver_path).replace(clean_trips(raw_trips(spark, data_dir))).read()
     train_served_model(spark, silver_path, model_path)
-    return _test_predictions(_served_examples(silver), model_path)
+    return _test_predictions(served_examples(silver), model_path)
 
 
 def gbt_scaled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +106,16 @@ def gbt_scaled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten trees from the first trips against ten that also saw the deliveries: which is served."""
-    raw, model_path = RawTables(data_dir), f"{new_workspace(spark)}/models"
-    first_trips = training_rows(model_ready_trips(raw_trips(spark, data_dir)))
-    ModelStore(spark, model_path).save(fit_boosted(first_trips, Boosting(BASIC_FEATURES)))
-    outcome = retrain_model(spark, raw.trips, raw.deliveries, model_path)
+    earlier = retraining_examples(raw_trips(spark, data_dir))
+    new = retraining_examples(raw_deliveries(spark, data_dir))
+
+    def fit(trips: DataFrame) -> DurationModel:
+        return fit_boosted(training_rows(trips), Boosting(BASIC_FEATURES))
+
+    current, candidate = side_by_side(spark, fit, [earlier, earlier.union(new)])
+    store = ModelStore(spark, f"{new_workspace(spark)}/models")
+    store.save(current)
+    outcome = _contest(store, current, candidate, new)
     rows = [
         (role, facts["train_rows"], facts["new_test_rows"], facts["new_rmse"], facts["served"])
         for role, facts in outcome.items()
@@ -116,16 +124,22 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, ddl)
 
 
+def _contest(
+    store: ModelStore, current: DurationModel, candidate: DurationModel, new_trips: DataFrame
+) -> dict:
+    models = zip(("current", "candidate"), challenge(store, current, candidate, new_trips))
+    return {
+        role: {"version": model.version, "served": model.version == store.served} | model.metrics
+        for role, model in models
+    }
+
+
 def _read_silver(spark: SparkSession, path: str) -> DataFrame:
     silver = read_table(spark, path)
     require_columns(silver, path, numbers=("trip_id", DURATION, "fare_amount", *SERVED_FEATURES))
     return silver
 
 
-def _served_examples(silver: DataFrame) -> DataFrame:
-    return complete_rows(silver.filter(F.col(DURATION) > 0))
-
-
 def _scaled_examples(silver: DataFrame) -> DataFrame:
     return silver.filter(is_clean() & is_finite("trip_distance") & is_finite("passenger_count"))
 

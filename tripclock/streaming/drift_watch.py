@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.models.features import held_out_rows
-from tripclock.models.promotion import challenge
+from tripclock.models.promotion import challenge, refit
 from tripclock.models.store import ModelStore, ServedModel
 from tripclock.operators.drift import compare_distributions
 from tripclock.operators.quantiles import count_column_values
@@ -36,15 +36,20 @@ RATIO = "duration_ratio"
 # Drift is a Kolmogorov-Smirnov distance that is both this large and this unlikely by chance.
 MIN_DISTANCE = 0.05
 FALSE_ALARM_RATE = 0.001
-# A candidate is judged on new trips, so retraining waits until there are this many.
+# Retraining waits for enough new trips to judge a candidate on, and for enough to change the fit:
+# this share of what the served model learned from. So lasting drift cannot set off a refit on all
+# of history in every micro-batch.
 MIN_NEW_TRIPS = 200
+MIN_NEW_SHARE = 0.05
 
 
 class DriftWatch:
     """Checks each micro-batch against what the served model knows, and acts on the outcome.
 
     Its folder holds ``trips``, the examples that have arrived; ``baseline``, the distributions that
-    go with the served model; and ``findings``, one row per micro-batch, feed and signal.
+    go with the served model; and ``findings``, one row per micro-batch, feed and signal. Requests
+    are compared with the baseline until their drift has led to a retraining. From then on they are
+    compared with the ``usual_requests`` of that time, so one change raises one alarm.
     """
 
     def __init__(self, spark: SparkSession, history_path: str, model_path: str, watch_path: str):
@@ -65,17 +70,21 @@ class DriftWatch:
         kept = self._table("trips").append(examples, batch=batch).read()
         earlier = kept.filter(F.col("batch") < batch.number)
         signals = checkpointed(self._measure(self._baseline(earlier), trips, requests))
+        drifted = {row.feed for row in signals.filter("drifted").collect()}
 
-        due = findings.notes.get("retraining_due") or not signals.filter("drifted").isEmpty()
+        due = bool(drifted) or findings.notes.get("retraining_due", False)
         tried = findings.notes.get("retrained_at", -1)
         untried = kept.filter(F.col("batch") > tried)
         action, errors = "waiting for trips" if due else "none", (None, None)
         store, current = ModelStore(self._spark, self._model_path), self._served.model
-        if due and untried.count() >= MIN_NEW_TRIPS:
-            models = challenge(store, current, self._with_history(kept), untried)
+        needed = max(MIN_NEW_TRIPS, MIN_NEW_SHARE * current.metrics["train_rows"])
+        if due and untried.count() >= needed:
+            models = challenge(store, current, refit(current, self._with_history(kept)), untried)
             errors = tuple(model.metrics["new_rmse"] for model in models)
             action = "kept current" if store.served == current.version else "promoted"
             due, tried = False, batch.number
+            if "requests" in drifted:
+                self._table("usual_requests").replace(count_column_values(requests, WATCHED))
         rows = signals.select(
             F.lit(batch.number).cast("long").alias("batch"),
             "*",
@@ -93,8 +102,10 @@ class DriftWatch:
         def labelled(feed: str, counts: DataFrame) -> DataFrame:
             return counts.withColumn("column_name", F.concat(F.lit(f"{feed}."), "column_name"))
 
+        usual = self._table("usual_requests")
+        usual_requests = usual.read() if usual.exists else baseline
         compared = compare_distributions(
-            labelled("trips", baseline).union(labelled("requests", baseline)),
+            labelled("trips", baseline).union(labelled("requests", usual_requests)),
             labelled("trips", self._trip_signals(trips)).union(
                 labelled("requests", count_column_values(requests, WATCHED))
             ),
