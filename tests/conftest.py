@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tripclock.operators import lookups
 from tripclock.session import build_session
 
 # On tables this small the JVM's optimising compiler costs more time than it wins back.
@@ -49,6 +50,13 @@ def many_partitions(spark) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def large_lookups(many_partitions, monkeypatch) -> None:
+    """Treat every lookup as too large to broadcast, and every repeated key as hot."""
+    for name, value in {"BROADCAST_ROWS": 0, "HOT_ROWS": 1, "HOT_SAMPLE": 1.0}.items():
+        monkeypatch.setattr(lookups, name, value)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 3,000 trips."""

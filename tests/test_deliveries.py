@@ -13,7 +13,7 @@ from tripclock.plans.stored_reports import StoredReports
 from tripclock.schemas import DELIVERIES
 from tripclock.sources.tables import read_table
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("large_lookups")
 
 MARCH, JANUARY = datetime(2024, 3, 5, 8), datetime(2025, 1, 1, 9)
 BASE = [trip(1), trip(1), trip(2, payment_type=3), trip(3), trip(4, at=MARCH, seconds=300)]

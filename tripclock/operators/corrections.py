@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.operators.lookups import Lookup
+
 
 def superseding_deliveries(deliveries: DataFrame, known: DataFrame | None) -> DataFrame:
     """Each delivered ``trip_id`` with its latest ``delivered_at``, unless a known one is as late.
 
     Only known rows that came no earlier than the first of these deliveries can be as late, and
-    unless deliveries are replayed there are none, so Parquet's statistics skip them all. Write the
-    result out before joining it: such a join stands alone, and can be split where a trip is hot.
+    unless deliveries are replayed there are none, so Parquet's statistics skip them all.
     """
     delivered_at, known_at = F.col("delivered_at"), F.col("known_at")
     latest = F.max(delivered_at).alias("delivered_at")
@@ -28,6 +29,6 @@ def superseding_deliveries(deliveries: DataFrame, known: DataFrame | None) -> Da
     )
 
 
-def rows_of(deliveries: DataFrame, winners: DataFrame) -> DataFrame:
+def rows_of(deliveries: DataFrame, winners: Lookup) -> DataFrame:
     """The delivered rows, equal or not, that came in their trip's superseding delivery."""
-    return deliveries.join(winners, ["trip_id", "delivered_at"], "left_semi")
+    return winners.join(deliveries, "left_semi", also_on=["delivered_at"])

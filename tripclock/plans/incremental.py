@@ -13,6 +13,7 @@ from tripclock.functions.times import month_start
 from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.corrections import rows_of, superseding_deliveries
 from tripclock.operators.layouts import common_schema, conform
+from tripclock.operators.lookups import Lookup
 from tripclock.operators.reports import average_duration
 from tripclock.operators.sampling import halves_by_time
 from tripclock.plans.shared_sql import (
@@ -72,9 +73,9 @@ class MonthlySilver:
         Only the months that hold a replaced row are rewritten. Finding them reads nothing but ids.
         """
         layout, number = self._layout(), self.table.notes.get("merges", 0) + 1
-        winners = self._record_winners(deliveries, number)
-        months = self.table.partitions_of(self.read().join(winners, "trip_id", "left_semi"))
-        kept = self.table.read(partitions=months).join(winners, "trip_id", "left_anti")
+        winners = Lookup(self._record_winners(deliveries, number), "trip_id")
+        months = self.table.partitions_of(winners.join(self.read(), "left_semi"))
+        kept = winners.join(self.table.read(partitions=months), "left_anti")
         fresh = _filed(rows_of(deliveries, winners), layout)
         self.table.append(fresh.unionByName(kept), replacing=months, notes={"merges": number})
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripclock.operators.cleaning import clean_trips, derive_features
 from tripclock.operators.corrections import rows_of, superseding_deliveries
+from tripclock.operators.lookups import Lookup
 from tripclock.operators.reports import (
     REPORT_KEY,
     SERVICE_REPORTS,
@@ -49,12 +50,9 @@ class StoredReports:
     def update(self, deliveries: DataFrame) -> None:
         """Book whole deliveries. Those that are booked already, or overtaken, change nothing."""
         ledger = self._ledger.read().drop("booking")
-        winners = materialized(superseding_deliveries(deliveries, ledger))
-        taken_back = (
-            ledger.drop("delivered_at")
-            .join(winners, "trip_id")
-            .withColumns({name: -F.col(name) for name in TOTALS})
-        )
+        winners = Lookup(materialized(superseding_deliveries(deliveries, ledger)), "trip_id")
+        corrected = winners.join(ledger.drop("delivered_at"), "inner")
+        taken_back = corrected.withColumns({name: -F.col(name) for name in TOTALS})
         added = _entries(derive_features(rows_of(deliveries, winners)))
         self._ledger.append(self._booked(add_up(added.unionByName(taken_back), *_ENTRY_KEY)))
         self._catch_up()

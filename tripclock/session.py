@@ -58,8 +58,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def materialized(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
-    Unlike a checkpoint, the files tell Spark their size, so a join broadcasts them if they are
-    small and shuffles if they are not.
+    Unlike a checkpoint, the files are compressed, and tell their size without being read.
     """
     path = new_workspace(frame.sparkSession)
     frame.write.parquet(path)
