@@ -3,11 +3,16 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 
-from tests.made_up import NAN, body_of, call, land, logged, paced_model, request, usual_trips
+from tests.made_up import NAN, body_of, call, frame, land, logged, paced_model, request, usual_trips
 from tests.support import by, stopped_before_commit, values_of
 from tripclock.errors import InvalidRequestError, ModelNotLoadedError, SchemaError, TripclockError
-from tripclock.models.store import ModelStore, describe_models, serve_version
+from tripclock.models.store import ModelStore, describe_models, import_model, serve_version
+from tripclock.operators.cleaning import clean_trips
 from tripclock.plans import scoring
 from tripclock.plans.linear_models import train_linear_model
 from tripclock.schemas import PREDICTIONS, REQUEST_BODIES, REQUESTS
@@ -72,6 +77,20 @@ def test_versions_are_scored_in_shadow_and_then_served(spark, tmp_path, models):
         serve_version(spark, models, "v9.0")
 
 
+def test_a_pipeline_trained_elsewhere_is_served_as_it_is(spark, tmp_path):
+    saved, models, features = f"{tmp_path}/saved", f"{tmp_path}/models", ["month", "trip_distance"]
+    with pytest.raises(ModelNotLoadedError):
+        import_model(spark, saved, models)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    stages = [assembler, GBTRegressor(labelCol="duration_minutes", maxIter=1, maxDepth=2)]
+    pipeline = Pipeline(stages=stages).fit(clean_trips(frame(spark, usual_trips(50))))
+    pipeline.save(saved)
+    assert import_model(spark, saved, models)["features"] == features
+    expected = round(pipeline.stages[-1].predict(Vectors.dense(5, 2.5)), 2)
+    answer = scoring.estimate_trip(spark, models, 2.5, 1, 14, 3, 5)
+    assert answer == {"estimated_duration": expected, "model_version": "imported"}
+
+
 def test_a_model_names_the_features_that_its_input_lacks(spark):
     model = replace(paced_model(3), features=("trip_distance", "rain", "id"))
     with pytest.raises(SchemaError, match="trip_distance is missing; column rain is missing$"):

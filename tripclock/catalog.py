@@ -51,6 +51,7 @@ JOBS = (
     linear_models.train_linear_model,
     training.retrain_model,
     model_studies.tune_trees,
+    store.import_model,
     store.describe_models,
     store.serve_version,
     scoring.estimate_trip,

@@ -3,12 +3,14 @@
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.errors import ModelNotLoadedError, TrainingError
-from tripclock.models.model import DurationModel
-from tripclock.sources.files import Journal
+from tripclock.errors import ModelNotLoadedError, SchemaError, TrainingError
+from tripclock.models.model import OUTPUT, DurationModel
+from tripclock.sources.files import Journal, Location
 
 
 class ModelStore:
@@ -114,6 +116,28 @@ def describe_models(spark: SparkSession, model_path: str) -> dict:
     return {"served": store.served, "versions": store.versions}
 
 
+def import_model(
+    spark: SparkSession,
+    pipeline_path: str,
+    model_path: str,
+    *,
+    version: str = "imported",
+    serve: bool = True,
+) -> dict:
+    """Take over a Spark ML pipeline trained elsewhere; its assembler names the features."""
+    if not Location(spark, f"{pipeline_path}/metadata").exists():
+        raise ModelNotLoadedError(f"Model not loaded: there is no pipeline at {pipeline_path}")
+    pipeline = PipelineModel.load(pipeline_path)
+    assembler, regressor = pipeline.stages[0], pipeline.stages[-1]
+    if not (isinstance(assembler, VectorAssembler) and isinstance(regressor, RegressionModel)):
+        raise SchemaError(f"{pipeline_path} must lead from a VectorAssembler to a regression model")
+    regressor.setPredictionCol(OUTPUT)
+    features = tuple(assembler.getInputCols())
+    model = DurationModel(pipeline, features, {"kind": "imported"}, version)
+    ModelStore(spark, model_path).save(model, serve=serve)
+    return {"version": version, "features": list(features)}
+
+
 def serve_version(spark: SparkSession, model_path: str, version: str) -> None:
     """Serve a saved version of the model from now on."""
     ModelStore(spark, model_path).serve(version)

@@ -4,6 +4,8 @@
 which ignores fares but limits distances and wants a rider. *Model-ready* trips pass both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
@@ -88,9 +90,9 @@ def imputed_trips(trips: DataFrame, means: Row | None = None) -> DataFrame:
     return plausible_trips(fill_missing(trips, means).distinct())
 
 
-def complete_rows(rows: DataFrame) -> DataFrame:
-    """The rows without null or NaN in any column."""
-    return rows.filter(~any_missing(rows, rows.columns))
+def complete_rows(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The rows without null or NaN in the named columns, or in any column."""
+    return rows.filter(~any_missing(rows, names or rows.columns))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

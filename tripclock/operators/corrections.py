@@ -10,7 +10,7 @@ def superseding_deliveries(deliveries: DataFrame, known: DataFrame | None) -> Da
     """Each delivered ``trip_id`` with its latest ``delivered_at``, unless a known one is as late.
 
     Only known rows that came no earlier than the first of these deliveries can be as late, and
-    unless deliveries are replayed there are none, so Parquet's statistics skip them all.
+    unless deliveries are replayed there are none, so history stays out of the shuffle.
     """
     delivered_at, known_at = F.col("delivered_at"), F.col("known_at")
     latest = F.max(delivered_at).alias("delivered_at")

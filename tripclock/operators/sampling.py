@@ -30,7 +30,7 @@ def earliest_trips(silver: DataFrame, size: int) -> DataFrame:
     """The first ``size`` trips by pickup, then id, duration and payment type.
 
     A plain top-k sends ``size`` rows from every task to a single one. Counting trips per hour
-    first shows where the first ``size`` end, and the scan can skip everything later.
+    first shows where the first ``size`` end, so that no later trip is sorted or sent.
     """
     hour = F.floor(epoch_seconds(PICKUP) / _HOUR).alias("hour")
     candidates = end = 0

@@ -62,7 +62,7 @@ class MonthlySilver:
         known = deliveries.select("delivered_at")
         if loaded is not None:
             known = known.union(loaded)
-            deliveries = deliveries.join(loaded, "delivered_at", "left_anti")
+            deliveries = Lookup(loaded, "delivered_at").join(deliveries, "left_anti")
         fresh = _filed(deliveries, layout)
         ledger = self._ledger().replace(known.distinct())
         self.table.append(fresh, notes={"ledger_version": ledger.version})

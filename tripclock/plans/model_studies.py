@@ -82,7 +82,7 @@ def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = model_ready_trips(raw_trips(spark, data_dir))
     training, test = pool_trips(trips, BASIC_FEATURES, side(), [TRAIN, TEST])
     model = training.fit(Boosting(BASIC_FEATURES, trees=CURVE_TREES))
-    errors = zip(training.rmse_by_tree(model), test.rmse_by_tree(model))
+    errors = zip(*side_by_side(spark, lambda cells: cells.rmse_by_tree(model), [training, test]))
     rows = [(trees, training.size, test.size, *rmse) for trees, rmse in enumerate(errors, 1)]
     ddl = "rounds int, train_rows long, test_rows long, train_rmse double, test_rmse double"
     return small_frame(spark, rows, ddl)

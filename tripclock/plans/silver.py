@@ -157,6 +157,11 @@ def rederive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.select("trip_id", PICKUP, DROPOFF, DURATION, *CALENDAR)
 
 
+def clean_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of production silver as a view on the raw trips, with nothing written."""
+    return clean_trips(raw_trips(spark, data_dir))
+
+
 def clean_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips that are plausible as recorded, with nothing filled and repeats kept."""
     return plausible_trips(raw_trips(spark, data_dir))
@@ -197,4 +202,6 @@ SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime, duration_minutes,
 FROM {DERIVED_DELIVERIES_SQL}
 """
 
+CLEAN_ETL_SQL = SILVER_ETL_SQL
+
 CLEAN_NOTEBOOK_SQL = f"SELECT * FROM {DERIVED_TRIPS_SQL} WHERE {IS_PLAUSIBLE_SQL}"

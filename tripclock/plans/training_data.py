@@ -66,6 +66,12 @@ def train_rows_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(clean_trips(raw_trips(spark, data_dir))).withColumn("side", side())
 
 
+def train_rows_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips that a five-feature model can use: gaps in other columns drop nothing."""
+    clean = clean_trips(raw_trips(spark, data_dir))
+    return complete_rows(clean, BASIC_FEATURES).withColumn("side", side())
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the stored 80/20 split that each trip is on, and how many rows it has there."""
     split_path = f"{new_workspace(spark)}/split"
@@ -100,6 +106,11 @@ FROM {CLEAN_TRIPS_SQL} WHERE NOT isnan(trip_distance) AND NOT isnan(passenger_co
 
 TRAIN_ROWS_ALL_SQL = f"SELECT *, {SIDE_SQL} AS side FROM {CLEAN_TRIPS_SQL} WHERE {IS_COMPLETE_SQL}"
 
+TRAIN_ROWS_SUBSET_SQL = f"""
+SELECT *, {SIDE_SQL} AS side FROM {CLEAN_TRIPS_SQL}
+WHERE NOT isnan(trip_distance) AND NOT isnan(passenger_count)
+"""
+
 TRAIN_TEST_SPLIT_SQL = f"""
 SELECT trip_id, {SIDE_SQL} AS side, count(*) AS row_count FROM {CLEAN_TRIPS_SQL} GROUP BY 1
 """

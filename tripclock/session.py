@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was written takes several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

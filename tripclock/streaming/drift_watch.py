@@ -77,7 +77,7 @@ class DriftWatch:
         untried = kept.filter(F.col("batch") > tried)
         action, errors = "waiting for trips" if due else "none", (None, None)
         store, current = ModelStore(self._spark, self._model_path), self._served.model
-        needed = max(MIN_NEW_TRIPS, MIN_NEW_SHARE * current.metrics["train_rows"])
+        needed = max(MIN_NEW_TRIPS, MIN_NEW_SHARE * current.metrics.get("train_rows", 0))
         if due and untried.count() >= needed:
             models = challenge(store, current, refit(current, self._with_history(kept)), untried)
             errors = tuple(model.metrics["new_rmse"] for model in models)
