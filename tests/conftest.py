@@ -68,6 +68,12 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """About 300,000 trips, which is more than a serving copy holds."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Every kind of odd row, and one trip whose copies are a third of the table."""

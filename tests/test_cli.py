@@ -44,6 +44,8 @@ def test_arguments_and_options_take_the_types_of_the_job(spark, run, tmp_path):
 def test_a_query_is_stored_and_shown(run, small_dir, tmp_path):
     assert run("query", "payment_analysis", small_dir, "--output", tmp_path) == (0, "")
     assert "|payment_type|total_trips|avg_duration|" in run("show-table", tmp_path)[1]
+    sql = "SELECT 'code ' || payment_type AS paid FROM {table} WHERE payment_type = 2"
+    assert "|code 2|" in run("show-table", tmp_path, "--sql", sql)[1]
 
 
 def test_a_failure_is_one_line_and_a_status(run, tmp_path):

@@ -75,9 +75,24 @@ JOBS = (
 )
 
 _QUERY_MODULES = (
-    *(ingest, quality, silver, incremental, stored_reports, analytics, exploration),
-    *(training_data, linear_models, training, model_studies, full_run, scoring, monitoring),
-    *(trips, reports, service, drift_watch),
+    ingest,
+    quality,
+    silver,
+    incremental,
+    stored_reports,
+    analytics,
+    exploration,
+    training_data,
+    linear_models,
+    training,
+    model_studies,
+    full_run,
+    scoring,
+    monitoring,
+    trips,
+    reports,
+    service,
+    drift_watch,
 )
 
 
@@ -87,6 +102,7 @@ def _is_query(function: Callable) -> bool:
     return takes_data_folder and signature.return_annotation is DataFrame
 
 
+# Every function of those modules that takes (spark, data_dir) and returns a DataFrame.
 QUERIES: dict[str, Query] = {
     name: function
     for module in _QUERY_MODULES

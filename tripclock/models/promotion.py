@@ -39,8 +39,6 @@ def challenge(
     candidate = replace(tested(candidate, candidate_rmse), version=store.next_version())
     store.add_metrics(current.version, current.metrics)
     store.save(candidate, serve=rows > 0 and candidate_rmse < current_rmse)
-    log.info(
-        "RMSE on %d new trips: %s for %s, %s for %s; serving %s",
-        *(rows, current_rmse, current.version, candidate_rmse, candidate.version, store.served),
-    )
+    by_version = {current.version: current_rmse, candidate.version: candidate_rmse}
+    log.info("RMSE on %d new trips: %s; serving %s", rows, by_version, store.served)
     return current, candidate

@@ -68,10 +68,12 @@ def gbt_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of six sizes of boosted model, and the test error of the chosen one."""
     outcome = tune_trees(spark, RawTables(data_dir).trips, f"{new_workspace(spark)}/models")
     sizes = [outcome[f"{name}_rows"] for name in (TRAIN, VALIDATION, TEST)]
-    rows = [
-        (depth, trees, *sizes, rmse, chosen, outcome["test_rmse"] if chosen else None)
-        for depth, trees, rmse, chosen in map(dict.values, outcome["candidates"])
-    ]
+
+    def row(max_depth: int, trees: int, validation_rmse: float | None, chosen: bool) -> tuple:
+        test_rmse = outcome["test_rmse"] if chosen else None
+        return max_depth, trees, *sizes, validation_rmse, chosen, test_rmse
+
+    rows = [row(**candidate) for candidate in outcome["candidates"]]
     ddl = """max_depth int, rounds int, train_rows long, validation_rows long, test_rows long,
         validation_rmse double, chosen boolean, test_rmse double"""
     return small_frame(spark, rows, ddl)

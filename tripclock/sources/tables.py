@@ -179,11 +179,13 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     side_by_side(spark, lambda path: Table(spark, path).replace(tables[path]), list(tables))
 
 
-def show_table(spark: SparkSession, table_path: str, *, rows: int = 50) -> None:
-    """Print the schema and the first rows of a table."""
-    table = read_table(spark, table_path)
-    table.printSchema()
-    table.show(rows)
+def show_table(
+    spark: SparkSession, table_path: str, *, sql: str = "SELECT * FROM {table}", rows: int = 50
+) -> None:
+    """Print the schema and first rows of a table, or of a SQL query that calls it ``{table}``."""
+    shown = spark.sql(sql, table=read_table(spark, table_path))
+    shown.printSchema()
+    shown.show(rows)
 
 
 def describe_table(spark: SparkSession, table_path: str) -> dict:

@@ -173,25 +173,31 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     with the version that a finding left in service.
     """
     model_path, workspace = serve_first_model(spark, data_dir), new_workspace(spark)
-    inboxes = f"{workspace}/deliveries", f"{workspace}/requests"
+    deliveries_path, requests_path = f"{workspace}/deliveries", f"{workspace}/requests"
     log_path, watch_path = f"{workspace}/log", f"{workspace}/watch"
+    history_path = RawTables(data_dir).trips
     halves = zip(
         halves_by_time(raw_deliveries(spark, data_dir), "delivered_at"),
         halves_by_time(raw_requests(spark, data_dir), "requested_at"),
     )
     scoring = None
     try:
-        for feeds in halves:
-            for rows, inbox in zip(feeds, inboxes):
-                rows.write.parquet(inbox, mode="append")
+        for deliveries, requests in halves:
+            deliveries.write.parquet(deliveries_path, mode="append")
+            requests.write.parquet(requests_path, mode="append")
             scoring = scoring or start_scoring(
-                *(spark, inboxes[1], model_path, log_path, f"{workspace}/scoring"),
+                spark,
+                requests_path,
+                model_path,
+                log_path,
+                f"{workspace}/scoring",
                 every="250 milliseconds",
                 follow_promotions=True,
             )
             scoring.processAllAvailable()
-            history = RawTables(data_dir).trips
-            start_drift_watch(spark, *inboxes, history, model_path, watch_path).awaitTermination()
+            start_drift_watch(
+                spark, deliveries_path, requests_path, history_path, model_path, watch_path
+            ).awaitTermination()
     finally:
         if scoring:
             scoring.stop()
