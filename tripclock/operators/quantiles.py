@@ -33,8 +33,10 @@ def count_values(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def count_column_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Value counts of several columns from one scan, keyed by ``column_name``."""
-    doubles = rows.select(*(F.col(name).cast("double") for name in names))
-    return count_values(doubles.unpivot([], names, "column_name", "cell"), ["column_name"], "cell")
+    cells = F.posexplode(F.array(*(F.col(name).cast("double") for name in names)))
+    # Counting by place and naming afterwards saves hashing a text for every cell.
+    counts = count_values(rows.select(cells.alias("place", "cell")), ["place"], "cell")
+    return counts.select(F.get(F.lit(list(names)), "place").alias("column_name"), "*").drop("place")
 
 
 def count_durations(trips: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:

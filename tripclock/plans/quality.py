@@ -88,8 +88,7 @@ def quality_by_vendor_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and trips that each rule set keeps, and their mean duration.
 
-    Each row gets a bit for every set that keeps it. One shuffle then joins up the bits of each
-    trip and, apart from that, sums the rows of each combination of bits.
+    Each row is flagged for every set that keeps it, so one shuffle by trip serves all five sets.
     """
     raw = raw_trips(spark, data_dir)
     trips, clean = derive_features(raw), is_clean()
@@ -99,33 +98,35 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_all": clean & ~any_missing(trips, trips.columns),
         "train_subset": clean & ~any_missing(trips, ["trip_distance", "passenger_count"]),
     }
-    bits = {rule_set: 1 << place for place, rule_set in enumerate([*rules, "notebook"])}
-    kept_by = sum(F.when(rule, bits[rule_set]).otherwise(0) for rule_set, rule in rules.items())
-    members = trips.select("trip_id", DURATION, kept_by.alias("sets")).union(
-        imputed_trips(raw).select("trip_id", DURATION, F.lit(bits["notebook"]))
-    )
-    grouped = members.groupingSets([["trip_id"], ["sets"]], "trip_id", "sets").agg(
-        (F.grouping("sets") == 1).alias("is_trip"),
-        F.bit_or("sets").alias("kept_by"),
-        F.count("*").alias("rows"),
-        F.count(DURATION).alias("timed"),
+    rule_sets = [*rules, "notebook"]
+    flagged = trips.withColumns(rules).select("trip_id", DURATION, *rules)
+    imputed = imputed_trips(raw).select("trip_id", DURATION, F.lit(True).alias("notebook"))
+
+    def of_trip(rule_set: str) -> Column:
         # As doubles: stuck clocks give durations of decades, whose sum could overflow a bigint.
-        F.sum(hundredths(DURATION).cast("double")).alias("hundredths"),
-    )
+        duration = F.when(F.col(rule_set), hundredths(DURATION).cast("double"))
+        return F.struct(
+            F.count_if(rule_set).alias("rows"),
+            F.count(duration).alias("timed"),
+            F.sum(duration).alias("hundredths"),
+        ).alias(rule_set)
 
-    def totals(rule_set: str) -> Column:
-        kept, is_trip = F.col("kept_by").bitwiseAND(bits[rule_set]) > 0, F.col("is_trip")
-        rows, timed, summed = (
-            F.sum(F.when(kept & ~is_trip, F.col(name))) for name in ("rows", "timed", "hundredths")
-        )
+    def of_all(rule_set: str) -> Column:
+        kept = F.col(rule_set)
         return F.struct(
             F.lit(rule_set).alias("rule_set"),
-            F.coalesce(rows, F.lit(0)).alias("row_count"),
-            F.count_if(kept & is_trip).alias("trip_count"),
-            exact_mean(summed, timed).alias("avg_duration"),
+            F.coalesce(F.sum(kept["rows"]), F.lit(0)).alias("row_count"),
+            F.count_if(kept["rows"] > 0).alias("trip_count"),
+            exact_mean(F.sum(kept["hundredths"]), F.sum(kept["timed"])).alias("avg_duration"),
         )
 
-    return grouped.agg(F.array(*map(totals, bits)).alias("totals")).select(F.inline("totals"))
+    return (
+        flagged.unionByName(imputed, allowMissingColumns=True)
+        .groupBy("trip_id")
+        .agg(*map(of_trip, rule_sets))
+        .agg(F.array(*map(of_all, rule_sets)).alias("totals"))
+        .select(F.inline("totals"))
+    )
 
 
 _NAN_COUNTS = {
