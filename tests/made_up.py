@@ -142,6 +142,8 @@ def odd_trips() -> list[dict]:
         {"at": datetime(1969, 12, 31, 23, 59, 29, 500_000), "seconds": 60},
         {"at": datetime(1970, 1, 1)},
         {"at": datetime(2071, 2, 28, 23, 55)},
+        {"at": datetime(1582, 10, 10)},
+        {"at": datetime(9999, 12, 31, 23)},
         {PICKUP: datetime(1970, 1, 1)},
         {PICKUP: None, DROPOFF: None},
     ]
@@ -150,6 +152,7 @@ def odd_trips() -> list[dict]:
         *(trip(-7, meter_note=note) for note in (*notes, None, "Unknown")),
         *(trip(-8, tip_amount=tip) for tip in (None, NAN, NAN, 0.0, -0.0)),
         *(trip(2**62, fare_amount=fare) for fare in (12.0, -12.0)),
+        *(trip(trip_id) for trip_id in (2**63 - 1, -(2**63))),
     ]
     return [trip(1000 + place, **change) for place, change in enumerate(changes)] + twins
 

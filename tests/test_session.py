@@ -7,14 +7,13 @@ import pytest
 
 from tests.support import values_of
 from tripclock.errors import TripclockError
-from tripclock.session import checkpointed, materialized, shared_folder, side_by_side
+from tripclock.session import checkpointed, shared_folder, side_by_side
 
 
-@pytest.mark.parametrize("keep", [checkpointed, materialized])
-def test_intermediate_results_are_files_in_the_shared_folder(spark, keep):
+def test_intermediate_results_are_files_in_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.rglob("part-*"))
-    kept = keep(spark.range(3))
+    kept = checkpointed(spark.range(3))
     assert set(folder.rglob("part-*")) - before
     assert values_of("id", kept) == [0, 1, 2]
 

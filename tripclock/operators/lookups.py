@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # A lookup of a few numbers per key is about 100 MB in memory at this size.
 BROADCAST_ROWS = 2_000_000
@@ -24,11 +25,16 @@ class Lookup:
     def __init__(self, entries: DataFrame, key: str):
         self._entries = entries
         self._key = key
-        self._size = entries.count()
+        numbered = isinstance(entries.schema[key].dataType, IntegralType)
+        ends = [F.min(key), F.max(key)] if numbered else []
+        self._size, *self._range = entries.agg(F.count("*"), *ends).first()
 
     def join(self, rows: DataFrame, how: str, *, also_on: Sequence[str] = ()) -> DataFrame:
         """An inner, semi or anti join of ``rows``, on the left, with the lookup."""
         on = [self._key, *also_on]
+        if self._range and how != "left_anti":
+            # This reaches the scan, which then skips the row groups of older or newer ids.
+            rows = rows.filter(F.col(self._key).between(*self._range))
         if self._size <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self._entries), on, how)
         hot_keys = self._hot_keys(rows)

@@ -16,7 +16,7 @@ from tripclock.operators.reports import (
 )
 from tripclock.operators.sampling import halves_by_time
 from tripclock.plans.shared_sql import CURRENT_ROWS_SQL, service_reports_sql
-from tripclock.session import materialized, new_workspace
+from tripclock.session import checkpointed, new_workspace
 from tripclock.sources.inputs import raw_deliveries, raw_trips, read_deliveries, read_trips
 from tripclock.sources.tables import Table
 
@@ -49,9 +49,10 @@ class StoredReports:
 
     def update(self, deliveries: DataFrame) -> None:
         """Book whole deliveries. Those that are booked already, or overtaken, change nothing."""
-        ledger = self._ledger.read().drop("booking")
-        winners = Lookup(materialized(superseding_deliveries(deliveries, ledger)), "trip_id")
-        corrected = winners.join(ledger.drop("delivered_at"), "inner")
+        ledger = self._ledger.read()
+        delivered = ledger.filter(F.col("booking") > self._ledger.notes["first_booking"])
+        winners = Lookup(checkpointed(superseding_deliveries(deliveries, delivered)), "trip_id")
+        corrected = winners.join(ledger.drop("delivered_at", "booking"), "inner")
         taken_back = corrected.withColumns({name: -F.col(name) for name in TOTALS})
         added = _entries(derive_features(rows_of(deliveries, winners)))
         self._ledger.append(self._booked(add_up(added.unionByName(taken_back), *_ENTRY_KEY)))

@@ -57,16 +57,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialized(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
-
-    Unlike a checkpoint, the files are compressed, and tell their size without being read.
-    """
-    path = new_workspace(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of the block. Lost blocks are recomputed."""

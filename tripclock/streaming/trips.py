@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.functions.times import month_start
 from tripclock.operators.cleaning import clean_trips
+from tripclock.operators.lookups import Lookup
 from tripclock.plans.shared_sql import CLEAN_DELIVERIES_SQL
 from tripclock.schemas import DELIVERIES, PICKUP
-from tripclock.session import new_workspace
+from tripclock.session import checkpointed, new_workspace
 from tripclock.sources.inputs import RawTables, read_arriving
 from tripclock.sources.tables import Batch, Table, read_table
 from tripclock.streaming.sinks import launch, launch_batches
@@ -46,7 +47,7 @@ def start_dedupe_stream(
 
     Remembering every record for ever would outgrow a state store, so the output table is the
     memory. A copy has its original's pickup, so a batch is compared only with its own months, and
-    within them only with its own range of ids.
+    within them only with its own trips.
     """
 
     def append_unseen(arrived: DataFrame, batch: Batch) -> None:
@@ -54,9 +55,8 @@ def start_dedupe_stream(
         records = arrived.drop(*ENVELOPE).withColumn("pickup_month", month_start(PICKUP))
         compared = records.withColumn("stored", F.lit(False))
         if table.exists:
-            low, high = records.agg(F.min("trip_id"), F.max("trip_id")).first()
-            in_range = F.col("trip_id").between(low, high) | F.col("trip_id").isNull()
-            stored = table.read(partitions=table.partitions_of(records)).filter(in_range)
+            trips = Lookup(checkpointed(records.select("trip_id").distinct()), "trip_id")
+            stored = trips.join(table.read(partitions=table.partitions_of(records)), "left_semi")
             compared = compared.unionByName(stored.withColumn("stored", F.lit(True)))
         # Grouping, unlike an anti join, merges a flood of copies before the shuffle.
         distinct = compared.groupBy(*records.columns).agg(F.max("stored").alias("stored"))
