@@ -1,6 +1,6 @@
 """Choosing rows: the earliest, a repeatable share, a stratified draw, or spans of time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.hashing import uniform_draw
 from tripclock.functions.numbers import column, quotient
 from tripclock.functions.times import epoch_seconds, time_at
-from tripclock.operators.ranking import number_rows, running_totals
+from tripclock.operators.ranking import running_totals
 from tripclock.schemas import DURATION, PICKUP
 from tripclock.session import checkpointed
 
@@ -18,6 +18,9 @@ MAX_TOP_CANDIDATES = 1_000_000
 # A stratum gets too few candidates with probability below e ** -SHORTFALL_EXPONENT.
 SHORTFALL_EXPONENT = 30.0
 
+# How many places go to a given number of leading rows, with the strata in ascending order.
+Allotment = Callable[[Column], Column]
+
 _HOUR = 3600
 
 
@@ -30,7 +33,8 @@ def earliest_trips(silver: DataFrame, size: int) -> DataFrame:
     """The first ``size`` trips by pickup, then id, duration and payment type.
 
     A plain top-k sends ``size`` rows from every task to a single one. Counting trips per hour
-    first shows where the first ``size`` end, so that no later trip is sorted or sent.
+    first shows where the first ``size`` end, so that no later trip is sorted or sent. If that
+    hour is crowded, trips that tie are counted together and get their places in order.
     """
     hour = F.floor(epoch_seconds(PICKUP) / _HOUR).alias("hour")
     candidates = end = 0
@@ -42,11 +46,11 @@ def earliest_trips(silver: DataFrame, size: int) -> DataFrame:
     early = silver.filter(F.col(PICKUP) < time_at(end, silver.schema[PICKUP].dataType))
     if candidates <= size:
         return early
-    order = [PICKUP, "trip_id", DURATION, F.col("payment_type").asc_nulls_last()]
+    paid = F.col("payment_type")
+    order = [PICKUP, "trip_id", DURATION, paid.isNull(), paid]
     if candidates <= MAX_TOP_CANDIDATES:
         return early.orderBy(*order).limit(size)
-    numbered, _ = number_rows(early, order, "_place")
-    return numbered.filter(F.col("_place") <= size).drop("_place")
+    return _draw(early, F.struct(*order), lambda rows: F.least(rows, F.lit(size)), SEED)
 
 
 def stratified_rows(
@@ -54,12 +58,25 @@ def stratified_rows(
 ) -> DataFrame:
     """Exactly ``size`` random rows, or all, with every stratum in proportion to within one row.
 
+    Rounding the running share rather than each share makes the places add up exactly.
+    """
+
+    def places_for(leading_rows: Column) -> Column:
+        scaled = leading_rows.cast("decimal(19,0)") * F.least(F.lit(size), "n_total")
+        return quotient(scaled, F.col("n_total"))
+
+    return _draw(rows, F.struct(*strata), places_for, seed)
+
+
+def _draw(rows: DataFrame, stratum: Column, places_for: Allotment, seed: int) -> DataFrame:
+    """Fill each stratum's places with random rows of it.
+
     No stratum is sorted whole. The scan keeps only rows whose random draw is low enough to have a
-    chance of a place (Meng, 2013), so little more than ``size`` rows are shuffled. Should a
-    stratum come out short, the draw is repeated with a wider margin.
+    chance of a place (Meng, 2013), so little more than the result is shuffled. Should a stratum
+    come out short, the draw is repeated with a wider margin.
     """
-    keyed = rows.withColumn("_stratum", F.struct(*strata))
-    quotas = checkpointed(_quotas(keyed, size))
+    keyed = rows.withColumn("_stratum", stratum)
+    quotas = checkpointed(_quotas(keyed, places_for))
     places = quotas.agg(F.sum("_places")).first()[0] or 0
     lowest_first = Window.partitionBy("_stratum").orderBy("_draw")
     margin = SHORTFALL_EXPONENT
@@ -78,17 +95,9 @@ def stratified_rows(
         margin *= 10
 
 
-def _quotas(keyed: DataFrame, size: int) -> DataFrame:
-    """The strata that get a place, and so at most ``size`` rows, with their size and places.
-
-    Rounding the running share rather than each share makes the places add up exactly.
-    """
+def _quotas(keyed: DataFrame, places_for: Allotment) -> DataFrame:
+    """Size and places of the strata that get any; they are no more than the places in all."""
     sizes = keyed.groupBy("_stratum").agg(F.count("*").alias("n"))
-
-    def places_for(rows: Column) -> Column:
-        scaled = rows.cast("decimal(19,0)") * F.least(F.lit(size), "n_total")
-        return quotient(scaled, F.col("n_total"))
-
     places = places_for(F.col("n_through")) - places_for(F.col("n_through") - F.col("n"))
     return (
         running_totals(sizes, [], "_stratum", ["n"])
