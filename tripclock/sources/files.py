@@ -41,14 +41,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
+    def create(self, content: bytes) -> bool:
         """Create the file in one step, so that nobody sees a part. False if it exists already."""
         if self._files.exists(self._path):
             return False
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self._files.rename(draft, self._path)
@@ -74,7 +79,7 @@ class Journal:
 
     def commit(self, state: dict) -> None:
         """Add the next record, unless another writer has added it since this one looked."""
-        if not self._location(self.number + 1).create_text(json.dumps(state, indent=1)):
+        if not self._location(self.number + 1).create(json.dumps(state, indent=1).encode()):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
         self.number += 1
         self.state = state
