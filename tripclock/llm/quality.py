@@ -1,8 +1,8 @@
 """Quality rules: length and repetition first, then a band of usual perplexity for each language.
 
-Text above the band is noise, and text below it is more predictable than prose: lists, separators
-and padding. The bands are fences around the quartiles of all of a language's documents, so a
-minority of junk hardly moves them, and a corpus without junk loses nothing.
+Text above the band is noise or markup, and text below it is more predictable than prose. The bands
+are fences around the median of all of a language's documents, so a minority of junk hardly moves
+them, and a corpus without junk loses nothing.
 """
 
 from collections.abc import Sequence
@@ -38,17 +38,18 @@ _STEP = 0.001
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Fences lie so many interquartile ranges of log-perplexity beyond the quartiles.
+    """The limits. The fences lie so many spreads below and above the median log-perplexity.
 
-    ``min_spread`` is the least range assumed, so that a few documents, or a flood of copies, cannot
-    narrow a band to nothing.
+    The spread is twice the distance to the nearer quartile, which junk on one side cannot inflate.
+    It is at least ``min_spread``, so that a few documents or a flood of copies cannot narrow a band
+    to nothing; by default a band reaches from half the median perplexity to twice it, or further.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    lower_fence: float = 3.0
-    upper_fence: float = 12.0
-    min_spread: float = 0.04
+    lower_fence: float = 7.0
+    upper_fence: float = 7.0
+    min_spread: float = 0.1
 
 
 def _count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -107,18 +108,26 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) ->
     counts = scored.filter(F.col("perplexity").isNotNull()).groupBy("language", level).count()
     language = Window.partitionBy("language")
     reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    low, high = (F.min(F.when(F.col("reached") >= q, F.col("level"))) for q in (0.25, 0.75))
-    spread = F.greatest(high - low, F.lit(rules.min_spread))
+    low, median, high = (F.min(F.when(F.col("reached") >= q / 4, F.col("level"))) for q in (1, 2, 3))
+    spread = F.greatest(2 * F.least(median - low, high - median), F.lit(rules.min_spread))
     return (
         counts.withColumn("reached", reached)
         .groupBy("language")
         .agg(
-            F.exp(low - rules.lower_fence * spread).alias("min_perplexity"),
-            F.exp(high + rules.upper_fence * spread).alias("max_perplexity"),
+            F.exp(median - rules.lower_fence * spread).alias("min_perplexity"),
+            F.exp(median + rules.upper_fence * spread).alias("max_perplexity"),
         )
     )
 
 
+def fit_prose_model(documents: DataFrame, *, text: str = "text") -> KneserNeyModel:
+    """A model of all whole texts, with ``SYMBOLS`` left out of its vocabulary.
+
+    A corpus's own model would otherwise find the commonest kinds of junk quite natural.
+    """
+    return fit_kneser_ney(documents, unknown=SYMBOLS, text=text)
+
+
 def _fails_base_rules(rules: QualityRules) -> Column:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (F.col("n_words") < max(rules.min_words, 1)) | repetitive
@@ -138,14 +147,14 @@ def assess_quality(
     Words are the runs between ASCII white space. ``word_chars`` counts their code points,
     ``n_symbols`` the characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice or more.
-    A text that is too short or repetitive is ``base_failed`` and has no say in the bands. Without a
-    ``model``, one is estimated from these documents.
+    A text that is too short or repetitive is ``base_failed``, and any other is kept if it lies in
+    its language's band. Without a ``model``, ``fit_prose_model`` estimates one from these documents.
 
     A null or empty text measures 0, has no perplexity and is not kept. A null language is a
     language of its own. A perplexity on a fence is inside. Repeated rows all count and get the same
     verdict, no rows give no rows, and other columns are ignored.
     """
-    model = model or fit_kneser_ney(documents, text=text)
+    model = model or fit_prose_model(documents, text=text)
     results = [*MEASURES, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"]
     kept = [column(name) for name in dict.fromkeys(keep) if name.lower() not in results]
     rows = documents.select(
@@ -157,7 +166,7 @@ def assess_quality(
     measured = map_texts(rows, F.col("text"), measure_texts, schema, rows.columns)
     scored = score_perplexity(measured, model, keep=["row", "language", *MEASURES])
     scored = checkpointed(scored.withColumn("base_failed", _fails_base_rules(rules)))
-    bands = checkpointed(perplexity_bands(scored.filter(~F.col("base_failed")), rules))
+    bands = checkpointed(perplexity_bands(scored, rules))
     usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     judged = look_up(scored, bands, "language").withColumn("kept", ~F.col("base_failed") & usual)
     names = rows.schema["row"].dataType.names[:-1]
