@@ -56,22 +56,28 @@ def large_lookups(many_partitions, monkeypatch) -> None:
         monkeypatch.setattr(lookups, name, value)
 
 
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 3,000 trips."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 30,000 trips, which is enough to judge a model by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """About 300,000 trips, which is more than a serving copy holds."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -82,5 +88,5 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    """All five tables, without a row."""
+    """All six tables, without a row."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))

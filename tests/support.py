@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import LAYOUTS
 from tripclock.catalog import QUERIES
-from tripclock.sources.files import Journal
+from tripclock.sources.files import Location, StoredState, upkeep_folder
 
 
 def start_all(spark: SparkSession, work: Callable, items: Iterable) -> dict[object, Future]:
@@ -107,19 +108,44 @@ def distance_line_rmse(training: pd.DataFrame, test: pd.DataFrame) -> float:
 @contextmanager
 def stopped_before_commit(folder: str) -> Iterator[None]:
     """Expect the block to die with its files written, as it is about to commit to ``folder``."""
-    commit = Journal.commit
+    commit, own = StoredState.commit, (f"{folder}/_state", f"{upkeep_folder(str(folder))}/staged/")
 
-    def die(journal: Journal, state: dict) -> None:
-        if journal.path.removesuffix("/_journal") == str(folder):
+    def die(stored: StoredState, state: dict) -> None:
+        if stored.path.startswith(own):
             raise RuntimeError("stopped on purpose")
-        commit(journal, state)
+        commit(stored, state)
 
+    with _stopped_in(StoredState, "commit", die):
+        yield
+
+
+@contextmanager
+def stopped_among_renames(folder: str, after: int) -> Iterator[None]:
+    """Expect the block to die once ``after`` files or folders have been moved into ``folder``."""
+    move, moved = Location.move_to, count()
+
+    def die(location: Location, path: str) -> None:
+        if path.startswith(str(folder)) and next(moved) == after:
+            raise RuntimeError("stopped on purpose")
+        move(location, path)
+
+    with _stopped_in(Location, "move_to", die):
+        yield
+
+
+@contextmanager
+def _stopped_in(owner: type, method: str, die: Callable) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Journal, "commit", die)
+        patch.setattr(owner, method, die)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 
 
+def parquet_files(folder: Path | str) -> set[Path]:
+    """All Parquet files at any depth, hidden folders included."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def forget_last_batch(checkpoint_path: str) -> None:
     """Leave a test's checkpoint as if its stream had died just after storing its last batch."""
     last = max(Path(checkpoint_path).glob("commits/[0-9]*"), key=lambda file: int(file.name))

@@ -1,12 +1,13 @@
 """Loading, merging and booking deliveries: in any order, twice, and after a stop."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import delivered, frame, trip
-from tests.support import stopped_before_commit, values_of
+from tests.support import parquet_files, stopped_among_renames, stopped_before_commit, values_of
 from tripclock.errors import SchemaError
 from tripclock.plans.incremental import MonthlySilver
 from tripclock.plans.stored_reports import StoredReports
@@ -29,8 +30,8 @@ def deliveries(spark, *days: int):
     return frame(spark, [delivered(row, day) for day in days for row in DAYS[day]], DELIVERIES)
 
 
-def march_folders(silver: MonthlySilver) -> list[str]:
-    return [folder for folder in silver.table.current_folders() if "2024-03-01" in folder]
+def march_files(silver: MonthlySilver) -> set[Path]:
+    return parquet_files(f"{silver.table.path}/pickup_month=2024-03-01")
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def silver(spark, tmp_path) -> MonthlySilver:
 
 
 def test_each_delivery_is_loaded_once(spark, tmp_path, silver):
-    before = silver.table.current_folders()
+    before = parquet_files(tmp_path)
     silver.load(deliveries(spark, 2))
     with stopped_before_commit(tmp_path):
         silver.load(deliveries(spark, 1))
@@ -49,19 +50,19 @@ def test_each_delivery_is_loaded_once(spark, tmp_path, silver):
     silver.load(deliveries(spark, 1, 2))
     assert values_of("trip_id", silver.read()) == [1, 1, 1, 2, 2, 3, 4, 5, 5, 5]
     assert silver.loaded_deliveries().count() == 2
-    assert set(before) < set(silver.table.current_folders())
+    assert before < parquet_files(tmp_path)
     with pytest.raises(SchemaError, match="airport_fee"):
         silver.load(deliveries(spark, 1).withColumn("airport_fee", F.lit(1.25)))
 
 
 @pytest.mark.parametrize("days", [(1, 2, 2), (2, 1)], ids=["in order, twice", "overtaken"])
 def test_the_latest_delivery_of_a_trip_wins(spark, tmp_path, silver, days):
-    [march] = march_folders(silver)
+    [march] = march_files(silver)
     for day in days:
         silver.merge(deliveries(spark, day))
     stored = read_table(spark, str(tmp_path))
     assert sorted(stored.select("trip_id", "duration_minutes").collect()) == CURRENT
-    assert march_folders(silver) == [march]
+    assert march_files(silver) == {march}
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, tmp_path, silver):
@@ -74,6 +75,18 @@ def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, tmp_path, silve
     assert sorted(silver.read().select("trip_id", "duration_minutes").collect()) == CURRENT
 
 
+def test_one_correction_leaves_the_other_files_of_its_month_alone(spark, tmp_path):
+    silver = MonthlySilver(spark, str(tmp_path))
+    silver.start(frame(spark, [trip(n) for n in range(100, 180)]), file_rows=5)
+    before = parquet_files(tmp_path)
+    correction = frame(spark, [delivered(trip(140, seconds=1200), 1)], DELIVERIES)
+    with stopped_among_renames(tmp_path, after=1):
+        silver.merge(correction)
+    MonthlySilver(spark, str(tmp_path)).merge(correction)
+    assert len(before) >= 16 and len(before - parquet_files(tmp_path)) == 1
+    assert values_of("duration_minutes", spark.read.parquet(str(tmp_path))) == [10.0] * 79 + [20.0]
+
+
 def test_stored_reports_catch_up_after_a_stop_and_ignore_replays(spark, tmp_path):
     reports = StoredReports(spark, str(tmp_path))
     reports.start(frame(spark, BASE))

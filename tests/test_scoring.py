@@ -3,7 +3,7 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
@@ -11,12 +11,18 @@ from pyspark.ml.regression import GBTRegressor
 from tests.made_up import NAN, body_of, call, frame, land, logged, paced_model, request, usual_trips
 from tests.support import by, stopped_before_commit, values_of
 from tripclock.errors import InvalidRequestError, ModelNotLoadedError, SchemaError, TripclockError
-from tripclock.models.store import ModelStore, describe_models, import_model, serve_version
+from tripclock.models.store import (
+    ModelStore,
+    describe_models,
+    export_model,
+    import_model,
+    serve_version,
+)
 from tripclock.operators.cleaning import clean_trips
 from tripclock.plans import scoring
 from tripclock.plans.linear_models import train_linear_model
 from tripclock.schemas import PREDICTIONS, REQUEST_BODIES, REQUESTS
-from tripclock.sources.tables import read_table
+from tripclock.sources.tables import Table, read_table
 from tripclock.streaming.service import start_scoring, start_service
 
 
@@ -56,6 +62,53 @@ def test_a_single_trip_is_estimated_to_two_decimals(spark, models):
         scoring.estimate_trip(spark, models, NAN, 1, 14, 3, 5)
 
 
+def test_a_single_call_adds_one_log_row_with_the_unrounded_value(spark, models, log):
+    land(log, [logged(40)], PREDICTIONS)
+    estimator = scoring.Estimator(spark, models, log)
+    fields = {"passenger_count": 1, "pickuphour": 14, "dayof_week": 3, "month": 5}
+    answer = estimator.answer(fields | {"trip_distance": 2.375})
+    assert answer == {"estimated_duration": 7.12, "model_version": "v1.0", "id": 41}
+    with pytest.raises(InvalidRequestError, match="trip_distance"):
+        estimator.answer(fields)
+    expected = [(40, 11.0, None), (41, 7.125, 1)]
+    assert entries(spark, log, "predicted_duration", "payment_type") == expected
+
+
+def test_the_published_model_needs_only_spark_and_follows_versions(spark, tmp_path, models):
+    published, asked = f"{tmp_path}/published", frame(spark, [request()], REQUESTS)
+
+    def predicted() -> list[float]:
+        return values_of("prediction", PipelineModel.load(published).transform(asked))
+
+    with pytest.raises(ModelNotLoadedError, match="Model not loaded"):
+        export_model(spark, f"{tmp_path}/nowhere", published)
+    export_model(spark, models, published)
+    ModelStore(spark, models).save(paced_model(4, "v2.0"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PipelineModel, "save", lambda *_: 1 / 0)
+        export_model(spark, models, published)
+    assert predicted() == [7.5]
+    assert export_model(spark, models, published)["version"] == "v2.0"
+    assert predicted() == [10.0]
+
+
+def test_scoring_numbers_the_rows_of_several_files_without_a_shuffle(
+    spark, tmp_path, monkeypatch, capsys, models, log
+):
+    write = Table._write
+    monkeypatch.setattr(Table, "_write", lambda *call: (call[1].explain(), write(*call)))
+    inbox, calls = f"{tmp_path}/requests", f"{tmp_path}/calls"
+    for first in (0, 10, 20):
+        land(inbox, [request(first, month=None), request(first + 1), request(first + 2)], REQUESTS)
+        land(calls, [call(first, "{"), call(first + 1, body_of(request()))], REQUEST_BODIES)
+    assert scoring.score_request_table(spark, inbox, models, log, "") == {"logged": 6, "unusable": 3}
+    start_scoring(spark, inbox, models, log, f"{tmp_path}/one").awaitTermination()
+    start_service(spark, calls, models, f"{tmp_path}/out", log, f"{tmp_path}/two").awaitTermination()
+    assert values_of("id", spark.read.parquet(log)) == list(range(1, 16))
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 4 and "partitioning(" not in plans
+
+
 def test_the_old_model_is_served_until_the_new_one_is_saved(spark, models):
     with stopped_before_commit(models):
         ModelStore(spark, models).save(paced_model(9))
@@ -103,8 +156,8 @@ def test_a_batch_is_logged_once_under_the_following_ids(spark, tmp_path, models,
     arguments = spark, land(tmp_path / "requests", rows, REQUESTS), models, log, "april"
     scoring.import_prediction_log(spark, history, log)
     with stopped_before_commit(log):
-        scoring.score_request_table(*arguments)
-    assert scoring.score_request_table(*arguments) == {"logged": 3, "unusable": 1}
+        scoring.score_request_table(*arguments, in_order=True)
+    assert scoring.score_request_table(*arguments, in_order=True) == {"logged": 3, "unusable": 1}
     assert scoring.score_request_table(*arguments)["logged"] == 0
     scoring.import_prediction_log(spark, history, log)
     assert entries(spark, log, "request_id", "payment_type") == [

@@ -1,14 +1,17 @@
-"""A table's writes become visible all at once or not at all."""
+"""Tables are plain Parquet folders, and a write that is stopped loses and doubles nothing."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import stopped_before_commit, values_of
-from tripclock.errors import ConcurrentWriteError, MissingInputError, SchemaError
+from tests.support import parquet_files, stopped_among_renames, stopped_before_commit, values_of
+from tripclock.errors import ConcurrentWriteError, MissingInputError, SchemaError, TripclockError
 from tripclock.session import small_frame
+from tripclock.sources.files import Location, StoredState, upkeep_folder
 from tripclock.sources.jdbc import export_to_database
-from tripclock.sources.tables import Batch, Table, compact_table, describe_table, read_table
+from tripclock.sources.tables import Batch, Table, compact_table, files_of, read_table, source_file
 
 
 @pytest.fixture
@@ -27,9 +30,46 @@ def test_old_rows_stay_until_the_new_are_complete(spark, path):
     assert values_of("id", read_table(spark, path)) == [1]
 
     Table(spark, path).replace(read_table(spark, path).union(ids(spark, 3)))
-    described = describe_table(spark, path)
-    assert (described["version"], len(described["unused_folders"])) == (2, 2)
-    assert values_of("id", spark.read.parquet(*described["current_folders"])) == [1, 3]
+    assert values_of("id", spark.read.parquet(path)) == [1, 3]
+    assert sum(pq.read_metadata(file).num_rows for file in parquet_files(path)) == 2
+    assert not parquet_files(f"{upkeep_folder(path)}/staged")
+
+
+def test_a_stop_between_the_renames_of_a_swap_is_made_good(spark, path):
+    Table(spark, path).replace(ids(spark, 1))
+    with stopped_among_renames(path, after=0):
+        Table(spark, path).replace(ids(spark, 2))
+    assert values_of("id", read_table(spark, path)) == [2]
+    Table(spark, path).append(ids(spark, 3))
+    assert values_of("id", spark.read.parquet(path)) == [2, 3]
+
+
+def test_a_half_published_batch_is_completed_and_not_repeated(spark, path):
+    with stopped_among_renames(path, after=1):
+        Table(spark, path).append(spark.range(3, numPartitions=3), batch=Batch("one"))
+    Table(spark, path).append(spark.range(3), batch=Batch("one"))
+    assert values_of("id", spark.read.parquet(path)) == [0, 1, 2]
+
+
+def test_only_this_runs_own_files_are_ever_removed(spark, path):
+    ids(spark, 1).coalesce(1).write.parquet(path)
+    for number in (2, 3, 4):
+        table = Table(spark, path)
+        table.append(ids(spark, number), replacing=files_of(table.read().select(source_file())))
+    assert values_of("id", spark.read.parquet(path)) == [4]
+    [retired] = parquet_files(upkeep_folder(path))
+    assert pq.read_table(retired)["id"].to_pylist() == [1]
+    assert len(list(Path(path, "_state").iterdir())) == 2
+    with pytest.raises(TripclockError, match="not made by this run"):
+        Location(spark, path).discard()
+
+
+def test_a_state_that_is_cut_short_leaves_the_one_before(spark, path):
+    stored = StoredState(spark, path)
+    for step in (1, 2, 3):
+        stored.commit({"step": step})
+    Path(path, "1.json").write_text('[3, {"st')
+    assert StoredState(spark, path).state == {"step": 2}
 
 
 def test_there_is_no_table_before_its_first_commit(spark, path):
@@ -47,7 +87,7 @@ def test_a_batch_is_taken_once_even_after_compaction(spark, path):
     compact_table(spark, path)
     table = Table(spark, path).append(ids(spark, 1), batch=Batch("one"))
     assert values_of("id", table.read()) == [1, 2]
-    assert len(table.current_folders()) == 1
+    assert len(parquet_files(path)) == 1
 
 
 def test_the_slower_of_two_writers_fails(spark, path):
@@ -64,12 +104,13 @@ def test_appended_rows_must_have_the_same_columns(spark, path):
         table.append(small_frame(spark, [("2",)], "id string"))
 
 
-def test_only_the_named_partitions_are_replaced(spark, path):
+def test_only_the_named_files_are_replaced(spark, path):
     ddl, may, june = "id long, day date", date(2024, 5, 1), date(2024, 6, 1)
     table = Table(spark, path, partition_by="day")
     table.replace(small_frame(spark, [(1, may), (2, june), (3, None)], ddl))
     changed = small_frame(spark, [(20, june), (30, None)], ddl)
-    table.append(changed, replacing=table.partitions_of(changed))
+    outdated = files_of(table.read().filter("id > 1").select(source_file()))
+    table.append(changed, replacing=outdated)
     assert dict(read_table(spark, path).collect()) == {1: may, 20: june, 30: None}
 
 

@@ -26,17 +26,20 @@ def challenge(
     """Save the candidate as the next version, and serve it if it beats the current model.
 
     What counts is the RMSE on the test side of ``new_trips``. Both models are returned, and both
-    have that RMSE among their stored metrics as ``new_rmse``.
+    have that RMSE among their stored metrics as ``new_rmse``. The candidate's also name the version
+    that it ``challenged``.
     """
     both = candidate.predict(current.predict(held_out_rows(new_trips), "current"), "candidate")
     errors = (F.sqrt(F.avg(squared_error(name))) for name in ("current", "candidate"))
     rows, current_rmse, candidate_rmse = both.agg(F.count("*"), *errors).first()
 
-    def tested(model: DurationModel, rmse: float | None) -> DurationModel:
-        return replace(model, metrics=model.metrics | {"new_test_rows": rows, "new_rmse": rmse})
+    def tested(model: DurationModel, rmse: float | None, **facts: str) -> DurationModel:
+        outcome = {"new_test_rows": rows, "new_rmse": rmse}
+        return replace(model, metrics=model.metrics | outcome | facts)
 
     current = tested(current, current_rmse)
-    candidate = replace(tested(candidate, candidate_rmse), version=store.next_version())
+    candidate = tested(candidate, candidate_rmse, challenged=current.version)
+    candidate = replace(candidate, version=store.next_version())
     store.add_metrics(current.version, current.metrics)
     store.save(candidate, serve=rows > 0 and candidate_rmse < current_rmse)
     by_version = {current.version: current_rmse, candidate.version: candidate_rmse}

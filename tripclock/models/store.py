@@ -3,20 +3,20 @@
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.errors import ModelNotLoadedError, SchemaError, TrainingError
 from tripclock.models.model import OUTPUT, DurationModel
-from tripclock.sources.files import Journal, Location
+from tripclock.sources.files import Location, StoredState, replace_folder
 
 
 class ModelStore:
-    """Pipelines under ``path/pipelines``, and a journal of versions, features and metrics.
+    """Pipelines under ``path/pipelines``, and a record of versions, features and metrics.
 
-    A pipeline is saved to a new folder and only then entered in the journal, so a stop at any
+    A pipeline is saved to a new folder and only then entered in the record, so a stop at any
     point leaves a complete served model. An instance sees the store as it was on opening, plus its
     own changes.
     """
@@ -24,17 +24,17 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._stored = StoredState(spark, f"{path}/_state")
 
     @property
     def served(self) -> str | None:
         """The version that scoring uses."""
-        return self._journal.state.get("served")
+        return self._stored.state.get("served")
 
     @property
     def versions(self) -> dict[str, dict]:
         """The folder, features, settings and metrics of every saved version."""
-        return self._journal.state.get("versions", {})
+        return self._stored.state.get("versions", {})
 
     def next_version(self) -> str:
         """An unused name in the series v1.0, v2.0, ..."""
@@ -45,10 +45,11 @@ class ModelStore:
 
     def save(
         self, model: DurationModel, *, serve: bool = True, check_on: DataFrame | None = None
-    ) -> None:
+    ) -> DurationModel:
         """Save the model in place of any of the same version, and serve it unless told not to.
 
-        With ``check_on``, it counts only if its saved form predicts those rows just as it does.
+        With ``check_on``, it counts only if its saved form predicts those rows just as it does, and
+        that reloaded form is returned.
         """
         entry = {
             "folder": f"pipelines/{uuid.uuid4().hex}",
@@ -58,10 +59,12 @@ class ModelStore:
         }
         model.pipeline.save(f"{self._path}/{entry['folder']}")
         if check_on is not None:
-            both = self._open(model.version, entry).predict(model.predict(check_on), "reloaded")
+            predicted, model = model.predict(check_on), self._open(model.version, entry)
+            both = model.predict(predicted, "reloaded")
             if both.filter(F.col("reloaded") != F.col("prediction")).count():
                 raise TrainingError(f"Model {model.version} predicts differently once reloaded")
         self._commit(model.version if serve else self.served, {model.version: entry})
+        return model
 
     def serve(self, version: str) -> None:
         """Switch scoring to a saved version, for instance to take back a promotion."""
@@ -90,7 +93,7 @@ class ModelStore:
         return DurationModel(pipeline, features, entry["settings"], version, entry["metrics"])
 
     def _commit(self, served: str | None, entries: dict[str, dict]) -> None:
-        self._journal.commit({"served": served, "versions": self.versions | entries})
+        self._stored.commit({"served": served, "versions": self.versions | entries})
 
 
 class ServedModel:
@@ -138,6 +141,18 @@ def import_model(
     return {"version": version, "features": list(features)}
 
 
+def export_model(spark: SparkSession, model_path: str, published_path: str) -> dict:
+    """Publish the served model at a fixed path, for programs that have only Spark.
+
+    ``PipelineModel.load`` on that path gives a model that takes the features by name and adds
+    ``prediction``. The model published before stays in place until the new one is complete.
+    """
+    model = ModelStore(spark, model_path).load()
+    naming = SQLTransformer(statement=f"SELECT *, {OUTPUT} AS prediction FROM __THIS__")
+    replace_folder(spark, published_path, PipelineModel([*model.pipeline.stages, naming]).save)
+    return {"version": model.version, "features": list(model.features)}
+
+
 def serve_version(spark: SparkSession, model_path: str, version: str) -> None:
     """Serve a saved version of the model from now on."""
     ModelStore(spark, model_path).serve(version)

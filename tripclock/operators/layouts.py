@@ -40,6 +40,19 @@ def conform(trips: DataFrame, schema: StructType) -> DataFrame:
     return in_schema(trips.withColumnsRenamed(RENAMED), schema)
 
 
+def as_stored(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns that a table has; raise a ``SchemaError`` if one is lacking or too wide."""
+    given = {field.name: field.dataType for field in rows.schema}
+    misfits = [
+        f.name
+        for f in schema
+        if f.name not in given or _wider(f.name, f.dataType, given[f.name]) != f.dataType
+    ]
+    if misfits:
+        raise SchemaError(f"The rows do not fit the table's column {', '.join(misfits)}")
+    return in_schema(rows, schema)
+
+
 def in_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that ``rows`` lack are null."""
     present = {name: column(name) for name in rows.columns}

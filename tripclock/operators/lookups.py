@@ -1,8 +1,11 @@
 """Joins in which one key may have a third of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,6 +15,9 @@ BROADCAST_ROWS = 2_000_000
 HOT_ROWS = 100_000
 HOT_SAMPLE = 0.001
 MAX_HOT_KEYS = 10_000
+# A lookup's ids are located in so many equal steps, and described by at most so many ranges.
+ID_STEPS = 4096
+ID_RANGES = 48
 
 
 class Lookup:
@@ -27,14 +33,15 @@ class Lookup:
         self._key = key
         numbered = isinstance(entries.schema[key].dataType, IntegralType)
         ends = [F.min(key), F.max(key)] if numbered else []
-        self._size, *self._range = entries.agg(F.count("*"), *ends).first()
+        self._size, *span = entries.agg(F.count("*"), *ends).first()
+        self._nearby = self._id_ranges(*span) if span and self._size else F.lit(self._size > 0)
 
     def join(self, rows: DataFrame, how: str, *, also_on: Sequence[str] = ()) -> DataFrame:
         """An inner, semi or anti join of ``rows``, on the left, with the lookup."""
         on = [self._key, *also_on]
-        if self._range and how != "left_anti":
-            # This reaches the scan, which then skips the row groups of older or newer ids.
-            rows = rows.filter(F.col(self._key).between(*self._range))
+        if how != "left_anti":
+            # This reaches the scan, which then skips the row groups and pages of all other ids.
+            rows = rows.filter(self._nearby)
         if self._size <= BROADCAST_ROWS:
             return rows.join(F.broadcast(self._entries), on, how)
         hot_keys = self._hot_keys(rows)
@@ -44,6 +51,15 @@ class Lookup:
         in_place = rows.filter(hot).join(F.broadcast(self._entries.filter(hot)), on, how)
         return in_place.union(rows.filter(~hot).join(self._entries, on, how))
 
+    def _id_ranges(self, low: int, high: int) -> Column:
+        """A filter that all ids pass, and that leaves out the widest gaps between them."""
+        key = F.col(self._key)
+        step = F.floor((key.cast("double") - low) / ((high - low) / ID_STEPS + 1))
+        runs = sorted(self._entries.groupBy(step).agg(F.min(key), F.max(key)).collect())
+        widest = sorted(range(1, len(runs)), key=lambda n: runs[n - 1][2] - runs[n][1])
+        cuts = [0, *sorted(widest[: ID_RANGES - 1]), len(runs)]
+        return reduce(or_, (key.between(runs[a][1], runs[b - 1][2]) for a, b in pairwise(cuts)))
+
     def _hot_keys(self, rows: DataFrame) -> list:
         counts = rows.select(self._key).sample(HOT_SAMPLE, seed=0).groupBy(self._key).count()
         hot = counts.filter(F.col("count") > HOT_ROWS * HOT_SAMPLE)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tripclock.session import checkpointed, small_frame
 
+# The low bits of a monotonically increasing id count the rows of its partition.
+_SERIAL_BITS = 33
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]
@@ -49,28 +52,43 @@ def running_totals(
     return sliced.join(offsets, ["_group", "_slice"]).withColumns(through).drop("_group", "_slice")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 1 without gaps in the given order; also return how many there are.
+def in_sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted across partitions, and checkpointed."""
+    return checkpointed(clustered(rows, *order))
+
+
+def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in sorted, even ranges, so that each file or row group covers few keys.
 
     Rows that tie are told apart by the partition they came from, so that a flood of equal rows is
-    spread over slices too.
+    spread over ranges too.
     """
-    sliced = checkpointed(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    # One row per shuffle partition, however large the input: safe to collect and to broadcast.
-    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number the rows from 1 without gaps in the given order; also return how many there are."""
+    numbered, count, _ = number_in_place(in_sorted_slices(rows, order), name, F.lit(True))
+    return numbered, count
+
+
+def number_in_place(rows: DataFrame, name: str, wanted: Column) -> tuple[DataFrame, int, int]:
+    """Number the ``wanted`` rows from 1 as they lie; also count them, and those left out.
+
+    ``rows`` must be cached or checkpointed, so that both passes see the same partitions.
+    """
+    sliced = rows.withColumn("_slice", F.spark_partition_id())
+    # One row per partition, however large the input: safe to collect and to broadcast.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count_if(wanted), F.count("*")).collect())
     starts = list(accumulate((size for _, size, _ in slices), initial=0))
     shifts = small_frame(
         rows.sparkSession,
-        [(index, start + 1 - serial) for (index, _, serial), start in zip(slices, starts)],
+        [(index, start + 1) for (index, _, _), start in zip(slices, starts)],
         "_slice int, _shift long",
     )
-    numbered = sliced.join(F.broadcast(shifts), "_slice").withColumn(
-        name, F.col("_serial") + F.col("_shift")
-    )
-    return numbered.drop("_slice", "_serial", "_shift"), starts[-1]
+    serial = F.monotonically_increasing_id().bitwiseAND(2**_SERIAL_BITS - 1)
+    numbered = sliced.filter(wanted).withColumn("_serial", serial).join(F.broadcast(shifts), "_slice")
+    numbered = numbered.withColumn(name, F.col("_serial") + F.col("_shift"))
+    left_out = sum(total for _, _, total in slices) - starts[-1]
+    return numbered.drop("_slice", "_serial", "_shift"), starts[-1], left_out

@@ -9,7 +9,7 @@ from tripclock.plans.ingest import ingest_trips
 from tripclock.plans.silver import build_silver
 from tripclock.plans.training import train_served_model
 from tripclock.session import new_workspace, small_frame
-from tripclock.sources.files import Journal
+from tripclock.sources.files import StoredState
 from tripclock.sources.inputs import RawTables
 
 log = logging.getLogger(__name__)
@@ -37,14 +37,14 @@ def ingest_and_train(spark: SparkSession, source_path: str, root: str, run_name:
         "silver": lambda: build_silver(spark, bronze, silver, f"{root}/serving"),
         "training": lambda: train_served_model(spark, silver, f"{root}/models"),
     }
-    journal = Journal(spark, f"{root}/runs/{run_name}")
-    if journal.state.get("source", source_path) != source_path:
-        raise TripclockError(f"Run {run_name} was started on {journal.state['source']}")
-    finished = journal.state.get("finished", {})
+    progress = StoredState(spark, f"{root}/runs/{run_name}")
+    if progress.state.get("source", source_path) != source_path:
+        raise TripclockError(f"Run {run_name} was started on {progress.state['source']}")
+    finished = progress.state.get("finished", {})
     for name, stage in stages.items():
         if name not in finished:
             finished = finished | {name: stage()}
-            journal.commit({"source": source_path, "finished": finished})
+            progress.commit({"source": source_path, "finished": finished})
         log.info("Run %s, stage %s: %s", run_name, name, finished[name])
     return {fact: value for facts in finished.values() for fact, value in facts.items()}
 

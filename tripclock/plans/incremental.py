@@ -14,6 +14,7 @@ from tripclock.operators.cleaning import clean_trips
 from tripclock.operators.corrections import rows_of, superseding_deliveries
 from tripclock.operators.layouts import common_schema, conform
 from tripclock.operators.lookups import Lookup
+from tripclock.operators.ranking import clustered
 from tripclock.operators.reports import average_duration
 from tripclock.operators.sampling import halves_by_time
 from tripclock.plans.shared_sql import (
@@ -23,75 +24,78 @@ from tripclock.plans.shared_sql import (
     PICKUP_MONTH_SQL,
 )
 from tripclock.schemas import CALENDAR, DELIVERIES, DURATION, PICKUP
-from tripclock.session import new_workspace
+from tripclock.session import checkpointed, new_workspace
 from tripclock.sources.inputs import raw_deliveries, raw_trips, read_deliveries, read_trips
-from tripclock.sources.tables import Table
+from tripclock.sources.tables import Table, files_of, source_file
 
 MONTH = "pickup_month"
+# About 25 MB. Correcting a trip rewrites the file that it is in.
+FILE_ROWS = 1_000_000
 
 
 class MonthlySilver:
-    """A silver table by pickup month that takes deliveries.
+    """A silver table by pickup month, clustered by ``trip_id``, that takes deliveries.
 
     It holds clean trips only, and is read like any other table. What it has taken in is recorded
-    in tables beside it. Those are written first, but a write counts only once the rows' commit
-    names it, so that they agree wherever a run stops.
+    in tables beside it. Those are written first, but their rows count only once the trips' commit
+    names their number, so that all agree wherever a run stops.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
         self.table = Table(spark, path, partition_by=MONTH)
 
     def read(self) -> DataFrame:
         """The clean trips."""
         return self.table.read()
 
-    def start(self, trips: DataFrame) -> None:
+    def start(self, trips: DataFrame, file_rows: int = FILE_ROWS) -> None:
         """Make the clean rows of ``trips`` the whole table, with room for deliveries' columns."""
-        self.table.replace(_filed(trips, common_schema(trips.schema, DELIVERIES)))
+        rows = clustered(_filed(trips, common_schema(trips.schema, DELIVERIES)), MONTH, "trip_id")
+        self.table = Table(self._spark, self.table.path, MONTH, file_rows).replace(rows)
 
     def loaded_deliveries(self) -> DataFrame | None:
         """The ``delivered_at`` of every delivery that has been loaded, if any has."""
-        version = self.table.notes.get("ledger_version")
-        return self._ledger().read(version=version) if version else None
+        return self._recorded("loads")
 
     def load(self, deliveries: DataFrame) -> None:
         """Append the clean rows of the deliveries that are not loaded yet; touch no old file."""
         layout, loaded = self._layout(), self.loaded_deliveries()
-        known = deliveries.select("delivered_at")
         if loaded is not None:
-            known = known.union(loaded)
             deliveries = Lookup(loaded, "delivered_at").join(deliveries, "left_anti")
-        fresh = _filed(deliveries, layout)
-        ledger = self._ledger().replace(known.distinct())
-        self.table.append(fresh, notes={"ledger_version": ledger.version})
+        fresh = clustered(_filed(deliveries, layout), MONTH, "trip_id")
+        notes = self._record("loads", deliveries.select("delivered_at").distinct())
+        self.table.append(fresh, notes=notes)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each trip's latest delivery replace its stored rows, unless those are as recent.
 
-        Only the months that hold a replaced row are rewritten. Finding them reads nothing but ids.
+        Only the files that hold a replaced row are rewritten. Finding them reads nothing but ids,
+        and of those only the ranges that were delivered. The winning deliveries are recorded, as
+        silver itself could not tell that a trip was withdrawn, and a replay would bring it back.
         """
-        layout, number = self._layout(), self.table.notes.get("merges", 0) + 1
-        winners = Lookup(self._record_winners(deliveries, number), "trip_id")
-        months = self.table.partitions_of(winners.join(self.read(), "left_semi"))
-        kept = winners.join(self.table.read(partitions=months), "left_anti")
-        fresh = _filed(rows_of(deliveries, winners), layout)
-        self.table.append(fresh.unionByName(kept), replacing=months, notes={"merges": number})
-
-    def _record_winners(self, deliveries: DataFrame, number: int) -> DataFrame:
-        """Store and return each trip's superseding delivery, in place of a stopped merge's.
-
-        Silver itself could not tell that a trip was withdrawn, and a replay would bring it back.
-        """
-        record = Table(self._spark, f"{self._path}/_merges", partition_by="merge")
-        known = record.read().filter(F.col("merge") < number) if number > 1 else None
-        winners = superseding_deliveries(deliveries, known).withColumn("merge", F.lit(number))
-        own = [f"merge={number}"]
-        return record.append(winners, replacing=own).read(partitions=own).drop("merge")
-
-    def _ledger(self) -> Table:
-        return Table(self._spark, f"{self._path}/_deliveries")
+        layout = self._layout()
+        latest = checkpointed(superseding_deliveries(deliveries, self._recorded("merges")))
+        winners = Lookup(latest, "trip_id")
+        files = files_of(winners.join(self.read().select("trip_id", source_file()), "left_semi"))
+        kept = winners.join(self.table.read(files), "left_anti")
+        rows = _filed(rows_of(deliveries, winners), layout).unionByName(kept)
+        notes = self._record("merges", latest)
+        self.table.append(clustered(rows, MONTH, "trip_id"), replacing=files, notes=notes)
+
+    def _recorded(self, name: str) -> DataFrame | None:
+        """The rows of all runs that count; those that a stopped run left are taken out first."""
+        record, runs = self.table.companion(name), self.table.notes.get(name, 0)
+        if record.notes.get("run", 0) > runs:
+            stale = files_of(record.read().filter(F.col("run") > runs).select(source_file()))
+            record.append(record.read(files=[]), replacing=stale, notes={"run": runs})
+        return record.read().drop("run") if runs else None
+
+    def _record(self, name: str, rows: DataFrame) -> dict:
+        """Store the next run's rows, and return the note that will make them count."""
+        run = self.table.notes.get(name, 0) + 1
+        self.table.companion(name).append(rows.withColumn("run", F.lit(run)), notes={"run": run})
+        return {name: run}
 
     def _layout(self) -> StructType:
         derived = (DURATION, *CALENDAR, MONTH)
@@ -103,9 +107,11 @@ def _filed(trips: DataFrame, layout: StructType) -> DataFrame:
     return clean_trips(conform(trips, layout)).withColumn(MONTH, month_start(PICKUP))
 
 
-def start_monthly_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
+def start_monthly_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, *, file_rows: int = FILE_ROWS
+) -> None:
     """Replace silver with the clean bronze trips, stored by month and ready for deliveries."""
-    MonthlySilver(spark, silver_path).start(read_trips(spark, bronze_path))
+    MonthlySilver(spark, silver_path).start(read_trips(spark, bronze_path), file_rows)
 
 
 def load_deliveries(spark: SparkSession, deliveries_path: str, silver_path: str) -> None:

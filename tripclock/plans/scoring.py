@@ -1,10 +1,12 @@
 """Scoring tables of requests and trips with saved models, and logging the predictions."""
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tripclock.models.evaluation import evaluate
 from tripclock.models.features import training_rows
 from tripclock.models.linear import fit_linear
 from tripclock.models.model import DurationModel
-from tripclock.models.store import ModelStore
+from tripclock.models.store import ModelStore, export_model
 from tripclock.operators.cleaning import clean_trips, model_ready_trips
 from tripclock.operators.requests import (
     is_scorable,
@@ -23,15 +25,18 @@ from tripclock.operators.requests import (
     with_default_payment,
 )
 from tripclock.plans.training import fit_served_trees
-from tripclock.schemas import DURATION, PREDICTIONS, REQUEST_FIELDS
+from tripclock.schemas import DURATION, PREDICTIONS, REQUEST_FIELDS, REQUESTS
 from tripclock.session import cached, new_workspace, side_by_side
 from tripclock.sources.inputs import RawTables, raw_requests, raw_trips, read_requests, read_trips
-from tripclock.sources.prediction_log import PredictionLog
+from tripclock.sources.prediction_log import Appended, PredictionLog, in_order_of_receipt
 from tripclock.sources.tables import Batch, Table, read_table
 
 log = logging.getLogger(__name__)
 
 PREDICTED = "predicted_duration"
+# The HTTP status codes of an answered call and of one whose request is invalid.
+ANSWERED = 200
+UNPROCESSABLE = 422
 
 
 def estimate() -> Column:
@@ -45,10 +50,48 @@ def score(model: DurationModel, requests: DataFrame) -> DataFrame:
     return scored.withColumn("model_version", F.lit(model.version))
 
 
-def log_predictions(model: DurationModel, requests: DataFrame, log_path: str, batch: Batch) -> int:
-    """Append a prediction for each scorable request to the log, once; return how many."""
+def log_predictions(
+    model: DurationModel, requests: DataFrame, log_path: str, batch: Batch, in_order: bool = False
+) -> Appended:
+    """Append a prediction for each scorable request to the log, once, from one scan.
+
+    Ids follow the requests as they lie, or with ``in_order`` their receipt, which costs a sort.
+    """
     prediction_log = PredictionLog(requests.sparkSession, log_path)
-    return prediction_log.append(scorable(requests), partial(score, model), batch)
+    requests = requests.select(REQUESTS.names)
+    how = is_scorable(requests), partial(score, model), batch
+    if in_order:
+        return prediction_log.append(in_order_of_receipt(requests), *how)
+    with cached(requests):
+        return prediction_log.append(requests, *how)
+
+
+class Estimator:
+    """Answers single calls with the served model, loaded once, and logs them if given a log."""
+
+    def __init__(self, spark: SparkSession, model_path: str, log_path: str | None = None):
+        self._spark = spark
+        self._log_path = log_path
+        self._model = ModelStore(spark, model_path).load()
+
+    def answer(self, request: Mapping[str, object]) -> dict:
+        """The estimate and the model's version, and the ``id`` under which it was logged first.
+
+        A request is judged like a raw call's body; an invalid one raises ``InvalidRequestError``.
+        """
+        call = self._spark.range(1, numPartitions=1).select(
+            F.now().alias("requested_at"), F.lit(json.dumps(dict(request))).alias("body")
+        )
+        with cached(validate_bodies(call)) as validated:
+            if error := validated.first()["error"]:
+                raise InvalidRequestError(f"The request is invalid: {error}")
+            scoring = partial(score, self._model)
+            reply = scoring(validated).select(estimate(), "model_version").first().asDict()
+            if self._log_path:
+                prediction_log = PredictionLog(self._spark, self._log_path)
+                prediction_log.append(validated, F.lit(True), scoring)
+                reply["id"] = prediction_log.last_id
+        return reply
 
 
 def estimate_trip(
@@ -61,28 +104,30 @@ def estimate_trip(
     month: int,
     *,
     payment_type: int | None = None,
+    log_path: str | None = None,
 ) -> dict:
-    """Estimate the minutes of a single trip with the served model, without logging it."""
+    """Estimate the minutes of a single trip with the served model; log it if a log is named."""
     values = (trip_distance, passenger_count, pickuphour, dayof_week, month, payment_type)
-    fields = (F.lit(v).cast("double").alias(name) for name, v in zip(REQUEST_FIELDS, values))
-    scored = score(ModelStore(spark, model_path).load(), spark.range(1).select(*fields))
-    answer = scored.select(estimate(), "model_version").first()
-    if answer is None:
-        raise InvalidRequestError("A trip needs a finite distance, riders, hour, weekday and month")
-    return answer.asDict()
+    return Estimator(spark, model_path, log_path).answer(dict(zip(REQUEST_FIELDS, values)))
 
 
 def score_request_table(
-    spark: SparkSession, requests_path: str, model_path: str, log_path: str, batch_name: str
+    spark: SparkSession,
+    requests_path: str,
+    model_path: str,
+    log_path: str,
+    batch_name: str,
+    *,
+    in_order: bool = False,
 ) -> dict:
     """Score a table of requests with the served model and append the predictions to the log.
 
-    The log takes each ``batch_name`` once, so a finished or interrupted run can be repeated.
+    The log takes each ``batch_name`` once, so a finished or interrupted run can be repeated. With
+    ``in_order``, the new ids follow the time of receipt.
     """
     model, requests = ModelStore(spark, model_path).load(), read_requests(spark, requests_path)
     model.require_features(requests)
-    logged = log_predictions(model, requests, log_path, Batch(batch_name))
-    report = {"logged": logged, "unusable": requests.filter(~is_scorable(requests)).count()}
+    report = log_predictions(model, requests, log_path, Batch(batch_name), in_order)._asdict()
     log.info("Requests of %s: %s", batch_name, report)
     return report
 
@@ -149,7 +194,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable request with the saved model's prediction, as logged, and its estimate."""
     model_path, log_path = serve_first_model(spark, data_dir), f"{new_workspace(spark)}/log"
     score_request_table(spark, RawTables(data_dir).requests, model_path, log_path, "requests")
-    logged = PredictionLog(spark, log_path).read()
+    logged = read_table(spark, log_path)
     return logged.select("request_id", *REQUEST_FIELDS, PREDICTED, estimate(), "model_version")
 
 
@@ -158,8 +203,17 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(data_dir)
     model_path, log_path = serve_first_model(spark, data_dir), f"{new_workspace(spark)}/log"
     import_prediction_log(spark, raw.predictions, log_path)
-    score_request_table(spark, raw.requests, model_path, log_path, "requests")
-    return PredictionLog(spark, log_path).read().select("id", "request_id", *PREDICTIONS.names[1:])
+    score_request_table(spark, raw.requests, model_path, log_path, "requests", in_order=True)
+    return read_table(spark, log_path).select("id", "request_id", *PREDICTIONS.names[1:])
+
+
+def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request as scored by the served model and by its published copy."""
+    model_path, published = serve_first_model(spark, data_dir), f"{new_workspace(spark)}/published"
+    export_model(spark, model_path, published)
+    requests = raw_requests(spark, data_dir).select("request_id", *REQUEST_FIELDS).distinct()
+    served = ModelStore(spark, model_path).load().predict(scorable(requests), "served_prediction")
+    return PipelineModel.load(published).transform(served).select(*served.columns, "prediction")
 
 
 def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripclock.operators.cleaning import clean_trips, derive_features
 from tripclock.operators.corrections import rows_of, superseding_deliveries
 from tripclock.operators.lookups import Lookup
+from tripclock.operators.ranking import clustered
 from tripclock.operators.reports import (
     REPORT_KEY,
     SERVICE_REPORTS,
@@ -28,13 +29,14 @@ class StoredReports:
 
     A correction is booked as in accounting: a new entry takes back what the trip added and adds
     what it is now. No entry is ever rewritten, and the reports only add up the entries that they
-    have not seen, so an update writes in proportion to its deliveries. The totals are whole
+    have not seen, so an update writes in proportion to its deliveries. The ledger is clustered by
+    ``trip_id``, so it also reads only the pages around the delivered ids. The totals are whole
     numbers, which makes the result equal to a full recomputation.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._reports = Table(spark, path)
-        self._ledger = Table(spark, f"{path}/_ledger", partition_by="booking")
+        self._ledger = self._reports.companion("ledger")
 
     def read(self) -> DataFrame:
         """One row per report and group: its trips and their average duration."""
@@ -43,8 +45,8 @@ class StoredReports:
     def start(self, trips: DataFrame) -> None:
         """Begin anew, with the clean rows of ``trips``, which any delivery can correct."""
         base = clean_trips(trips).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-        first = self._ledger.version + 1
-        self._ledger.replace(self._booked(_entries(base)), notes={"first_booking": first})
+        entries, notes = self._booked(_entries(base))
+        self._ledger.replace(entries, notes=notes | {"first_booking": notes["booking"]})
         self._catch_up()
 
     def update(self, deliveries: DataFrame) -> None:
@@ -55,18 +57,22 @@ class StoredReports:
         corrected = winners.join(ledger.drop("delivered_at", "booking"), "inner")
         taken_back = corrected.withColumns({name: -F.col(name) for name in TOTALS})
         added = _entries(derive_features(rows_of(deliveries, winners)))
-        self._ledger.append(self._booked(add_up(added.unionByName(taken_back), *_ENTRY_KEY)))
+        changes = checkpointed(add_up(added.unionByName(taken_back), *_ENTRY_KEY))
+        entries, notes = self._booked(changes)
+        self._ledger.append(entries, notes=notes)
         self._catch_up()
 
-    def _booked(self, entries: DataFrame) -> DataFrame:
-        return entries.withColumn("booking", F.lit(self._ledger.version + 1))
+    def _booked(self, entries: DataFrame) -> tuple[DataFrame, dict]:
+        booking = self._ledger.notes.get("booking", 0) + 1
+        numbered = entries.withColumn("booking", F.lit(booking))
+        return clustered(numbered, "trip_id"), {"booking": booking}
 
     def _catch_up(self) -> None:
         """Add the bookings that the reports lack, including any that a stopped run left."""
         seen = self._reports.notes.get("booking", 0)
         earlier = self._reports.read() if seen >= self._ledger.notes["first_booking"] else None
         reports = service_reports(self._ledger.read().filter(F.col("booking") > seen), earlier)
-        self._reports.replace(reports, notes={"booking": self._ledger.version})
+        self._reports.replace(reports, notes={"booking": self._ledger.notes["booking"]})
 
 
 def _entries(trips: DataFrame) -> DataFrame:

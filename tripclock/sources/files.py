@@ -1,21 +1,41 @@
-"""Paths on whatever file system the cluster uses, and a journal of small JSON records."""
+"""Paths on whatever file system the cluster uses, swapping a folder, and a small stored state."""
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tripclock.errors import ConcurrentWriteError
+from tripclock.errors import ConcurrentWriteError, TripclockError
+
+# In the name of every file and folder that this process has made and may therefore remove.
+_RUN = uuid.uuid4().hex
+
+
+def own_name() -> str:
+    """An unused name that marks a file or folder as made by this run."""
+    return f"{_RUN}-{uuid.uuid4().hex[:12]}"
 
 
 class Location:
-    """A path on any Hadoop file system. There is deliberately no way to delete one."""
+    """A path on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def is_own(self) -> bool:
+        """Whether this run made it, under an ``own_name``."""
+        return _RUN in self._path.getName()
+
     def exists(self) -> bool:
         """Whether anything lies at the path, which may be a glob."""
         return bool(self._files.globStatus(self._path))
@@ -25,64 +45,108 @@ class Location:
         return self._files.isFile(self._path)
 
     def matches(self) -> list[str]:
-        """The names that the path, read as a glob, matches, in ascending order."""
-        return [found.getPath().getName() for found in self._files.globStatus(self._path) or ()]
+        """The full paths that the path, read as a glob, matches, in ascending order."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._path) or ()]
 
-    def last_match(self) -> str | None:
-        """The last of ``matches``, without fetching the others from the JVM."""
-        found = self._files.globStatus(self._path)
-        return found[len(found) - 1].getPath().getName() if found else None
-
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._path)
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._without_side_files().open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    @property
-    def uri(self) -> str:
-        """The path with its scheme and authority spelled out."""
-        return self._files.makeQualified(self._path).toString()
-
-    def create(self, content: bytes) -> bool:
-        """Create the file in one step, so that nobody sees a part. False if it exists already."""
-        if self._files.exists(self._path):
-            return False
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write(self, content: bytes) -> None:
+        """Make ``content`` that of a small file."""
+        stream = self._without_side_files().create(self._path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        return self._files.rename(draft, self._path)
 
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to an unused path."""
+        target = Location(self._spark, path)._path
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise TripclockError(f"Could not move {self.uri} to {path}")
 
-class Journal:
-    """Numbered JSON records in a folder, of which the newest is the current state.
+    def discard(self) -> None:
+        """Remove a file or folder of this run's own. Anything else is refused."""
+        if not self.is_own:
+            raise TripclockError(f"{self.uri} was not made by this run")
+        self._files.delete(self._path, True)
 
-    Adding a record is the one step that makes earlier work count: a job that stops before it has
-    changed nothing. ``number`` and ``state`` are those found on opening, or committed since.
+    def _without_side_files(self):
+        """Locally, a checksum is a second file, which a reader could find out of step."""
+        return self._files.getRawFileSystem() if self.uri.startswith("file:") else self._files
+
+
+def upkeep_folder(path: str) -> str:
+    """Beside ``path``, the folder for its ``staged`` writes and its ``retired`` content."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.upkeep"
+
+
+@contextmanager
+def staging(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused folder in which to prepare a write to ``path``; it is removed if the block fails."""
+    staged = f"{upkeep_folder(path)}/staged/{own_name()}"
+    try:
+        yield staged
+    except Exception:
+        Location(spark, staged).discard()
+        raise
+
+
+def retire(old: Location, path: str) -> None:
+    """Set aside what ``path`` no longer needs. Expiring it is left to the owner of the storage."""
+    old.move_to(f"{upkeep_folder(path)}/retired/{uuid.uuid4().hex}-{old.uri.rpartition('/')[2]}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, and only then swap the two by renaming."""
+    finish_swap(spark, path)
+    with staging(spark, path) as staged:
+        write(staged)
+    Location(spark, staged).move_to(f"{upkeep_folder(path)}/next")
+    finish_swap(spark, path)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put a complete successor of ``path`` in place, if a stopped run has left one."""
+    successor, current = Location(spark, f"{upkeep_folder(path)}/next"), Location(spark, path)
+    if successor.exists():
+        if current.exists():
+            retire(current, path)
+        successor.move_to(path)
+
+
+class StoredState:
+    """A small JSON ``state``, as found on opening or committed since; ``number`` counts commits.
+
+    Commits alternate between two files, so one that is cut short leaves the one before readable.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
-        newest = Location(spark, f"{path}/*.json").last_match()
-        self.number = int(newest.removesuffix(".json")) if newest else 0
-        self.state = self.record(self.number) if newest else {}
-
-    def record(self, number: int) -> dict:
-        """The state as of the given record."""
-        return json.loads(self._location(number).read_text())
+        self.number, self.state = self._newest()
 
     def commit(self, state: dict) -> None:
-        """Add the next record, unless another writer has added it since this one looked."""
-        if not self._location(self.number + 1).create(json.dumps(state, indent=1).encode()):
+        """Store the next state, unless another writer has done so since this one looked."""
+        if self._newest()[0] != self.number:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
-        self.number += 1
-        self.state = state
-
-    def _location(self, number: int) -> Location:
-        return Location(self._spark, f"{self.path}/{number:010d}.json")
+        number = self.number + 1
+        record = json.dumps([number, state], indent=1).encode()
+        Location(self._spark, f"{self.path}/{number % 2}.json").write(record)
+        self.number, self.state = number, state
+
+    def _newest(self) -> list:
+        records = [[0, {}]]
+        for file in Location(self._spark, f"{self.path}/[01].json").matches():
+            try:
+                records.append(json.loads(Location(self._spark, file).read()))
+            except ValueError:
+                continue
+        return max(records, key=lambda record: record[0])

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripclock.errors import MissingInputError
+from tripclock.errors import MissingInputError, TripclockError
 from tripclock.functions.numbers import column
 from tripclock.schemas import REQUEST_FIELDS, TRIP_NUMBERS, TRIP_TIMES, require_columns
-from tripclock.sources.files import Location
-from tripclock.sources.tables import read_table
+from tripclock.sources.files import Location, StoredState
+from tripclock.sources.tables import generation_of, read_table
 
 # A backlog is worked off in micro-batches of about this size, so a stop repeats little work.
 MICRO_BATCH_BYTES = 256 * 2**30
 
 
 class RawTables:
-    """Where the five raw tables lie in a data folder. Each is a Parquet file or folder."""
+    """Where the six raw tables lie in a data folder. Each is a Parquet file or folder."""
 
     def __init__(self, data_dir: str):
         self.trips = f"{data_dir}/bronze_trips.parquet"
@@ -23,6 +23,7 @@ class RawTables:
         self.requests = f"{data_dir}/eta_requests.parquet"
         self.request_bodies = f"{data_dir}/eta_request_bodies.parquet"
         self.predictions = f"{data_dir}/eta_predictions.parquet"
+        self.links = f"{data_dir}/prediction_trips.parquet"
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -75,11 +76,21 @@ def raw_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, RawTables(data_dir).predictions)
 
 
-def read_arriving(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that land in the folder ``path``, or the one file that it names."""
+def read_arriving(
+    spark: SparkSession, path: str, schema: StructType, checkpoint_path: str
+) -> DataFrame:
+    """Stream the Parquet files that land in the folder ``path``, or the one file that it names.
+
+    A stream refuses to resume on a table that was rewritten: it would count the rows again.
+    """
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"No input at {path}")
+    followed, generation = StoredState(spark, f"{checkpoint_path}/inputs"), generation_of(spark, path)
+    if location.uri not in followed.state:
+        followed.commit(followed.state | {location.uri: generation})
+    if followed.state[location.uri] != generation:
+        raise TripclockError(f"{path} was rewritten since the stream at {checkpoint_path} began")
     if location.is_file():
         # A file stream takes only folders and patterns: give it a pattern with one match.
         folder, slash, name = path.rpartition("/")

@@ -1,14 +1,15 @@
 """The append-only log of every prediction that the service made."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripclock.errors import TripclockError
 from tripclock.operators.layouts import in_schema
-from tripclock.operators.ranking import number_rows
+from tripclock.operators.ranking import in_sorted_slices, number_in_place
 from tripclock.schemas import PREDICTIONS, REQUESTS
 from tripclock.sources.tables import Batch, Table
 
@@ -20,18 +21,34 @@ Scorer = Callable[[DataFrame], DataFrame]
 _HISTORY = Batch("imported history")
 
 
+class Appended(NamedTuple):
+    """How many requests an append logged, and how many it could not use."""
+
+    logged: int = 0
+    unusable: int = 0
+
+
+def in_order_of_receipt(requests: DataFrame) -> DataFrame:
+    """The requests sorted and stored, for an append whose ids must follow their time."""
+    return in_sorted_slices(requests, ["requested_at", "request_id"])
+
+
 class PredictionLog:
     """A table with one row per prediction: id, time, the request as scored, value and version.
 
-    The last id is committed together with the rows, so appending never reads the log.
+    It may begin as any Parquet folder of earlier predictions. From the first append on, the last id
+    is committed together with the rows, so appending does not read the log.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path)
 
-    def read(self) -> DataFrame:
-        """The whole log."""
-        return self._table.read()
+    @property
+    def last_id(self) -> int:
+        """The greatest id so far; 0 if there is none."""
+        if "last_id" in self._table.notes:
+            return self._table.notes["last_id"]
+        return _greatest_id(self._table.read()) if self._table.exists else 0
 
     def start_from(self, history: DataFrame) -> None:
         """Begin the log with the rows of an earlier one; what that did not record is null."""
@@ -39,22 +56,26 @@ class PredictionLog:
             return
         if self._table.exists:
             raise TripclockError("History can only start a log: its ids could clash with others")
-        last_id = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         rows = in_schema(history, LOG_SCHEMA)
-        self._table.append(rows, batch=_HISTORY, notes={"last_id": last_id})
+        self._table.append(rows, batch=_HISTORY, notes={"last_id": _greatest_id(history)})
 
-    def append(self, requests: DataFrame, score: Scorer, batch: Batch) -> int:
-        """Score requests and log them under the next ids, in order of receipt; return how many.
+    def append(
+        self, requests: DataFrame, usable: Column, score: Scorer, batch: Batch | None = None
+    ) -> Appended:
+        """Score the ``usable`` requests and log them under the next ids, without a shuffle.
 
-        Numbering reads its input twice, so it comes before the scoring. The log is created if need
-        be. A batch that it has already adds nothing.
+        ``requests`` are read twice, and must be cached or stored. The log is created if need be. A
+        batch that it has already adds nothing.
         """
-        if self._table.has(batch):
-            return 0
-        last_id = self._table.notes.get("last_id", 0)
-        receipt = ["requested_at", "request_id"]
-        numbered, count = number_rows(requests.select(REQUESTS.names), receipt, "id")
+        if batch and self._table.has(batch):
+            return Appended()
+        last_id = self.last_id
+        numbered, count, unusable = number_in_place(requests, "id", usable)
         rows = score(numbered).withColumns({"id": F.col("id") + last_id, "logged_at": F.now()})
         notes = {"last_id": last_id + count}
-        self._table.append(in_schema(rows, LOG_SCHEMA), batch=batch, notes=notes)
-        return count
+        self._table.append(in_schema(rows, LOG_SCHEMA), batch=batch, notes=notes, new_columns=True)
+        return Appended(count, unusable)
+
+
+def _greatest_id(predictions: DataFrame) -> int:
+    return predictions.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]

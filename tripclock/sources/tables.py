@@ -1,19 +1,27 @@
-"""Parquet tables whose writes become visible all at once or not at all."""
+"""Plain Parquet folders, written so that a job can be stopped anywhere and run again."""
 
 import uuid
 from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripclock.errors import MissingInputError, SchemaError
+from tripclock.errors import MissingInputError, SchemaError, TripclockError
 from tripclock.functions.numbers import column
 from tripclock.session import side_by_side
-from tripclock.sources.files import Journal, Location
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tripclock.sources.files import (
+    Location,
+    StoredState,
+    finish_swap,
+    own_name,
+    replace_folder,
+    retire,
+    staging,
+    upkeep_folder,
+)
 
 
 class Batch(NamedTuple):
@@ -24,66 +32,63 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """Parquet folders under ``path/_data``, and a journal that says which of them are current.
-
-    Spark's own overwrite deletes the old rows before the new ones exist, and its append can be
-    seen half done. Here every write goes to a new folder and counts once the journal lists it.
-    Nothing is deleted; ``unused_folders`` tells what the owner of the storage may expire.
+    """The one writer's handle on a Parquet folder, which any tool can read as it is.
 
-    An instance sees the table as it was on opening, plus its own writes.
+    Rows are first written beside the folder. A replacement is then swapped in. An append is entered
+    in ``_state``, with the batch that it finishes, and its files are moved in. Opening a table
+    completes such renames if a run stopped among them. Files have at most ``file_rows`` rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, file_rows: int = 0
+    ):
+        finish_swap(spark, path)
         self._spark = spark
-        self._path = path
-        self._data = f"{path}/_data"
-        self._journal = Journal(spark, f"{path}/_journal")
-        self._partition_by = partition_by or self._journal.state.get("partition_by")
-
-    @property
-    def version(self) -> int:
-        """The number of writes committed so far."""
-        return self._journal.number
+        self.path = path
+        self._stored = StoredState(spark, f"{path}/_state")
+        self._partition_by = partition_by or self._stored.state.get("partition_by")
+        self._file_rows = file_rows or self._stored.state.get("file_rows", 0)
+        self._move_files()
 
     @property
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self.version > 0
+        """Whether the table has been written, by this library or by anything else."""
+        return bool(self._stored.state) or Location(self._spark, f"{self.path}/[^_.]*").exists()
 
     @property
     def schema(self) -> StructType:
-        """The columns of the table, known without opening a file."""
-        return StructType.fromJson(self._state()["schema"])
+        """The columns of the table."""
+        return self.read().schema
 
     @property
     def notes(self) -> dict:
         """Facts that the writers committed together with the rows."""
-        return self._journal.state.get("notes", {})
+        return self._stored.state.get("notes", {})
 
     def has(self, batch: Batch) -> bool:
         """Whether this batch has been committed."""
-        return self._journal.state.get("batches", {}).get(batch.writer, -1) >= batch.number
-
-    def read(
-        self, *, version: int | None = None, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """The rows, now or at an earlier version, of all partitions or of the named ones."""
-        state = self._state(version)
-        schema = StructType.fromJson(state["schema"])
-        paths = [
-            f"{self._data}/{folder}"
-            for folder in state["folders"]
-            if partitions is None or _partition(folder) in partitions
-        ]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*nulls)
-        rows = self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        return rows.select(*map(column, schema.names))
+        return self._stored.state.get("batches", {}).get(batch.writer, -1) >= batch.number
+
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given files."""
+        if not self._stored.state:
+            other_layout = "*.parquet" if self._partition_by else "*=*"
+            if Location(self._spark, f"{self.path}/{{_spark_metadata,{other_layout}}}").exists():
+                raise TripclockError(f"{self.path} is laid out so that added files would be hidden")
+        return _read(self._spark, self.path, self._stored.state, files)
+
+    def companion(self, name: str) -> "Table":
+        """A table of bookkeeping that belongs to this one, kept outside its folder."""
+        return Table(self._spark, f"{upkeep_folder(self.path)}/{name}", file_rows=self._file_rows)
 
     def replace(self, rows: DataFrame, *, notes: dict | None = None) -> "Table":
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
-        return self._commit(rows, kept=[], notes=notes or {}, batches={})
+        return self._swap(rows, {"notes": notes or {}})
+
+    def compact(self) -> "Table":
+        """Rewrite the many small files that frequent appends leave."""
+        rows = self.read().hint("rebalance", *filter(None, [self._partition_by]))
+        return self._swap(rows, self._stored.state | {"moves": None})
 
     def append(
         self,
@@ -92,86 +97,108 @@ class Table:
         replacing: Collection[str] = (),
         batch: Batch | None = None,
         notes: dict | None = None,
+        new_columns: bool = False,
     ) -> "Table":
-        """Add ``rows``, in the same step dropping what the partitions in ``replacing`` held.
+        """Add ``rows``, and take out the files in ``replacing``.
 
         The table is created if need be. A ``batch`` that it has already is skipped.
         """
         if batch and self.has(batch):
             return self
-        state = self._journal.state
         if self.exists:
-            self._require_same_columns(rows)
-        kept = [folder for folder in self._folders() if _partition(folder) not in replacing]
-        batches = state.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
-        return self._commit(rows, kept, self.notes | (notes or {}), batches)
+            self._require_fit(rows, new_columns)
+        with staging(self._spark, self.path) as staged:
+            self._write(rows, staged)
+        state = self._stored.state | self._layout(rows) | {"notes": self.notes | (notes or {})}
+        state["moves"] = {"in": staged.rpartition("/")[2], "out": [*map(self._within, replacing)]}
+        if batch:
+            state["batches"] = state.get("batches", {}) | {batch.writer: batch.number}
+        if replacing:
+            state["generation"] = uuid.uuid4().hex
+        self._stored.commit(state)
+        self._move_files()
+        return self
 
-    def compact(self) -> "Table":
-        """Rewrite the many small folders that frequent appends leave as one."""
-        return self._commit(self.read(), [], self.notes, self._journal.state["batches"])
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions, which must be by date, that ``rows`` belong to."""
-        value = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        found = rows.select(self._partition_by).distinct().select(value).collect()
-        return {f"{self._partition_by}={row[0]}" for row in found}
-
-    def current_folders(self) -> list[str]:
-        """The Parquet folders that make up the table, for tools that read it directly."""
-        return [f"{self._data}/{folder}" for folder in self._folders()]
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows, and of writes that failed or are still running."""
-        writes = Location(self._spark, f"{self._data}/write_id=*").matches()
-        stored = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self._data}/{folder}" for folder in sorted(stored - set(self._folders()))]
-
-    def _state(self, version: int | None = None) -> dict:
-        if not self.exists:
-            raise MissingInputError(f"No table at {self._path}")
-        return self._journal.state if version is None else self._journal.record(version)
-
-    def _folders(self) -> list[str]:
-        return self._journal.state.get("folders", [])
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [write]
-        partitions = Location(self._spark, f"{self._data}/{write}/{self._partition_by}=*")
-        return [f"{write}/{partition}" for partition in partitions.matches()]
-
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        stored = {(field.name, field.dataType.simpleString()) for field in self.schema}
-        differing = sorted({name for name, _ in stored ^ set(rows.dtypes)})
-        if differing:
-            raise SchemaError(f"{self._path}: new rows differ in {', '.join(differing)}")
-
-    def _commit(self, rows: DataFrame, kept: list[str], notes: dict, batches: dict) -> "Table":
-        write = f"write_id=v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._data}/{write}", partitionBy=self._partition_by)
-        self._journal.commit(
-            {
-                "folders": kept + self._folders_of(write),
-                "partition_by": self._partition_by,
-                "batches": batches,
-                "notes": notes,
-                "schema": rows.schema.jsonValue(),
-            }
-        )
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("maxRecordsPerFile", self._file_rows)
+        writer.parquet(folder, partitionBy=self._partition_by)
+
+    def _layout(self, rows: DataFrame) -> dict:
+        schema = rows.schema.jsonValue()
+        return {"schema": schema, "partition_by": self._partition_by, "file_rows": self._file_rows}
+
+    def _swap(self, rows: DataFrame, state: dict) -> "Table":
+        def write(folder: str) -> None:
+            self._write(rows, folder)
+            fresh = state | self._layout(rows) | {"generation": uuid.uuid4().hex}
+            StoredState(self._spark, f"{folder}/_state").commit(fresh)
+
+        replace_folder(self._spark, self.path, write)
+        self._stored = StoredState(self._spark, f"{self.path}/_state")
         return self
 
+    def _move_files(self) -> None:
+        """Carry out the last append. Its staged folder goes last, and so marks it as unfinished."""
+        moves = self._stored.state.get("moves")
+        folder = moves and f"{upkeep_folder(self.path)}/staged/{moves['in']}"
+        if not moves or not Location(self._spark, folder).exists():
+            return
+        pattern = "*/*.parquet" if self._partition_by else "*.parquet"
+        for file in Location(self._spark, f"{folder}/{pattern}").matches():
+            *partition, _ = self._within(file).split("/")
+            target = "/".join([self.path, *partition, f"part-{own_name()}.parquet"])
+            Location(self._spark, file).move_to(target)
+        for path in (*(f"{self.path}/{file}" for file in moves["out"]), folder):
+            old = Location(self._spark, path)
+            if old.is_own:
+                old.discard()
+            elif old.exists():
+                retire(old, self.path)
+
+    def _within(self, file: str) -> str:
+        return "/".join(file.split("/")[-2 if self._partition_by else -1 :])
+
+    def _require_fit(self, rows: DataFrame, new_columns: bool) -> None:
+        stored, new = set(self.read().dtypes), set(rows.dtypes)
+        differing = sorted({name for name, _ in (stored - new if new_columns else stored ^ new)})
+        if differing:
+            raise SchemaError(f"{self.path}: new rows differ in {', '.join(differing)}")
+
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+def source_file() -> Column:
+    """On rows fresh from a table, the ``file`` that each is stored in."""
+    return F.col("_metadata.file_path").alias("file")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``Table``, or plain Parquet files; raise ``MissingInputError`` if there is neither."""
-    if Location(spark, f"{path}/_data").exists():
-        return Table(spark, path).read()
-    if not Location(spark, path).exists():
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct paths in the ``file`` column; no more than Spark lists to read the table."""
+    return [unquote(file) for (file,) in rows.select("file").distinct().collect()]
+
+
+def _read(spark: SparkSession, path: str, state: dict, files: Collection[str] | None) -> DataFrame:
+    """The recorded schema spares opening a file, and serves a table that has none."""
+    reader = spark.read
+    if state:
+        reader = reader.schema(schema := StructType.fromJson(state["schema"]))
+    elif not Location(spark, path).exists():
         raise MissingInputError(f"No table at {path}")
-    return spark.read.parquet(path)
+    rows = reader.option("basePath", path).parquet(*files) if files else reader.parquet(path)
+    if files is not None and not files:
+        rows = rows.filter(F.lit(False))
+    return rows.select(*map(column, schema.names)) if state.get("partition_by") else rows
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder; raise ``MissingInputError`` if there is none."""
+    successor = f"{upkeep_folder(path)}/next"
+    if not Location(spark, path).exists() and Location(spark, successor).exists():
+        path = successor
+    return _read(spark, path, StoredState(spark, f"{path}/_state").state, None)
+
+
+def generation_of(spark: SparkSession, path: str) -> str | None:
+    """A value that changes whenever rows of the table are rewritten rather than added."""
+    return StoredState(spark, f"{path}/_state").state.get("generation")
 
 
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
@@ -188,18 +215,6 @@ def show_table(
     shown.show(rows)
 
 
-def describe_table(spark: SparkSession, table_path: str) -> dict:
-    """Tell a table's version, notes, current folders and the folders it no longer needs."""
-    table = Table(spark, table_path)
-    return {
-        "columns": dict(table.read().dtypes),
-        "version": table.version,
-        "notes": table.notes,
-        "current_folders": table.current_folders(),
-        "unused_folders": table.unused_folders(),
-    }
-
-
 def compact_table(spark: SparkSession, table_path: str) -> None:
     """Rewrite a table that has taken many small appends; its rows stay the same."""
     Table(spark, table_path).compact()

@@ -1,12 +1,14 @@
 """Watching arriving trips and requests for drift, and retraining when it appears."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.models.features import held_out_rows
+from tripclock.models.model import DurationModel
 from tripclock.models.promotion import challenge, refit
 from tripclock.models.store import ModelStore, ServedModel
 from tripclock.operators.drift import compare_distributions
@@ -24,7 +26,6 @@ from tripclock.sources.inputs import (
     read_arriving,
     read_trips,
 )
-from tripclock.sources.prediction_log import PredictionLog
 from tripclock.sources.tables import Batch, Table, read_table
 from tripclock.streaming.service import start_scoring
 from tripclock.streaming.sinks import launch_batches
@@ -36,11 +37,6 @@ RATIO = "duration_ratio"
 # Drift is a Kolmogorov-Smirnov distance that is both this large and this unlikely by chance.
 MIN_DISTANCE = 0.05
 FALSE_ALARM_RATE = 0.001
-# Retraining waits for enough new trips to judge a candidate on, and for enough to change the fit:
-# this share of what the served model learned from. So lasting drift cannot set off a refit on all
-# of history in every micro-batch.
-MIN_NEW_TRIPS = 200
-MIN_NEW_SHARE = 0.05
 
 
 class DriftWatch:
@@ -48,14 +44,25 @@ class DriftWatch:
 
     Its folder holds ``trips``, the examples that have arrived; ``baseline``, the distributions that
     go with the served model; and ``findings``, one row per micro-batch, feed and signal. Requests
-    are compared with the baseline until their drift has led to a retraining. From then on they are
+    are compared with the baseline until their drift has led to a promotion. From then on they are
     compared with the ``usual_requests`` of that time, so one change raises one alarm.
+
+    A candidate is saved with the batch that led to it. If that batch is repeated after a stop, it
+    is checked against the same model as before, and the saved contest stands.
     """
 
-    def __init__(self, spark: SparkSession, history_path: str, model_path: str, watch_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        history_path: str,
+        model_path: str,
+        watch_path: str,
+        min_new_trips: int,
+    ):
         self._spark = spark
         self._model_path = model_path
         self._path = watch_path
+        self._min_new_trips = min_new_trips
         self._served = ServedModel(spark, model_path)
         self._history = retraining_examples(read_trips(spark, history_path))
 
@@ -64,29 +71,40 @@ class DriftWatch:
         findings = self._table("findings")
         if findings.has(batch):
             return
+        notes = {"retraining_due": False, "retrained_at": -1, "usual_since": None} | findings.notes
+        store = ModelStore(self._spark, self._model_path)
+        contest = _contest_of(store, batch)
         self._served.refresh()
+        current = store.load(contest["challenged"]) if contest else self._served.model
+
+        number = F.lit(batch.number).cast("long")
         trips, requests = (arrived.filter(F.col("feed") == feed) for feed in ("trips", "requests"))
-        examples = trips.drop("feed").withColumn("batch", F.lit(batch.number).cast("long"))
+        examples = trips.drop("feed").withColumn("batch", number)
         kept = self._table("trips").append(examples, batch=batch).read()
-        earlier = kept.filter(F.col("batch") < batch.number)
-        signals = checkpointed(self._measure(self._baseline(earlier), trips, requests))
+        baseline = usual = self._baseline(store, current, kept.filter(F.col("batch") < number))
+        if notes["usual_since"] is not None:
+            usual = self._table("usual_requests").read()
+            usual = usual.filter(F.col("batch") == notes["usual_since"]).drop("batch")
+        asked = count_column_values(requests, WATCHED)
+        signals = checkpointed(self._measure(baseline, usual, _trip_signals(current, trips), asked))
         drifted = {row.feed for row in signals.filter("drifted").collect()}
 
-        due = bool(drifted) or findings.notes.get("retraining_due", False)
-        tried = findings.notes.get("retrained_at", -1)
-        untried = kept.filter(F.col("batch") > tried)
-        action, errors = "waiting for trips" if due else "none", (None, None)
-        store, current = ModelStore(self._spark, self._model_path), self._served.model
-        needed = max(MIN_NEW_TRIPS, MIN_NEW_SHARE * current.metrics.get("train_rows", 0))
-        if due and untried.count() >= needed:
-            models = challenge(store, current, refit(current, self._with_history(kept)), untried)
-            errors = tuple(model.metrics["new_rmse"] for model in models)
+        notes["retraining_due"] |= bool(drifted)
+        untried = kept.filter(F.col("batch") > notes["retrained_at"])
+        if not contest and notes["retraining_due"] and untried.count() >= self._min_new_trips:
+            candidate = refit(current, self._with_history(kept))
+            candidate = replace(candidate, metrics=candidate.metrics | {"drift_batch": list(batch)})
+            contest = challenge(store, current, candidate, untried)[1].metrics
+        action, errors = "waiting for trips" if notes["retraining_due"] else "none", (None, None)
+        if contest:
+            errors = store.entry(current.version)["metrics"]["new_rmse"], contest["new_rmse"]
             action = "kept current" if store.served == current.version else "promoted"
-            due, tried = False, batch.number
-            if "requests" in drifted:
-                self._table("usual_requests").replace(count_column_values(requests, WATCHED))
+            notes |= {"retraining_due": False, "retrained_at": batch.number}
+        if action == "promoted" and "requests" in drifted:
+            self._table("usual_requests").append(asked.withColumn("batch", number), batch=batch)
+            notes["usual_since"] = batch.number
         rows = signals.select(
-            F.lit(batch.number).cast("long").alias("batch"),
+            number.alias("batch"),
             "*",
             F.lit(current.version).alias("checked_version"),
             F.lit(action).alias("action"),
@@ -94,21 +112,20 @@ class DriftWatch:
             F.lit(errors[1]).cast("double").alias("candidate_rmse"),
             F.lit(store.served).alias("served_version"),
         )
-        findings.append(rows, batch=batch, notes={"retraining_due": due, "retrained_at": tried})
+        findings.append(rows, batch=batch, notes=notes)
 
-    def _measure(self, baseline: DataFrame, trips: DataFrame, requests: DataFrame) -> DataFrame:
-        """One row per feed and signal that has values: how far they are from the baseline."""
+    @staticmethod
+    def _measure(
+        usual_trips: DataFrame, usual_requests: DataFrame, trips: DataFrame, requests: DataFrame
+    ) -> DataFrame:
+        """From value counts, a row per feed and signal that has values: how far they have moved."""
 
         def labelled(feed: str, counts: DataFrame) -> DataFrame:
             return counts.withColumn("column_name", F.concat(F.lit(f"{feed}."), "column_name"))
 
-        usual = self._table("usual_requests")
-        usual_requests = usual.read() if usual.exists else baseline
         compared = compare_distributions(
-            labelled("trips", baseline).union(labelled("requests", usual_requests)),
-            labelled("trips", self._trip_signals(trips)).union(
-                labelled("requests", count_column_values(requests, WATCHED))
-            ),
+            labelled("trips", usual_trips).union(labelled("requests", usual_requests)),
+            labelled("trips", trips).union(labelled("requests", requests)),
         )
         sizes = sum(F.try_divide(F.lit(1), side) for side in ("expected_values", "observed_values"))
         by_chance = F.sqrt(sizes * -math.log(FALSE_ALARM_RATE / 2) / 2)
@@ -122,19 +139,14 @@ class DriftWatch:
             (F.col("ks_distance") > threshold).alias("drifted"),
         )
 
-    def _baseline(self, earlier: DataFrame) -> DataFrame:
+    def _baseline(self, store: ModelStore, model: DurationModel, earlier: DataFrame) -> DataFrame:
         """Value counts of the signals over held-out trips, counted once for each served model."""
-        baseline = self._table("baseline")
-        if baseline.notes.get("model") != self._served.identity:
-            counts = self._trip_signals(held_out_rows(self._with_history(earlier)))
-            baseline.replace(counts, notes={"model": self._served.identity})
+        baseline, identity = self._table("baseline"), store.entry(model.version)["folder"]
+        if baseline.notes.get("model") != identity:
+            counts = _trip_signals(model, held_out_rows(self._with_history(earlier)))
+            baseline.replace(counts, notes={"model": identity})
         return baseline.read()
 
-    def _trip_signals(self, trips: DataFrame) -> DataFrame:
-        ratio = F.rint(F.try_divide(DURATION, "prediction") * 100) / 100
-        rated = self._served.model.predict(trips).withColumn(RATIO, ratio)
-        return count_column_values(rated, (*WATCHED, RATIO))
-
     def _with_history(self, kept: DataFrame) -> DataFrame:
         return self._history.unionByName(kept.drop("batch"))
 
@@ -142,6 +154,17 @@ class DriftWatch:
         return Table(self._spark, f"{self._path}/{name}")
 
 
+def _trip_signals(model: DurationModel, trips: DataFrame) -> DataFrame:
+    ratio = F.rint(F.try_divide(DURATION, "prediction") * 100) / 100
+    return count_column_values(model.predict(trips).withColumn(RATIO, ratio), (*WATCHED, RATIO))
+
+
+def _contest_of(store: ModelStore, batch: Batch) -> dict | None:
+    """The metrics of the candidate that this batch has led to already, if it has."""
+    saved = (entry["metrics"] for entry in store.versions.values())
+    return next((metrics for metrics in saved if metrics.get("drift_batch") == list(batch)), None)
+
+
 def start_drift_watch(
     spark: SparkSession,
     deliveries_path: str,
@@ -151,19 +174,22 @@ def start_drift_watch(
     watch_path: str,
     *,
     every: str | None = None,
+    min_new_trips: int = 1,
 ) -> StreamingQuery:
     """Retrain the served model when arriving trips or requests drift; promote it if it is better.
 
     ``history_path`` holds the trips that the first model learned from. Both feeds run through one
-    stream, so that there is a single writer to the model store.
+    stream, so that there is a single writer to the model store. Drift leads to a refit as soon as
+    there is a new trip to learn from; raise ``min_new_trips`` for a pause between refits.
     """
-    watch = DriftWatch(spark, history_path, model_path, watch_path)
-    trips = retraining_examples(read_arriving(spark, deliveries_path, DELIVERIES))
-    requests = scorable(read_arriving(spark, requests_path, REQUESTS)).select(*WATCHED)
+    watch = DriftWatch(spark, history_path, model_path, watch_path, min_new_trips)
+    progress = f"{watch_path}/checkpoint"
+    trips = retraining_examples(read_arriving(spark, deliveries_path, DELIVERIES, progress))
+    requests = scorable(read_arriving(spark, requests_path, REQUESTS, progress)).select(*WATCHED)
     both = trips.withColumn("feed", F.lit("trips")).unionByName(
         requests.withColumn("feed", F.lit("requests")), allowMissingColumns=True
     )
-    return launch_batches(both, watch.check, f"{watch_path}/checkpoint", every)
+    return launch_batches(both, watch.check, progress, every)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +228,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         if scoring:
             scoring.stop()
     answered = (
-        PredictionLog(spark, log_path)
-        .read()
+        read_table(spark, log_path)
         .groupBy(F.col("model_version").alias("served_version"))
         .agg(F.count("*").alias("served_predictions"))
     )

@@ -21,7 +21,12 @@ from tripclock.schemas import DELIVERIES, PICKUP, PREDICTIONS, TRIP_NUMBERS, TRI
 from tripclock.session import new_workspace
 from tripclock.sources.inputs import RawTables, read_arriving
 from tripclock.sources.tables import read_table
-from tripclock.streaming.sinks import REPORT_MONTH, launch_dated_report, launch_whole_report
+from tripclock.streaming.sinks import (
+    REPORT_MONTH,
+    launch_dated_report,
+    launch_whole_report,
+    report_session,
+)
 
 LATE_AFTER_HOURS = 48
 MONITOR_WINDOW = "60 minutes"
@@ -37,7 +42,8 @@ def start_hourly_report(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the trips and average duration of each pickup hour current as trips arrive."""
-    report = hourly_report(clean_trips(read_arriving(spark, trips_path, TRIPS)))
+    trips = read_arriving(report_session(spark), trips_path, TRIPS, checkpoint_path)
+    report = hourly_report(clean_trips(trips))
     return launch_whole_report(report, report_path, checkpoint_path, every)
 
 
@@ -51,8 +57,9 @@ def start_payment_report(
 ) -> StreamingQuery:
     """Keep a report by pickup date and payment type current, revising days that get late trips."""
     keys = ["pickup_date", "payment_type"]
+    deliveries = read_arriving(report_session(spark), deliveries_path, DELIVERIES, checkpoint_path)
     report = (
-        clean_trips(read_arriving(spark, deliveries_path, DELIVERIES))
+        clean_trips(deliveries)
         .withColumn("pickup_date", F.to_date(PICKUP))
         .groupBy(*keys)
         .agg(F.count("*").alias("total_trips"), average_duration().alias("avg_duration"))
@@ -70,7 +77,8 @@ def start_delivery_report(
     every: str | None = None,
 ) -> StreamingQuery:
     """Count each delivery's rejected, incomplete and late rows, even if it lands in pieces."""
-    rows = derive_features(read_arriving(spark, deliveries_path, DELIVERIES))
+    deliveries = read_arriving(report_session(spark), deliveries_path, DELIVERIES, checkpoint_path)
+    rows = derive_features(deliveries)
     late = F.col(PICKUP) < F.col("delivered_at") - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     report = rows.groupBy("delivered_at").agg(
         F.count("*").alias("row_count"),
@@ -94,9 +102,10 @@ def start_prediction_monitor(
     predicted = F.col("predicted_duration")
     sound = F.when(is_finite("predicted_duration") & (predicted > 0), predicted)
     keys = ["window_start", "model_version"]
+    logged = read_arriving(report_session(spark), predictions_path, PREDICTIONS, checkpoint_path)
+    window = F.window("logged_at", MONITOR_WINDOW, MONITOR_SLIDE)
     report = (
-        read_arriving(spark, predictions_path, PREDICTIONS)
-        .withColumn("window_start", F.window("logged_at", MONITOR_WINDOW, MONITOR_SLIDE)["start"])
+        logged.withColumn("window_start", window["start"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("calls"),

@@ -6,18 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.models.store import ModelStore, ServedModel
 from tripclock.operators.requests import validate_bodies
-from tripclock.plans.scoring import PREDICTED, estimate, log_predictions, score, serve_first_model
-from tripclock.schemas import REQUEST_BODIES, REQUESTS
+from tripclock.plans.scoring import (
+    ANSWERED,
+    PREDICTED,
+    UNPROCESSABLE,
+    estimate,
+    log_predictions,
+    serve_first_model,
+)
+from tripclock.schemas import REQUEST_BODIES, REQUEST_FIELDS, REQUESTS
 from tripclock.session import cached, new_workspace
 from tripclock.sources.inputs import RawTables, read_arriving
 from tripclock.sources.prediction_log import PredictionLog
 from tripclock.sources.tables import Batch, Table, read_table
 from tripclock.streaming.sinks import launch_batches
 
-# The HTTP status codes of an answered call and of one whose body is invalid.
-ANSWERED = 200
-UNPROCESSABLE = 422
-
 
 def start_scoring(
     spark: SparkSession,
@@ -41,7 +44,7 @@ def start_scoring(
             served.refresh()
         log_predictions(served.model, requests, log_path, batch)
 
-    arriving = read_arriving(spark, requests_path, REQUESTS)
+    arriving = read_arriving(spark, requests_path, REQUESTS, checkpoint_path)
     served.model.require_features(arriving)
     return launch_batches(arriving, score_batch, checkpoint_path, every)
 
@@ -64,19 +67,22 @@ def start_service(
     model = ModelStore(spark, model_path).load()
 
     def answer(arrived: DataFrame, batch: Batch) -> None:
-        with cached(validate_bodies(arrived).drop("body")) as calls:
-            valid = calls.filter(F.col("error").isNull())
-            log_predictions(model, valid, log_path, batch)
-            answers = score(model, valid).select(
-                "request_id", F.lit(ANSWERED).alias("status"), "trip_distance", estimate(), "error"
-            )
-            refusals = calls.filter(F.col("error").isNotNull()).select(
-                "request_id", F.lit(UNPROCESSABLE).alias("status"), "error"
+        valid = F.col("error").isNull()
+        # Invalid calls pass through the model with zeros, so that one pass parses and scores all.
+        calls = validate_bodies(arrived).drop("body").fillna(0, list(REQUEST_FIELDS))
+        calls = model.predict(calls, PREDICTED).withColumn("model_version", F.lit(model.version))
+        with cached(calls):
+            PredictionLog(spark, log_path).append(calls, valid, lambda scored: scored, batch)
+            replies = calls.select(
+                "request_id",
+                F.when(valid, ANSWERED).otherwise(UNPROCESSABLE).alias("status"),
+                F.when(valid, F.col("trip_distance")).alias("trip_distance"),
+                F.when(valid, estimate()).alias("estimated_duration"),
+                "error",
             )
-            replies = answers.unionByName(refusals, allowMissingColumns=True)
             Table(spark, replies_path).append(replies, batch=batch)
 
-    arriving = read_arriving(spark, bodies_path, REQUEST_BODIES)
+    arriving = read_arriving(spark, bodies_path, REQUEST_BODIES, checkpoint_path)
     return launch_batches(arriving, answer, checkpoint_path, every)
 
 
@@ -85,7 +91,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, workspace = serve_first_model(spark, data_dir), new_workspace(spark)
     source, log_path = RawTables(data_dir).requests, f"{workspace}/log"
     start_scoring(spark, source, model_path, log_path, f"{workspace}/checkpoint").awaitTermination()
-    return PredictionLog(spark, log_path).read().select(*REQUESTS.names, PREDICTED, "model_version")
+    return read_table(spark, log_path).select(*REQUESTS.names, PREDICTED, "model_version")
 
 
 def serve_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

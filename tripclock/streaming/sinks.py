@@ -1,16 +1,16 @@
 """Starting streams, and keeping an aggregate's stored report current."""
 
-import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripclock.functions.times import month_start
 from tripclock.session import cached
-from tripclock.sources.tables import Batch, Table
+from tripclock.sources.files import Location
+from tripclock.sources.tables import Batch, Table, files_of, source_file
 
 # A report's state has a row per group, not per trip. Every state partition costs files in every
 # micro-batch, so it gets one per core within these bounds, however wide other shuffles are.
@@ -19,8 +19,16 @@ MAX_STATE_PARTITIONS = 256
 
 REPORT_MONTH = "report_month"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
+
+def report_session(spark: SparkSession) -> SparkSession:
+    """A session for a streaming aggregate to be built in: the caller's, but for its partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def launch(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
@@ -55,9 +63,12 @@ def launch_whole_report(
     """Store a streaming aggregate of a few rows, all of it after every micro-batch."""
 
     def store(rows: DataFrame, _: int) -> None:
-        Table(rows.sparkSession, report_path).replace(rows)
+        table = Table(rows.sparkSession, report_path)
+        before = Location(rows.sparkSession, f"{report_path}/*.parquet").matches()
+        table.append(rows.repartition(1), replacing=before)
 
-    return _launch_aggregate(report, "complete", store, checkpoint_path, every)
+    writer = report.writeStream.outputMode("complete").foreachBatch(store)
+    return launch(writer, checkpoint_path, every)
 
 
 def launch_dated_report(
@@ -81,26 +92,13 @@ def launch_dated_report(
             if not table.exists:
                 table.append(changed)
                 return
-            months, group = table.partitions_of(changed), F.struct(*keys).alias("_group")
-            stored = table.read(partitions=months).select("*", group)
+            months = [month for (month,) in changed.select(REPORT_MONTH).distinct().collect()]
+            month, group = F.col(REPORT_MONTH), F.struct(*keys).alias("_group")
+            touched = month.isin(months) | (month.isNull() & F.lit(None in months))
+            files = files_of(table.read().filter(touched).select(source_file()))
+            stored = table.read(files).select("*", group)
             unchanged = stored.join(changed.select(group), "_group", "left_anti").drop("_group")
-            table.append(changed.unionByName(unchanged), replacing=months)
-
-    return _launch_aggregate(report, "update", upsert, checkpoint_path, every)
+            table.append(changed.unionByName(unchanged), replacing=files)
 
-
-def _launch_aggregate(
-    report: DataFrame, mode: str, store: Callable, checkpoint_path: str, every: str | None
-) -> StreamingQuery:
-    spark = report.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    state_partitions = min(max(cores, MIN_STATE_PARTITIONS), MAX_STATE_PARTITIONS)
-    writer = report.writeStream.outputMode(mode).foreachBatch(store)
-    # A stream copies the session's settings as it starts.
-    with _STARTING:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            return launch(writer, checkpoint_path, every)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    writer = report.writeStream.outputMode("update").foreachBatch(upsert)
+    return launch(writer, checkpoint_path, every)

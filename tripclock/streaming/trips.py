@@ -6,13 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripclock.functions.times import month_start
 from tripclock.operators.cleaning import clean_trips
+from tripclock.operators.layouts import RENAMED, as_stored
 from tripclock.operators.lookups import Lookup
+from tripclock.operators.ranking import clustered
+from tripclock.plans.incremental import MONTH
 from tripclock.plans.shared_sql import CLEAN_DELIVERIES_SQL
 from tripclock.schemas import DELIVERIES, PICKUP
 from tripclock.session import checkpointed, new_workspace
 from tripclock.sources.inputs import RawTables, read_arriving
 from tripclock.sources.tables import Batch, Table, read_table
-from tripclock.streaming.sinks import launch, launch_batches
+from tripclock.streaming.sinks import launch_batches
 
 # The columns that tell how a record was sent, not what it says.
 ENVELOPE = ("month", "delivered_at")
@@ -28,11 +31,19 @@ def start_silver_stream(
 ) -> StreamingQuery:
     """Append the clean rows of arriving deliveries to silver, exactly once.
 
-    There is no state and no shuffle, and Spark's file sink hides what a stopped batch left behind.
+    There is no state and no shuffle. A silver table that exists keeps its columns and their types;
+    those of a delivery that it has no place for are left out.
     """
-    clean = clean_trips(read_arriving(spark, deliveries_path, DELIVERIES))
-    writer = clean.writeStream.format("parquet").option("path", silver_path)
-    return launch(writer, checkpoint_path, every)
+
+    def append_clean(arrived: DataFrame, batch: Batch) -> None:
+        silver, clean = Table(arrived.sparkSession, silver_path), clean_trips(arrived)
+        if silver.exists:
+            filed = arrived.withColumnsRenamed(RENAMED).withColumn(MONTH, month_start(PICKUP))
+            clean = as_stored(clean_trips(filed), silver.schema)
+        silver.append(clean, batch=batch)
+
+    deliveries = read_arriving(spark, deliveries_path, DELIVERIES, checkpoint_path)
+    return launch_batches(deliveries, append_clean, checkpoint_path, every)
 
 
 def start_dedupe_stream(
@@ -46,23 +57,25 @@ def start_dedupe_stream(
     """Append each arriving record once, however long after the first a copy of it comes.
 
     Remembering every record for ever would outgrow a state store, so the output table is the
-    memory. A copy has its original's pickup, so a batch is compared only with its own months, and
-    within them only with its own trips.
+    memory. Its files are sorted by ``trip_id``, so a batch reads only the pages around its own ids,
+    and shuffles only the stored records of its own trips.
     """
 
     def append_unseen(arrived: DataFrame, batch: Batch) -> None:
-        table = Table(arrived.sparkSession, records_path, partition_by="pickup_month")
-        records = arrived.drop(*ENVELOPE).withColumn("pickup_month", month_start(PICKUP))
+        table, records = Table(arrived.sparkSession, records_path), arrived.drop(*ENVELOPE)
+        if table.has(batch):
+            return
         compared = records.withColumn("stored", F.lit(False))
         if table.exists:
             trips = Lookup(checkpointed(records.select("trip_id").distinct()), "trip_id")
-            stored = trips.join(table.read(partitions=table.partitions_of(records)), "left_semi")
+            stored = trips.join(table.read(), "left_semi")
             compared = compared.unionByName(stored.withColumn("stored", F.lit(True)))
         # Grouping, unlike an anti join, merges a flood of copies before the shuffle.
         distinct = compared.groupBy(*records.columns).agg(F.max("stored").alias("stored"))
-        table.append(distinct.filter(~F.col("stored")).drop("stored"), batch=batch)
+        unseen = distinct.filter(~F.col("stored")).drop("stored")
+        table.append(clustered(unseen, "trip_id"), batch=batch)
 
-    deliveries = read_arriving(spark, deliveries_path, DELIVERIES)
+    deliveries = read_arriving(spark, deliveries_path, DELIVERIES, checkpoint_path)
     return launch_batches(deliveries, append_unseen, checkpoint_path, every)
 
 
@@ -79,7 +92,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, source = new_workspace(spark), RawTables(data_dir).deliveries
     records_path = f"{workspace}/records"
     start_dedupe_stream(spark, source, records_path, f"{workspace}/checkpoint").awaitTermination()
-    return read_table(spark, records_path).drop("pickup_month")
+    return read_table(spark, records_path)
 
 
 STREAM_SILVER_ETL_SQL = f"SELECT * FROM {CLEAN_DELIVERIES_SQL}"
