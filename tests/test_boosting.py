@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.made_up import INF, frame, odd_trips, trip, usual_trips
-from tests.support import values_of
+from tests.support import distance_line_rmse, rmse, values_of
 from tripclock.errors import MissingInputError, TrainingError
-from tripclock.models.boosted import Boosting, fit_boosted, on_grid_sql, pool_trips
+from tripclock.models.boosted import MAX_BINS, Boosting, fit_boosted, fitting_tasks, pool_trips
 from tripclock.models.evaluation import evaluate
 from tripclock.models.features import (
     BASIC_FEATURES,
@@ -20,11 +20,9 @@ from tripclock.models.features import (
     side,
     training_rows,
 )
-from tripclock.models.model import OUTPUT
-from tripclock.operators.cleaning import model_ready_trips
+from tripclock.operators.cleaning import clean_trips, model_ready_trips
 from tripclock.plans.training import train_scaled_model, train_served_model
 from tripclock.schemas import DURATION
-from tripclock.session import small_frame
 
 SMALL = Boosting(BASIC_FEATURES, trees=2, max_depth=3)
 
@@ -47,25 +45,42 @@ def model(cells):
     return cells[0].fit(SMALL)
 
 
-def test_the_grid_is_small_and_keeps_codes_and_order(spark):
-    given = sorted([*range(-32, 33), *np.geomspace(1e-3, 1e6, 4000).tolist(), -INF, INF])
-    values = small_frame(spark, [(float(x),) for x in given], "x double")
-    rounded = dict(values.select("x", F.expr(on_grid_sql("x"))).collect())
-    assert all(rounded[code] == code for code in range(-32, 33))
-    assert [rounded[x] for x in given] == sorted(rounded[x] for x in given)
-    assert all(abs(rounded[x] - x) <= 1 / 16 + x / 32 for x in given if 0 < x <= 1024)
-    assert len({value for value in rounded.values() if value > 0}) == 160
+def test_trees_tell_very_short_trips_apart(spark):
+    miles = 0.01 + 0.05 * F.rand(1)
+    trips = spark.range(14_000, numPartitions=2).select(
+        F.col("id").alias("trip_id"),
+        miles.alias("trip_distance"),
+        *(F.lit(1).alias(name) for name in BASIC_FEATURES[1:]),
+    )
+    trips = trips.withColumn(DURATION, F.round(1 + 200 * F.col("trip_distance") + F.rand(2), 2))
+    model = fit_boosted(training_rows(trips), Boosting(BASIC_FEATURES))
+    training, test = training_rows(trips).toPandas(), model.predict(held_out_rows(trips)).toPandas()
+    assert len(training) > 10_000
+    assert rmse(test.duration_minutes, test.prediction) <= 1.1 * distance_line_rmse(training, test)
+
+
+def test_far_and_infinite_distances_are_told_apart_and_get_finite_predictions(spark):
+    minutes = {2.5: 10, 1500.0: 20, 3000.0: 30, INF: 40}
+    rows = [trip(trip_distance=miles, seconds=60 * taken) for miles, taken in minutes.items()]
+    trips = clean_trips(frame(spark, rows))
+    predicted = fit_boosted(trips, SMALL).predict(trips).select("trip_distance", "prediction")
+    assert dict(predicted.collect()) == pytest.approx(minutes)
+
+
+def test_boosting_spreads_with_the_cells_and_the_cores():
+    assert [fitting_tasks(cells, 8) for cells in (1, 100_000, 10**6, 10**9)] == [1, 4, 8, 500]
+    assert fitting_tasks(20_000_000, 4000) == 800
 
 
 def test_trees_on_cells_are_the_trees_on_rows(trips, cells, model):
     training, _ = cells
     assert training.count < training.size - 300
-    *preparation, pooled_trees = model.pipeline.stages
-    vectors = PipelineModel(preparation).transform(training_rows(trips)).coalesce(1)
-    stock = GBTRegressor(featuresCol="_features", labelCol=DURATION, maxBins=512)
+    assembler = VectorAssembler(inputCols=list(BASIC_FEATURES), outputCol="features")
+    vectors = assembler.transform(training_rows(trips)).coalesce(1)
+    stock = GBTRegressor(labelCol=DURATION, maxBins=MAX_BINS)
     row_trees = stock.setMaxIter(SMALL.trees).setMaxDepth(SMALL.max_depth).fit(vectors)
-    both = row_trees.transform(pooled_trees.transform(vectors))
-    assert both.agg(F.max(F.abs(both[OUTPUT] - both.prediction))).first()[0] < 1e-9
+    both = model.predict(row_trees.transform(vectors), "pooled")
+    assert both.agg(F.max(F.abs(both.pooled - both.prediction))).first()[0] < 1e-9
 
 
 def test_errors_on_cells_are_the_errors_on_rows(trips, cells, model):

@@ -1,15 +1,14 @@
 """Gradient-boosted trees, fitted by Spark ML on pooled trips.
 
 Boosting passes over its input once per level of every tree, 500 times for 100 trees, and caches
-all of it to do so. But a tree only ever compares a feature with a few dozen thresholds, and under
-squared error, trips that no threshold separates act just like one row with their mean duration
-and their number as its weight. So every pipeline begins by rounding its features onto a fixed
-grid, one scan pools the trips that then look alike into *cells*, and the passes run over the
-cells, whose number the grid bounds. A model predicts one value for all trips of a cell, so the
-cells also give its exact error.
+all of it to do so. But under squared error, trips with exactly equal features act just like one row
+with their mean duration and their number as its weight. So one scan pools such trips into *cells*,
+and the passes run over the cells, whose number levels off as trips grow. No value is altered. A
+model predicts one value for all trips of a cell, so the cells also give its exact error.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -29,16 +28,11 @@ from tripclock.operators.reports import average_duration
 from tripclock.schemas import DURATION
 from tripclock.session import checkpointed
 
-# The grid: multiples of an eighth with five significant bits, up to a limit. It holds every whole
-# number up to 32, and so every hour, month and count of riders, and has 321 values in all.
-GRID_STEP = 0.125
-GRID_BITS = 5
-GRID_LIMIT = 1024.0
-# A bin for each value of the grid that is not negative.
-_MAX_BINS = 161
-# In every pass each task sends a block to each other one, which costs about as much as this many
-# cells do. So the best number of tasks grows with the square root of the cells.
-CELLS_PER_BLOCK = 4_000
+# Spark ML offers each split so many quantiles of a feature; its default of 32 lumps long trips.
+MAX_BINS = 128
+# Every core gets a task once there are enough cells to outweigh the cost of one in each pass.
+MIN_TASK_CELLS = 25_000
+MAX_TASK_CELLS = 2_000_000
 _VECTOR = "_features"
 
 
@@ -95,14 +89,14 @@ class Cells:
             maxDepth=settings.max_depth,
             stepSize=settings.step,
             seed=settings.seed,
-            maxBins=_MAX_BINS,
+            maxBins=MAX_BINS,
         )
-        # A layout that depends only on the cells gives the same trees however trips were stored.
+        # A layout that follows from the cells gives the same trees however trips were stored.
         place = F.xxhash64(*settings.features)
-        tasks = math.ceil(math.sqrt(self.count / CELLS_PER_BLOCK))
+        tasks = fitting_tasks(self.count, self.pooled.sparkSession.sparkContext.defaultParallelism)
         laid_out = self.pooled.repartition(tasks, place).sortWithinPartitions(place)
         vectors = PipelineModel(stages).transform(laid_out).select(_VECTOR, DURATION, "trips")
-        trees = regressor.fit(checkpointed(vectors))
+        trees = regressor.fit(vectors)
         return DurationModel(
             PipelineModel([*stages, trees]),
             settings.features,
@@ -151,12 +145,14 @@ class Cells:
 
     def _preparation(self, settings: Boosting) -> list[Transformer]:
         """The fitted stages that lead from raw features to the vector that the trees read."""
-        values = [on_grid_sql(name) for name in settings.features]
-        if settings.standardise:
-            values = [
-                f"({value} - {mean!r}D) / {deviation!r}D" if deviation else f"({value}) * 0D"
-                for value, (mean, deviation) in zip(values, self.scales(settings.features))
-            ]
+        if not settings.standardise:
+            return [VectorAssembler(inputCols=list(settings.features), outputCol=_VECTOR)]
+        values = [
+            f"({value} - {mean!r}D) / {deviation!r}D" if deviation else f"{value} * 0D"
+            for value, (mean, deviation) in zip(
+                map(quoted, settings.features), self.scales(settings.features)
+            )
+        ]
         inputs = {f"_input_{name}": value for name, value in zip(settings.features, values)}
         columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
         return [
@@ -165,14 +161,16 @@ class Cells:
         ]
 
 
-def on_grid_sql(name: str) -> str:
-    """SQL for a column's value on the grid. Null and NaN stay, and are refused further on."""
-    value = f"double({quoted(name)})"
-    held = f"IF(abs({value}) > {GRID_LIMIT}D, signum({value}) * {GRID_LIMIT}D, {value})"
-    stepped = f"(rint({held} / {GRID_STEP}D) * {GRID_STEP}D)"
-    # Veltkamp's splitting: the rounding of a large multiple drops all but the leading bits.
-    large = f"{stepped} * {2 ** (53 - GRID_BITS) + 1}D"
-    return f"{large} - ({large} - {stepped})"
+def fitting_tasks(cells: int, cores: int) -> int:
+    """How many partitions to boost over."""
+    return max(min(cores, math.ceil(cells / MIN_TASK_CELLS)), math.ceil(cells / MAX_TASK_CELLS))
+
+
+def _fittable(name: str) -> Column:
+    """Spark ML refuses to fit on infinity; the largest double falls on the same side of a split."""
+    value = F.col(name).cast("double")
+    largest = F.signum(value) * sys.float_info.max
+    return F.when(F.abs(value) == math.inf, largest).otherwise(value).alias(name)
 
 
 def pool_trips(
@@ -181,7 +179,7 @@ def pool_trips(
     """The cells of each of the named sides, from one scan. Features must not be null or NaN."""
     examples = trips.select(side.alias("side"), DURATION, *features)
     cells = checkpointed(
-        examples.groupBy("side", *(F.expr(on_grid_sql(name)).alias(name) for name in features)).agg(
+        examples.groupBy("side", *map(_fittable, features)).agg(
             F.count("*").alias("trips"),
             average_duration().alias(DURATION),
             F.var_pop(DURATION).alias("noise"),

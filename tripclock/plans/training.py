@@ -41,7 +41,7 @@ def train_served_model(
 ) -> dict:
     """Fit ten boosted trees on the silver rows without gaps, test them, and serve them."""
     silver = _read_silver(spark, silver_path)
-    return _train_and_serve(served_examples(silver), SERVED_TREES, model_path, version)
+    return _train_and_serve(served_examples(silver), SERVED_TREES, model_path, version).metrics
 
 
 def train_scaled_model(
@@ -54,7 +54,7 @@ def train_scaled_model(
 ) -> dict:
     """Fit 100 boosted trees on five standardised features of silver, test them, and serve them."""
     silver, settings = _read_silver(spark, silver_path), replace(SCALED_TREES, trees=trees)
-    return _train_and_serve(_scaled_examples(silver), settings, model_path, version)
+    return _train_and_serve(_scaled_examples(silver), settings, model_path, version).metrics
 
 
 def retrain_model(
@@ -90,18 +90,18 @@ def gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the served model on production silver; return its saved form's test predictions."""
     workspace = new_workspace(spark)
     silver_path, model_path = f"{workspace}/silver", f"{workspace}/models"
-    silver = Table(spark, silver_path).replace(clean_trips(raw_trips(spark, data_dir))).read()
-    train_served_model(spark, silver_path, model_path)
-    return _test_predictions(served_examples(silver), model_path)
+    Table(spark, silver_path).replace(clean_trips(raw_trips(spark, data_dir)))
+    examples = served_examples(_read_silver(spark, silver_path))
+    return _test_predictions(examples, _train_and_serve(examples, SERVED_TREES, model_path))
 
 
 def gbt_scaled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the 100-tree model on imputed silver; return its saved form's test predictions."""
     workspace = new_workspace(spark)
     silver_path, model_path = f"{workspace}/silver", f"{workspace}/models"
-    silver = Table(spark, silver_path).replace(imputed_trips(raw_trips(spark, data_dir))).read()
-    train_scaled_model(spark, silver_path, model_path)
-    return _test_predictions(_scaled_examples(silver), model_path)
+    Table(spark, silver_path).replace(imputed_trips(raw_trips(spark, data_dir)))
+    examples = _scaled_examples(_read_silver(spark, silver_path))
+    return _test_predictions(examples, _train_and_serve(examples, SCALED_TREES, model_path))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,18 +145,18 @@ def _scaled_examples(silver: DataFrame) -> DataFrame:
 
 
 def _train_and_serve(
-    examples: DataFrame, settings: Boosting, model_path: str, version: str
-) -> dict:
+    examples: DataFrame, settings: Boosting, model_path: str, version: str = FIRST_VERSION
+) -> DurationModel:
+    """Fit, test and save a model; return it as loaded back."""
     training, test = pool_trips(examples, settings.features, side(), [TRAIN, TEST])
     model = training.fit(settings)
     score = test.score(model)
     metrics = model.metrics | {"test_rows": score.rows, "rmse": score.rmse, "r2": score.r2}
     store = ModelStore(examples.sparkSession, model_path)
-    store.save(replace(model, version=version, metrics=metrics), check_on=test.pooled)
+    saved = store.save(replace(model, version=version, metrics=metrics), check_on=test.pooled)
     log.info("Model %s: %s", version, metrics)
-    return metrics
+    return saved
 
 
-def _test_predictions(examples: DataFrame, model_path: str) -> DataFrame:
-    model = ModelStore(examples.sparkSession, model_path).load()
+def _test_predictions(examples: DataFrame, model: DurationModel) -> DataFrame:
     return model.predict(held_out_rows(examples).select("trip_id", *model.features, DURATION))
