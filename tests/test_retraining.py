@@ -3,7 +3,7 @@
 import pytest
 
 from tests.made_up import delivered, land, request, usual_trips
-from tests.support import rows_of
+from tests.support import rows_of, stopped_before_commit
 from tripclock.models.boosted import Boosting, fit_boosted
 from tripclock.models.features import BASIC_FEATURES, training_rows
 from tripclock.models.store import ModelStore
@@ -33,24 +33,50 @@ def test_a_candidate_without_test_trips_is_saved_but_not_served(spark, tmp_path,
     assert list(ModelStore(spark, models).versions) == ["v1.0", "v2.0"]
 
 
-def test_drift_is_acted_on_once_enough_trips_show_it(spark, tmp_path, monkeypatch, history, models):
-    monkeypatch.setattr(drift_watch, "MIN_NEW_SHARE", 0.5)
+@pytest.fixture
+def arrive(spark, tmp_path, history, models):
+    """Land trips and requests and run the watch; give the last batch's drift, action and version."""
     inboxes, watch = (f"{tmp_path}/deliveries", f"{tmp_path}/requests"), f"{tmp_path}/watch"
 
-    def arrive(trips: list[dict], requests: list[dict]) -> tuple[set[str], str, str]:
-        land(inboxes[0], [delivered(row, 1) for row in trips], DELIVERIES)
-        land(inboxes[1], requests, REQUESTS)
-        drift_watch.start_drift_watch(spark, *inboxes, history, models, watch).awaitTermination()
+    def run(trips: list[dict] | None, requests: list[dict], **options) -> tuple[set[str], str, str]:
+        if trips is not None:
+            land(inboxes[0], [delivered(row, 1) for row in trips], DELIVERIES)
+            land(inboxes[1], requests, REQUESTS)
+        stream = drift_watch.start_drift_watch(spark, *inboxes, history, models, watch, **options)
+        stream.awaitTermination()
         findings = rows_of(read_table(spark, f"{watch}/findings"))
         last = max(findings, key=lambda row: row["batch"])
         own = [row for row in findings if row["batch"] == last["batch"]]
         drifted = {f"{row['feed']}.{row['signal']}" for row in own if row["drifted"]}
         return drifted, last["action"], last["served_version"]
 
-    slow = usual_trips(1200, first_id=6000, pace=4.5)
-    far = [request(n, trip_distance=15.0) for n in range(100)]
-    assert arrive(usual_trips(400, first_id=5000), []) == (set(), "none", "v1.0")
-    assert arrive(slow[:400], []) == ({"trips.duration_ratio"}, "waiting for trips", "v1.0")
-    drifted, *outcome = arrive(slow[400:], far)
+    return run
+
+
+SLOW = usual_trips(1200, first_id=6000, pace=4.5)
+FAR = [request(n, trip_distance=15.0) for n in range(100)]
+
+
+def test_drift_waits_for_as_many_trips_as_the_caller_asks(arrive):
+    pause = {"min_new_trips": 1200}
+    assert arrive(usual_trips(400, first_id=5000), [], **pause) == (set(), "none", "v1.0")
+    assert arrive(SLOW[:400], [], **pause) == ({"trips.duration_ratio"}, "waiting for trips", "v1.0")
+    drifted, *outcome = arrive(SLOW[400:], FAR, **pause)
     assert "requests.trip_distance" in drifted and outcome == ["promoted", "v2.0"]
-    assert arrive([], far) == (set(), "none", "v2.0")
+    assert arrive([], FAR, **pause) == (set(), "none", "v2.0")
+
+
+def test_drift_leads_to_one_refit_however_long_the_history(spark, tmp_path, models, arrive):
+    ModelStore(spark, models).add_metrics("v1.0", {"train_rows": 10**12})
+    with stopped_before_commit(f"{tmp_path}/watch/findings"):
+        arrive(SLOW[:150], [])
+    assert ModelStore(spark, models).served == "v2.0"
+    assert arrive(None, []) == ({"trips.duration_ratio"}, "promoted", "v2.0")
+    assert list(ModelStore(spark, models).versions) == ["v1.0", "v2.0"]
+
+
+def test_a_lost_contest_does_not_silence_the_requests(arrive):
+    # Trip 1 is on the training side, so there is no test trip for the candidate to win on.
+    drifted, *outcome = arrive(usual_trips(1), FAR)
+    assert "requests.trip_distance" in drifted and outcome == ["kept current", "v1.0"]
+    assert arrive([], FAR) == (drifted, "waiting for trips", "v1.0")
