@@ -2,8 +2,15 @@
 
 import pytest
 
-from tests.made_up import NAN, frame, land, odd_trips, trip, usual_trips
-from tests.support import assert_same_rows, by, rows_of, stopped_before_commit, values_of
+from tests.made_up import INF, NAN, frame, land, odd_trips, trip, usual_trips
+from tests.support import (
+    assert_same_rows,
+    by,
+    parquet_files,
+    rows_of,
+    stopped_before_commit,
+    values_of,
+)
 from tripclock.errors import MissingInputError, SchemaError, TripclockError
 from tripclock.models.features import BASIC_FEATURES
 from tripclock.models.store import ModelStore
@@ -52,6 +59,7 @@ def test_silver_serving_copy_and_its_reports(spark, tmp_path):
     for _ in range(2):
         report = build_silver(spark, bronze, silver, serving, serving_rows=7)
         assert report == {"silver_rows": 30, "serving_rows": 7}
+    assert (spark.read.parquet(silver).count(), spark.read.parquet(serving).count()) == (30, 7)
     earliest = sorted(trips, key=lambda row: row[PICKUP])[:7]
     assert_same_rows(read_table(spark, serving).select(TRIPS.names), earliest)
 
@@ -88,6 +96,30 @@ def test_imputed_silver_is_reported_and_explored(spark, tmp_path):
     assert (len(chart("duration_density")), len(chart("correlations"))) == (200, 25)
 
 
+def test_a_trip_with_infinite_riders_is_in_no_summary_and_no_chart(spark, tmp_path):
+    usual = [trip(n, seconds=300 * n) for n in (1, 2, 3)]
+    endless = trip(4, seconds=6000, trip_distance=50.0, passenger_count=INF)
+    silver = f"{tmp_path}/silver"
+    build_imputed_silver(spark, land(tmp_path / "bronze", [*usual, endless]), silver, summary=False)
+    anomalies = explore_silver(spark, silver, f"{tmp_path}/report")
+    assert (anomalies["rows_in"], anomalies["rows_removed"]) == (4, 1)
+
+    def chart(name: str, *columns: str) -> set[tuple]:
+        return set(read_table(spark, f"{tmp_path}/report/{name}").select(*columns).collect())
+
+    assert chart("summary", "value_count", "mean", "max_value") == {
+        (3, 10.0, 15.0),
+        (3, 12.0, 12.0),
+        (3, 2.5, 2.5),
+    }
+    assert chart("boxes", "trips", "median") == {(3, 10.0), (3, 2.5)}
+    assert chart("duration_box_by_hour", "trips", "q1", "q3") == {(3, 7.5, 12.5)}
+    assert chart("distance_duration_grid", "duration_from", "trips") == {(5, 1), (10, 1), (15, 1)}
+    assert max(chart("duration_histogram", "bin_end", "trips")) == (15.0, 1)
+    assert max(chart("duration_density", "duration_minutes")) == (15.0,)
+    assert chart("correlations", "pair_count") == {(3,)}
+
+
 def test_training_tables_carry_their_names_and_counts(spark, tmp_path):
     gaps = [trip(91, passenger_count=None), trip(92, trip_distance=NAN), trip(93, vendor_id=None)]
     trips = land(tmp_path / "trips", usual_trips(20) + gaps)
@@ -107,12 +139,14 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tmp_path):
     with stopped_before_commit(f"{root}/silver"):
         ingest_and_train(spark, source, root, "may")
     assert ModelStore(spark, f"{root}/models").served is None
+    bronze = parquet_files(f"{root}/bronze")
 
     facts = ingest_and_train(spark, source, root, "may")
     assert facts["bronze_rows"] == 60 + len(odd_trips())
     assert 60 < facts["train_rows"] + facts["test_rows"] < facts["silver_rows"]
     assert ModelStore(spark, f"{root}/models").entry("v1.0")["metrics"]["rmse"] == facts["rmse"]
+    written = parquet_files(root)
     assert ingest_and_train(spark, source, root, "may") == facts
-    assert [Table(spark, f"{root}/{name}").version for name in ("bronze", "silver")] == [1, 1]
+    assert bronze < written == parquet_files(root)
     with pytest.raises(TripclockError, match="was started on"):
         ingest_and_train(spark, f"{tmp_path}/other", root, "may")

@@ -19,13 +19,19 @@ GRID_MINUTES = 5
 
 
 class DurationDistribution:
-    """The durations of clean trips, counted in one scan into at most 14,341 values."""
+    """The durations of clean trips, counted in one scan into at most 14,341 values.
 
-    def __init__(self, trips: DataFrame):
+    They may be counted ``by`` a calendar column, whose boxes then come from the same scan.
+    """
+
+    def __init__(self, trips: DataFrame, by: str | None = None):
         self._spark = trips.sparkSession
-        self._counts = checkpointed(count_durations(trips, []))
+        self._key = by
+        self._keyed = self._counts = checkpointed(count_durations(trips, [by] if by else []))
+        if by:
+            self._counts = self._keyed.groupBy("value").agg(F.sum("n").alias("n"))
         value, n = hundredths("value"), F.col("n")
-        self._trips, self._low, self._high, self._sum, self._squares = self._counts.agg(
+        self._trips, self._low, self._high, self._sum, self._squares = self._keyed.agg(
             F.sum(n),
             F.min(value),
             F.max(value),
@@ -33,6 +39,10 @@ class DurationDistribution:
             F.sum(value * value * n.cast("decimal(19,0)")),
         ).first()
 
+    def boxes(self) -> DataFrame:
+        """Box-plot statistics for each value of the column that the trips were counted by."""
+        return _boxes(self._keyed, rank_durations(self._keyed, [self._key]), self._key)
+
     def histogram(self, bins: int = 50) -> DataFrame:
         """Trips in equal bins from the shortest to the longest duration, empty bins included.
 

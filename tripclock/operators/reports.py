@@ -63,9 +63,12 @@ def service_reports(shares: DataFrame, earlier: DataFrame | None = None) -> Data
     return reports.withColumn("avg_duration", rounded_mean(summed, trips))
 
 
-def count_anomalies(trips: DataFrame) -> DataFrame:
-    """One row: what the production rules remove from trips with durations, and what NaN stays."""
-    duration, broken, clean = F.col(DURATION), broken_rules(), is_clean()
+def count_anomalies(trips: DataFrame, kept: Column | None = None) -> DataFrame:
+    """One row: what the production rules remove from trips with durations, and what NaN stays.
+
+    A job with further rules passes the whole condition under which a row is ``kept``.
+    """
+    duration, broken, clean = F.col(DURATION), broken_rules(), is_clean() if kept is None else kept
     return trips.agg(
         F.count("*").alias("rows_in"),
         F.count_if(clean).alias("rows_kept"),

@@ -50,28 +50,33 @@ _FENCES = ("fence_low", "fence_high")
 def explore_silver(spark: SparkSession, silver_path: str, report_path: str) -> dict:
     """Write a summary and one table per chart for the silver rows that are no anomalies.
 
-    Returns how many rows the anomaly rules removed, and why.
+    Those are the clean rows with a finite, positive number of riders. Returns how many rows were
+    removed, and by which of the production rules.
     """
     silver = read_table(spark, silver_path)
     require_columns(silver, silver_path, numbers=EXPLORED)
-    kept = silver.filter(is_clean())
+    usual = is_clean() & is_finite("passenger_count") & (F.col("passenger_count") > 0)
+    kept = silver.filter(usual)
 
     def summaries() -> dict[str, DataFrame]:
         ranked = rank_columns(kept, RULED)
         boxed = ranked.filter(F.col("column_name").isin(DURATION, "trip_distance"))
         return {"summary": summarise(ranked, RULED), "boxes": column_boxes(boxed)}
 
-    def curves() -> dict[str, DataFrame]:
-        counted = DurationDistribution(kept)
-        return {"duration_histogram": counted.histogram(), "duration_density": counted.density()}
+    def durations() -> dict[str, DataFrame]:
+        counted = DurationDistribution(kept, by="pickuphour")
+        return {
+            "duration_histogram": counted.histogram(),
+            "duration_density": counted.density(),
+            "duration_box_by_hour": counted.boxes(),
+        }
 
     scans = (
         summaries,
-        curves,
+        durations,
         lambda: {"distance_duration_grid": distance_duration_cells(kept)},
-        lambda: {"duration_box_by_hour": duration_boxes(kept, "pickuphour")},
         lambda: {"correlations": pairwise_correlations(kept, EXPLORED)},
-        lambda: {"anomalies": count_anomalies(silver)},
+        lambda: {"anomalies": count_anomalies(silver, usual)},
     )
 
     def write(scan: Callable[[], dict[str, DataFrame]]) -> None:
@@ -192,10 +197,8 @@ _BOX_COLUMNS = """count(*) AS trips, q1, median, q3,
 
 SUMMARY_STATS_SQL = _summary_sql(CLEAN_TRIPS_SQL, SUMMARY_COLUMNS)
 
-EDA_REPORT_SQL = f"""
-SELECT * EXCLUDE (left_out)
-FROM ({_summary_sql(f"{IMPUTED_TRIPS_SQL} WHERE {IS_CLEAN_SQL}", RULED)})
-"""
+_EXPLORED_TRIPS = f"{IMPUTED_TRIPS_SQL} WHERE {IS_CLEAN_SQL} AND isfinite(passenger_count)"
+EDA_REPORT_SQL = f"SELECT * EXCLUDE (left_out) FROM ({_summary_sql(_EXPLORED_TRIPS, RULED)})"
 
 DURATION_HISTOGRAM_SQL = f"""
 WITH durations AS (SELECT round(duration_minutes * 100)::BIGINT AS d FROM {CLEAN_TRIPS_SQL}),
