@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -69,23 +70,23 @@ def validated(body: str | None) -> dict:
     """The six fields and the error of a request body, by way of Python's JSON parser."""
     refused = dict.fromkeys(REQUEST_FIELDS)
     try:
-        parsed = json.loads(body, parse_int=float, parse_constant=_not_json)
+        parsed = json.loads(body, parse_int=Decimal, parse_float=Decimal, parse_constant=_not_json)
     except (TypeError, ValueError):
         parsed = None
     if not isinstance(parsed, dict):
         return refused | {"error": "malformed"}
     if parsed.get("payment_type") is None:
-        parsed["payment_type"] = 1.0
+        parsed["payment_type"] = Decimal(1)
     fields = {}
     for name in REQUEST_FIELDS:
         value = parsed.get(name)
         if isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
-            value = float(value)
-        if not isinstance(value, float) or not math.isfinite(value):
+            value = Decimal(value)
+        if not isinstance(value, Decimal) or not math.isfinite(value):
             return refused | {"error": name}
-        if name != "trip_distance" and not (value.is_integer() and -(2**31) <= value < 2**31):
+        if name != "trip_distance" and not (value == int(value) and -(2**31) <= value < 2**31):
             return refused | {"error": name}
-        fields[name] = value if name == "trip_distance" else int(value)
+        fields[name] = float(value) if name == "trip_distance" else int(value)
     return fields | {"error": None}
 
 

@@ -16,6 +16,9 @@ USUAL = dict(zip(REQUEST_FIELDS, ("2.5", "1", "14", "3", "5", "2")))
 VALUES = (
     *("0", "-0", "-0.0", "2.0", "2.5", "1e2", "1E+2", "25e-1", "1e400", "1e-400", "9" * 30),
     *("2147483647", "2147483648", "-2147483648", "-2147483649", "2147483647.5"),
+    *("2.00000000000000001", '"2.00000000000000001"', "1.99999999999999999", "0e-400", "0.0"),
+    *("20e-1", "0.2E1", "1.25e1", "1.25e2", "100e-3", "2147483648.0", "2." + "0" * 60),
+    *("01.0", "1.0.0", "1e", "1.e2", "1.0 2", "1.0}", '"a: 1.5, b"', '{"a": 1.5}', "[1.5, 2]"),
     *("01", "+1", ".5", "5.", "0x1", "1d", "1_0", "- 1", "NaN", "Infinity", "-Infinity"),
     *('"3"', '"-3.0"', '"007"', '"2.5"', '"\\u0033"', '"1e2"', '"+3"', '"3."', '".3"', '""'),
     *('" 3"', '"3 "', '"3\\n"', '"\u0663"', '"NaN"', '"3d"', '"~3"', '"null"', "'3'"),

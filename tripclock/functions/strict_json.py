@@ -1,10 +1,11 @@
 """Numbers from strict JSON objects, on top of ``from_json``.
 
-``from_json`` alone is too forgiving for validation: it ignores text after the first value, and a
-field read as text no longer shows whether it was quoted. Two changes to its input close the gaps.
-Every string, names included, gets a leading mark, which tells ``"1e3"`` from ``1e3``. And the text
-goes into a list ahead of a seal, an object with an unmarked name, which the text therefore cannot
-hold itself: the seal comes out second only if the text was exactly one value.
+``from_json`` alone is too forgiving for validation: it ignores text after the first value, a field
+read as text no longer shows whether it was quoted, and fractions are rounded to doubles. Three
+changes to its input close the gaps. Every string, names included, gets a leading mark, which tells
+``"1e3"`` from ``1e3``. A field's fractional number is then put in quotes, which keeps its digits.
+And the text goes into a list ahead of a seal, an object with an unmarked name, which the text
+therefore cannot hold itself: the seal comes out second only if the text was exactly one value.
 """
 
 from collections.abc import Iterable
@@ -15,6 +16,12 @@ from pyspark.sql import functions as F
 _MARK = "~"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MARKED_DECIMAL = rf"\A{_MARK}(-?[0-9]+(?:\.[0-9]+)?)\z"
+_BLANKS = r"[ \t\r\n]*+"
+_FRACTIONAL = rf"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?={_BLANKS}[,}}])"
+# All up to the colon of the next such number, stepping over strings; then the number.
+_NEXT_FRACTIONAL = (
+    rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!{_BLANKS}{_FRACTIONAL}))*+:){_BLANKS}({_FRACTIONAL})'
+)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,6 +37,7 @@ def parse_object(text: str, names: Iterable[str]) -> Column:
     fields = ", ".join(f"`{_MARK}{name}`: string" for name in names)
     schema = f"items array<struct<{fields}, seal: boolean>>, corrupt string"
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(marked, _NEXT_FRACTIONAL, '$1"$2"')
     sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
     return F.from_json(sealed, schema, _STRICT)
 
@@ -52,5 +60,15 @@ def number(parsed: Column, name: str) -> Column:
     return F.when(text.startswith(_MARK), unquoted).otherwise(text).try_cast("double")
 
 
+def is_whole(parsed: Column, name: str) -> Column:
+    """Whether a field that is a ``number`` has no fraction, however small. It goes by the digits."""
+    text = _field(parsed, name)
+    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    before_point = F.length(F.regexp_extract(text, "[0-9]+", 0))
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    return ~text.rlike("[.eE]") | (significant == 0) | (significant <= before_point + exponent)
+
+
 def _field(parsed: Column, name: str) -> Column:
     return F.get(parsed["items"], 0)[_MARK + name]

@@ -57,7 +57,7 @@ def _typed_field(parsed: Column, name: str) -> Column:
     value = strict_json.number(parsed, name)
     if name == "trip_distance":
         return F.when(F.abs(value) < math.inf, value)
-    whole = F.when(value == value.try_cast("int"), value.try_cast("int"))
+    whole = F.when(strict_json.is_whole(parsed, name), value.try_cast("int"))
     if name == "payment_type":
         return F.when(strict_json.has_value(parsed, name), whole).otherwise(DEFAULT_PAYMENT_TYPE)
     return whole
