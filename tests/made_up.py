@@ -20,6 +20,7 @@ from tripclock.models.model import DurationModel
 from tripclock.schemas import (
     DELIVERIES,
     DROPOFF,
+    LINKS,
     PICKUP,
     PREDICTIONS,
     REQUEST_BODIES,
@@ -37,6 +38,7 @@ LAYOUTS = {
     "eta_requests": REQUESTS,
     "eta_request_bodies": REQUEST_BODIES,
     "eta_predictions": PREDICTIONS,
+    "prediction_trips": LINKS,
 }
 
 
@@ -158,7 +160,7 @@ def odd_trips() -> list[dict]:
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """Rows of all five tables: usual ones, odd ones, and a third that are copies of one."""
+    """Rows of all six tables: usual ones, odd ones, and a third that are copies of one."""
     usual = usual_trips(300)
     riders = [trip(900 + place, passenger_count=n) for place, n in enumerate((NAN, INF, 1.5))]
     later = [
@@ -190,7 +192,11 @@ def odd_tables() -> dict[str, list[dict]]:
     log += [logged(500 + place, **change) for place, change in enumerate(odd_entries)]
     calls = [call(row["request_id"], body_of(row)) for row in requests]
     calls += [call(200 + place, body) for place, body in enumerate((None, "", "{", "[]", "a=1"))]
+    booked = [None, 99_999, *range(1, 21), *(row["trip_id"] for row in later)]
+    links = [{"prediction_id": row["id"], "trip_id": n} for row, n in zip(log[::-1], booked)]
+    links += [{"prediction_id": 1000 + n, "trip_id": 1} for n in range(120)]
     return {
+        "prediction_trips": links + links[:30],
         "bronze_trips": usual + odd_trips() + riders + [usual[0]] * 200,
         "trip_deliveries": later + [delivered(usual[0], 68)] * 130,
         "eta_requests": requests + [requests[0]] * 50,

@@ -1,5 +1,9 @@
 """The queries that boost trees: their rows exactly, and their predictions by held-out accuracy."""
 
+import logging
+from logging.handlers import BufferingHandler
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -22,7 +26,10 @@ from tests.support import (
     run_sql,
     start_queries,
 )
-from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES
+from tripclock.models.evaluation import evaluate
+from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, held_out_rows
+from tripclock.models.store import ModelStore
+from tripclock.operators.cleaning import model_ready_trips
 from tripclock.plans.shared_sql import (
     BUCKET_SQL,
     CLEAN_DELIVERIES_SQL,
@@ -34,12 +41,14 @@ from tripclock.plans.shared_sql import (
     SIDE_SQL,
 )
 from tripclock.schemas import REQUEST_FIELDS
+from tripclock.sources.inputs import raw_trips
 
 NAMES = (
     "gbt_scaled_predictions",
     "gbt_learning_curve",
     "model_comparison",
     "retrain_on_drift",
+    "live_service_run",
     "gbt_tuning",
     "etl_train_run",
     "gbt_predictions",
@@ -52,14 +61,36 @@ NAMES = (
     "shadow_scoring",
     "error_by_segment",
     "gbt_feature_importance",
+    "model_export",
+    "duration_intervals",
+    "distance_outliers",
+    "linear_predictions",
+    "table_profile",
 )
 
 
 @pytest.fixture(scope="module")
-def results(spark, medium_dir):
+def heard():
+    logger, handler = logging.getLogger("tripclock"), BufferingHandler(10_000)
+    level = logger.level
+    logger.setLevel(logging.INFO)
+    logger.addHandler(handler)
+    yield handler.buffer
+    logger.removeHandler(handler)
+    logger.setLevel(level)
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, heard):
     return start_queries(spark, medium_dir, NAMES)
 
 
+@pytest.fixture(scope="module")
+def reported(results, heard):
+    """The values that the queries logged in messages that begin with the given words."""
+    return lambda opening: [record.args for record in heard if record.msg.startswith(opening)]
+
+
 @pytest.fixture(scope="module")
 def served(results) -> pd.DataFrame:
     """The served model's predictions of its test rows."""
@@ -245,3 +276,70 @@ def test_drift_replay_checks_both_feeds_in_both_halves(results):
     promoted = findings.action == "promoted"
     assert (promoted == (findings.candidate_rmse < findings.current_rmse)).all()
     assert (promoted == (findings.served_version != findings.checked_version)).all()
+
+
+def test_the_tuned_model_is_saved_with_its_settings_and_features(spark, results, medium_dir):
+    [chosen] = [row for row in rows_of(results["gbt_tuning"].result()) if row["chosen"]]
+    folders = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/models")
+    [model] = [
+        store.load()
+        for store in (ModelStore(spark, str(folder)) for folder in folders)
+        if "validation_rmse" in store.entry(store.served)["metrics"]
+    ]
+    assert model.features == BASIC_FEATURES and model.settings["max_depth"] == chosen["max_depth"]
+    assert model.settings["trees"] == model.pipeline.stages[-1].getNumTrees == chosen["rounds"]
+    test = held_out_rows(model_ready_trips(raw_trips(spark, medium_dir)))
+    assert evaluate(model.predict(test)).rmse == pytest.approx(chosen["test_rmse"])
+
+
+def test_the_linear_models_figures_are_reported(reported, medium_dir):
+    training, test = model_ready_sides(medium_dir)
+    line = LeastSquares(training)
+    [(training_r2,)], [metrics] = reported("Training R2"), reported("Linear model")
+    assert training_r2 == pytest.approx(line.score(training)["r2"])
+    assert {name: metrics[name] for name in line.score(test)} == pytest.approx(line.score(test))
+
+
+def test_the_distance_box_and_the_previews_are_reported(reported, medium_dir):
+    miles = table(medium_dir, CLEAN_TRIPS_SQL).trip_distance
+    [(box,)] = reported("Distances")
+    quartiles = miles[np.isfinite(miles)].quantile([0.25, 0.5, 0.75])
+    assert [box.q1, box.median, box.q3] == pytest.approx(list(quartiles))
+    lines = {name: len(rows.splitlines()) for name, rows in reported("Five rows")}
+    assert lines == {"bronze_trips": 5, "trip_deliveries": 5}
+
+
+def test_the_published_model_predicts_as_the_served_one(results, medium_dir):
+    result = results["model_export"].result()
+    requests = run_sql(medium_dir, f"SELECT DISTINCT * FROM ({USABLE_REQUESTS_SQL})")
+    assert_rows_apart_from(result, requests, "served_prediction", "prediction")
+    assert result["prediction"].equals(result["served_prediction"])
+    assert_believable(result.to_pandas(), "prediction", served_sides(medium_dir)[0])
+
+
+def test_ranges_hold_nine_in_ten_durations_at_every_distance(results, served, reported, medium_dir):
+    ranges = results["duration_intervals"].result().to_pandas()
+    assert_same_rows(ranges[served.columns].to_dict("records"), served.to_dict("records"))
+    low, high = ranges.duration_low, ranges.duration_high
+    assert low.min() > 0 and ranges.prediction.between(low, high).all()
+    inside = ranges.duration_minutes.between(low, high)
+    assert inside.groupby(np.digitize(ranges.trip_distance, [2, 5])).mean().between(0.85, 0.95).all()
+    usual = served_sides(medium_dir)[0].duration_minutes.quantile([0.05, 0.95])
+    assert (high - low).mean() <= 0.6 * np.ptp(usual)
+    figures = {"coverage": inside.mean(), "mean_width": (high - low).mean()}
+    assert reported("Ranges") == [pytest.approx(figures)]
+
+
+def test_the_live_report_covers_starting_and_arriving_rows(results, medium_dir):
+    sql = f"""
+    SELECT pickuphour, count(duration_minutes) AS trips, avg(duration_minutes) AS avg_duration,
+        count(id) AS old_calls, count(request_id) AS new_calls,
+        avg(predicted_duration) FILTER (isfinite(predicted_duration)) AS avg_old_predicted
+    FROM ({CLEAN_TRIPS_SQL} UNION ALL BY NAME {CLEAN_DELIVERIES_SQL}
+        UNION ALL BY NAME FROM eta_predictions UNION ALL BY NAME ({USABLE_REQUESTS_SQL}))
+    GROUP BY 1"""
+    result = results["live_service_run"].result()
+    assert_rows_apart_from(result, run_sql(medium_dir, sql), "avg_new_predicted")
+    scored = results["score_requests"].result().to_pandas().groupby("pickuphour").predicted_duration
+    live = result.to_pandas().set_index("pickuphour").avg_new_predicted.dropna()
+    assert live.to_dict() == pytest.approx(scored.mean().to_dict())

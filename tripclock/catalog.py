@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.models import store
 from tripclock.plans import (
+    accuracy,
     analytics,
     exploration,
     full_run,
@@ -23,12 +24,13 @@ from tripclock.plans import (
     training_data,
 )
 from tripclock.sources import jdbc, tables
-from tripclock.streaming import drift_watch, reports, service, trips
+from tripclock.streaming import drift_watch, live, reports, service, trips
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 JOBS = (
     full_run.ingest_and_train,
+    live.run_service,
     ingest.ingest_trips,
     ingest.ingest_layouts,
     quality.profile_table,
@@ -52,6 +54,7 @@ JOBS = (
     training.retrain_model,
     model_studies.tune_trees,
     store.import_model,
+    store.export_model,
     store.describe_models,
     store.serve_version,
     scoring.estimate_trip,
@@ -60,8 +63,8 @@ JOBS = (
     scoring.score_in_shadow,
     scoring.sort_request_bodies,
     scoring.import_prediction_log,
+    accuracy.measure_predictions,
     tables.show_table,
-    tables.describe_table,
     tables.compact_table,
     trips.start_silver_stream,
     trips.start_dedupe_stream,
@@ -69,6 +72,7 @@ JOBS = (
     reports.start_payment_report,
     reports.start_delivery_report,
     reports.start_prediction_monitor,
+    live.start_service_report,
     service.start_scoring,
     service.start_service,
     drift_watch.start_drift_watch,
@@ -89,10 +93,12 @@ _QUERY_MODULES = (
     full_run,
     scoring,
     monitoring,
+    accuracy,
     trips,
     reports,
     service,
     drift_watch,
+    live,
 )
 
 

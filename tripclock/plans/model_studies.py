@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tripclock.models.boosted import SCALED_TREES, SERVED_TREES, Boosting, pool_trips
 from tripclock.models.evaluation import Score, squared_error
 from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, VALIDATION, side, training_rows
+from tripclock.models.intervals import RangeModel, judge_ranges
 from tripclock.models.linear import Line, regression_moments
 from tripclock.models.model import DurationModel
 from tripclock.models.store import ModelStore
 from tripclock.operators.cleaning import clean_trips, model_ready_trips
 from tripclock.plans.training import fit_served_trees, served_examples
 from tripclock.schemas import DURATION
-from tripclock.session import new_workspace, side_by_side, small_frame
+from tripclock.session import checkpointed, new_workspace, side_by_side, small_frame
 from tripclock.sources.inputs import RawTables, raw_trips, read_trips
 
 log = logging.getLogger(__name__)
@@ -116,6 +117,17 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, ddl)
 
 
+def duration_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out trip with the served trees' estimate and a 90% range; logs how the ranges do."""
+    trips = raw_trips(spark, data_dir)
+    model, held_out = fit_served_trees(trips)
+    ranges = RangeModel.fit(model, training_rows(served_examples(clean_trips(trips))))
+    columns = ("trip_id", *model.features, DURATION, "duration_low", "prediction", "duration_high")
+    predicted = checkpointed(ranges.predict(held_out).select(*columns))
+    log.info("Ranges on held-out trips: %s", judge_ranges(predicted))
+    return predicted
+
+
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's test error in each pickup hour, weekday and pickup zone."""
     model, held_out = fit_served_trees(raw_trips(spark, data_dir))

@@ -70,6 +70,7 @@ PREDICTIONS = _layout(
         "model_version": "string",
     }
 )
+LINKS = _layout({"prediction_id": "long", "trip_id": "long"})
 
 
 def require_columns(
