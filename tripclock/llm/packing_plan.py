@@ -71,12 +71,12 @@ def _take(plan: Plan, left: np.ndarray, lengths: Iterable[int], wanted: float) -
             left[length] -= repeats * n
 
 
-def _best_fit(left: np.ndarray) -> list[int]:
-    """One sequence: the longest piece, then the best fit each time, or two that end it exactly."""
+def _best_fit(left: np.ndarray, look_ahead: bool) -> list[int]:
+    """One sequence: always the longest piece that fits or, looking ahead, two that end it exactly."""
     stock, room, lengths = left.copy(), len(left) - 1, []
     while len(fitting := np.flatnonzero(stock[: room + 1])):
         length = int(fitting[-1])
-        if lengths and length < room:
+        if look_ahead and lengths and length < room:
             pairs = np.minimum(stock[fitting], stock[room - fitting]) >> (2 * fitting == room)
             if pairs.any():
                 length = int(fitting[pairs.argmax()])
@@ -86,13 +86,24 @@ def _best_fit(left: np.ndarray) -> list[int]:
     return lengths
 
 
-def plan_packing(histogram: np.ndarray) -> Plan:
-    """Patterns and their repeats that use up every piece exactly once."""
+def _plan_with(patterns: np.ndarray, histogram: np.ndarray, look_ahead: bool) -> Plan:
+    """Fit, round, and pack the residual pieces by best fit."""
     plan, left = Counter(), histogram.astype(np.int64)
-    patterns = exact_patterns(histogram)
     repeats = round_repeats(fit_repeats(patterns, histogram))
     for number in np.flatnonzero(repeats):
         _take(plan, left, patterns[:, number].tolist(), repeats[number])
     while left.any():
-        _take(plan, left, _best_fit(left), np.inf)
+        _take(plan, left, _best_fit(left, look_ahead), np.inf)
     return plan
+
+
+def plan_packing(histogram: np.ndarray) -> Plan:
+    """Patterns and their repeats that use up every piece exactly once.
+
+    Where short pieces are scarce, patterns of three spend them too fast. So the fit is also made
+    with patterns of at most two, and the plan with fewer sequences is taken.
+    """
+    patterns = exact_patterns(histogram)
+    with_three = _plan_with(patterns, histogram, look_ahead=True)
+    with_two = _plan_with(patterns[:, patterns[2] == 0], histogram, look_ahead=False)
+    return min(with_three, with_two, key=Counter.total)
