@@ -42,7 +42,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 archive.write(source, source.relative_to(package.parent))
         location = Location(spark, f"{new_workspace(spark)}/{_ARCHIVE}")
-        location.create(content.getvalue())
+        location.write(content.getvalue())
         context.addPyFile(location.uri)
 
 
