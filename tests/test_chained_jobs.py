@@ -81,8 +81,8 @@ def test_a_folder_that_would_hide_added_rows_is_refused(tmp_path, score):
 def test_logged_calls_are_held_against_the_latest_delivery_of_their_trip(spark, tmp_path, score):
     days = {1: [trip(7), trip(8)], 2: [trip(7, seconds=300), trip(7), trip(8, fare_amount=-1.0)]}
     deliveries = [delivered(row, day) for day, rows in days.items() for row in rows]
-    links = [{"prediction_id": call, "trip_id": booked} for call, booked in ((1, 7), (1, 7), (2, 8))]
-    inputs = land(tmp_path / "links", links, LINKS), land(tmp_path / "trips", deliveries, DELIVERIES)
+    links = [{"prediction_id": call, "trip_id": n} for call, n in ((1, 7), (1, 7), (2, 8))]
+    inputs = land(tmp_path / "links", links, LINKS), land(tmp_path / "in", deliveries, DELIVERIES)
     measure_predictions(spark, score("first", 3), *inputs, f"{tmp_path}/each", f"{tmp_path}/report")
     each = spark.read.parquet(f"{tmp_path}/each")
     assert each.select("id", "trip_id", "prediction", "actual", "error").collect() == [

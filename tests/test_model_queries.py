@@ -323,7 +323,8 @@ def test_ranges_hold_nine_in_ten_durations_at_every_distance(results, served, re
     low, high = ranges.duration_low, ranges.duration_high
     assert low.min() > 0 and ranges.prediction.between(low, high).all()
     inside = ranges.duration_minutes.between(low, high)
-    assert inside.groupby(np.digitize(ranges.trip_distance, [2, 5])).mean().between(0.85, 0.95).all()
+    bands = np.digitize(ranges.trip_distance, [2, 5])
+    assert inside.groupby(bands).mean().between(0.85, 0.95).all()
     usual = served_sides(medium_dir)[0].duration_minutes.quantile([0.05, 0.95])
     assert (high - low).mean() <= 0.6 * np.ptp(usual)
     figures = {"coverage": inside.mean(), "mean_width": (high - low).mean()}

@@ -35,7 +35,7 @@ def test_a_candidate_without_test_trips_is_saved_but_not_served(spark, tmp_path,
 
 @pytest.fixture
 def arrive(spark, tmp_path, history, models):
-    """Land trips and requests and run the watch; give the last batch's drift, action and version."""
+    """Land trips and requests and run the watch; give its latest drift, action and version."""
     inboxes, watch = (f"{tmp_path}/deliveries", f"{tmp_path}/requests"), f"{tmp_path}/watch"
 
     def run(trips: list[dict] | None, requests: list[dict], **options) -> tuple[set[str], str, str]:
@@ -60,7 +60,8 @@ FAR = [request(n, trip_distance=15.0) for n in range(100)]
 def test_drift_waits_for_as_many_trips_as_the_caller_asks(arrive):
     pause = {"min_new_trips": 1200}
     assert arrive(usual_trips(400, first_id=5000), [], **pause) == (set(), "none", "v1.0")
-    assert arrive(SLOW[:400], [], **pause) == ({"trips.duration_ratio"}, "waiting for trips", "v1.0")
+    waiting = arrive(SLOW[:400], [], **pause)
+    assert waiting == ({"trips.duration_ratio"}, "waiting for trips", "v1.0")
     drifted, *outcome = arrive(SLOW[400:], FAR, **pause)
     assert "requests.trip_distance" in drifted and outcome == ["promoted", "v2.0"]
     assert arrive([], FAR, **pause) == (set(), "none", "v2.0")

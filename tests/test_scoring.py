@@ -101,9 +101,11 @@ def test_scoring_numbers_the_rows_of_several_files_without_a_shuffle(
     for first in (0, 10, 20):
         land(inbox, [request(first, month=None), request(first + 1), request(first + 2)], REQUESTS)
         land(calls, [call(first, "{"), call(first + 1, body_of(request()))], REQUEST_BODIES)
-    assert scoring.score_request_table(spark, inbox, models, log, "") == {"logged": 6, "unusable": 3}
+    report = scoring.score_request_table(spark, inbox, models, log, "table")
+    assert report == {"logged": 6, "unusable": 3}
     start_scoring(spark, inbox, models, log, f"{tmp_path}/one").awaitTermination()
-    start_service(spark, calls, models, f"{tmp_path}/out", log, f"{tmp_path}/two").awaitTermination()
+    service = start_service(spark, calls, models, f"{tmp_path}/replies", log, f"{tmp_path}/two")
+    service.awaitTermination()
     assert values_of("id", spark.read.parquet(log)) == list(range(1, 16))
     plans = capsys.readouterr().out
     assert plans.count("== Physical Plan ==") == 4 and "partitioning(" not in plans

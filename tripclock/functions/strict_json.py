@@ -61,7 +61,7 @@ def number(parsed: Column, name: str) -> Column:
 
 
 def is_whole(parsed: Column, name: str) -> Column:
-    """Whether a field that is a ``number`` has no fraction, however small. It goes by the digits."""
+    """Whether a field that is a ``number`` has no fraction at all, going by its digits."""
     text = _field(parsed, name)
     digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
     significant = F.length(F.rtrim(digits, F.lit("0")))

@@ -42,13 +42,14 @@ class RangeModel:
             (F.rint(1000 * F.col(DURATION) / F.col("prediction")) / 1000).alias("ratio"),
         )
         ranked = rank_values(count_values(ratios, ["band"], "ratio"), ["band"])
-        ends = ranked.groupBy("band").agg(quantile((1 - coverage) / 2), quantile((1 + coverage) / 2))
+        tail = (1 - coverage) / 2
+        ends = ranked.groupBy("band").agg(quantile(tail), quantile(1 - tail))
         found = {band: (min(low, 1.0), max(high, 1.0)) for band, low, high in ends.collect()}
         overall = found.get(_ALL_BANDS, (1.0, 1.0))
         return cls(model, [found.get(band, overall) for band in range(len(BAND_LIMITS) + 1)])
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``duration_low``, ``prediction`` and ``duration_high``: positive, and in that order."""
+        """Add ``duration_low``, ``prediction`` and ``duration_high``: positive, in that order."""
         low, high = (F.get(F.lit(list(end)), _band()) for end in zip(*self.factors))
         return _estimated(self.model, trips).withColumns(
             {"duration_low": low * F.col("prediction"), "duration_high": high * F.col("prediction")}

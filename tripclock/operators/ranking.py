@@ -63,8 +63,8 @@ def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
     Rows that tie are told apart by the partition they came from, so that a flood of equal rows is
     spread over ranges too.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*order)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -88,7 +88,11 @@ def number_in_place(rows: DataFrame, name: str, wanted: Column) -> tuple[DataFra
         "_slice int, _shift long",
     )
     serial = F.monotonically_increasing_id().bitwiseAND(2**_SERIAL_BITS - 1)
-    numbered = sliced.filter(wanted).withColumn("_serial", serial).join(F.broadcast(shifts), "_slice")
-    numbered = numbered.withColumn(name, F.col("_serial") + F.col("_shift"))
+    numbered = (
+        sliced.filter(wanted)
+        .withColumn("_serial", serial)
+        .join(F.broadcast(shifts), "_slice")
+        .withColumn(name, F.col("_serial") + F.col("_shift"))
+    )
     left_out = sum(total for _, _, total in slices) - starts[-1]
     return numbered.drop("_slice", "_serial", "_shift"), starts[-1], left_out

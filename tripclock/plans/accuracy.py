@@ -33,7 +33,7 @@ def measure_predictions(
     measured_path: str,
     report_path: str,
 ) -> None:
-    """Write each logged call that a real trip can be held against, and the errors by day and version.
+    """Write each logged call with its real trip's duration, and the errors by day and version.
 
     A trip may be linked to any number of calls, as the health probe's dummy is.
     """
@@ -47,7 +47,8 @@ def measure_predictions(
         F.col("predicted_duration").alias("prediction"),
     )
     calls = checkpointed(logged.join(links, "id", "left"))
-    trips = Lookup(checkpointed(actual_durations(read_deliveries(spark, deliveries_path))), "trip_id")
+    actuals = actual_durations(read_deliveries(spark, deliveries_path))
+    trips = Lookup(checkpointed(actuals), "trip_id")
     errors = trips.join(calls.filter(is_finite("prediction")), "inner").select(
         *calls.columns, "actual", (F.col("prediction") - F.col("actual")).alias("error")
     )
@@ -72,7 +73,7 @@ def measure_predictions(
 
 
 def prediction_log_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bias, mean absolute error, RMSE and R2 of the logged predictions, by day and model version."""
+    """Bias, mean absolute error, RMSE and R2 of the logged predictions, by day and version."""
     raw, workspace = RawTables(data_dir), new_workspace(spark)
     outputs = f"{workspace}/measured", f"{workspace}/report"
     measure_predictions(spark, raw.predictions, raw.links, raw.deliveries, *outputs)

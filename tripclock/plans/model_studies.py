@@ -118,7 +118,7 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out trip with the served trees' estimate and a 90% range; logs how the ranges do."""
+    """Each held-out trip with the served trees' estimate and a 90% range; logs their coverage."""
     trips = raw_trips(spark, data_dir)
     model, held_out = fit_served_trees(trips)
     ranges = RangeModel.fit(model, training_rows(served_examples(clean_trips(trips))))

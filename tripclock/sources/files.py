@@ -90,7 +90,7 @@ def upkeep_folder(path: str) -> str:
 
 @contextmanager
 def staging(spark: SparkSession, path: str) -> Iterator[str]:
-    """An unused folder in which to prepare a write to ``path``; it is removed if the block fails."""
+    """An unused folder in which to prepare a write to ``path``; removed if the block fails."""
     staged = f"{upkeep_folder(path)}/staged/{own_name()}"
     try:
         yield staged

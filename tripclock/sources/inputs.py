@@ -86,7 +86,8 @@ def read_arriving(
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"No input at {path}")
-    followed, generation = StoredState(spark, f"{checkpoint_path}/inputs"), generation_of(spark, path)
+    followed = StoredState(spark, f"{checkpoint_path}/inputs")
+    generation = generation_of(spark, path)
     if location.uri not in followed.state:
         followed.commit(followed.state | {location.uri: generation})
     if followed.state[location.uri] != generation:
