@@ -58,7 +58,8 @@ def test_shuffled_and_repeated_events_fold_as_if_replayed_in_order(spark, turns_
         for seq, kind in enumerate(kinds)
     ]
     delivered = chance.sample(events + events[:400], 1900)
-    folded = fold_events(with_clashing_columns(small_frame(spark, delivered, EVENTS)), turns_per_part)
+    log = with_clashing_columns(small_frame(spark, delivered, EVENTS))
+    folded = fold_events(log, turns_per_part)
     assert sorted(folded.select("conv_id", "turn", "text").collect()) == sorted(replay(events))
 
 

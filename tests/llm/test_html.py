@@ -30,9 +30,10 @@ STORY = (
     f'<p>Yes.<blockquote>{TITLE}</blockquote><p>{SECOND} <a href="/">a link</a>.</p>'
 )
 MAIN = [TITLE, FIRST, "Part two", "One point", "Another", "Yes.", TITLE, f"{SECOND} a link."]
+SOUP = "<p> </p> <div> </div> <li> <a> </a> <br> <svg> <h1> < x y".split()
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">Site</a></h1><nav><ul>{MENU}</ul></nav></header><main>
-        <article>{STORY.format(f"<aside>{OTHER}</aside>")}<footer>Filed under news</footer></article>
+        <article>{STORY.format(f"<aside>{OTHER}</aside>")}<footer>Filed in news</footer></article>
         <section id="comments"><h2>Comments</h2>{f"<article><b>Kim</b><p>{OTHER}</article>" * 4}
         </section></main><aside><p>{OTHER}</aside><footer><p>{OTHER}</footer>""",
     "class names": f"""<div class="cookieBanner"><p>{OTHER}</p><button>OK</button></div>
@@ -80,7 +81,7 @@ def test_broken_markup_is_read_as_a_browser_would(html, blocks):
 
 
 @many_examples
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <br> <svg> <h1> < x y".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_a_consistent_tree_and_finite_features(parts):
     forest = Forest(["".join(parts), "", "".join(parts[::-1])])
     assert (forest.parent <= forest.index).all() and (forest.end <= forest.end[forest.parent]).all()

@@ -36,7 +36,8 @@ def measures_of(text: str | None) -> tuple:
 
 
 def grams_of(text: str | None) -> list[bytes]:
-    stream = b"\xfe" * (ORDER - 1) + "".join(f"{word} " for word in words_of(text)).encode() + b"\xff"
+    spaced = "".join(f"{word} " for word in words_of(text))
+    stream = b"\xfe" * (ORDER - 1) + spaced.encode() + b"\xff"
     return [stream[n : n + ORDER] for n in range(len(stream) - ORDER + 1)]
 
 
@@ -122,8 +123,9 @@ def test_prose_is_kept_and_each_kind_of_junk_is_rejected(spark):
         102: prose(102).replace(" ", "$$$ "),
         103: " ".join("z" * n for n in range(20, 90)),
     }
-    good = [(n, prose(n), "aa") for n in range(20, 60)] + [(20, prose(20), "aa"), (60, prose(60, 50))]
-    rows = good + [(n, text, "aa") for n, text in junk.items()] + [(*row, "odd") for row in odd_rows()]
+    good = [(n, prose(n), "aa") for n in (20, *range(20, 60))] + [(60, prose(60, 50))]
+    rows = good + [(n, text, "aa") for n, text in junk.items()]
+    rows += [(*row, "odd") for row in odd_rows()]
     table = documents(spark, rows)
     model = fit_prose_model(table)
     judged = rows_of(assess_quality(table, model, keep=["doc_id", "text"]))

@@ -87,7 +87,7 @@ def test_pages_give_the_blocks_of_their_article(results, small_dir):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         text = "\n".join(filter(None, lines))
-        expected.append({"page_id": page.page_id, "url": page.url, "text": text, "n_chars": len(text)})
+        expected.append(dict(page_id=page.page_id, url=page.url, text=text, n_chars=len(text)))
     assert_same_rows(results[queries.page_texts].result(), expected)
 
 

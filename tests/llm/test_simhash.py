@@ -45,7 +45,8 @@ def clustered_fingerprints(count: int) -> np.ndarray:
     chance = random.Random(2)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     flips = (sum(1 << bit for bit in chance.sample(range(64), n % 6)) for n in range(count))
-    return np.unique(np.array([chance.choice(centres) ^ f for f in flips], np.uint64).view(np.int64))
+    values = np.array([chance.choice(centres) ^ bits for bits in flips], np.uint64)
+    return np.unique(values.view(np.int64))
 
 
 @many_examples
@@ -62,7 +63,8 @@ def test_count_filtering_loses_no_pair(monkeypatch, distance):
         ordered = values[np.lexsort((values, values & mask))]
         for left, right in verified_pairs(np.full(len(values), mask), ordered, distance):
             found |= set(zip(left, right))
-    assert found == {(values[a], values[b]) for a, b in np.argwhere(near(values, distance)) if a < b}
+    pairs = np.argwhere(near(values, distance))
+    assert found == {(values[a], values[b]) for a, b in pairs if a < b}
 
 
 def test_crowded_shards_are_split_without_losing_a_link(spark, monkeypatch):
@@ -70,13 +72,15 @@ def test_crowded_shards_are_split_without_losing_a_link(spark, monkeypatch):
     values = clustered_fingerprints(1500)
     table = small_frame(spark, [(value,) for value in values.tolist()], "fingerprint long")
     roots = dict(connected_components(link_fingerprints(table.coalesce(2))).collect())
-    assert [roots.get(value, value) for value in values] == list(least_reachable(values, near(values)))
+    expected = least_reachable(values, near(values))
+    assert [roots.get(value, value) for value in values] == list(expected)
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     chain = random.Random(4).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((1200, n) for n in range(1000, 1400)), (5000, 5000), (7, None)]
+    edges = [*zip(chain, chain[1:]), *((1200, n) for n in range(1000, 1400))]
+    edges += [(5000, 5000), (7, None)]
     roots = connected_components(small_frame(spark, edges * 2, "a long, b long")).collect()
     assert sorted(roots) == [(n, n // 1000 * 1000) for n in (*range(1, 200), *range(1001, 1400))]
 

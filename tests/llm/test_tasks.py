@@ -36,14 +36,14 @@ def test_kept_columns_may_have_any_name_and_broken_utf8_is_mended(spark):
     rows = spark.range(1).select(
         F.lit(7).alias("a.b"), F.lit("old").alias("Size"), F.lit(b"a\xff").cast("string").alias("t")
     )
-    sized = map_texts(rows, text_of("t"), lambda texts: [texts.lengths], "size long", ["a.b", "Size"])
+    sized = map_texts(rows, text_of("t"), lambda t: [t.lengths], "size long", ["a.b", "Size"])
     assert sized.first().asDict() == {"a.b": 7, "size": 4}
 
 
 def test_a_large_lookup_spreads_a_hot_key(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     rows = spark.range(3000).withColumn("key", F.expr("IF(id % 3 = 0, 0, nullif(id, 1))"))
-    entries = spark.range(0, 3000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    entries = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
     found = frames.look_up(rows, entries, "key")
     assert_same_rows(found, rows.join(entries, "key", "left"))
     assert max(values_of("count", found.groupBy(F.spark_partition_id()).count())) < 500

@@ -11,6 +11,7 @@ from tripclock.llm.token_counts import LongestMatchAutomaton, count_tokens, read
 from tripclock.llm.vocabularies import vocabulary_file
 
 short_words = st.text("abc", min_size=1, max_size=4)
+long_words = st.text("abc", min_size=1, max_size=12)
 
 
 def greedy_count(word: str, pieces: set[str], mark: str = "") -> int | None:
@@ -29,7 +30,7 @@ def word_piece_tokenizer(pieces: list[str]) -> Tokenizer:
 
 
 @many_examples
-@given(st.sets(short_words), st.sets(short_words), st.lists(st.text("abc", min_size=1, max_size=12)))
+@given(st.sets(short_words), st.sets(short_words), st.lists(long_words))
 def test_failure_links_agree_with_backtracking(starting, continuing, words):
     for extra in (set(), {"a", "b", "##a", "##b", "##c"}):
         pieces = starting | {f"##{piece}" for piece in continuing} | extra
@@ -48,8 +49,8 @@ def test_counts_are_those_of_the_tokenizers_library(spark):
     rows = [(doc_id, text and text.replace("x" * 30_000, "x" * 300)) for doc_id, text in odd_rows()]
     for doc_id, text in rows:
         found = tokenizer.encode(text or "")
-        counts = len(set(found.word_ids)), len(found.ids), found.ids.count(0)
-        expected.append({"doc_id": doc_id} | dict(zip(["n_words", "n_tokens", "n_unknown"], counts)))
+        values = doc_id, len(set(found.word_ids)), len(found.ids), found.ids.count(0)
+        expected.append(dict(zip(["doc_id", "n_words", "n_tokens", "n_unknown"], values)))
     assert_same_rows(count_tokens(documents(spark, rows), pieces), expected)
     assert any(row["n_unknown"] for row in expected)
 

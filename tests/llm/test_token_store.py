@@ -22,7 +22,8 @@ def even_store(spark, tmp_path_factory) -> str:
     path = f"{tmp_path_factory.mktemp('tokens')}/store"
     text = F.repeat((F.col("id") * 7919).cast("string"), 4).alias("text")
     table = spark.range(0, 24_000, 2).select(F.col("id").alias("doc_id"), text)
-    write_token_store(table, path, vocabulary_file(STORE_TOKENIZER), 1, shards=1, stripe_bytes=2**16)
+    tokenizer_path = vocabulary_file(STORE_TOKENIZER)
+    write_token_store(table, path, tokenizer_path, 1, shards=1, stripe_bytes=2**16)
     return path
 
 

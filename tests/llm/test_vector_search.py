@@ -18,13 +18,12 @@ def vectors_of(spark, rows: list[tuple]):
 
 
 def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    def product(one: list, other: list) -> int:
+        return sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(one, other))
+
     found = []
     for query_id, query in queries:
-        scored = sorted(
-            (-sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(query, other)), vec_id)
-            for vec_id, other in rows
-            if vec_id != query_id
-        )
+        scored = sorted((-product(query, other), n) for n, other in rows if n != query_id)
         found += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(found)
 

@@ -98,10 +98,10 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     Events may come in any order, and one that is delivered twice counts once. A message's role is
-    the last one given. Null texts and roles are empty, a null turn comes last, a null ``seq`` first,
-    and null ids are ids like any other; an event of no known kind is ignored. At equal ``seq`` a
-    deletion wins, then the greatest text, and deltas follow in order of text. No events give no
-    messages, and other columns are ignored.
+    the last one given. Null texts and roles are empty, a null turn comes last, a null ``seq``
+    first, and null ids are ids like any other; an event of no known kind is ignored. At equal
+    ``seq`` a deletion wins, then the greatest text, and deltas follow in order of text. No events
+    give no messages, and other columns are ignored.
     """
     kind, seq = F.col("kind"), F.coalesce(F.col("seq").cast("long"), F.lit(_EARLIEST))
     events = events.filter(kind.isin(*KINDS)).select(
@@ -181,9 +181,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 
     def parse(turn: Column) -> Column:
         header = F.substring_index(turn, template.role_end, 1)
-        role = F.substr(header, F.lit(len(template.turn_start) + 1))
-        text = F.substring_index(turn, template.role_end, -1)
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+        role = template.unescape(F.substr(header, F.lit(len(template.turn_start) + 1)))
+        text = template.unescape(F.substring_index(turn, template.role_end, -1))
+        return F.struct(role.alias("role"), text.alias("text"))
 
     turns = F.split(formatted, re.escape(template.turn_end))
     return F.transform(F.filter(turns, lambda turn: turn != ""), parse)
@@ -198,11 +198,11 @@ def loss_text(formatted: Column, spans: Column, template: ChatTemplate = ChatTem
 def digest_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """For audits, per conversation: counts and SHA-256 digests of what ``format_chats`` wrote.
 
-    ``turns_sha256`` covers role, newline, text, newline of each parsed turn. A digest cannot be made
-    in pieces, so this, unlike the formatting, needs each conversation to fit into one row.
+    ``turns_sha256`` covers role, newline, text, newline of each parsed turn. A digest cannot be
+    made in pieces, so this, unlike the formatting, needs each conversation to fit into one row.
     """
     turns = parse_turns(F.col("formatted"), template)
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     loss = loss_text(F.col("formatted"), F.col("loss_spans"), template)
     part = F.struct("part", lines.alias("lines"), loss.alias("loss"))
     whole = chats.groupBy("conv_id").agg(

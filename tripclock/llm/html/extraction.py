@@ -108,7 +108,8 @@ def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     """The nodes to keep for the greatest sum of log-odds, under two rules.
 
     A kept node's parent is kept, and a kept node with children keeps at least one. Parents come
-    before their children, and a root is its own parent. Of equally good children the first is taken.
+    before their children, and a root is its own parent. Of equally good children the first is
+    taken.
     """
     parents, value = parents.tolist(), log_odds.tolist()
     best_child = [-1] * len(parents)

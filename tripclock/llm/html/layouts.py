@@ -199,7 +199,7 @@ class _Composer:
     def _comments(self, marked: bool = False) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._semantic else "div"])
         name = self._name("comment") if self._chance(0.7 * self._named) else ""
-        author = self._random.choice(["", "<b>{}</b>", "<p>{}</p>", '<div><a href="/">{}</a></div>'])
+        author = self._random.choice(["", "<b>{}</b>", "<p>{}</p>", "<div><a href=/x>{}</a></div>"])
         text = self._random.choice(["<p>{}</p>", "<p>{}</p>", "{}", "<div><p>{}</p></div>"])
         text = f"<div{self._name('content')}>{text}</div>" if name and self._chance(0.3) else text
         reply = self._link() if self._chance(0.3) else ""

@@ -245,9 +245,11 @@ def identify_languages(
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
-    return map_texts(
-        documents, text_of(text), lambda texts: _identify(texts, shared.value, penalty), schema, keep
-    )
+
+    def identify(texts: Ragged) -> Columns:
+        return _identify(texts, shared.value, penalty)
+
+    return map_texts(documents, text_of(text), identify, schema, keep)
 
 
 def keep_identified(
@@ -258,7 +260,7 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged and unshuffled, that are mostly in one of ``languages`` (default: any)."""
+    """The rows, unchanged, whose text is mostly in one of ``languages`` (default: any)."""
     wrapped = documents.select(F.struct("*").alias("row"), column(text).alias("text"))
     found = identify_languages(wrapped, model, keep=["row"])
     wanted = F.col("lang_pred").isin(*(model.languages if languages is None else languages))

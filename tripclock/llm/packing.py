@@ -22,8 +22,8 @@ SEQUENCE_TOKENS = 2048
 def cut_pieces(encoded: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut the binary ``ids`` of each ``doc_id`` into (``piece``, ``start``, ``length``, ``ids``).
 
-    Only a document longer than a sequence is cut. Its first piece takes the remainder, so the others
-    fill a sequence each. Null or no ids give no piece.
+    Only a document longer than a sequence is cut. Its first piece takes the remainder, so the
+    others fill a sequence each. Null or no ids give no piece.
     """
     size = TOKEN_ID.itemsize
     tokens = F.floor(F.length("ids") / size)
@@ -105,7 +105,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence: its unpadded ``ids``, and each piece's offset and document for masking."""
+    """A row per sequence: its unpadded ``ids``, and each piece's offset and document."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)

@@ -72,7 +72,7 @@ def _take(plan: Plan, left: np.ndarray, lengths: Iterable[int], wanted: float) -
 
 
 def _best_fit(left: np.ndarray, look_ahead: bool) -> list[int]:
-    """One sequence: always the longest piece that fits or, looking ahead, two that end it exactly."""
+    """One sequence: each time the longest piece that fits or, looking ahead, two that fill it."""
     stock, room, lengths = left.copy(), len(left) - 1, []
     while len(fitting := np.flatnonzero(stock[: room + 1])):
         length = int(fitting[-1])

@@ -65,8 +65,9 @@ def fingerprint_texts(
     """The ``keep`` columns with the ``fingerprint`` of each whole text.
 
     A to Z are lower-cased, words lie between ASCII white space, and shingles are space-joined and
-    counted as often as they occur; a shorter text is one shingle. A bit is set if it is in the XXH64
-    of more than half the shingles, so a tie gives 0, as does a null text or one without words.
+    counted as often as they occur; a shorter text is one shingle. A bit is set if it is in the
+    XXH64 of more than half the shingles, so a tie gives 0, as does a null text or one without
+    words.
     """
 
     def work(texts: Ragged) -> Columns:

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, over an index of distances to pivots.
 
-Each vector is keyed by its nearest pivot and its distance from it, as in iDistance (Jagadish et al.,
-2005). In key order, consecutive vectors form annuli around a pivot, and consecutive annuli form
-shards. The triangle inequality bounds the score of everything in an annulus. A query searches the
-shard of its own key first, then only shards that could beat its k-th score; in each it opens annuli
-best bound first and stops at the first that cannot. Pivots decide the work, never the result.
+Each vector is keyed by its nearest pivot and its distance from it, as in iDistance (Jagadish et
+al., 2005). In key order, consecutive vectors form annuli around a pivot, and consecutive annuli
+form shards. The triangle inequality bounds the score of everything in an annulus. A query searches
+the shard of its own key first, then only shards that could beat its k-th score; in each it opens
+annuli best bound first and stops at the first that cannot. Pivots decide the work, never the
+result.
 """
 
 import math
@@ -60,10 +61,10 @@ class PivotIndex:
 def quantize(
     rows: DataFrame, scale: int, *, identity: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
-    """``vec_id`` and ``vector``, each component being ``floor(scale * x)``, so that scores are exact.
+    """``vec_id`` and ``vector``, with components ``floor(scale * x)``, so that scores are exact.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the vector
-    is so long that a score could leave 64 bits. Other columns are ignored.
+    A row takes no part if its id or vector is null, a component is null or not finite, or the
+    vector is so long that a score could leave 64 bits. Other columns are ignored.
     """
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
     norm2 = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
@@ -151,8 +152,9 @@ def build_index(
     size = shard_vectors or min(SHARD_CELLS // width, math.ceil(total / context.defaultParallelism))
     size = max(size, math.ceil(total / MAX_SHARDS), 1)
     rows = rows.withColumn("shard", F.expr(f"(n - 1) div {size}")).drop("n")
-    extent = rows.groupBy("shard", "pivot").agg(F.min("distance"), F.max("distance"), F.max("norm2"))
-    directory = extent.toArrow().sort_by([("shard", "ascending"), ("pivot", "ascending")])
+    extent = F.min("distance"), F.max("distance"), F.max("norm2")
+    directory = rows.groupBy("shard", "pivot").agg(*extent).toArrow()
+    directory = directory.sort_by([("shard", "ascending"), ("pivot", "ascending")])
     shard, *annuli = (values.to_numpy() for values in directory.columns)
     return PivotIndex(rows, centres.value, Annuli(*annuli), shard)
 
@@ -231,7 +233,7 @@ def _visit(index: PivotIndex, visits: DataFrame, k: int) -> DataFrame:
 
 
 def _route(index: PivotIndex, queries: DataFrame, at_home: bool) -> DataFrame:
-    """A visit to each query's own shard, or else to every other one that could reach ``to_beat``."""
+    """A visit to each query's own shard, or else to all others that could reach ``to_beat``."""
     shared = queries.sparkSession.sparkContext.broadcast(
         (index.pivots, index.directory, index.shard_of_annulus)
     )
