@@ -4,12 +4,17 @@ These are applied to every column of wide tables, so each is built from one piec
 rather than from many calls into the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+# Squares overflow from about 1e154. Values beyond HUGE are first divided by SHRINK, which as a
+# power of two loses no digit.
+HUGE = 1e140
+SHRINK = 2.0**560
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -71,6 +76,12 @@ def rounded_mean(total_hundredths: Column, count: Column) -> Column:
     return F.bround(exact_mean(total_hundredths.cast("decimal(19,0)"), count), 1).cast("double")
 
 
+def spread_of(value: Column, deviation: Callable[[float], Column]) -> Column:
+    """Aggregate: ``deviation(unit)``, which measures ``value`` in a unit, safe from overflow."""
+    huge = F.max(F.abs(value)) > HUGE
+    return F.when(huge, deviation(SHRINK) * SHRINK).otherwise(deviation(1.0))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division toward zero, with no detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

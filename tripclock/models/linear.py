@@ -39,8 +39,8 @@ class Line:
         used = np.flatnonzero(moments.deviation[:-1] > 0)
         if used.size and moments.varies[-1]:
             scale = np.sqrt(np.diag(moments.scatter)[used])
-            system = moments.scatter[np.ix_(used, used)] / np.outer(scale, scale)
-            target = moments.scatter[used, -1] / scale
+            system = (moments.scatter[np.ix_(used, used)] / np.outer(scale, scale)).astype(float)
+            target = (moments.scatter[used, -1] / scale).astype(float)
             weights[used] = np.linalg.lstsq(system, target, rcond=_COLLINEAR)[0] / scale
         return cls(weights, float(moments.mean[-1] - weights @ moments.mean[:-1]))
 

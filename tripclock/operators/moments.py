@@ -12,13 +12,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import finite, is_finite
+from tripclock.functions.numbers import HUGE, SHRINK, finite, is_finite
 from tripclock.session import small_frame
 
 
 @dataclass(frozen=True)
 class Moments:
-    """``scatter[i, j]`` sums the products of columns i and j's deviations from their means."""
+    """``scatter[i, j]`` sums the products of columns i and j's deviations from their means.
+
+    It is held in extended precision, whose range has room for the square of any double.
+    """
 
     count: int
     mean: np.ndarray
@@ -34,16 +37,18 @@ class Moments:
     @property
     def deviation(self) -> np.ndarray:
         """Sample standard deviations, exactly 0 for constant columns."""
-        return np.sqrt(np.where(self.varies, np.diag(self.scatter), 0) / max(self.count - 1, 1))
+        variance = np.where(self.varies, np.diag(self.scatter), 0) / max(self.count - 1, 1)
+        return np.sqrt(variance).astype(float)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         count = self.count + other.count
         gap = other.mean - self.mean
+        between = np.outer(np.longdouble(gap), gap) * (self.count * other.count / count)
         return Moments(
             count,
             self.mean + gap * (other.count / count),
-            self.scatter + other.scatter + np.outer(gap, gap) * (self.count * other.count / count),
+            self.scatter + other.scatter + between,
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
         )
@@ -66,8 +71,17 @@ def moments_by(rows: DataFrame, key: Column, names: Sequence[str]) -> dict[objec
     """Moments of finite columns for each value of ``key``, in ascending order of it.
 
     One row per value is collected, so the key must be of a small domain: a side, a fold, a month.
+    Should a column turn out to hold huge values, the scan is repeated in a larger unit.
     """
-    values = [F.col(name).cast("double") for name in names]
+    found = _moments_in(np.ones(len(names)), rows, key, names)
+    huge = np.any([np.maximum(-part.low, part.high) > HUGE for part in found.values()], axis=0)
+    return _moments_in(np.where(huge, SHRINK, 1.0), rows, key, names) if huge.any() else found
+
+
+def _moments_in(
+    units: np.ndarray, rows: DataFrame, key: Column, names: Sequence[str]
+) -> dict[object, Moments]:
+    values = [F.col(name).cast("double") / unit for name, unit in zip(names, units.tolist())]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     covariances = [
         F.var_pop(values[i]) if i == j else F.covar_pop(values[i], values[j]) for i, j in pairs
@@ -81,11 +95,11 @@ def moments_by(rows: DataFrame, key: Column, names: Sequence[str]) -> dict[objec
     )
     found = {}
     for value, count, sums, covariance, low, high in sorted(groups.collect()):
-        scatter = np.zeros((len(names), len(names)))
+        scatter = np.zeros((len(names), len(names)), np.longdouble)
         for (i, j), entry in zip(pairs, covariance):
-            scatter[i, j] = scatter[j, i] = entry * count
+            scatter[i, j] = scatter[j, i] = np.longdouble(entry) * count * units[i] * units[j]
         mean = np.clip(np.array(sums) / count, low, high)
-        found[value] = Moments(count, mean, scatter, np.array(low), np.array(high))
+        found[value] = Moments(count, units * mean, scatter, units * low, units * high)
     return found
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import exact_mean, finite, hundredths
+from tripclock.functions.numbers import exact_mean, finite, hundredths, spread_of
 from tripclock.operators.ranking import running_totals
 from tripclock.schemas import DURATION
 from tripclock.session import small_frame
@@ -101,11 +101,15 @@ def summarise(ranked: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``exact_summary`` of columns that ``rank_columns`` has ranked."""
     value, n = F.col("value"), F.col("n")
     mean = F.try_divide("amount_total", "n_total")
-    squares = F.when(F.min(value) < F.max(value), F.sum(n * (value - mean) ** 2)).otherwise(0.0)
+
+    def deviation(unit: float) -> Column:
+        return F.sqrt(F.sum(n * ((value - mean) / unit) ** 2) / (F.sum(n) - 1))
+
+    stddev = F.when(F.min(value) < F.max(value), spread_of(value, deviation)).otherwise(0.0)
     summary = ranked.groupBy("column_name").agg(
         F.sum(n).alias("value_count"),
         F.max(mean).alias("mean"),
-        F.when(F.sum(n) > 1, F.sqrt(squares / (F.sum(n) - 1))).alias("stddev"),
+        F.when(F.sum(n) > 1, stddev).alias("stddev"),
         F.min(value).alias("min_value"),
         *(quantile(share).alias(name) for name, share in QUARTILES.items()),
         F.max(value).alias("max_value"),
