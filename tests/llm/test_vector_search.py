@@ -29,7 +29,7 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
 
 
 def test_clusters_of_unequal_norms_and_a_flood_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 8)
+    monkeypatch.setattr(vector_search, "BLOCK_CELLS", 40)
     chance = np.random.default_rng(0)
     points = chance.normal(size=(6, 5))[chance.integers(6, size=900)]
     points = (points + chance.normal(0, 0.1, points.shape)) * chance.uniform(0.5, 1.5, (900, 1))

@@ -28,12 +28,13 @@ from tripclock.session import checkpointed
 PIVOTS = 64
 PIVOT_SAMPLE = 4096
 ANNULUS_VECTORS = 256
-SHARD_CELLS = 2**22
+# The components in a shard, and in a block of queries that visits it.
+BLOCK_CELLS = 2**22
 # The directory of shards is collected and broadcast; beyond this many, shards grow instead.
 MAX_SHARDS = 500_000
-BLOCK_QUERIES = 4096
 
 _BOUNDS_AT_ONCE = 2**20
+_QUERIES_AT_ONCE = 4096
 _NO_SCORE, _NO_ID = -(2**63) + 1, 2**63 - 1
 _VISITS = "shard long, query_id long, vector array<long>, to_beat long"
 _HITS = "query_id long, vec_id long, score long"
@@ -149,7 +150,7 @@ def build_index(
 
     schema = "vec_id long, vector array<long>, pivot int, distance double, norm2 double"
     rows, _ = number_rows(map_batches(vectors, key, schema), ["pivot", "distance", "vec_id"], "n")
-    size = shard_vectors or min(SHARD_CELLS // width, math.ceil(total / context.defaultParallelism))
+    size = shard_vectors or min(BLOCK_CELLS // width, math.ceil(total / context.defaultParallelism))
     size = max(size, math.ceil(total / MAX_SHARDS), 1)
     rows = rows.withColumn("shard", F.expr(f"(n - 1) div {size}")).drop("n")
     extent = F.min("distance"), F.max("distance"), F.max("norm2")
@@ -218,9 +219,10 @@ def _visit(index: PivotIndex, visits: DataFrame, k: int) -> DataFrame:
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(queries):
             return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64)))
-        return Shard(rows, pivots.value).search(queries, k)
+        shard, starts = Shard(rows, pivots.value), range(0, len(queries), _QUERIES_AT_ONCE)
+        return pa.concat_tables(shard.search(queries.slice(n, _QUERIES_AT_ONCE), k) for n in starts)
 
-    needed = F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")
+    needed = F.ceil(F.count("*") * index.pivots.shape[1] / BLOCK_CELLS).alias("blocks")
     blocks = F.broadcast(checkpointed(visits.groupBy("shard").agg(needed)))
     queries = visits.join(blocks, "shard").withColumn(
         "block", F.pmod(F.xxhash64("query_id"), F.col("blocks"))
