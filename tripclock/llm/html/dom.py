@@ -69,7 +69,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_TELLING = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
+_TELLING = re.compile("class|id|role|itemprop|style|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W\d_][^\W_]*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -100,11 +100,10 @@ class _Open(NamedTuple):
     in_link: bool
 
 
-@lru_cache(maxsize=4096)
 def _read_attributes(source: str) -> tuple[int, bool]:
     """The ``HINTS`` of an element as bits, and whether it is hidden."""
     hints, hidden = 0, False
-    for name, *quoted in _ATTRIBUTE.findall(source):
+    for name, *quoted in _ATTRIBUTE.findall(source) if _TELLING.search(source) else ():
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", value)):
@@ -113,6 +112,10 @@ def _read_attributes(source: str) -> tuple[int, bool]:
     return hints, hidden
 
 
+# Only short attributes are remembered; one may hold a whole image.
+_read_short_attributes = lru_cache(maxsize=4096)(_read_attributes)
+
+
 class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(parent=0, kind=_KIND_OF["div"])]
@@ -143,7 +146,8 @@ class _TreeBuilder:
             if tag in ("br", "hr") and not inside.hidden:
                 self._flush(inside.node)
             return
-        hints, hidden = _read_attributes(attributes) if _TELLING.search(attributes) else (0, False)
+        read = _read_short_attributes if len(attributes) < 200 else _read_attributes
+        hints, hidden = read(attributes)
         hidden = hidden or inside.hidden or tag in _UNREAD
         if kind is not None and not hidden:
             self._flush(inside.node)
