@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import documents, many_examples, odd_rows, prose, ragged, tricky_texts
 from tests.support import rows_of
@@ -39,6 +39,15 @@ def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts(spark, tmp_path):
     assert ids.tolist() == tokenizer.encode("a, b").ids
 
 
+def test_a_tokenizer_that_changes_the_length_of_words_is_still_exact(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(vocabulary_file(PACKING_TOKENIZER))
+    tokenizer.normalizer = normalizers.NFD()
+    tokenizer.save(f"{tmp_path}/decomposed.json")
+    texts = [" café au lait", " lait"]
+    encoded = broadcast_encoder(spark, f"{tmp_path}/decomposed.json").value(ragged(texts))
+    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_a_full_cache_forgets_but_never_errs(monkeypatch):
     monkeypatch.setattr(vocabularies, "CACHED_FRAGMENTS", 4)
     asked = []

@@ -1,5 +1,7 @@
 """Token ids from a ``tokenizers`` file, asking the library about each distinct word only once."""
 
+import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -12,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tripclock.llm.ragged import SPACE, TOKEN_ID, Ragged, bounded_runs
+from tripclock.llm.ragged import SPACE, TOKEN_ID, Ragged, bounded_runs, offsets_of
 from tripclock.llm.tasks import map_texts, text_of
 from tripclock.llm.vocabularies import FragmentCache
 
@@ -29,6 +31,10 @@ _BYTE_KINDS = bytes(
     + _MARK * (chr(byte) in string.punctuation)
     for byte in range(256)
 )
+# A blank and Latin-1 letters, which keep their length in bytes when composed or lower-cased.
+_PLAIN_WORD = re.compile(rb"[ \n](?:[A-Za-z]++|\xc3.)++")
+# How byte-level vocabularies spell the end of a word, the space and the line break.
+_UNWRITTEN = re.compile("</w>|Ġ|Ċ")
 # Puts every kind of cut next to every kind of neighbour.
 _PROBE = "".join(
     f"{left}{between}{right} "
@@ -68,19 +74,58 @@ class TextEncoder:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The library's tokenizer, set to read whole texts and to treat all of them as text."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         return tokenizer
 
+    @cached_property
+    def _letter_bytes(self) -> np.ndarray:
+        """For each id, how many bytes of a word it spells."""
+        vocabulary = self.tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = [len(_UNWRITTEN.sub("", token)) for token in vocabulary]
+        return sizes
+
     def _encode(self, fragments: list[bytes]) -> Iterator[bytes]:
-        for run in bounded_runs(np.fromiter(map(len, fragments), np.int64), _CALL_BYTES):
-            words = [fragment.decode() for fragment in fragments[run]]
-            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(found.ids, TOKEN_ID).tobytes()
-            offsets = TOKEN_ID.itemsize * np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-            yield from (packed[start:end] for start, end in pairwise(offsets.tolist()))
+        encoded = {}
+        for words in _calls(filter(_PLAIN_WORD.fullmatch, fragments if self.by_words else [])):
+            encoded.update(zip(words, self._encode_joined(words)))
+        for others in _calls(fragment for fragment in fragments if fragment not in encoded):
+            encoded.update(zip(others, self._encode_apart(others)))
+        return map(encoded.get, fragments)
+
+    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
+        """Encode plain words as one text, at half the cost, and divide the ids by their letters.
+
+        If the letters do not add up word for word, there is no result.
+        """
+        text = b"".join(words).decode()
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, TOKEN_ID)
+        spelt = offsets_of(self._letter_bytes[ids])
+        written = offsets_of(np.fromiter(map(len, words), np.int64) - 1)
+        offsets = np.searchsorted(spelt, written)
+        adds_up = offsets[-1] == len(ids) and np.array_equal(spelt[offsets], written)
+        return _packed(ids, offsets) if adds_up else []
+
+    def _encode_apart(self, fragments: list[bytes]) -> list[bytes]:
+        texts = [fragment.decode() for fragment in fragments]
+        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(found.word_ids, np.arange(len(texts) + 1))
+        return _packed(np.array(found.ids, TOKEN_ID), offsets)
+
+
+def _calls(fragments: Iterator[bytes]) -> list[list[bytes]]:
+    listed = list(fragments)
+    return [listed[run] for run in bounded_runs(np.fromiter(map(len, listed), int), _CALL_BYTES)]
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    content = ids.tobytes()
+    return [content[start:end] for start, end in pairwise((ids.itemsize * offsets).tolist())]
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:

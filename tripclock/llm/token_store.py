@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.errors import MissingInputError
+from tripclock.functions.numbers import column
 from tripclock.llm.tasks import Batches, Columns, map_batches, text_of, text_slices
 from tripclock.llm.token_ids import broadcast_encoder
 from tripclock.session import small_frame
@@ -37,11 +38,12 @@ def write_token_store(
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write all to the unused ``path``.
 
-    The texts are shuffled once, into ``shards`` ranges of ``doc_id`` (default: the session's shuffle
-    partitions). The manifest comes last, so a store that was cut short cannot be read.
+    The texts are shuffled once, into ``shards`` ranges of ``doc_id`` (default: the session's
+    shuffle partitions). The manifest comes last, so a store that was cut short cannot be read.
 
     A null or empty text holds only ``end_id``. Null ids come first. Rows that share an id are all
-    written, ordered by a hash of their text. No rows make an empty store. Other columns are ignored.
+    written, ordered by a hash of their text. No rows make an empty store. Other columns are
+    ignored.
     """
     spark = documents.sparkSession
     encoder = broadcast_encoder(spark, tokenizer_path)
@@ -53,11 +55,12 @@ def write_token_store(
             yield [*keys, written + ids.offsets[:-1], ids.lengths, ids.to_lists()]
             written += len(ids.items)
 
-    rows = documents.select(F.col("doc_id").cast("long"), text_of(text).alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long"), column(text).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ranged = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order)
-    source = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text")
+    shard = F.spark_partition_id().alias("shard")
+    source = ordered.select("doc_id", shard, text_of("text").alias("text"))
     options = {
         "compression": "zstd",
         "orc.write.format": "0.12",
