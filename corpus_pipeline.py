@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: language, quality, near duplicates, packing.
 
-Each stage takes the documents that the one before kept. All but the last return them unchanged.
+Each stage takes the documents that the one before kept. All but the last return them unchanged,
+with any further columns, whatever their names. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +11,44 @@ from tripclock.llm.frames import on_all_cores, stored
 from tripclock.llm.language_id import fit_language_model, keep_identified
 from tripclock.llm.packing import pack_documents
 from tripclock.llm.quality import keep_good
-from tripclock.llm.queries import HELD_OUT, PACKING_END_ID, PACKING_TOKENIZER
+from tripclock.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from tripclock.llm.simhash import drop_near_duplicates
 from tripclock.llm.vocabularies import vocabulary_file
 from tripclock.sources.tables import read_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those of which no known language makes up half."""
+    """Drop documents without a letter, and those of which no known language makes up half.
+
+    The languages are learned from the documents whose ``lang`` is not null. A null text has no
+    letter, and repeated rows stay or go together.
+    """
     docs = on_all_cores(docs)
-    return keep_identified(docs, fit_language_model(docs.filter(~F.expr(HELD_OUT))))
+    return keep_identified(docs, fit_language_model(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or of unusual perplexity for their language."""
+    """Drop documents that are short, repetitive, or of unusual perplexity for their language.
+
+    A null text is too short, a null ``lang`` is a language of its own, and repeated rows stay or go
+    together.
+    """
     return keep_good(on_all_cores(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose three-word SimHashes link within three bits."""
+    """Keep the least id of each group whose three-word SimHashes link within three bits.
+
+    Of repeated rows one stays. Null and wordless texts form one group, and a null id comes last.
+    """
     return drop_near_duplicates(on_all_cores(docs), shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its token ids, their checksum and its place in a sequence."""
+    """A row per piece, with its token ids, their checksum and its place in a sequence.
+
+    A null text is just the end id, and repeated rows are each packed.
+    """
     placed = pack_documents(on_all_cores(docs), vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID)
     return placed.select(
         *("doc_id", "piece", "start", "length"),

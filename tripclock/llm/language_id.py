@@ -260,7 +260,12 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text is mostly in one of ``languages`` (default: any)."""
+    """The rows, unchanged, whose text is mostly in one of ``languages`` (default: any).
+
+    If any language will do and the model has learned none, all texts that have a letter stay.
+    """
+    if languages is None and not model.languages:
+        return documents.filter(text_of(text).rlike(r"\p{L}"))
     wrapped = documents.select(F.struct("*").alias("row"), column(text).alias("text"))
     found = identify_languages(wrapped, model, keep=["row"])
     wanted = F.col("lang_pred").isin(*(model.languages if languages is None else languages))
