@@ -29,8 +29,11 @@ from tripclock.sources.inputs import raw_deliveries, raw_trips, read_deliveries,
 from tripclock.sources.tables import Table, files_of, source_file
 
 MONTH = "pickup_month"
-# About 25 MB. Correcting a trip rewrites the file that it is in.
-FILE_ROWS = 1_000_000
+# Correcting a trip rewrites the file that it is in. By default a file holds this share of the
+# starting trips, within these numbers of rows; the larger is about 25 MB.
+FILE_SHARE = 0.002
+MIN_FILE_ROWS = 1_000
+MAX_FILE_ROWS = 1_000_000
 
 
 class MonthlySilver:
@@ -49,8 +52,10 @@ class MonthlySilver:
         """The clean trips."""
         return self.table.read()
 
-    def start(self, trips: DataFrame, file_rows: int = FILE_ROWS) -> None:
+    def start(self, trips: DataFrame, file_rows: int | None = None) -> None:
         """Make the clean rows of ``trips`` the whole table, with room for deliveries' columns."""
+        if file_rows is None:
+            file_rows = min(max(int(FILE_SHARE * trips.count()), MIN_FILE_ROWS), MAX_FILE_ROWS)
         rows = clustered(_filed(trips, common_schema(trips.schema, DELIVERIES)), MONTH, "trip_id")
         self.table = Table(self._spark, self.table.path, MONTH, file_rows).replace(rows)
 
@@ -108,7 +113,7 @@ def _filed(trips: DataFrame, layout: StructType) -> DataFrame:
 
 
 def start_monthly_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, *, file_rows: int = FILE_ROWS
+    spark: SparkSession, bronze_path: str, silver_path: str, *, file_rows: int | None = None
 ) -> None:
     """Replace silver with the clean bronze trips, stored by month and ready for deliveries."""
     MonthlySilver(spark, silver_path).start(read_trips(spark, bronze_path), file_rows)
