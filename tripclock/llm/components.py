@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     # Contracting before a shuffle leaves each node at most one edge from each batch of edges.
     schema = "node long, root long, settled boolean"
-    edges = map_batches(edges.sortWithinPartitions("node"), _contract, schema)
+    edges = map_batches(checkpointed(edges.sortWithinPartitions("node")), _contract, schema)
     edges = edges.select("node", "root", F.lit(1).alias("jumped"))
     while True:
         gathered = edges.repartition("node").sortWithinPartitions("node", "root")
