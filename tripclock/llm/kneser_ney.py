@@ -8,7 +8,7 @@ An n-gram is an integer: a marker bit, then its bytes. Dropping the last byte gi
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,18 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripclock.functions.numbers import column
 from tripclock.llm.frames import stored
 from tripclock.llm.ragged import Ragged, factorize, row_sums, sliding_grams, split_words
 from tripclock.llm.tasks import (
     Batches,
     Columns,
+    as_batch,
     map_batches,
     map_texts,
     ship_library,
     text_of,
+    text_source,
     text_slices,
 )
 from tripclock.session import checkpointed
@@ -38,7 +39,7 @@ SYMBOLS = 255
 # The discounts of counts 1, 2 and 3 or more, where too few n-grams occur to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # An entry takes 12 bytes. A larger model is not broadcast, but dealt out in parts.
-BROADCAST_ENTRIES = 8_000_000
+BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 32 * 2**20
 
 _COMBINED_GRAMS = 2_000_000
@@ -235,49 +236,52 @@ def score_perplexity(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The ``keep`` columns with the ``perplexity`` per byte of each whole text; null without words.
+    """The ``keep`` columns with each whole text's ``perplexity`` per byte; null without a word."""
 
-    A model of up to ``BROADCAST_ENTRIES`` entries is broadcast and the texts stay where they are.
-    A larger one gives the same results by another plan, in which no process holds all of it.
-    """
-    if model.entries.count() > BROADCAST_ENTRIES:
-        return _score_in_blocks(documents, model, text, keep)
-    arrays = SortedHashArrays(model.entries.toArrow(), model.order)
-    shared = documents.sparkSession.sparkContext.broadcast(arrays)
-
-    def score(texts: Ragged) -> Columns:
-        return [shared.value.perplexities(texts)]
+    def score(arrays: SortedHashArrays, texts: Ragged) -> Columns:
+        return [arrays.perplexities(texts)]
 
-    return map_texts(documents, text_of(text), score, "perplexity double", keep)
+    return map_with_model(documents, text_of(text), model, score, "perplexity double", keep)
 
 
-def _score_in_blocks(
-    documents: DataFrame, model: KneserNeyModel, text: str, keep: Sequence[str]
+def map_with_model(
+    rows: DataFrame,
+    text: Column,
+    model: KneserNeyModel,
+    work: Callable[[SortedHashArrays, Ragged], Columns],
+    schema: str,
+    keep: Sequence[str],
 ) -> DataFrame:
-    """Deal the texts into blocks, and join each block with just the entries that it can ask for."""
-    ship_library(documents.sparkSession)
-    order = model.order
-    kept = [name for name in dict.fromkeys(keep) if name.lower() != "perplexity"]
-    places = [f"_{place}" for place in range(len(kept))]
-    rows = documents.select(*map(column, kept), text_of(text)).toDF(*places, "text")
-    blocks = 1 + (rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES
-    rows = stored(rows.withColumn("block", F.floor(F.rand(0) * blocks)))
+    """Like ``map_texts``, for a ``work`` that also gets the model's entries for its texts.
+
+    A model of up to ``BROADCAST_ENTRIES`` entries is broadcast, and the texts stay where they are.
+    Of a larger one no process holds all: the texts are dealt into blocks, and each block is joined
+    with just the entries that it can ask for. The results are the same.
+    """
+    spark, order = rows.sparkSession, model.order
+    if model.entries.count() <= BROADCAST_ENTRIES:
+        shared = spark.sparkContext.broadcast(SortedHashArrays(model.entries.toArrow(), order))
+        return map_texts(rows, text, lambda texts: work(shared.value, texts), schema, keep)
+
+    ship_library(spark)
+    source, result, names = text_source(rows, text, schema, keep)
+    types = to_arrow_schema(result)
+    blocks = 1 + (source.agg(F.sum(F.octet_length("_text") + 16)).first()[0] or 0) // BLOCK_BYTES
+    source = stored(source.select(F.floor(F.rand(0) * blocks).alias("block"), "*"))
 
     def keys_wanted(block: pa.Table) -> pa.Table:
-        slices = text_slices(block.select(["text"]).to_batches())
+        slices = text_slices(block.to_batches())
         grams = reduce(np.union1d, (np.unique(text_grams(t, order).items) for _, t in slices))
         grams = np.concatenate([np.unique(_suffixes(grams, n + 1)) for n in range(order)])
         keys = hash_integers(np.concatenate([grams, -np.unique(grams >> 8)]))
         return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
-    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        arrays = SortedHashArrays(entries, order)
-        slices = text_slices(block.select(["text"]).to_batches())
-        scores = pa.chunked_array([arrays.perplexities(texts) for _, texts in slices])
-        return block.select(places).append_column("perplexity", scores)
+    def run(block: pa.Table, entries: pa.Table) -> pa.Table:
+        arrays, slices = SortedHashArrays(entries, order), text_slices(block.to_batches())
+        done = [as_batch([*kept, *work(arrays, texts)], types) for (_, *kept), texts in slices]
+        return pa.Table.from_batches(done)
 
-    by_block = rows.select("block", "text").groupBy("block")
+    by_block = source.select("block", "_text").groupBy("block")
     parts = by_block.applyInArrow(keys_wanted, "block long, key long").join(model.entries, "key")
-    schema = StructType(rows.schema.fields[: len(kept)]).add("perplexity", DoubleType())
-    scored = rows.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(score, schema)
-    return scored.toDF(*kept, "perplexity")
+    meetings = source.groupBy("block").cogroup(parts.groupBy("block"))
+    return meetings.applyInArrow(run, result).toDF(*names)

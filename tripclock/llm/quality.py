@@ -9,12 +9,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import column
 from tripclock.llm.frames import look_up
-from tripclock.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, score_perplexity
+from tripclock.llm.kneser_ney import (
+    KneserNeyModel,
+    SortedHashArrays,
+    fit_kneser_ney,
+    map_with_model,
+)
 from tripclock.llm.ragged import (
     Ragged,
     factorize,
@@ -24,7 +29,7 @@ from tripclock.llm.ragged import (
     split_words,
     starts_character,
 )
-from tripclock.llm.tasks import Columns, map_texts, text_of
+from tripclock.llm.tasks import Columns, text_of
 from tripclock.session import checkpointed
 
 SYMBOLS = b"#*$%&|<>"
@@ -102,21 +107,14 @@ def measure_texts(texts: Ragged) -> Columns:
 def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``min_perplexity`` and ``max_perplexity`` for each ``language``, from all of its rows.
 
-    Rows are counted by step before the shuffle, so the largest language costs no more than any.
+    Each task counts its rows by step, so the largest language costs the shuffle no more than any.
     """
-    level = (F.round(F.log("perplexity") / _STEP) * _STEP).alias("level")
-    counts = scored.filter(F.col("perplexity").isNotNull()).groupBy("language", level).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    low, median, high = (F.min(F.when(F.col("reached") >= q / 4, F.col("level"))) for q in (1, 2, 3))
+    level = F.rint(F.log("perplexity") / _STEP) * _STEP
+    low, median, high = (F.percentile(level, [0.25, 0.5, 0.75])[place] for place in range(3))
     spread = F.greatest(2 * F.least(median - low, high - median), F.lit(rules.min_spread))
-    return (
-        counts.withColumn("reached", reached)
-        .groupBy("language")
-        .agg(
-            F.exp(median - rules.lower_fence * spread).alias("min_perplexity"),
-            F.exp(median + rules.upper_fence * spread).alias("max_perplexity"),
-        )
+    return scored.groupBy("language").agg(
+        F.exp(median - rules.lower_fence * spread).alias("min_perplexity"),
+        F.exp(median + rules.upper_fence * spread).alias("max_perplexity"),
     )
 
 
@@ -128,6 +126,10 @@ def fit_prose_model(documents: DataFrame, *, text: str = "text") -> KneserNeyMod
     return fit_kneser_ney(documents, unknown=SYMBOLS, text=text)
 
 
+def _examine(arrays: SortedHashArrays, texts: Ragged) -> Columns:
+    return [*measure_texts(texts), arrays.perplexities(texts)]
+
+
 def _fails_base_rules(rules: QualityRules) -> Column:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (F.col("n_words") < max(rules.min_words, 1)) | repetitive
@@ -146,9 +148,9 @@ def assess_quality(
 
     Words are the runs between ASCII white space. ``word_chars`` counts their code points,
     ``n_symbols`` the characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an
-    earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice or more.
-    A text that is too short or repetitive is ``base_failed``, and any other is kept if it lies in
-    its language's band. Without a ``model``, ``fit_prose_model`` estimates one from these documents.
+    earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice or more. A
+    text that is too short or repetitive is ``base_failed``, and any other is kept if it lies in its
+    language's band. Without a ``model``, ``fit_prose_model`` estimates one from these documents.
 
     A null or empty text measures 0, has no perplexity and is not kept. A null language is a
     language of its own. A perplexity on a fence is inside. Repeated rows all count and get the same
@@ -162,9 +164,8 @@ def assess_quality(
         F.struct(column(language).cast("string").alias("name")).alias("language"),
         text_of(text).alias("text"),
     )
-    schema = ", ".join(f"{name} long" for name in MEASURES)
-    measured = map_texts(rows, F.col("text"), measure_texts, schema, rows.columns)
-    scored = score_perplexity(measured, model, keep=["row", "language", *MEASURES])
+    schema = ", ".join([*(f"{name} long" for name in MEASURES), "perplexity double"])
+    scored = map_with_model(rows, F.col("text"), model, _examine, schema, ["row", "language"])
     scored = checkpointed(scored.withColumn("base_failed", _fails_base_rules(rules)))
     bands = checkpointed(perplexity_bands(scored, rules))
     usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))

@@ -78,6 +78,20 @@ def text_slices(batches: Batches) -> Iterator[tuple[list[pa.Array], Ragged]]:
             yield [values[run] for values in others], Ragged.from_binary(texts[run])
 
 
+def text_source(
+    rows: DataFrame, text: Column, schema: str, keep: Sequence[str]
+) -> tuple[DataFrame, StructType, list[str]]:
+    """The input of a task, the schema of its output, and the names that the output should get.
+
+    Kept columns travel under numbers, so that they may have any name; ``_text`` comes last.
+    """
+    added = StructType.fromDDL(schema)
+    kept = [name for name in dict.fromkeys(keep) if name.lower() not in added.names]
+    numbered = (column(name).alias(f"_{place}") for place, name in enumerate(kept))
+    source = rows.select(*numbered, text.alias("_text"))
+    return source, StructType([*source.schema.fields[:-1], *added]), [*kept, *added.names]
+
+
 def map_texts(
     rows: DataFrame,
     text: Column,
@@ -89,16 +103,13 @@ def map_texts(
 
     No other column is read, and a result replaces a kept column of the same name.
     """
-    added = StructType.fromDDL(schema)
-    kept = [name for name in dict.fromkeys(keep) if name.lower() not in added.names]
-    source = rows.select(*map(column, kept), text).toDF(*(f"_{n}" for n in range(len(kept) + 1)))
+    source, result, names = text_source(rows, text, schema, keep)
 
     def run(batches: Batches) -> Iterator[Columns]:
         for others, texts in text_slices(batches):
             yield [*others, *work(texts)]
 
-    result = map_batches(source, run, StructType([*source.schema.fields[:-1], *added]))
-    return result.toDF(*kept, *added.names)
+    return map_batches(source, run, result).toDF(*names)
 
 
 def whole_groups(batches: Batches, rows: int) -> Iterator[list[np.ndarray]]:
