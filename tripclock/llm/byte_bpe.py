@@ -98,21 +98,28 @@ class BytePairCodec:
 
 
 def encode_texts(
-    documents: DataFrame, ranks: Ranks, *, text: str = "text", keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    ranks: Ranks,
+    *,
+    round_trip: bool = False,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The ``keep`` columns with ``n_tokens``, ``ids`` and ``ends`` of each whole text.
 
     ``ids`` and ``ends`` are binary, one little-endian uint32 per token; ``ends`` is the byte offset
-    in the text at which the token ends. There are no special tokens. A null or empty text has no
-    ids. Every row is answered, repeats included. Other columns are ignored.
+    in the text at which the token ends. With ``round_trip``, the same pass turns the ids back into
+    the bytes ``decoded``. There are no special tokens. A null or empty text has no ids. Every row
+    is answered, repeats included, so no rows give no rows. Other columns are ignored.
     """
     codec = documents.sparkSession.sparkContext.broadcast(BytePairCodec(ranks))
 
     def encode(texts: Ragged) -> Columns:
         ids, ends = codec.value.encode(texts)
-        return [ids.lengths, ids.to_binary(), ends.to_binary()]
+        decoded = [codec.value.decode(ids).to_binary()] if round_trip else []
+        return [ids.lengths, ids.to_binary(), ends.to_binary(), *decoded]
 
-    schema = "n_tokens long, ids binary, ends binary"
+    schema = "n_tokens long, ids binary, ends binary" + (", decoded binary" if round_trip else "")
     return map_texts(documents, text_of(text), encode, schema, keep)
 
 

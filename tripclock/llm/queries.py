@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from tripclock.llm.byte_bpe import encode_texts, read_ranks
 from tripclock.llm.frames import on_all_cores
 from tripclock.llm.html.extraction import extract_main_text
 from tripclock.llm.language_id import fit_language_model, identify_languages
@@ -105,10 +105,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again; return digests of the ids and of the bytes."""
     ranks = read_ranks(vocabulary_file(BYTE_RANKS))
-    encoded = encode_texts(_table(spark, data_dir, "documents"), ranks)
-    encoded = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
-    decoded = decode_ids(encoded, ranks, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return encode_texts(_table(spark, data_dir, "documents"), ranks, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
