@@ -3,7 +3,7 @@
 import pytest
 
 from tests.made_up import delivered, land, logged, paced_model, request, trip, usual_trips
-from tests.support import parquet_files, values_of
+from tests.support import parquet_files, stopped_before_commit, values_of
 from tripclock.errors import TripclockError
 from tripclock.models.store import ModelStore
 from tripclock.plans.accuracy import measure_predictions
@@ -12,6 +12,7 @@ from tripclock.plans.ingest import ingest_trips
 from tripclock.plans.scoring import score_request_table
 from tripclock.plans.silver import build_silver
 from tripclock.schemas import DELIVERIES, LINKS, PREDICTIONS, REQUESTS
+from tripclock.streaming.live import run_service
 from tripclock.streaming.reports import start_hourly_report, start_prediction_monitor
 from tripclock.streaming.sinks import report_session
 from tripclock.streaming.trips import start_silver_stream
@@ -92,6 +93,25 @@ def test_logged_calls_are_held_against_the_latest_delivery_of_their_trip(spark,
     assert (report.calls, report.linked_calls, report.measured_calls, report.r2) == (3, 2, 1, None)
 
 
+def test_the_whole_service_resumes_after_a_stop_and_takes_in_what_is_new(spark, tmp_path):
+    root, deliveries, requests = (f"{tmp_path}/{name}" for name in ("root", "trips", "requests"))
+    arguments = spark, land(tmp_path / "raw", usual_trips(20)), deliveries, requests, root
+
+    def arrive(number: int) -> None:
+        land(deliveries, [delivered(trip(number), 1)], DELIVERIES)
+        land(requests, [request(number)] * 2, REQUESTS)
+
+    land(f"{root}/log", [logged()], PREDICTIONS)
+    arrive(100)
+    with stopped_before_commit(f"{root}/log"):
+        run_service(*arguments)
+    arrive(101)
+    run_service(*arguments)
+    sizes = [spark.read.parquet(f"{root}/{name}").count() for name in ("bronze", "silver", "log")]
+    report = spark.read.parquet(f"{root}/report").groupBy().sum("trips", "old_calls", "new_calls")
+    assert (sizes, report.first()) == ([20, 22, 5], (22, 1, 4))
+
+
 def test_a_report_stream_has_the_callers_settings_in_a_session_of_its_own(spark, many_partitions):
     before = spark.conf.getAll
     own = report_session(spark)
