@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import column
-from tripclock.llm.frames import look_up
+from tripclock.llm.frames import look_up, stored
 from tripclock.llm.kneser_ney import (
     KneserNeyModel,
     SortedHashArrays,
@@ -166,7 +166,7 @@ def assess_quality(
     )
     schema = ", ".join([*(f"{name} long" for name in MEASURES), "perplexity double"])
     scored = map_with_model(rows, F.col("text"), model, _examine, schema, ["row", "language"])
-    scored = checkpointed(scored.withColumn("base_failed", _fails_base_rules(rules)))
+    scored = stored(scored.withColumn("base_failed", _fails_base_rules(rules)))
     bands = checkpointed(perplexity_bands(scored, rules))
     usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     judged = look_up(scored, bands, "language").withColumn("kept", ~F.col("base_failed") & usual)
@@ -179,17 +179,11 @@ def keep_good(
     model: KneserNeyModel | None = None,
     rules: QualityRules = QualityRules(),
     *,
-    identity: str = "doc_id",
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, unchanged. Ids may be null or repeated."""
-    key = F.struct(column(identity).alias("id"), F.xxhash64(text_of(text), column(language)))
+    """The rows that ``assess_quality`` keeps, unchanged. No text is shuffled."""
     rows = documents.select(
-        F.struct("*").alias("document"),
-        key.alias("key"),
-        column(text).alias("text"),
-        column(language).alias("lang"),
+        F.struct("*").alias("document"), column(text).alias("text"), column(language).alias("lang")
     )
-    rejected = assess_quality(rows, model, rules, keep=["key"]).filter(~F.col("kept"))
-    return rows.join(rejected.select("key").distinct(), "key", "left_anti").select("document.*")
+    return assess_quality(rows, model, rules, keep=["document"]).filter("kept").select("document.*")
