@@ -66,13 +66,12 @@ def _or_empty(name: str) -> Column:
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """Finished (``conv_id``, ``turn``, ``role``, ``text``) rows as one ``message`` event each.
 
-    Rows that share a turn, equal or not, all stay, in order of role and text.
+    Rows that share a turn, equal or not, all stay.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy(_or_empty("role"), _or_empty("text"))
     return turns.select(
         "conv_id",
         "turn",
-        F.row_number().over(same_turn).alias("message_id"),
+        F.monotonically_increasing_id().alias("message_id"),
         F.lit(0).alias("seq"),
         F.lit("message").alias("kind"),
         "role",
@@ -95,7 +94,7 @@ def _with_inherited_regenerations(events: DataFrame) -> DataFrame:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
+    """The final messages, with their ``part`` and the ``seq`` at which each was ``written``.
 
     Events may come in any order, and one that is delivered twice counts once. A message's role is
     the last one given. Null texts and roles are empty, a null turn comes last, a null ``seq``
@@ -140,7 +139,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         F.max("abandoned_before").alias("abandoned_before"),
     )
     alive = ~F.col("gone") & (F.col("written") >= F.col("abandoned_before"))
-    return folded.filter(alive).select(*keys, "role", "text")
+    return folded.filter(alive).select(*keys, "written", "role", "text")
 
 
 def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -148,10 +147,11 @@ def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()
 
     A span is the ``start``, from 0, and the ``length`` in code points of one text of the trained
     role, without its markers. A conversation's text is that of its parts in ascending order.
+    Messages of one turn come in the order in which they were written, then by role and text.
     """
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
     size = F.length("head") + F.length("body") + len(template.turn_end)
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id")
+    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "written", "role", "text")
     turns = messages.withColumns({"head": head, "body": template.escape("text")}).withColumn(
         "offset", F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
     )
