@@ -80,14 +80,15 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
 
 
 def _with_inherited_regenerations(events: DataFrame) -> DataFrame:
-    """Open each part with a marker that carries the last regeneration of all earlier parts."""
-    parts = Window.partitionBy("conv_id").orderBy("part")
-    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    """Open each of several parts with a marker that carries the earlier ones' last regeneration."""
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     markers = (
         events.groupBy("conv_id", "part")
         .agg(F.max("regenerated").alias("regenerated"))
         .withColumn("regenerated", F.max("regenerated").over(earlier))
-        .filter(F.col("regenerated").isNotNull())
+        .withColumn("n_parts", F.count("*").over(conversation))
+        .filter(F.col("n_parts") > 1)
         .withColumns({"turn": F.lit(_EARLIEST), "seq": F.lit(0), "kind": F.lit(_INHERITED)})
     )
     return events.unionByName(markers, allowMissingColumns=True)
@@ -96,6 +97,8 @@ def _with_inherited_regenerations(events: DataFrame) -> DataFrame:
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages, with their ``part`` and the ``seq`` at which each was ``written``.
 
+    ``is_whole`` says that all events of the conversation lie in this part.
+
     Events may come in any order, and one that is delivered twice counts once. A message's role is
     the last one given. Null texts and roles are empty, a null turn comes last, a null ``seq``
     first, and null ids are ids like any other; an event of no known kind is ignored. At equal
@@ -122,6 +125,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "last_set": F.max(F.when(kind != "delta", F.col("seq"))).over(message),
         "role": F.last("role", ignorenulls=True).over(message),
         "abandoned_before": F.coalesce(F.max("regenerated").over(up_to_turn), F.lit(_EARLIEST)),
+        "is_whole": F.max("n_parts").over(up_to_turn).isNull(),
     }
     current = (
         _with_inherited_regenerations(events)
@@ -137,9 +141,10 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         F.min("seq").alias("written"),
         F.bool_or(kind.isin("delete", _INHERITED)).alias("gone"),
         F.max("abandoned_before").alias("abandoned_before"),
+        F.bool_and("is_whole").alias("is_whole"),
     )
     alive = ~F.col("gone") & (F.col("written") >= F.col("abandoned_before"))
-    return folded.filter(alive).select(*keys, "written", "role", "text")
+    return folded.filter(alive).select(*keys, "is_whole", "written", "role", "text")
 
 
 def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -161,6 +166,7 @@ def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()
     )
     trained = F.when(F.col("role") == template.trained_role, span)
     return turns.groupBy("conv_id", "part").agg(
+        F.bool_and("is_whole").alias("is_whole"),
         F.count("*").alias("n_turns"),
         F.array_join(F.array_sort(F.collect_list(rendered))["text"], "").alias("formatted"),
         F.array_sort(F.collect_list(trained)).alias("loss_spans"),
@@ -199,22 +205,28 @@ def digest_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """For audits, per conversation: counts and SHA-256 digests of what ``format_chats`` wrote.
 
     ``turns_sha256`` covers role, newline, text, newline of each parsed turn. A digest cannot be
-    made in pieces, so this, unlike the formatting, needs each conversation to fit into one row.
+    made in pieces, so this, unlike the formatting, gathers a conversation of several parts into one
+    row. The text of all others stays where it is.
     """
     turns = parse_turns(F.col("formatted"), template)
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     loss = loss_text(F.col("formatted"), F.col("loss_spans"), template)
-    part = F.struct("part", lines.alias("lines"), loss.alias("loss"))
-    whole = chats.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(part)).alias("parts"),
+    read_back = chats.withColumns({"lines": lines, "loss": loss})
+    whole, part = F.col("is_whole"), F.struct("part", "lines", "loss")
+    gathered = read_back.groupBy("conv_id").agg(
+        F.max(F.when(whole, _digests(F.col("lines"), F.col("loss")))).alias("digests"),
+        F.array_sort(F.collect_list(F.when(~whole, part))).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    lines, loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
+    of_parts = _digests(F.flatten("parts.lines"), F.array_join("parts.loss", ""))
+    digested = gathered.withColumn("digests", F.coalesce("digests", of_parts))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
+
+
+def _digests(lines: Column, loss: Column) -> Column:
+    return F.struct(
         F.size(lines).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
     )
