@@ -73,8 +73,11 @@ def model(spark):
         ("<p>cut <a href='x", ["cut"]),
         ("<p>a<!-- never closed <p>b", ["a"]),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["�A"]),
+        ("<!-->a<!--->b<!-- c --!>d", ["abd"]),
+        ('<script src=/a/>b</script><script src="c"/>d', ["d"]),
+        ('<p>a <span class="ad">b<span>c</span>d</span> e<x-term>f</x-term>', ["a", "bcd", "ef"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_broken_markup_is_read_as_a_browser_would(html, blocks):
     assert blocks_of(html) == blocks
@@ -121,6 +124,40 @@ def test_the_article_is_found_in_pages_written_by_hand(model, layout):
     assert main_texts(Forest([LAYOUTS[layout]]), model)[0].split("\n") == MAIN
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        '<span class="advert">{}</span>',
+        '<ins class="adsbygoogle">{}</ins>',
+        "<amp-ad>{}</amp-ad>",
+        "<comment-list><p>{}</p></comment-list>",
+        '<div aria-label="Advertisement"><p>{}</p></div>',
+        '<div data-ad-slot="12"><p>{}</p></div>',
+        '<div class="cookiebar"><p>{}</p></div>',
+        '<div class="usercomments"><p>{}</p></div>',
+    ],
+)
+def test_furniture_inside_the_article_goes_however_it_is_named(model, insert):
+    page = f"<article>{STORY.format(insert.format(OTHER))}</article>"
+    assert main_texts(Forest([page]), model)[0].split("\n") == MAIN
+
+
+def test_an_inline_advert_leaves_its_paragraph_in_one_line(model):
+    page = f'<article><h1>{TITLE}</h1><p>{FIRST} <span class="ad">Buy</span> {SECOND}</article>'
+    assert main_texts(Forest([page]), model) == [f"{TITLE}\n{FIRST} {SECOND}"]
+
+
+@pytest.mark.parametrize("box", ["<aside>{}</aside>", '<div class="consent">{}</div>'])
+def test_long_furniture_does_not_displace_a_short_article(model, box):
+    page = box.format(f"<p>{OTHER} {OTHER}</p>" * 6) + f"<div><h1>{TITLE}</h1><p>{FIRST}</p></div>"
+    assert main_texts(Forest([page]), model) == [f"{TITLE}\n{FIRST}"]
+
+
+def test_a_heading_stays_whatever_its_anchor_says(model):
+    story = STORY.format("").replace("<h2>", '<h2 id="privacy-and-social-search">')
+    assert main_texts(Forest([f"<article>{story}</article>"]), model)[0].split("\n") == MAIN
+
+
 def test_odd_pages_have_defined_texts(spark, model):
     article = f"<article><h1>{TITLE}</h1>{{}}</article>"
     expected = [

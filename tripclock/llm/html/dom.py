@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import product
 from typing import NamedTuple
 
 # The elements that begin a block, by the part that they play.
@@ -12,14 +13,15 @@ KINDS = {
     "text": "",
     "paragraph": "p",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2 h3 h4 h5 h6 summary",
     "quote": "blockquote pre",
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table thead tbody tfoot tr",
     "cell": "td th caption",
     "figure": "figure figcaption",
-    "box": "div section center details summary hgroup address",
+    "fold": "details",
+    "box": "div section center hgroup address",
     "article": "article",
     "main": "main",
     "nav": "nav menu",
@@ -28,7 +30,7 @@ KINDS = {
     "aside": "aside dialog",
     "form": "form fieldset legend search",
 }
-# Words of class, id and role attributes, by what they suggest.
+# Words in the names that a page gives its elements, by what they suggest.
 HINTS = {
     "content": "article blog body content entry main post prose story text",
     "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip",
@@ -43,9 +45,16 @@ HINTS = {
     "comment": "comment commentlist comments discussion disqus feedback replies reply respond "
     "responses thread",
 }
+# Words that suggest nothing, but are written in one with those that do, as in "cookiebar".
+_NEUTRAL = "area bar block box container left list page panel reader right site unit user wrap"
+_NAMING = ("class", "id", "role", "itemprop", "aria-label", "data-component", "data-testid")
 
 _KIND_OF = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
-_HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+_BIT_OF = {hint: 1 << place for place, hint in enumerate(HINTS)}
+_WORDS = dict.fromkeys(["", *_NEUTRAL.split()], 0) | {
+    word: _BIT_OF[hint] for hint, words in HINTS.items() for word in words.split()
+}
+_HINT_OF = {one + two: _WORDS[one] | _WORDS[two] for one, two in product(_WORDS, _WORDS)} | _WORDS
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = set("audio button canvas label noscript object select svg template video".split())
 _CONTROLS = {"button", "input", "select", "textarea"}
@@ -64,12 +73,14 @@ _ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z)) | [!?][^>]*+>?
         | (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >? )""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_TELLING = re.compile("class|id|role|itemprop|style|hidden", re.IGNORECASE)
+_TELLING = re.compile("|".join([*_NAMING, "data-ad", "style", "hidden"]), re.IGNORECASE)
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W\d_][^\W_]*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -78,13 +89,17 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Node:
-    """A block. Only leaves have text; in a page's list, a node's descendants directly follow it."""
+    """A block. Only leaves have text; in a page's list, a node's descendants directly follow it.
+
+    Leaves share a ``line`` where an inline advert, which is a node too, cuts their text in two.
+    """
 
     parent: int
     kind: int = 0
     hints: int = 0
     descendants: int = 0
     text: str = ""
+    line: int = 0
     link_chars: int = 0
     tags: int = 0
     controls: int = 0
@@ -95,9 +110,17 @@ class _Open(NamedTuple):
 
     tag: str
     node: int
-    is_block: bool
+    is_node: bool
     hidden: bool
     in_link: bool
+    inline: bool = False
+
+
+def _hints_in(name: str) -> int:
+    hints = 0
+    for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", name)):
+        hints |= _HINT_OF.get(word.lower(), 0)
+    return hints
 
 
 def _read_attributes(source: str) -> tuple[int, bool]:
@@ -105,9 +128,10 @@ def _read_attributes(source: str) -> tuple[int, bool]:
     hints, hidden = 0, False
     for name, *quoted in _ATTRIBUTE.findall(source) if _TELLING.search(source) else ():
         name, value = name.lower(), "".join(quoted)
-        if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", value)):
-                hints |= _HINT_OF.get(word.lower(), 0)
+        if name in _NAMING:
+            hints |= _hints_in(value)
+        elif f"{name}-".startswith("data-ad-"):
+            hints |= _BIT_OF["advert"]
         hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
     return hints, hidden
 
@@ -123,6 +147,7 @@ class _TreeBuilder:
         self._open = Counter()
         self._run: list[str] = []
         self._link_chars = 0
+        self._line = 0
 
     def add_text(self, source: str) -> None:
         inside = self._stack[-1]
@@ -133,7 +158,9 @@ class _TreeBuilder:
                 self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        kind = _KIND_OF.get(tag)
+        # A custom element, such as <cookie-banner>, is a block if its name says what it is for.
+        own_hints = _hints_in(tag) & ~_BIT_OF["content"] if "-" in tag else 0
+        kind = _KIND_OF.get("div" if own_hints else tag)
         if kind is not None:
             self._end_implied(_ENDS.get(tag, {"p"}))
         elif tag == "a" and self._stack[-1].tag == "a":
@@ -142,20 +169,22 @@ class _TreeBuilder:
         self.nodes[inside.node].tags += 1
         if tag in _CONTROLS:
             self.nodes[inside.node].controls += 1
-        if tag in _VOID or (kind is None and attributes.endswith("/") and tag != "a"):
+        if tag in _VOID or (tag not in _KIND_OF and attributes.endswith("/") and tag != "a"):
             if tag in ("br", "hr") and not inside.hidden:
                 self._flush(inside.node)
             return
         read = _read_short_attributes if len(attributes) < 200 else _read_attributes
         hints, hidden = read(attributes)
         hidden = hidden or inside.hidden or tag in _UNREAD
-        if kind is not None and not hidden:
-            self._flush(inside.node)
-            self.nodes.append(Node(inside.node, kind, hints))
-            self._push(_Open(tag, len(self.nodes) - 1, True, False, inside.in_link))
-        elif hidden or tag == "a":
-            is_link = tag == "a" and "href" in attributes.lower()
-            self._push(_Open(tag, inside.node, False, hidden, is_link))
+        in_link = "href" in attributes.lower() if tag == "a" else inside.in_link
+        inline = kind is None
+        if not hidden and (not inline or hints & _BIT_OF["advert"]):
+            self._flush(inside.node, inline=inline)
+            kind = _KIND_OF["div"] if inline else kind
+            self._push(_Open(tag, len(self.nodes), True, False, in_link, inline))
+            self.nodes.append(Node(inside.node, kind, hints | own_hints))
+        elif hidden or tag == "a" or self._open[tag]:
+            self._push(_Open(tag, inside.node, False, hidden, in_link, inline and not hidden))
 
     def end(self, tag: str) -> None:
         if self._open[tag]:
@@ -173,7 +202,7 @@ class _TreeBuilder:
 
     def _end_implied(self, tags: set[str]) -> None:
         stack = self._stack
-        while stack[-1].tag in tags or (stack[-1].tag == "a" and stack[-2].tag in tags):
+        while stack[-1].tag in tags or (stack[-1].inline and stack[-2].tag in tags):
             self._pop()
 
     def _push(self, element: _Open) -> None:
@@ -183,22 +212,24 @@ class _TreeBuilder:
     def _pop(self) -> str:
         element = self._stack.pop()
         self._open[element.tag] -= 1
-        if element.is_block:
+        if element.is_node:
             node = self.nodes[element.node]
-            self._flush(element.node, into=node if node is self.nodes[-1] else None)
+            self._flush(element.node, node if node is self.nodes[-1] else None, element.inline)
             node.descendants = len(self.nodes) - 1 - element.node
             if not node.text and not node.descendants:
                 self.nodes[self.nodes.pop().parent].controls += node.controls
         return element.tag
 
-    def _flush(self, parent: int, into: Node | None = None) -> None:
+    def _flush(self, parent: int, into: Node | None = None, inline: bool = False) -> None:
         """End the run of inline text: it is the whole of ``into``, or else a leaf of its own."""
+        line = self._line
+        self._line += not inline
         if not self._run:
             return
         if text := " ".join("".join(self._run).split()):
             if into is None:
                 self.nodes.append(into := Node(parent))
-            into.text, into.link_chars = text, min(self._link_chars, len(text))
+            into.text, into.line, into.link_chars = text, line, min(self._link_chars, len(text))
         self._run, self._link_chars = [], 0
 
 
@@ -220,7 +251,7 @@ def parse_blocks(html: str) -> list[Node]:
             builder.end(tag)
         elif tag not in _RAW_TEXT_END:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _SELF_CLOSING.search(attributes):
             position = _RAW_TEXT_END[tag].search(html, position).start()
     builder.add_text(html[position:])
     return builder.finish()

@@ -7,7 +7,7 @@ with nothing in it. The decoder finds the likeliest choice among those that do n
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import compress, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ from tripclock.llm.ragged import Ragged
 from tripclock.llm.tasks import Batches, Columns, map_batches, map_texts, text_of, text_slices
 from tripclock.session import checkpointed
 
-PRACTICE_PAGES = 1500
+PRACTICE_PAGES = 2200
 SAMPLED_PAGES = 200
-TRAINING_NODES = 60_000
+TRAINING_NODES = 100_000
 
 # Which leaves are main text, and which are surely not. Leaves in neither are not learned from.
 Labeller = Callable[[Forest, list[str]], tuple[np.ndarray, np.ndarray]]
@@ -130,10 +130,12 @@ def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
 def main_texts(forest: Forest, model: BoostedTrees) -> list[str]:
     """The chosen blocks of each page, one per line."""
     kept = decode_tree(forest.parent, model.log_odds(node_features(forest))) & (forest.chars > 0)
-    return [
-        "\n".join(compress(forest.texts[start:end], kept[start:end].tolist()))
-        for start, end in pairwise(forest.offsets.tolist())
-    ]
+    line_of, texts = forest.line.tolist(), []
+    for start, end in pairwise(forest.offsets.tolist()):
+        leaves = (start + np.flatnonzero(kept[start:end])).tolist()
+        lines = (line for _, line in groupby(leaves, line_of.__getitem__))
+        texts.append("\n".join(" ".join(forest.texts[leaf] for leaf in line) for line in lines))
+    return texts
 
 
 def extract_main_text(

@@ -14,6 +14,8 @@ from tripclock.llm.ragged import offsets_of, owners_of
 _LANDMARKS = ("article", "main", "nav", "header", "footer", "aside", "form")
 _FURNITURE = ("nav", "footer", "aside", "form")
 _PROSE = ("text", "paragraph", "title", "heading", "quote")
+# How many characters of furniture weigh as much as one outside it.
+_TRUST = 50
 
 
 class Forest:
@@ -36,7 +38,7 @@ class Forest:
         self.chars = np.fromiter(map(len, self.texts), np.int64, len(nodes))
         self.kind, self.hints = values("kind"), values("hints")
         self.link_chars, self.tags = values("link_chars"), values("tags")
-        self.controls = values("controls")
+        self.controls, self.line = values("controls"), values("line")
 
     def is_a(self, *kinds: str) -> np.ndarray:
         """Which nodes are of one of these ``KINDS``."""
@@ -47,8 +49,13 @@ class Forest:
         return self.hints & sum(1 << bit for bit, hint in enumerate(HINTS) if hint in hints) > 0
 
     def is_furniture(self) -> np.ndarray:
-        """Which nodes say by tag or attribute that they are not the article. Headers may be."""
-        return self.is_a(*_FURNITURE) | self.hinted(*HINTS.keys() - {"content", "header"})
+        """Which nodes say by tag or attribute that they are not the article. Headers may be.
+
+        The names of a heading, and of an article with a title, tend to come from their subject.
+        """
+        titled = self.is_a("article") & (self.below(self.is_a("title")) > 0)
+        named = self.hinted(*HINTS.keys() - {"content", "header"})
+        return self.is_a(*_FURNITURE) | (named & ~titled & ~self.is_a("title", "heading"))
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree, itself included."""
@@ -80,6 +87,11 @@ class Forest:
         return running[self.index] - running[self.root]
 
 
+def _share_of_page(forest: Forest, values: np.ndarray) -> np.ndarray:
+    totals = forest.below(values)
+    return totals / np.maximum(totals[forest.root], 1)
+
+
 def _markup(forest: Forest, depth: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
     """Tags and attribute words, of the node and of its ancestors."""
     content = forest.is_a("article", "main") | forest.hinted("content")
@@ -89,7 +101,7 @@ def _markup(forest: Forest, depth: np.ndarray, share: np.ndarray) -> list[np.nda
     return [
         *(forest.is_a(kind) for kind in KINDS),
         *(forest.hinted(hint) for hint in HINTS),
-        *(forest.above(forest.is_a(kind)) for kind in (*_LANDMARKS, "list", "cell")),
+        *(forest.above(forest.is_a(kind)) for kind in (*_LANDMARKS, "list", "cell", "fold")),
         *(forest.above(forest.hinted(hint)) > 0 for hint in HINTS),
         forest.above((furniture | heading) & untitled) > 0,
         depth[in_furniture] - depth[in_content],
@@ -100,6 +112,7 @@ def _markup(forest: Forest, depth: np.ndarray, share: np.ndarray) -> list[np.nda
         forest.below(forest.is_a("article")) > 0,
         forest.below(forest.is_a("article"))[forest.root],
         forest.below(furniture),
+        forest.below(forest.is_a("quote", "figure", "cell")) > 0,
     ]
 
 
@@ -132,12 +145,15 @@ def node_features(forest: Forest) -> np.ndarray:
     depth = forest.above(np.ones(len(parent), bool))
     chars, blocks = forest.below(forest.chars), forest.below(forest.chars > 0)
     plain = forest.chars - forest.link_chars
-    share = forest.below(plain) / np.maximum(forest.below(plain)[root], 1)
+    # Text in furniture counts for little, so that no amount of it can dwarf a short article.
+    suspect = forest.is_furniture() & (forest.below(forest.is_a("title")) == 0)
+    trusted = np.where(forest.above(suspect) > 0, plain, _TRUST * plain)
+    share = _share_of_page(forest, trusted)
     linked = forest.below(forest.link_chars) / np.maximum(chars, 1)
     per_block = chars / np.maximum(blocks, 1)
 
     # Prose that is a node's own, not a descendant's, marks the container of the article.
-    trust = 0.1 ** forest.above(forest.is_furniture()).clip(max=4)
+    trust = (1 / _TRUST) ** forest.above(forest.is_furniture()).clip(max=4)
     prose = forest.over_children(plain * forest.is_a(*_PROSE) * trust)
     prose /= np.maximum(forest.page_maximum(prose), 1e-9)
     container = (prose == 1) & (forest.before(prose == 1) == 0)
@@ -146,17 +162,17 @@ def node_features(forest: Forest) -> np.ndarray:
 
     subtree = [chars, blocks, share, linked, per_block, prose, forest.below(forest.controls)]
     features = [
-        *_markup(forest, depth, share),
+        *_markup(forest, depth, _share_of_page(forest, plain)),
         *subtree,
         *(values[parent] for values in subtree),
         linked[parent[parent]],
         share[parent[parent]],
         chars / (forest.below(forest.tags) + 1),
         depth,
-        forest.before(plain) / np.maximum(forest.below(plain)[root], 1),
+        forest.before(trusted) / np.maximum(forest.below(trusted)[root], 1),
         forest.end[root] - forest.end,
         *_relation(forest, container, depth),
         *_relation(forest, title, depth),
-        *_siblings(forest, [chars, linked, forest.is_a(*_PROSE).astype(int)]),
+        *_siblings(forest, [chars, linked, forest.is_a(*_PROSE).astype(int), prose]),
     ]
     return np.array(features, np.float32)

@@ -25,17 +25,22 @@ class _Composer:
         self._random = random.Random(seed)
         self._semantic = self._random.choice([0, 0, 0.5, 1, 1])
         self._named = self._random.choice([0, 0, 0.5, 0.9, 1, 1])
+        self._has_article = self._named < 1 or self._chance(0.88)
+        self._clutter = self._random.choice([0.4, 1, 1, 1])
         self._paragraph_tag = self._random.choice(["p"] * 8 + ["div", "br"])
         self._usual_words = self._random.choice([6, 20, 35, 35, 60, 120])
         self.lines: list[str] = []
 
     def page(self) -> str:
-        """The whole document."""
+        """The whole document. A few are nothing but their article, and a few have none."""
+        if self._chance(0.03):
+            return self._article() if self._chance(0.5) else self._several(self._paragraph, 4)
         top = self._some((0.6, self._header), (0.7, self._menu), (0.3, self._notice))
         top += self._some((0.4, self._advert))
-        centre = self._some((0.2, self._menu), (0.1, self._advert)) + self._article()
+        centre = self._some((0.2, self._menu), (0.1, self._advert))
+        centre += self._article() if self._has_article else ""
         centre += self._some((0.3, self._links), (0.2, self._advert), (0.15, self._form))
-        centre += self._some((0.5, self._comments))
+        centre += self._some((0.5, self._comments), (0.1, self._teasers))
         if self._chance(0.5):
             centre = self._box("content", centre, tag="main")
         columns = [self._some((0.25, self._sidebar)), centre, self._some((0.45, self._sidebar))]
@@ -52,7 +57,7 @@ class _Composer:
         return self._random.random() < probability
 
     def _some(self, *parts: tuple) -> str:
-        chosen = [make for probability, make in parts if self._chance(probability)]
+        chosen = [make for probability, make in parts if self._chance(probability * self._clutter)]
         return "".join(make() for make in self._random.sample(chosen, len(chosen)))
 
     def _several(self, make, most: int) -> str:
@@ -65,6 +70,10 @@ class _Composer:
     def _name(self, role: str) -> str:
         return f' class="{self._random.choice(HINTS[role].split())}"'
 
+    def _stray_name(self, probability: float) -> str:
+        """A name that suggests something by accident, as an anchor made from a heading can."""
+        return self._name(self._random.choice(list(HINTS))) if self._chance(probability) else ""
+
     def _box(self, role: str, inner: str, *, tag: str | None = None, marked: bool = False) -> str:
         """An element that may show its role by tag or class; one that is ``marked`` always does."""
         tag = tag or _SEMANTIC_TAGS.get(role)
@@ -95,6 +104,23 @@ class _Composer:
             return f"{line}<br>"
         return f"<{tag}>{line}{'<br>' if self._chance(0.1) else ''}</{tag}>"
 
+    def _article_heading(self, level: int = 2) -> str:
+        line = self._line(5)
+        line = f'<a href="#">{line}</a>' if self._chance(0.08) else line
+        return f"<h{level}{self._stray_name(0.25)}>{line}</h{level}>"
+
+    def _section(self) -> str:
+        opening = self._article_heading() + self._paragraph()
+        return f"<section>{opening}{self._several(self._article_block, 3)}</section>"
+
+    def _question(self) -> str:
+        return f"<details><summary>{self._line(6)}</summary>{self._paragraph()}</details>"
+
+    def _code(self) -> str:
+        depth = self._random.randint(0, 2)
+        line = self._line(self._random.choice([3, 25]))
+        return f"{'<div>' * depth}<pre>{line}</pre>{'</div>' * depth}"
+
     def _article_block(self) -> str:
         def row() -> str:
             return f"<tr><td>{self._line(2)}</td><td>{self._line(4)}</td></tr>"
@@ -104,13 +130,15 @@ class _Composer:
 
         choices = [
             (78, self._paragraph),
-            (7, lambda: f"<h2>{self._line(5)}</h2>{self._paragraph()}"),
+            (9, lambda: self._article_heading() + self._paragraph()),
+            (3, self._section),
             (4, lambda: f"<ul>{self._several(item, 5)}</ul>"),
             (2, lambda: f"<blockquote>{self._several(self._paragraph, 2)}</blockquote>"),
-            (2, lambda: f"<pre>{self._line(25)}</pre>"),
+            (4, self._code),
+            (1, lambda: self._several(self._question, 4)),
             (1, lambda: f"<table>{self._several(row, 4)}</table>"),
             (1, lambda: f"<figure><img><figcaption>{self._line(8)}</figcaption></figure>"),
-            (6, self._insert),
+            (8, self._insert),
         ]
         weights, makers = zip(*choices)
         return self._random.choices(makers, weights)[0]()
@@ -130,12 +158,16 @@ class _Composer:
 
     def _article(self) -> str:
         level = self._random.choice([1] * 9 + [2])
-        title = f"<h{level}>{self._line(5)}</h{level}>" if self._chance(0.93) else ""
-        if title and self._chance(0.15):
+        title = self._article_heading(level) if self._chance(0.93) else ""
+        if title and self._chance(0.3):
             byline = f"<p>{self._words(4)}</p>" if self._chance(0.5) else ""
             title = self._box("header", title + byline, marked=True)
         if self._chance(0.15):
             body = self._several(lambda: f"<div>{self._several(self._article_block, 5)}</div>", 4)
+        elif self._chance(0.08):
+            body = self._several(self._section, 5)
+        elif self._chance(0.05):
+            body = self._several(lambda: f"<div><div>{self._paragraph()}</div></div>", 8)
         else:
             body = self._several(self._article_block, self._random.choice([1, 3, 8, 16]))
         body += self._paragraph() if len(self.lines) < 2 else ""
@@ -147,6 +179,8 @@ class _Composer:
         )
         if self._chance(0.08):
             return title + self._box("content", body)
+        if title and self._semantic and self._chance(0.2):
+            return f"<article{self._stray_name(1)}>{title}{body}</article>"
         return self._box("content", title + body)
 
     def _link(self, usual: float = 1) -> str:
@@ -158,7 +192,8 @@ class _Composer:
         return f"<ul>{self._several(lambda: f'<li>{self._link(usual)}</li>', 5)}</ul>"
 
     def _heading(self) -> str:
-        return f"<h3>{self._words(2)}</h3>" if self._chance(0.6) else ""
+        level = self._random.choice([1, 2, 2, 2, 2, 3, 3, 3, 3, 3, 3, 3])
+        return f"<h{level}>{self._words(3)}</h{level}>" if self._chance(0.6) else ""
 
     def _blurb(self, usual: float) -> str:
         text = self._emphasis(self._words(usual)) + (f" {self._link()}" * self._chance(0.35))
@@ -176,12 +211,30 @@ class _Composer:
         more = self._some((0.3, lambda: self._blurb(8)), (0.5, self._menu), (0.2, self._form))
         return self._box("header", name + more)
 
+    def _small_print(self, role: str) -> str:
+        """Furniture that reads like an article, and may well be longer."""
+        paragraphs = self._several(lambda: f"<p>{self._words(120)}</p>", 8)
+        return self._box(role, self._heading() + paragraphs, marked=True)
+
+    def _teasers(self) -> str:
+        tag = "article" if self._chance(self._semantic) else "div"
+
+        def card() -> str:
+            return f"<{tag}><h3>{self._link(6)}</h3>{self._blurb(25)}</{tag}>"
+
+        return self._box("sidebar", self._heading() + self._several(card, 5))
+
     def _footer(self) -> str:
+        if self._chance(0.04):
+            return self._small_print("footer")
         text = self._several(lambda: self._blurb(self._random.choice([8, 12, 40])), 2)
         return self._box("footer", self._some((0.4, lambda: self._link_list(1))) + text)
 
     def _notice(self) -> str:
-        return self._box("notice", self._blurb(25) + "<button></button>" * self._chance(0.6))
+        if self._chance(0.12):
+            return self._small_print("notice")
+        text = self._some((0.4, self._heading)) + self._blurb(25)
+        return self._box("notice", text + "<button></button>" * self._chance(0.6))
 
     def _advert(self) -> str:
         return self._box("advert", self._link(8) if self._chance(0.3) else self._blurb(12))
@@ -194,6 +247,8 @@ class _Composer:
             text = self._link_list(5) if self._chance(0.6) else self._blurb(35)
             return self._random.choice(["{}", "<div>{}</div>"]).format(self._heading() + text)
 
+        if self._chance(0.1):
+            return self._small_print("sidebar")
         return self._box("sidebar", self._several(widget, 3))
 
     def _comments(self, marked: bool = False) -> str:

@@ -53,7 +53,7 @@ def _best_splits(
 
 
 def fit_trees(
-    values: np.ndarray, labels: np.ndarray, *, rounds: int = 80, depth: int = 5, step: float = 0.3
+    values: np.ndarray, labels: np.ndarray, *, rounds: int = 120, depth: int = 5, step: float = 0.3
 ) -> BoostedTrees:
     """Boost on the logistic loss, with Newton steps and splits at quantiles. It is repeatable."""
     random = np.random.default_rng(0)
