@@ -11,6 +11,8 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripclock.llm.frames import stored
-from tripclock.llm.ragged import Ragged, factorize, row_sums, sliding_grams, split_words
+from tripclock.llm.ragged import Ragged, factorize, offsets_of, row_sums, sliding_grams, split_words
 from tripclock.llm.tasks import (
     Batches,
     Columns,
@@ -28,8 +30,8 @@ from tripclock.llm.tasks import (
     map_texts,
     ship_library,
     text_of,
-    text_source,
     text_slices,
+    text_source,
 )
 from tripclock.session import checkpointed
 
@@ -43,6 +45,8 @@ BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 32 * 2**20
 
 _COMBINED_GRAMS = 2_000_000
+# What a row weighs in a block besides its text, so that empty texts fill one too.
+_ROW_BYTES = 64
 _XXH64_PRIMES = (
     0x9E3779B185EBCA87,
     0xC2B2AE3D27D4EB4F,
@@ -244,6 +248,45 @@ def score_perplexity(
     return map_with_model(documents, text_of(text), model, score, "perplexity double", keep)
 
 
+def _in_blocks(source: DataFrame, size: int) -> DataFrame:
+    """Store the rows where they are, neighbours sharing a ``block`` of about ``size`` bytes."""
+
+    def number(batches: Batches) -> Iterator[Columns]:
+        filled = 0
+        for batch in batches:
+            first, *others = batch.columns
+            starts = filled + offsets_of(Ragged.from_binary(others[-1]).lengths + _ROW_BYTES)
+            yield [first.to_numpy() + starts[:-1] // size, *others]
+            filled = starts[-1]
+
+    first_block = F.shiftleft(F.spark_partition_id().cast("long"), 32).alias("block")
+    source = source.select(first_block, "*")
+    return stored(map_batches(source, number, source.schema))
+
+
+def _keys_wanted(blocks: DataFrame, order: int) -> DataFrame:
+    """Each ``block`` with every ``key`` that scoring it can ask for. No text is shuffled.
+
+    A block that two tasks read names some keys twice, which does a bisection no harm.
+    """
+
+    def distinct_grams(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+        for (numbers,), texts in text_slices(batches):
+            grams = text_grams(texts, order)
+            for block in numbers.unique().to_pylist():
+                own = np.repeat(numbers.to_numpy() == block, grams.lengths)
+                yield block, np.unique(grams.items[own])
+
+    def wanted(batches: Batches) -> Iterator[Columns]:
+        for block, parts in groupby(distinct_grams(batches), itemgetter(0)):
+            grams = reduce(np.union1d, map(itemgetter(1), parts))
+            grams = np.concatenate([np.unique(_suffixes(grams, n + 1)) for n in range(order)])
+            keys = hash_integers(np.concatenate([grams, -np.unique(grams >> 8)]))
+            yield [np.full(len(keys), block), keys]
+
+    return map_batches(blocks.select("block", "_text"), wanted, "block long, key long")
+
+
 def map_with_model(
     rows: DataFrame,
     text: Column,
@@ -255,8 +298,8 @@ def map_with_model(
     """Like ``map_texts``, for a ``work`` that also gets the model's entries for its texts.
 
     A model of up to ``BROADCAST_ENTRIES`` entries is broadcast, and the texts stay where they are.
-    Of a larger one no process holds all: the texts are dealt into blocks, and each block is joined
-    with just the entries that it can ask for. The results are the same.
+    Of a larger one no process holds all: the texts are cut into blocks, and one shuffle brings each
+    block together with just the entries that it can ask for. The results are the same.
     """
     spark, order = rows.sparkSession, model.order
     if model.entries.count() <= BROADCAST_ENTRIES:
@@ -266,22 +309,13 @@ def map_with_model(
     ship_library(spark)
     source, result, names = text_source(rows, text, schema, keep)
     types = to_arrow_schema(result)
-    blocks = 1 + (source.agg(F.sum(F.octet_length("_text") + 16)).first()[0] or 0) // BLOCK_BYTES
-    source = stored(source.select(F.floor(F.rand(0) * blocks).alias("block"), "*"))
-
-    def keys_wanted(block: pa.Table) -> pa.Table:
-        slices = text_slices(block.to_batches())
-        grams = reduce(np.union1d, (np.unique(text_grams(t, order).items) for _, t in slices))
-        grams = np.concatenate([np.unique(_suffixes(grams, n + 1)) for n in range(order)])
-        keys = hash_integers(np.concatenate([grams, -np.unique(grams >> 8)]))
-        return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
+    blocks = _in_blocks(source, BLOCK_BYTES)
 
     def run(block: pa.Table, entries: pa.Table) -> pa.Table:
         arrays, slices = SortedHashArrays(entries, order), text_slices(block.to_batches())
         done = [as_batch([*kept, *work(arrays, texts)], types) for (_, *kept), texts in slices]
         return pa.Table.from_batches(done)
 
-    by_block = source.select("block", "_text").groupBy("block")
-    parts = by_block.applyInArrow(keys_wanted, "block long, key long").join(model.entries, "key")
-    meetings = source.groupBy("block").cogroup(parts.groupBy("block"))
+    parts = _keys_wanted(blocks, order).hint("merge").join(model.entries, "key")
+    meetings = blocks.groupBy("block").cogroup(parts.groupBy("block"))
     return meetings.applyInArrow(run, result).toDF(*names)
