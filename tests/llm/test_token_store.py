@@ -42,6 +42,14 @@ def test_documents_come_back_in_order_with_their_starts(spark, tmp_path):
     assert read_manifest(spark, path).count() == 3
 
 
+def test_a_larger_corpus_gets_more_shards(spark, tmp_path):
+    splits, path = spark.sparkContext.defaultParallelism + 9, f"{tmp_path}/store"
+    table = spark.range(50 * splits, numPartitions=splits).selectExpr("id AS doc_id", "'a' AS text")
+    write_token_store(table, path, vocabulary_file(STORE_TOKENIZER), 1)
+    assert read_manifest(spark, path).count() == splits
+    assert read_token_store(spark, path).filter("start = 2 * doc_id").count() == 50 * splits
+
+
 def test_files_have_stripes_run_lengths_row_indexes_and_bloom_filters(spark, even_store):
     [file], java = Path(even_store).glob("*.orc"), spark._jvm.org.apache
     options = java.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())

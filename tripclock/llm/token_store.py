@@ -21,6 +21,8 @@ STRIPE_BYTES = 8 * 2**20
 # ORC's finest row index.
 INDEX_ROWS = 1000
 BLOOM_FALSE_POSITIVES = 0.01
+# The manifest has a row per shard and is broadcast; beyond this many, shards grow instead.
+MAX_SHARDS = 100_000
 
 _ROWS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
 _MANIFEST = "shard int, first_doc_id long, last_doc_id long, n_tokens long, start long"
@@ -38,8 +40,9 @@ def write_token_store(
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write all to the unused ``path``.
 
-    The texts are shuffled once, into ``shards`` ranges of ``doc_id`` (default: the session's
-    shuffle partitions). The manifest comes last, so a store that was cut short cannot be read.
+    The texts are shuffled once, into ``shards`` ranges of ``doc_id``. By default there is one for
+    each split of the input, and at least one per core, so a larger corpus gets more shards and not
+    larger ones. The manifest comes last, so a store that was cut short cannot be read.
 
     A null or empty text holds only ``end_id``. Null ids come first. Rows that share an id are all
     written, ordered by a hash of their text. No rows make an empty store. Other columns are
@@ -57,8 +60,8 @@ def write_token_store(
 
     rows = documents.select(F.col("doc_id").cast("long"), column(text).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    ranged = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
-    ordered = ranged.sortWithinPartitions(*order)
+    shards = shards or max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(min(shards, MAX_SHARDS), *order).sortWithinPartitions(*order)
     shard = F.spark_partition_id().alias("shard")
     source = ordered.select("doc_id", shard, text_of("text").alias("text"))
     options = {
