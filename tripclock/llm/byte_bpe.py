@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import column
 from tripclock.llm.pretokenizer import split_matches
-from tripclock.llm.ragged import TOKEN_ID, Ragged
+from tripclock.llm.ragged import TOKEN_ID, Ragged, by_stretches
 from tripclock.llm.tasks import Columns, map_texts, text_of
 from tripclock.llm.vocabularies import FragmentCache
 
@@ -69,9 +69,7 @@ class BytePairCodec:
 
     def encode(self, texts: Ragged) -> tuple[Ragged, Ragged]:
         """The ids of each text, and for each id the byte offset in the text at which it ends."""
-        matches, offsets = split_matches(texts)
-        merged = self._cache(matches)
-        ids = Ragged(merged.items, merged.offsets[offsets])
+        ids = by_stretches(self._encode_matches, texts)
         ends = np.cumsum(self._sizes.take(ids.items), dtype=TOKEN_ID)
         ends -= np.repeat(texts.offsets[:-1].astype(TOKEN_ID), ids.lengths)
         return ids, Ragged(ends, ids.offsets)
@@ -91,6 +89,11 @@ class BytePairCodec:
     def _sizes(self) -> np.ndarray:
         return pc.binary_length(self._tokens).to_numpy().astype(TOKEN_ID)
 
+    def _encode_matches(self, texts: Ragged) -> Ragged:
+        matches, offsets = split_matches(texts)
+        merged = self._cache(matches)
+        return Ragged(merged.items, merged.offsets[offsets])
+
     def _merge(self, matches: list[bytes]) -> Iterator[bytes]:
         for match in matches:
             ids = merge_pairs(match, self._ranks)

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from tripclock.llm.ragged import (
     owners_of,
     ranges,
     sliding_grams,
+    stretches,
 )
 from tripclock.llm.tasks import Batches, Columns, map_batches, map_texts, text_of, text_slices
 from tripclock.session import checkpointed
@@ -97,18 +99,27 @@ def _grams(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(codes, grams.offsets), np.stack(buckets).astype(np.intp)
 
 
-def _count_grams(batches: Batches) -> Iterator[Columns]:
-    """A task's (language, bucket, count) rows."""
-    counts = defaultdict(lambda: np.zeros(BUCKETS + 1))
-    for (labels,), texts in text_slices(batches):
-        grams, buckets = _grams(texts)
-        codes, languages = factorize(labels)
+def _tallies(labels: pa.Array, texts: Ragged) -> Iterator[tuple[str, np.ndarray]]:
+    """For each stretch of the texts and each of their languages, the count of every bucket."""
+    codes, languages = factorize(labels)
+    uncounted = np.ones(len(texts), bool)
+    for grams, buckets in map(_grams, stretches(texts)):
         by_text = grams.to_lists()
         for code, language in enumerate(languages.to_pylist()):
             own = (codes == code) & (grams.lengths > 0)
             seen = np.bincount(by_text.filter(own).flatten(), minlength=buckets.shape[1])
-            counts[language] += np.bincount(buckets.ravel(), np.tile(seen, ORDER), BUCKETS + 1)
-            counts[language][_DOCUMENTS] += own.sum()
+            tally = np.bincount(buckets.ravel(), np.tile(seen, ORDER), BUCKETS + 1)
+            tally[_DOCUMENTS] = (own & uncounted).sum()
+            uncounted &= ~own
+            yield language, tally
+
+
+def _count_grams(batches: Batches) -> Iterator[Columns]:
+    """A task's (language, bucket, count) rows."""
+    counts = defaultdict(lambda: np.zeros(BUCKETS + 1))
+    for (labels,), texts in text_slices(batches):
+        for language, tally in _tallies(labels, texts):
+            counts[language] += tally
             if len(counts) > MAX_LANGUAGES:
                 raise TrainingError(f"More than {MAX_LANGUAGES} languages")
     for language, tally in counts.items():
@@ -194,10 +205,17 @@ def select_languages(
     return shares, certainty
 
 
-def _identify(texts: Ragged, model: LanguageModel, penalty: float) -> Columns:
+class _Evidence(NamedTuple):
+    """Some ``rows``, their ``sizes`` and numbers of ``spans``, and each span's log-likelihoods."""
+
+    rows: np.ndarray
+    sizes: np.ndarray
+    spans: np.ndarray
+    by_span: np.ndarray
+
+
+def _score_spans(texts: Ragged, model: LanguageModel) -> Iterator[_Evidence]:
     grams, buckets = _grams(texts)
-    shares = np.zeros((len(texts), len(model.languages) + 1))
-    certainty = np.zeros(len(texts))
     known = np.flatnonzero(grams.lengths if model.languages else [])
     # Each character is in one n-gram of every length, so their mean counts its evidence once.
     scores = [table[buckets].mean(axis=0) for table in model.log_probabilities]
@@ -209,6 +227,23 @@ def _identify(texts: Ragged, model: LanguageModel, penalty: float) -> Columns:
         owner = owners_of(offsets_of(spans))
         starts = offsets_of(sizes)[owner] + ranges(0, spans) * sizes[owner] // spans[owner]
         by_span = np.array([np.add.reduceat(own.take(codes), starts) for own in scores], float)
+        yield _Evidence(rows, sizes, spans, by_span)
+
+
+def _evidence(texts: Ragged, model: LanguageModel) -> Iterator[_Evidence]:
+    """The spans of all texts with a letter. Those of a long text's stretches are put together."""
+    found = (each for stretch in stretches(texts) for each in _score_spans(stretch, model))
+    if len(texts) > 1:
+        yield from found
+    elif parts := list(found):
+        rows, sizes, spans, by_span = zip(*parts)
+        yield _Evidence(rows[0], sum(sizes), sum(spans), np.hstack(by_span))
+
+
+def _identify(texts: Ragged, model: LanguageModel, penalty: float) -> Columns:
+    shares = np.zeros((len(texts), len(model.languages) + 1))
+    certainty = np.zeros(len(texts))
+    for rows, sizes, spans, by_span in _evidence(texts, model):
         found, certainty[rows] = select_languages(
             by_span, spans, model.log_priors, penalty * np.log1p(sizes)
         )

@@ -1,6 +1,7 @@
 """Rows of unequal length as one flat numpy array: texts, their words, their token ids."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +11,12 @@ import pyarrow as pa
 SPACE = 0x20
 # Token ids travel through Spark as one binary value of this type per row.
 TOKEN_ID = np.dtype("<u4")
+# A task works on about this much text at a time, of several rows or of a longer one.
+STRETCH_BYTES = 2 * 2**20
+# The first bytes of all white space beyond ASCII.
+MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"
+
+_BEFORE_WORD = re.compile(rb"\S\s*?(?=[ \n][^\x00-\x20%b])" % MAYBE_BLANK)
 
 
 @dataclass(frozen=True)
@@ -109,6 +116,33 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def stretches(texts: Ragged, overlap: int = 0) -> Iterator[Ragged]:
+    """A lone text in parts of about ``STRETCH_BYTES``, to bound the work arrays; several as one.
+
+    A part has a word, ends before the blank that precedes another, and then runs on for ``overlap``
+    words. A text without such a place stays whole.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    text, start = texts.items, 0
+    further = re.compile(rb"(?:\s++\S++){0,%d}" % overlap)
+    while cut := _BEFORE_WORD.search(text.data, start + STRETCH_BYTES):
+        yield _one_row(text[start : further.match(text.data, cut.end()).end()])
+        start = cut.end()
+    yield _one_row(text[start:])
+
+
+def by_stretches(encode: Callable[[Ragged], Ragged], texts: Ragged) -> Ragged:
+    """``encode(texts)``, made from ``stretches``, for an encoding that never joins across them."""
+    first, *rest = map(encode, stretches(texts))
+    return _one_row(np.concatenate([part.items for part in (first, *rest)])) if rest else first
+
+
+def _one_row(items: np.ndarray) -> Ragged:
+    return Ragged(items, np.array([0, len(items)]))
+
+
 def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A code for each value, and the distinct values that the codes index. It does not sort."""
     encoded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()

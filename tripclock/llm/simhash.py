@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import column
 from tripclock.llm.components import connected_components, spanning_stars
 from tripclock.llm.frames import look_up
-from tripclock.llm.ragged import Ragged, bounded_runs, offsets_of, owners_of, ranges, split_words
+from tripclock.llm.ragged import (
+    Ragged,
+    bounded_runs,
+    offsets_of,
+    owners_of,
+    ranges,
+    split_words,
+    stretches,
+)
 from tripclock.llm.tasks import Batches, Columns, map_batches, map_texts, text_of, whole_groups
 from tripclock.session import checkpointed
 
@@ -37,12 +45,12 @@ _TALLIED_AT_ONCE = 1_000_000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
-def simhashes(texts: Ragged, shingle_words: int) -> np.ndarray:
-    """The 64-bit fingerprint of each text, as a signed integer."""
+def _margins(texts: Ragged, shingle_words: int, fewest_words: int) -> np.ndarray:
+    """For each text and bit, by how many the shingles that set it outnumber the others."""
     lowered = np.frombuffer(texts.items.tobytes().lower(), np.uint8)
     words, offsets = split_words(Ragged(lowered, texts.offsets))
     width = np.minimum(np.diff(offsets), shingle_words)
-    shingles = np.where(width > 0, np.diff(offsets) - width + 1, 0)
+    shingles = np.where(width >= fewest_words, np.diff(offsets) - width + 1, 0)
     owner, first = owners_of(offsets_of(shingles)), ranges(offsets[:-1], shingles)
     cuts = map(slice, words.offsets[first].data, (words.offsets[first + width[owner]] - 1).data)
     phrases = map(words.items.tobytes().__getitem__, cuts)
@@ -51,8 +59,16 @@ def simhashes(texts: Ragged, shingle_words: int) -> np.ndarray:
         np.bincount(256 * owner + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, POSITIONS).T
     ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
-    return np.packbits(majority, bitorder="little").view("<i8")
+    return 2 * np.hstack(votes) - shingles[:, None]
+
+
+def simhashes(texts: Ragged, shingle_words: int) -> np.ndarray:
+    """The 64-bit fingerprint of each text, as a signed integer."""
+    first, *rest = stretches(texts, overlap=shingle_words - 1)
+    margins = _margins(first, shingle_words, fewest_words=1)
+    for stretch in rest:
+        margins += _margins(stretch, shingle_words, fewest_words=shingle_words)
+    return np.packbits(margins > 0, bitorder="little").view("<i8")
 
 
 def fingerprint_texts(

@@ -16,13 +16,10 @@ from pyspark.sql.types import StructType
 
 import tripclock
 from tripclock.functions.numbers import column
-from tripclock.llm.ragged import Ragged, bounded_runs
+from tripclock.llm.ragged import STRETCH_BYTES, Ragged, bounded_runs
 from tripclock.session import new_workspace
 from tripclock.sources.files import Location
 
-# A task's working arrays are a small multiple of this, or of its longest text if that is more.
-SLICE_BYTES = 2 * 2**20
-
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -74,7 +71,7 @@ def text_slices(batches: Batches) -> Iterator[tuple[list[pa.Array], Ragged]]:
     """Cut batches by the size of their last column; yield the other columns, and that one."""
     for batch in batches:
         *others, texts = batch.columns
-        for run in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        for run in bounded_runs(pc.binary_length(texts).to_numpy(), STRETCH_BYTES):
             yield [values[run] for values in others], Ragged.from_binary(texts[run])
 
 

@@ -15,7 +15,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tripclock.llm.ragged import Ragged, row_sums, split_words
+from tripclock.llm.ragged import Ragged, row_sums, split_words, stretches
 from tripclock.llm.tasks import Columns, map_texts, text_of
 from tripclock.llm.vocabularies import FragmentCache
 
@@ -112,6 +112,9 @@ class _Counter:
         self._cache = FragmentCache(self._tally)
 
     def __call__(self, texts: Ragged) -> Columns:
+        return [sum(parts) for parts in zip(*map(self._count, stretches(texts)))]
+
+    def _count(self, texts: Ragged) -> Columns:
         runs, offsets = split_words(texts)
         return [row_sums(tally, offsets) for tally in self._cache(runs).items.reshape(-1, 3).T]
 

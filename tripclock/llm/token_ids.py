@@ -14,7 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tripclock.llm.ragged import SPACE, TOKEN_ID, Ragged, bounded_runs, offsets_of
+from tripclock.llm.ragged import (
+    MAYBE_BLANK,
+    SPACE,
+    TOKEN_ID,
+    Ragged,
+    bounded_runs,
+    by_stretches,
+    offsets_of,
+)
 from tripclock.llm.tasks import map_texts, text_of
 from tripclock.llm.vocabularies import FragmentCache
 
@@ -22,11 +30,9 @@ from tripclock.llm.vocabularies import FragmentCache
 _CALL_BYTES = 4096
 
 _GAP, _VISIBLE, _LETTER, _MARK = 1, 2, 4, 8
-# The first bytes of all white space beyond ASCII.
-_MAYBE_BLANK = b"\xc2\xe1\xe2\xe3"
 _BYTE_KINDS = bytes(
     _GAP * (byte in b" \n")
-    + _VISIBLE * (byte > SPACE and byte not in _MAYBE_BLANK)
+    + _VISIBLE * (byte > SPACE and byte not in MAYBE_BLANK)
     + _LETTER * (chr(byte) in string.ascii_letters)
     + _MARK * (chr(byte) in string.punctuation)
     for byte in range(256)
@@ -65,8 +71,9 @@ class TextEncoder:
 
     def __call__(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        if not self.by_words:
-            return self._cache(texts)
+        return by_stretches(self._encode_words, texts) if self.by_words else self._cache(texts)
+
+    def _encode_words(self, texts: Ragged) -> Ragged:
         fragments, offsets = _cut_at_words(texts)
         ids = self._cache(fragments)
         return Ragged(ids.items, ids.offsets[offsets])
