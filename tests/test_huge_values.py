@@ -1,11 +1,14 @@
 """Finite values whose squares are not finite still give finite statistics."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import by, rows_of, start_queries
+from tripclock.models.boosted import Boosting, pool_trips
+from tripclock.session import small_frame
 
-NAMES = ("summary_stats", "correlation_matrix", "scaled_features", "linear_fit")
+NAMES = ("summary_stats", "correlation_matrix", "scaled_features", "linear_fit", "summary_approx")
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +32,18 @@ def test_the_correlation_and_the_line(results):
     riders = by("term", results["linear_fit"])["passenger_count"]
     found = riders["raw_weight"] * 1e200, riders["scaled_weight"], riders["train_r2"]
     assert found == pytest.approx((10, 10, 1))
+
+
+def test_the_quick_summary(results):
+    riders = by("column_name", results["summary_approx"])["passenger_count"]
+    assert (riders["mean"], riders["stddev"]) == pytest.approx((2e200, 1e200))
+
+
+@pytest.mark.parametrize(("middle", "gap"), [(2e200, 1e200), (1e12, 1.0)])
+def test_trees_standardise_huge_values_however_close_they_lie(spark, middle, gap):
+    rows = [(middle + n * gap, 20.0 + 10 * n) for n in (-1, 0, 1)]
+    trips = small_frame(spark, rows, "riders double, duration_minutes double")
+    [cells] = pool_trips(trips, ["riders"], F.lit("all"), ["all"])
+    assert cells.scales(["riders"]) == [pytest.approx([middle, gap])]
+    model = cells.fit(Boosting(("riders",), trees=1, standardise=True))
+    assert cells.score(model).rmse == pytest.approx(0)

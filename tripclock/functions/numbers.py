@@ -76,10 +76,10 @@ def rounded_mean(total_hundredths: Column, count: Column) -> Column:
     return F.bround(exact_mean(total_hundredths.cast("decimal(19,0)"), count), 1).cast("double")
 
 
-def spread_of(value: Column, deviation: Callable[[float], Column]) -> Column:
-    """Aggregate: ``deviation(unit)``, which measures ``value`` in a unit, safe from overflow."""
+def without_overflow(value: Column, measure: Callable[[float], Column]) -> Column:
+    """Aggregate: ``measure(unit)``, a mean or deviation of ``value``, in a unit that suits it."""
     huge = F.max(F.abs(value)) > HUGE
-    return F.when(huge, deviation(SHRINK) * SHRINK).otherwise(deviation(1.0))
+    return F.when(huge, measure(SHRINK) * SHRINK).otherwise(measure(1.0))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

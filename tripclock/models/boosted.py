@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.errors import TrainingError
-from tripclock.functions.numbers import quoted
+from tripclock.functions.numbers import quoted, without_overflow
 from tripclock.models.evaluation import Score, squared_error
 from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, TRAIN
 from tripclock.models.model import OUTPUT, DurationModel
@@ -136,12 +136,19 @@ class Cells:
 
         ``StandardScaler`` takes no weights, and would have to scan the trips once more.
         """
+        share = F.col("trips") / self.size
+        means = self.pooled.agg(*(F.sum(F.col(name) * share) for name in features)).first()
 
-        def scale(name: str) -> Column:
-            variance = F.nullifzero(_variance(name)) * (self.size / max(self.size - 1, 1))
-            return F.array(_mean(F.col(name)), F.sqrt(variance))
+        def scale(name: str, mean: float) -> Column:
+            value, weight = F.col(name), F.col("trips") / max(self.size - 1, 1)
 
-        return list(self.pooled.agg(*map(scale, features)).first())
+            def deviation(unit: float) -> Column:
+                return F.sqrt(F.sum(weight * (value / unit - mean / unit) ** 2))
+
+            varies = F.min(value) < F.max(value)
+            return F.array(F.lit(mean), F.when(varies, without_overflow(value, deviation)))
+
+        return list(self.pooled.agg(*map(scale, features, means)).first())
 
     def _preparation(self, settings: Boosting) -> list[Transformer]:
         """The fitted stages that lead from raw features to the vector that the trees read."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tripclock.functions.numbers import column, finite, is_floating, is_missing
+from tripclock.functions.numbers import column, finite, is_floating, is_missing, without_overflow
 from tripclock.operators.quantiles import QUARTILES, for_each_column
 
 # Tasks' sketches are merged in this many groups first, so that no one task has to merge them all.
@@ -100,8 +100,8 @@ def approximate_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         value = column(field.name)
         return {
             "n": F.count(value),
-            "mean": F.avg(value),
-            "variance": F.var_pop(value),
+            "mean": without_overflow(value, lambda unit: F.avg(value / unit)),
+            "deviation": without_overflow(value, lambda unit: F.stddev_pop(value / unit)),
             "low": F.min(value),
             "high": F.max(value),
             "sketch": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
@@ -110,19 +110,24 @@ def approximate_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     values = rows.select(*(finite(name).alias(name) for name in names))
     parts = _in_merge_groups(values, sketch).unpivot([], names, "column_name", "part")
     n, same_column = F.col("n"), Window.partitionBy("column_name")
-    mean = F.sum(n * F.col("mean")).over(same_column) / F.sum(n).over(same_column)
-    deviations = F.sum(n * (F.col("variance") + (F.col("mean") - F.col("grand_mean")) ** 2))
-    squares = F.when(F.min("low") < F.max("high"), deviations).otherwise(0.0)
+    mean = F.sum(F.col("share") * F.col("mean")).over(same_column)
+
+    def deviation(unit: float) -> Column:
+        within, between = F.col("deviation") / unit, (F.col("mean") - F.col("grand_mean")) / unit
+        squares = F.when(F.min("low") < F.max("high"), F.sum(n * (within**2 + between**2)))
+        return F.sqrt(F.try_divide(squares.otherwise(0.0), F.sum(n) - 1))
+
     merged = F.kll_merge_agg_double("sketch")
     summary = (
         parts.select("column_name", "part.*")
         .filter(n > 0)
+        .withColumn("share", n / F.sum(n).over(same_column))
         .withColumn("grand_mean", mean)
         .groupBy("column_name")
         .agg(
             F.sum(n).alias("value_count"),
             F.max("grand_mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+            without_overflow(F.greatest(-F.col("low"), "high"), deviation).alias("stddev"),
             F.min("low").alias("min_value"),
             *(
                 F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import exact_mean, finite, hundredths, spread_of
+from tripclock.functions.numbers import exact_mean, finite, hundredths, without_overflow
 from tripclock.operators.ranking import running_totals
 from tripclock.schemas import DURATION
 from tripclock.session import small_frame
@@ -105,7 +105,7 @@ def summarise(ranked: DataFrame, names: Sequence[str]) -> DataFrame:
     def deviation(unit: float) -> Column:
         return F.sqrt(F.sum(n * ((value - mean) / unit) ** 2) / (F.sum(n) - 1))
 
-    stddev = F.when(F.min(value) < F.max(value), spread_of(value, deviation)).otherwise(0.0)
+    stddev = F.when(F.min(value) < F.max(value), without_overflow(value, deviation)).otherwise(0.0)
     summary = ranked.groupBy("column_name").agg(
         F.sum(n).alias("value_count"),
         F.max(mean).alias("mean"),

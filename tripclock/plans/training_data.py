@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.functions.numbers import any_missing, spread_of
+from tripclock.functions.numbers import any_missing, without_overflow
 from tripclock.models.features import BASIC_FEATURES, TEST, TRAIN, side, training_rows
 from tripclock.operators.cleaning import clean_trips, complete_rows, model_ready_trips
 from tripclock.plans.shared_sql import (
@@ -85,7 +85,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = model_ready_trips(raw_trips(spark, data_dir))
 
     def scale(name: str) -> Column:
-        spread = spread_of(F.col(name), lambda unit: F.stddev_samp(F.col(name) / unit))
+        spread = without_overflow(F.col(name), lambda unit: F.stddev_samp(F.col(name) / unit))
         deviation = F.when(F.min(name) < F.max(name), spread)
         return F.array(F.avg(name), deviation).alias(name)
 
