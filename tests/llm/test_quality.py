@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, many_examples, odd_rows, prose, ragged, words_of
 from tests.support import by, rows_of, values_of
-from tripclock.llm import kneser_ney
+from tripclock.llm import frames, kneser_ney
 from tripclock.llm.kneser_ney import SortedHashArrays, fit_kneser_ney, score_perplexity
 from tripclock.llm.quality import (
     MEASURES,
@@ -142,5 +142,45 @@ def test_prose_is_kept_and_each_kind_of_junk_is_rejected(spark):
     assert values_of("doc_id", kept) == sorted(doc_id for doc_id, *_ in good)
 
 
+def two_languages() -> list[tuple]:
+    names = ["aa"] * 160 + ["bb"] * 40
+    return [(n, prose(n, language=name), name) for n, name in enumerate(names)]
+
+
+@pytest.fixture(scope="module")
+def without_copies(spark):
+    return by("doc_id", rows_of(assess_quality(documents(spark, two_languages()))))
+
+
+@pytest.mark.parametrize("limit", [frames.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_a_flood_of_copies_changes_no_score_and_no_band(spark, monkeypatch, without_copies, limit):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
+    rows = two_languages()
+    rows += [(n, rows[199][1], "bb") for n in (199, *range(201, 300))]
+    judged = rows_of(assess_quality(documents(spark, rows)))
+    assert len(judged) == len(rows)
+    for row in judged:
+        assert row["kept"]
+        alone = without_copies[min(row["doc_id"], 199)]
+        assert row == pytest.approx(alone | {"doc_id": row["doc_id"]})
+
+
+def test_a_flood_of_near_copies_leaves_their_language_its_band(spark, without_copies):
+    rows = two_languages()
+    for n in range(200, 300):
+        words = rows[199][1].split()
+        words[n % 120], words[n * 7 % 120] = prose(n, 2, "bb").split()
+        rows.append((n, " ".join(words), "bb"))
+    judged = by("doc_id", rows_of(assess_quality(documents(spark, rows))))
+    assert [n for n in range(300) if not judged[n]["kept"]] == []
+    for name in ("perplexity", "min_perplexity", "max_perplexity"):
+        assert judged[199][name] == pytest.approx(without_copies[199][name], rel=0.03)
+
+
+def test_a_language_of_nothing_but_copies_has_a_band(spark):
+    rows = [(n, f"{prose(0)} {'ka' * (n // 2)}", f"language {n}") for n in range(4)]
+    assert values_of("doc_id", keep_good(documents(spark, rows))) == [0, 1, 2, 3]
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert assess_quality(documents(spark, [])).collect() == []

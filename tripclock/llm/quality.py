@@ -2,7 +2,8 @@
 
 Text above the band is noise or markup, and text below it is more predictable than prose. The bands
 are fences around the median of all of a language's documents, so a minority of junk hardly moves
-them, and a corpus without junk loses nothing.
+them, and a corpus without junk loses nothing. Copies and near copies of a text count as one, in the
+model and in the bands, so that a flood of them does not become the measure of its language.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import column
+from tripclock.llm.copies import digest_of, find_copies, original_texts
 from tripclock.llm.frames import look_up, stored
 from tripclock.llm.kneser_ney import (
     KneserNeyModel,
@@ -118,12 +120,23 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) ->
     )
 
 
-def fit_prose_model(documents: DataFrame, *, text: str = "text") -> KneserNeyModel:
-    """A model of all whole texts, with ``SYMBOLS`` left out of its vocabulary.
+def _one_of_each(scored: DataFrame, copies: DataFrame) -> DataFrame:
+    """One ``perplexity`` for a text and all its copies, in each ``language`` that has any."""
+    texts = scored.groupBy("language", "digest").agg(F.min("perplexity").alias("perplexity"))
+    groups = look_up(texts, copies, "digest").groupBy("language", F.coalesce("original", "digest"))
+    return groups.agg(F.min_by("perplexity", "digest").alias("perplexity"))
 
-    A corpus's own model would otherwise find the commonest kinds of junk quite natural.
+
+def fit_prose_model(
+    documents: DataFrame, *, text: str = "text", copies: DataFrame | None = None
+) -> KneserNeyModel:
+    """A model of all whole texts, copies counting as one, with ``SYMBOLS`` left out of it.
+
+    A corpus's own model would otherwise find the commonest kinds of junk quite natural. Pass
+    ``copies`` if ``find_copies`` has already been run on these documents.
     """
-    return fit_kneser_ney(documents, unknown=SYMBOLS, text=text)
+    copies = copies or find_copies(documents, text=text)
+    return fit_kneser_ney(original_texts(documents, copies, text=text), unknown=SYMBOLS)
 
 
 def _examine(arrays: SortedHashArrays, texts: Ragged) -> Columns:
@@ -153,21 +166,23 @@ def assess_quality(
     language's band. Without a ``model``, ``fit_prose_model`` estimates one from these documents.
 
     A null or empty text measures 0, has no perplexity and is not kept. A null language is a
-    language of its own. A perplexity on a fence is inside. Repeated rows all count and get the same
-    verdict, no rows give no rows, and other columns are ignored.
+    language of its own. A perplexity on a fence is inside. Copies and near copies count as one
+    text, but each row is judged by its own. No rows give no rows, and other columns are ignored.
     """
-    model = model or fit_prose_model(documents, text=text)
+    copies = find_copies(documents, text=text)
+    model = model or fit_prose_model(documents, text=text, copies=copies)
     results = [*MEASURES, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"]
     kept = [column(name) for name in dict.fromkeys(keep) if name.lower() not in results]
     rows = documents.select(
         F.struct(*kept, F.lit(0).alias("kept")).alias("row"),
         F.struct(column(language).cast("string").alias("name")).alias("language"),
+        digest_of(text),
         text_of(text).alias("text"),
     )
     schema = ", ".join([*(f"{name} long" for name in MEASURES), "perplexity double"])
-    scored = map_with_model(rows, F.col("text"), model, _examine, schema, ["row", "language"])
+    scored = map_with_model(rows, F.col("text"), model, _examine, schema, rows.columns[:-1])
     scored = stored(scored.withColumn("base_failed", _fails_base_rules(rules)))
-    bands = checkpointed(perplexity_bands(scored, rules))
+    bands = checkpointed(perplexity_bands(_one_of_each(scored, copies), rules))
     usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     judged = look_up(scored, bands, "language").withColumn("kept", ~F.col("base_failed") & usual)
     names = rows.schema["row"].dataType.names[:-1]
