@@ -142,6 +142,26 @@ def test_prose_is_kept_and_each_kind_of_junk_is_rejected(spark):
     assert values_of("doc_id", kept) == sorted(doc_id for doc_id, *_ in good)
 
 
+def test_the_upper_fence_follows_the_spread_where_enough_texts_measure_it(spark):
+    scored = spark.range(220).select(
+        F.when(F.col("id") < 200, "many").otherwise("few").alias("language"),
+        F.expr("exp(1 + 0.01 * (id % 5 - 2))").alias("perplexity"),
+    )
+    fences = {name: math.log(upper) for name, _, upper in perplexity_bands(scored).collect()}
+    assert fences == pytest.approx({"many": 1 + 7 * 0.02, "few": 1 + 7 * 0.1})
+
+
+def test_common_junk_is_rejected_whatever_marks_it_is_written_with(spark):
+    # The keyword lists and the mark spam are made up for the test.
+    gaps = [" / ", " • ", " - ", "@@@ ", "~^= ", "{}+ ", "!! ", "? ", "★ "]
+    junk = [gap.join(dict.fromkeys(prose(n).split())) for n, gap in enumerate(gaps * 4, 2000)]
+    sentences = [f"{prose(n, 4)}, {prose(-n - 5000, 8)}." for n in range(1500)]
+    good = [" ".join(sentences[n::150]) for n in range(150)]
+    judged = rows_of(assess_quality(documents(spark, list(enumerate(good + junk)))))
+    assert not any(row["base_failed"] for row in judged)
+    assert sorted(row["doc_id"] for row in judged if row["kept"]) == list(range(len(good)))
+
+
 def two_languages() -> list[tuple]:
     names = ["aa"] * 160 + ["bb"] * 40
     return [(n, prose(n, language=name), name) for n, name in enumerate(names)]

@@ -130,9 +130,10 @@ def text_grams(texts: Ragged, order: int) -> Ragged:
     return Ragged(grams.items.view(np.int64) | 256**order, grams.offsets)
 
 
-def count_grams(documents: DataFrame, order: int, unknown: bytes, text: str) -> DataFrame:
+def count_grams(
+    documents: DataFrame, order: int, prepare: Callable[[Ragged], Ragged] | None, text: str
+) -> DataFrame:
     """How often each n-gram of the full order occurs, added up in each task before the shuffle."""
-    blanking = bytes.maketrans(unknown, b" " * len(unknown))
 
     def combined(parts: list[pa.Table]) -> pa.Table:
         totals = pa.concat_tables(parts).group_by("gram", use_threads=False)
@@ -141,8 +142,7 @@ def count_grams(documents: DataFrame, order: int, unknown: bytes, text: str) ->
     def count(batches: Batches) -> Iterator[Columns]:
         parts = []
         for _, texts in text_slices(batches):
-            known = np.frombuffer(texts.items.tobytes().translate(blanking), np.uint8)
-            grams = text_grams(Ragged(known, texts.offsets), order)
+            grams = text_grams(prepare(texts) if prepare else texts, order)
             counts = np.unique(grams.items, return_counts=True)
             parts.append(pa.table(counts, names=["gram", "n"]))
             if sum(map(len, parts)) > _COMBINED_GRAMS:
@@ -196,16 +196,20 @@ def _discount(adjusted: DataFrame, order: int) -> Column:
 
 
 def fit_kneser_ney(
-    documents: DataFrame, *, order: int = 5, unknown: bytes = b"", text: str = "text"
+    documents: DataFrame,
+    *,
+    order: int = 5,
+    prepare: Callable[[Ragged], Ragged] | None = None,
+    text: str = "text",
 ) -> KneserNeyModel:
     """Estimate a model of order 1 to 7 from all whole texts; it is kept in the shared folder.
 
-    The ``unknown`` bytes are read as white space here, so they get only what smoothing leaves. A
-    null text is empty. Without any text, the model gives every byte the same probability.
+    Texts are counted as ``prepare`` returns them, so what it blanks gets only what smoothing
+    leaves. A null text is empty. Without any text, every byte has the same probability.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
-    adjusted = checkpointed(_adjusted_counts(count_grams(documents, order, unknown, text), order))
+    adjusted = checkpointed(_adjusted_counts(count_grams(documents, order, prepare, text), order))
     discount, siblings = _discount(adjusted, order), Window.partitionBy("context")
     total = F.sum("n").over(siblings)
     weighted = checkpointed(

@@ -22,6 +22,7 @@ from tripclock.llm.kneser_ney import (
     fit_kneser_ney,
     map_with_model,
 )
+from tripclock.llm.marks import blank_ornaments
 from tripclock.llm.ragged import (
     Ragged,
     factorize,
@@ -48,8 +49,9 @@ class QualityRules:
     """The limits. The fences lie so many spreads below and above the median log-perplexity.
 
     The spread is twice the distance to the nearer quartile, which junk on one side cannot inflate.
-    It is at least ``min_spread``, so that a few documents or a flood of copies cannot narrow a band
-    to nothing; by default a band reaches from half the median perplexity to twice it, or further.
+    The upper fence follows it as measured, unless it is 0 or rests on fewer than ``min_texts``
+    texts; then it is at least ``min_spread``. For the lower fence it always is, because prose that
+    quotes a common passage scores well below its peers.
     """
 
     min_words: int = 50
@@ -57,6 +59,7 @@ class QualityRules:
     lower_fence: float = 7.0
     upper_fence: float = 7.0
     min_spread: float = 0.1
+    min_texts: int = 100
 
 
 def _count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -113,9 +116,12 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) ->
     """
     level = F.rint(F.log("perplexity") / _STEP) * _STEP
     low, median, high = (F.percentile(level, [0.25, 0.5, 0.75])[place] for place in range(3))
-    spread = F.greatest(2 * F.least(median - low, high - median), F.lit(rules.min_spread))
+    measured = 2 * F.least(median - low, high - median)
+    widened = F.greatest(measured, F.lit(rules.min_spread))
+    reliable = (measured > 0) & (F.count("perplexity") >= rules.min_texts)
+    spread = F.when(reliable, measured).otherwise(widened)
     return scored.groupBy("language").agg(
-        F.exp(median - rules.lower_fence * spread).alias("min_perplexity"),
+        F.exp(median - rules.lower_fence * widened).alias("min_perplexity"),
         F.exp(median + rules.upper_fence * spread).alias("max_perplexity"),
     )
 
@@ -130,13 +136,13 @@ def _one_of_each(scored: DataFrame, copies: DataFrame) -> DataFrame:
 def fit_prose_model(
     documents: DataFrame, *, text: str = "text", copies: DataFrame | None = None
 ) -> KneserNeyModel:
-    """A model of all whole texts, copies counting as one, with ``SYMBOLS`` left out of it.
+    """A model of all whole texts, copies counting as one, without separators and ornaments.
 
     A corpus's own model would otherwise find the commonest kinds of junk quite natural. Pass
     ``copies`` if ``find_copies`` has already been run on these documents.
     """
     copies = copies or find_copies(documents, text=text)
-    return fit_kneser_ney(original_texts(documents, copies, text=text), unknown=SYMBOLS)
+    return fit_kneser_ney(original_texts(documents, copies, text=text), prepare=blank_ornaments)
 
 
 def _examine(arrays: SortedHashArrays, texts: Ragged) -> Columns:
