@@ -3,8 +3,12 @@
 Boosting passes over its input once per level of every tree, 500 times for 100 trees, and caches
 all of it to do so. But under squared error, trips with exactly equal features act just like one row
 with their mean duration and their number as its weight. So one scan pools such trips into *cells*,
-and the passes run over the cells, whose number levels off as trips grow. No value is altered. A
-model predicts one value for all trips of a cell, so the cells also give its exact error.
+and the passes run over the cells. No value is altered. A model predicts one value for all trips of
+a cell, so the cells also give its exact error.
+
+Cells keep growing with the trips, as finely as distances are measured. A long fit therefore pools
+them once more, by the bins that Spark ML would put them in. That gives the same trees from a number
+of rows that the bins bound.
 """
 
 import math
@@ -21,18 +25,22 @@ from pyspark.sql import functions as F
 
 from tripclock.errors import TrainingError
 from tripclock.functions.numbers import quoted, without_overflow
+from tripclock.models.bins import fit_bins, with_ranks
 from tripclock.models.evaluation import Score, squared_error
 from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, TRAIN
 from tripclock.models.model import OUTPUT, DurationModel
 from tripclock.operators.reports import average_duration
 from tripclock.schemas import DURATION
-from tripclock.session import checkpointed
+from tripclock.session import cached, checkpointed
 
 # Spark ML offers each split so many quantiles of a feature; its default of 32 lumps long trips.
 MAX_BINS = 128
 # Every core gets a task once there are enough cells to outweigh the cost of one in each pass.
 MIN_TASK_CELLS = 25_000
 MAX_TASK_CELLS = 2_000_000
+# Finding the bins takes passes and jobs of its own, which a shorter or smaller fit cannot win back.
+MIN_BINNED_PASSES = 200
+MIN_BINNED_CELLS = 500_000
 _VECTOR = "_features"
 
 
@@ -78,7 +86,7 @@ class Cells:
         """Boost trees on the cells; raise a ``TrainingError`` if there are none."""
         if not self.size:
             raise TrainingError("There are no training rows")
-        stages = self._preparation(settings)
+        stages, inputs = self._scaling(settings)
         regressor = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=DURATION,
@@ -93,12 +101,24 @@ class Cells:
         )
         # A layout that follows from the cells gives the same trees however trips were stored.
         place = F.xxhash64(*settings.features)
-        tasks = fitting_tasks(self.count, self.pooled.sparkSession.sparkContext.defaultParallelism)
-        laid_out = self.pooled.repartition(tasks, place).sortWithinPartitions(place)
-        vectors = PipelineModel(stages).transform(laid_out).select(_VECTOR, DURATION, "trips")
-        trees = regressor.fit(vectors)
+        passes = settings.trees * settings.max_depth
+        if passes < MIN_BINNED_PASSES or self.count < MIN_BINNED_CELLS:
+            rows = PipelineModel(stages).transform(_laid_out(self.pooled, self.count, place))
+        else:
+            ranks = [f"_rank_{name}" for name in settings.features]
+            bins = [f"_bin_{name}" for name in settings.features]
+            ranked = _laid_out(with_ranks(self.pooled, settings.features, ranks), self.count, place)
+            scaled = PipelineModel(stages).transform(ranked)
+            with cached(scaled.select(*inputs, *ranks, DURATION, "trips")) as cells:
+                binning = fit_bins(regressor, cells, inputs, ranks, bins)
+                rows, count = _pool_bins(PipelineModel(binning).transform(cells), bins)
+            stages, inputs = [*stages, *binning], bins
+            # Spark ML seeks thresholds in the square of so many rows, and must miss no rare bin.
+            regressor.setMaxBins(max(MAX_BINS, math.isqrt(count) + 1))
+        assembler = VectorAssembler(inputCols=inputs, outputCol=_VECTOR)
+        trees = regressor.fit(assembler.transform(rows).select(_VECTOR, DURATION, "trips"))
         return DurationModel(
-            PipelineModel([*stages, trees]),
+            PipelineModel([*stages, assembler, trees]),
             settings.features,
             {"kind": "boosted"} | {k: v for k, v in asdict(settings).items() if k != "features"},
             metrics={"train_rows": self.size},
@@ -150,10 +170,10 @@ class Cells:
 
         return list(self.pooled.agg(*map(scale, features, means)).first())
 
-    def _preparation(self, settings: Boosting) -> list[Transformer]:
-        """The fitted stages that lead from raw features to the vector that the trees read."""
+    def _scaling(self, settings: Boosting) -> tuple[list[Transformer], list[str]]:
+        """The fitted stages that lead from raw features to the trees' inputs, and their names."""
         if not settings.standardise:
-            return [VectorAssembler(inputCols=list(settings.features), outputCol=_VECTOR)]
+            return [], list(settings.features)
         values = [
             f"({value} - {mean!r}D) / {deviation!r}D" if deviation else f"{value} * 0D"
             for value, (mean, deviation) in zip(
@@ -162,10 +182,7 @@ class Cells:
         ]
         inputs = {f"_input_{name}": value for name, value in zip(settings.features, values)}
         columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
-        return [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(inputs), outputCol=_VECTOR),
-        ]
+        return [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")], list(inputs)
 
 
 def fitting_tasks(cells: int, cores: int) -> int:
@@ -173,6 +190,20 @@ def fitting_tasks(cells: int, cores: int) -> int:
     return max(min(cores, math.ceil(cells / MIN_TASK_CELLS)), math.ceil(cells / MAX_TASK_CELLS))
 
 
+def _laid_out(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """``count`` rows, dealt out to the tasks of a fit by ``keys`` and sorted by them there."""
+    tasks = fitting_tasks(count, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def _pool_bins(cells: DataFrame, bins: Sequence[str]) -> tuple[DataFrame, int]:
+    """A weighted row for each combination of ``bins``, laid out for a fit, and their number."""
+    totals = _mean(F.col(DURATION)).alias(DURATION), F.sum("trips").alias("trips")
+    pooled = checkpointed(cells.groupBy(*bins).agg(*totals))
+    count = pooled.count()
+    return _laid_out(pooled, count, *bins), count
+
+
 def _fittable(name: str) -> Column:
     """Spark ML refuses to fit on infinity; the largest double falls on the same side of a split."""
     value = F.col(name).cast("double")
