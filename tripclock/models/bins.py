@@ -3,17 +3,21 @@
 Spark ML settles on each feature's candidate thresholds before the first tree, from the rows, their
 weights, their layout and the seed. Labels and other features play no part, and no tree can tell
 apart two values that lie between the same thresholds.
+
+A feature with a few common values gets a threshold between each two, which counting them shows.
+The thresholds of any other feature take a tree of their own, and its passes over all the rows.
 """
 
 import math
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripclock.errors import TrainingError
@@ -23,37 +27,73 @@ from tripclock.operators.ranking import number_rows
 
 # The deepest tree that Spark ML grows.
 _FULL_DEPTH = 30
+# Spark ML seeks thresholds in a sample. It misses a value due there so often once in 1e17 fits.
+_SURE_DRAWS = 40
+
+
+def count_values(rows: DataFrame, features: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+    """The number of ``rows`` with each ``value`` of each ``feature``, and its scaled ``input``."""
+    entries = [
+        F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"), F.col(to).alias("input"))
+        for name, to in zip(features, inputs)
+    ]
+    values = rows.select(F.inline(F.array(*entries)))
+    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
+
+
+def evident_thresholds(
+    counts: DataFrame, total: int, max_bins: int, integers: Collection[str]
+) -> dict[str, list[float]]:
+    """The thresholds of those features for which the ``counts`` of ``total`` rows settle them."""
+    often = _SURE_DRAWS * max(1, total / max_bins**2)
+    common: dict[str, list[Row]] = {}
+    for entry in sorted(counts.filter(F.col("rows") >= often).collect()):
+        common.setdefault(entry.feature, []).append(entry)
+
+    def between(low: Row, high: Row) -> float | None:
+        # Spark ML may take zero for one more value, which matters if anything can fall in its gap.
+        neighbours = low.feature in integers and high.value - low.value == 1
+        if low.input < 0 < high.input and not neighbours:
+            return None
+        cut = (low.input + high.input) / 2
+        return cut if low.input <= cut < high.input else None
+
+    found = {
+        name: [between(*pair) for pair in pairwise(entries)]
+        for name, entries in common.items()
+        if len(entries) < max_bins and sum(entry.rows for entry in entries) == total
+    }
+    return {name: cuts for name, cuts in found.items() if None not in cuts}
 
 
-def with_ranks(rows: DataFrame, names: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Add a rank to each named double column: whole numbers that rise as its values do."""
-    values = rows.select(F.explode(F.array(*names)).alias("value")).distinct()
-    numbered, _ = number_rows(values, ["value"], "rank")
-    for name, rank in zip(names, ranks):
+def with_ranks(rows: DataFrame, counts: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Add a rank to each named feature of ``counts``: whole numbers that rise as its values do."""
+    numbered, _ = number_rows(counts.select("value").distinct(), ["value"], "rank")
+    for name, rank in ranks.items():
         rows = Lookup(numbered.toDF(name, rank), name).join(rows, "inner")
     return rows
 
 
-def fit_bins(
-    regressor: GBTRegressor, rows: DataFrame, inputs: list[str], ranks: list[str], bins: list[str]
+def binning_stages(
+    inputs: list[str], thresholds: Sequence[list[float]], bins: list[str]
 ) -> list[Transformer]:
-    """Stages that number the bins which ``regressor`` would give the ``inputs`` of ``rows``."""
+    """Stages that number the bins between the ``thresholds`` of each of the ``inputs``."""
 
-    def edges(name: str, rank: str) -> list[float]:
+    def edges(cuts: list[float]) -> list[float]:
         # A tree sends a value on a threshold down and a Bucketizer up; that also needs two buckets.
-        inner = [math.nextafter(cut, math.inf) for cut in _thresholds(regressor, rows, name, rank)]
+        inner = [math.nextafter(cut, math.inf) for cut in cuts]
         return [-math.inf, *(inner or [-sys.float_info.max]), math.inf]
 
     buckets = [f"{name}_bucket" for name in bins]
     # The sum drops the Bucketizer's metadata, by which trees would take the bins as unordered.
     numbers = ", ".join(f"{quoted(old)} + 0D AS {quoted(new)}" for old, new in zip(buckets, bins))
     return [
-        Bucketizer(inputCols=inputs, outputCols=buckets, splitsArray=[*map(edges, inputs, ranks)]),
+        Bucketizer(inputCols=inputs, outputCols=buckets, splitsArray=[*map(edges, thresholds)]),
         SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
     ]
 
 
-def _thresholds(regressor: GBTRegressor, rows: DataFrame, name: str, rank: str) -> list[float]:
+def tree_thresholds(regressor: GBTRegressor, rows: DataFrame, name: str, rank: str) -> list[float]:
     """The values of a column at which ``regressor`` could split ``rows``, in rising order.
 
     Spark ML does not list them, but a full tree that learns the column's ``rank`` uses them all.

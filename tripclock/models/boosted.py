@@ -8,24 +8,31 @@ a cell, so the cells also give its exact error.
 
 Cells keep growing with the trips, as finely as distances are measured. A long fit therefore pools
 them once more, by the bins that Spark ML would put them in. That gives the same trees from a number
-of rows that the bins bound.
+of rows that the bins bound, and the same holds for their error after each tree.
 """
 
 import math
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripclock.errors import TrainingError
 from tripclock.functions.numbers import quoted, without_overflow
-from tripclock.models.bins import fit_bins, with_ranks
+from tripclock.models.bins import (
+    binning_stages,
+    count_values,
+    evident_thresholds,
+    tree_thresholds,
+    with_ranks,
+)
 from tripclock.models.evaluation import Score, squared_error
 from tripclock.models.features import BASIC_FEATURES, SERVED_FEATURES, TRAIN
 from tripclock.models.model import OUTPUT, DurationModel
@@ -73,7 +80,8 @@ class Cells:
     """The ``size`` trips of one side, ``pooled`` into ``count`` cells.
 
     ``variance`` is that of the trips' durations, or none if they are all equal, and ``noise`` is
-    the part of it that lies within cells, which no model can explain.
+    the part of it that lies within cells, which no model can explain. Cells hold all features as
+    doubles; ``integers`` names those that the trips hold as integers.
     """
 
     pooled: DataFrame
@@ -81,6 +89,9 @@ class Cells:
     size: int = 0
     variance: float | None = None
     noise: float = 0.0
+    integers: tuple[str, ...] = ()
+    # What each long fit was boosted on, by the uid of its trees.
+    _binned: dict[str, "Cells"] = field(default_factory=dict, init=False, compare=False)
 
     def fit(self, settings: Boosting) -> DurationModel:
         """Boost trees on the cells; raise a ``TrainingError`` if there are none."""
@@ -99,24 +110,24 @@ class Cells:
             seed=settings.seed,
             maxBins=MAX_BINS,
         )
-        # A layout that follows from the cells gives the same trees however trips were stored.
-        place = F.xxhash64(*settings.features)
+        binned = None
         passes = settings.trees * settings.max_depth
         if passes < MIN_BINNED_PASSES or self.count < MIN_BINNED_CELLS:
-            rows = PipelineModel(stages).transform(_laid_out(self.pooled, self.count, place))
+            cells = _laid_out(self.pooled, self.count, _place(settings.features))
+            rows = PipelineModel(stages).transform(cells)
         else:
-            ranks = [f"_rank_{name}" for name in settings.features]
             bins = [f"_bin_{name}" for name in settings.features]
-            ranked = _laid_out(with_ranks(self.pooled, settings.features, ranks), self.count, place)
-            scaled = PipelineModel(stages).transform(ranked)
-            with cached(scaled.select(*inputs, *ranks, DURATION, "trips")) as cells:
-                binning = fit_bins(regressor, cells, inputs, ranks, bins)
-                rows, count = _pool_bins(PipelineModel(binning).transform(cells), bins)
+            binning, binned = self._fit_bins(regressor, settings.features, stages, inputs, bins)
+            rows = _laid_out(binned.pooled, binned.count, *bins)
             stages, inputs = [*stages, *binning], bins
+            # A sample that comes out large gives a feature a bin or two more than was asked for.
+            most_bins = max(map(len, binning[0].getSplitsArray())) - 1
             # Spark ML seeks thresholds in the square of so many rows, and must miss no rare bin.
-            regressor.setMaxBins(max(MAX_BINS, math.isqrt(count) + 1))
+            regressor.setMaxBins(max(MAX_BINS, most_bins, math.isqrt(binned.count) + 1))
         assembler = VectorAssembler(inputCols=inputs, outputCol=_VECTOR)
         trees = regressor.fit(assembler.transform(rows).select(_VECTOR, DURATION, "trips"))
+        if binned:
+            self._binned[trees.uid] = binned
         return DurationModel(
             PipelineModel([*stages, assembler, trees]),
             settings.features,
@@ -135,10 +146,14 @@ class Cells:
         """The RMSE over these trips after 1, 2, ... trees of a boosted model."""
         if not self.size:
             return [None] * model.settings["trees"]
-        *preparation, trees = model.pipeline.stages
-        vectors = PipelineModel(preparation).transform(self.pooled)
-        between_cells = trees.evaluateEachIteration(vectors, "squared")
-        return [math.sqrt(error + self.noise) for error in between_cells]
+        *preparation, assembler, trees = model.pipeline.stages
+        rows, noise = PipelineModel(preparation).transform(self.pooled), self.noise
+        if any(isinstance(stage, Bucketizer) for stage in preparation):
+            bins = assembler.getInputCols()
+            binned = self._binned.get(trees.uid) or self._pool_bins(rows, bins)
+            rows, noise = binned.pooled, binned.noise
+        between_rows = trees.evaluateEachIteration(assembler.transform(rows), "squared")
+        return [math.sqrt(error + noise) for error in between_rows]
 
     def importances(self, model: DurationModel) -> dict[str, float]:
         """Each feature's share of the squared error that the trees remove from these trips.
@@ -184,6 +199,39 @@ class Cells:
         columns = ", ".join(f"{value} AS {quoted(name)}" for name, value in inputs.items())
         return [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")], list(inputs)
 
+    def _fit_bins(
+        self,
+        regressor: GBTRegressor,
+        features: Sequence[str],
+        scaling: list[Transformer],
+        inputs: list[str],
+        bins: list[str],
+    ) -> tuple[list[Transformer], "Cells"]:
+        """Stages that number the bins of ``regressor``, and these cells pooled by those bins."""
+        scale = PipelineModel(scaling).transform
+        counts = checkpointed(count_values(scale(self.pooled), features, inputs))
+        cuts = evident_thresholds(counts, self.count, regressor.getMaxBins(), self.integers)
+        ranks = {name: f"_rank_{name}" for name in features if name not in cuts}
+        ranked = _laid_out(with_ranks(self.pooled, counts, ranks), self.count, _place(features))
+        with cached(scale(ranked).select(*inputs, *ranks.values(), DURATION, "trips")) as cells:
+            for name, scaled in zip(features, inputs):
+                if name in ranks:
+                    cuts[name] = tree_thresholds(regressor, cells, scaled, ranks[name])
+            binning = binning_stages(inputs, [cuts[name] for name in features], bins)
+            return binning, self._pool_bins(PipelineModel(binning).transform(cells), bins)
+
+    def _pool_bins(self, cells: DataFrame, bins: Sequence[str]) -> "Cells":
+        """These trips with one row for each combination of the ``bins`` that ``cells`` carry."""
+        pooled = checkpointed(
+            cells.groupBy(*bins).agg(
+                _mean(F.col(DURATION)).alias(DURATION),
+                F.sum("trips").alias("trips"),
+                _variance(DURATION).alias("spread"),
+            )
+        )
+        count, spread = pooled.agg(F.count("*"), _mean(F.col("spread"))).first()
+        return Cells(pooled.drop("spread"), count, self.size, self.variance, self.noise + spread)
+
 
 def fitting_tasks(cells: int, cores: int) -> int:
     """How many partitions to boost over."""
@@ -196,12 +244,9 @@ def _laid_out(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
-def _pool_bins(cells: DataFrame, bins: Sequence[str]) -> tuple[DataFrame, int]:
-    """A weighted row for each combination of ``bins``, laid out for a fit, and their number."""
-    totals = _mean(F.col(DURATION)).alias(DURATION), F.sum("trips").alias("trips")
-    pooled = checkpointed(cells.groupBy(*bins).agg(*totals))
-    count = pooled.count()
-    return _laid_out(pooled, count, *bins), count
+def _place(features: Sequence[str]) -> Column:
+    """A layout that follows from the cells gives the same trees however trips were stored."""
+    return F.xxhash64(*features)
 
 
 def _fittable(name: str) -> Column:
@@ -230,7 +275,11 @@ def pool_trips(
         name: (count, size, (between + noise) or None, noise)
         for name, count, size, between, noise in totals.collect()
     }
-    return [Cells(cells.filter(F.col("side") == name), *found.get(name, ())) for name in sides]
+    integers = tuple(f.name for f in examples.schema if isinstance(f.dataType, IntegralType))
+    return [
+        Cells(cells.filter(F.col("side") == name), *found.get(name, ()), integers=integers)
+        for name in sides
+    ]
 
 
 def _mean(value: Column) -> Column:
